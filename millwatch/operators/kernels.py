@@ -62,9 +62,9 @@ def nearest(points: np.ndarray, centers: np.ndarray) -> tuple[np.ndarray, np.nda
 def cluster_totals(
     points: np.ndarray,
     centers: np.ndarray,
-    noise: float,
     limits: np.ndarray | None = None,
     previous: np.ndarray | None = None,
+    noise: float = 0.0,
 ) -> np.ndarray:
     """One row of additive totals per centre: :data:`TOTALS`, then the sum of each coordinate.
 

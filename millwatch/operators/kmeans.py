@@ -102,8 +102,8 @@ class Clustering:
         return Model(name, self.centers.tolist(), self.thresholds, scaling)
 
 
-def measure_all(points: DataFrame, probes: Sequence[Probe]) -> list[Clustering]:
-    """Assign the points under every probe, in one pass."""
+def measure_all(points: DataFrame, probes: Sequence[Probe], noise: float = 0.0) -> list[Clustering]:
+    """Assign the points under every probe, in one pass. Distances under ``noise`` count as 0."""
     tasks = [
         tuple(None if part is None else np.asarray(part, dtype=np.float64) for part in vars(probe).values())
         for probe in probes
@@ -116,7 +116,7 @@ def measure_all(points: DataFrame, probes: Sequence[Probe]) -> list[Clustering]:
         totals = np.zeros(shape)
         for batch in batches:
             block = kernels.as_matrix(batch.columns)
-            totals += np.vstack([kernels.cluster_totals(block, centers, NOISE, *rest) for centers, *rest in tasks])
+            totals += np.vstack([kernels.cluster_totals(block, *task, noise) for task in tasks])
         slots = np.flatnonzero(totals[:, 0])
         yield pa.record_batch([slots, *totals[slots].T], names=["slot", *names])
 
@@ -187,9 +187,9 @@ def trimmed_lloyd(
     """
 
     def trim(centers: Sequence[Vector]) -> Clustering:
-        means = measure(points, centers).thresholds
+        means = measure_all(points, [Probe(centers)], NOISE)[0].thresholds
         limits = [multiplier * means.get(no, 0.0) for no in range(len(centers))]
-        return measure_all(points, [Probe(centers, limits)])[0]
+        return measure_all(points, [Probe(centers, limits)], NOISE)[0]
 
     clustering = trim(start)
     for _ in range(n_rounds):

@@ -63,12 +63,12 @@ def _fit_in_tasks(rows: DataFrame, features: Sequence[str], k: int, n_rounds: in
         while len(centers) < k and len(unused):
             centers, unused = np.vstack([centers, unused[0]]), unused[(unused != unused[0]).any(axis=1)]
 
-        totals = kernels.cluster_totals(points, centers, NOISE)
+        totals = kernels.cluster_totals(points, centers, noise=NOISE)
         for _ in range(n_rounds):
             centers, earlier = kernels.cluster_means(totals, centers), centers
             if np.array_equal(centers, earlier):
                 break
-            totals = kernels.cluster_totals(points, centers, NOISE)
+            totals = kernels.cluster_totals(points, centers, noise=NOISE)
 
         total = dict(zip(kernels.TOTALS, totals.T))
         return pa.table(

@@ -1,4 +1,8 @@
-"""Training from random starts: one model with MLlib, or many side by side."""
+"""Training from random starts: one model with MLlib, or many side by side.
+
+The default rule takes a model's limit from cluster 0. Clusters are therefore numbered by falling
+size, which makes that the main operating mode and never a handful of outliers.
+"""
 
 from __future__ import annotations
 
@@ -91,12 +95,13 @@ def _mllib_centers(points: DataFrame, k: int, max_rounds: int, seed: int) -> lis
 
 
 def _filled_up(points: DataFrame, clustering: Clustering, k: int) -> Clustering:
-    """Replace missing and empty centres by the points that the others serve worst.
+    """Replace missing and empty centres by the points that the others serve worst, and order all by size.
 
     A random start falls short when a few vectors make up nearly all of the data.
     """
     while True:
-        occupied = clustering.total("n_points") > 0
+        sizes = clustering.total("n_points")
+        occupied = np.argsort(-sizes, kind="stable")[: np.count_nonzero(sizes)]
         clustering = Clustering(clustering.centers[occupied], clustering.totals[occupied])
         if len(clustering.centers) == k:
             return clustering
