@@ -69,12 +69,13 @@ GROUP BY ALL
 """
 
 MODEL_COMPARISON = f"""
+WITH live AS MATERIALIZED {SCORED}, candidate AS MATERIALIZED {scored("plc_candidate", once=True)}
 SELECT live.cluster_no AS live_cluster, candidate.cluster_no AS candidate_cluster, count(*) AS n_readings,
     count(*) / sum(count(*)) OVER (PARTITION BY live.cluster_no) AS live_share,
     count(*) FILTER (live.is_anomaly AND candidate.is_anomaly) AS n_both,
     count(*) FILTER (live.is_anomaly AND NOT candidate.is_anomaly) AS n_live_only,
     count(*) FILTER (candidate.is_anomaly AND NOT live.is_anomaly) AS n_candidate_only
-FROM {SCORED} live JOIN {scored("plc_candidate", once=True)} candidate USING (reading_id)
+FROM live JOIN candidate USING (reading_id)
 GROUP BY live.cluster_no, candidate.cluster_no
 """
 

@@ -122,9 +122,10 @@ SELECT *, avg(distance) OVER (PARTITION BY nearest_label) AS mean_distance FROM
 """
 
 RESCORE_HISTORY_MERGE = f"""
+WITH live AS MATERIALIZED {SCORED_ONCE}, candidate AS MATERIALIZED {scored("plc_candidate", once=True)}
 SELECT reading_id, live.machine_id,
     CASE WHEN NOT live.is_anomaly THEN 'insert' WHEN NOT candidate.is_anomaly THEN 'delete' ELSE 'update' END AS change_kind,
     live.distance AS old_distance, candidate.cluster_no, candidate.distance
-FROM {SCORED_ONCE} live JOIN {scored("plc_candidate", once=True)} candidate USING (reading_id)
+FROM live JOIN candidate USING (reading_id)
 WHERE live.is_anomaly OR candidate.is_anomaly
 """

@@ -91,7 +91,7 @@ class Plant:
 
 @cache
 def _database(path: Path) -> duckdb.DuckDBPyConnection:
-    database = duckdb.connect()
+    database = duckdb.connect(config={"memory_limit": "2GB", "temp_directory": ""})
     for name in _COLUMNS:
         database.from_arrow(pq.read_table(path / f"{name}.parquet")).create(name)
     return database
