@@ -1,5 +1 @@
-"""Scalar expressions over numbers, vectors, times and JSON.
-
-The builders take and return Spark SQL text. A distance to a handful of centres has hundreds of
-nodes; as text it reaches the JVM in one call, where the Column API needs several calls per node.
-"""
+"""Column expressions over numbers, vectors, times and JSON. All are built-in functions that run in the JVM."""

@@ -1,42 +1,50 @@
 """Arithmetic on ``timestamp_ntz`` values that hold UTC.
 
-``date_trunc``, ``timestampdiff`` and casts pass through the session's time zone and go wrong
-around daylight-saving changes. These expressions use plain intervals and do not.
+``lit``, ``date_trunc`` and casts pass through the session's time zone and go wrong around
+daylight-saving changes. These expressions use plain intervals and do not.
 """
 
 from __future__ import annotations
 
 from datetime import datetime, timedelta
 
-EPOCH = "TIMESTAMP_NTZ '1970-01-01 00:00:00'"
+from pyspark.sql import Column
+from pyspark.sql import functions as F
 
+_EPOCH = datetime(1970, 1, 1)
+_MICROSECOND = timedelta(microseconds=1)
 
-def timestamp(moment: datetime) -> str:
-    return f"TIMESTAMP_NTZ '{moment.isoformat(sep=' ')}'"
+
+def timestamp(moment: datetime) -> Column:
+    return F.expr(f"TIMESTAMP_NTZ '{moment.isoformat(sep=' ')}'")
 
 
 def duration(span: timedelta) -> str:
     """``span`` in the form that windows and watermarks take."""
-    return f"{span // timedelta(microseconds=1)} microseconds"
+    return f"{span // _MICROSECOND} microseconds"
+
+
+def interval(span: timedelta) -> Column:
+    return F.expr(f"CAST(INTERVAL {duration(span)} AS INTERVAL DAY TO SECOND)")
 
 
-def interval(span: timedelta) -> str:
-    return f"INTERVAL {duration(span)}"
+def whole_units(span: Column, unit: timedelta = _MICROSECOND) -> Column:
+    """How many times ``unit`` fits into the interval ``span``."""
+    return F.call_function("div", span, interval(unit))
 
 
-def seconds(span: str) -> str:
-    """An interval as an exact decimal number of seconds."""
-    return f"CAST({span} AS DECIMAL(20, 6))"
+def epoch_micros(utc_time: str) -> Column:
+    return whole_units(F.col(utc_time) - timestamp(_EPOCH))
 
 
-def microseconds(span: str) -> str:
-    return f"CAST({seconds(span)} * 1000000 AS BIGINT)"
+def date_of(utc_time: str) -> Column:
+    return F.col(utc_time).cast("date")
 
 
-def to_instant(utc_time: str) -> str:
+def to_instant(utc_time: str) -> Column:
     """The ``timestamp`` for a UTC clock reading. Watermarks accept only that type."""
-    return f"timestamp_micros({microseconds(f'{utc_time} - {EPOCH}')})"
+    return F.timestamp_micros(epoch_micros(utc_time))
 
 
-def to_utc_time(instant: str) -> str:
-    return f"({EPOCH} + unix_micros({instant}) * INTERVAL 1 microsecond)"
+def to_utc_time(instant: str) -> Column:
+    return timestamp(_EPOCH) + F.unix_micros(instant) * interval(_MICROSECOND)

@@ -1,19 +1,44 @@
-"""Strict reading of JSON through Spark's ``variant`` type.
+"""Strict reading of JSON, one value at a time.
 
-``from_json`` with a typed schema cannot tell a cut-off text from a mistyped field, and lets one
-bad array element spoil its neighbours. A variant is all-or-nothing about syntax and remembers how
-each value was written, so the typing rules can then be applied to one value at a time.
+``from_json`` with a typed schema cannot tell a cut-off text from a mistyped field, and lets one bad
+array element spoil its neighbours. Spark's ``variant`` type is all-or-nothing about syntax and
+remembers how each value was written, so it decides what a text means.
+
+Variants are slow, though, and devices nearly always send exactly their schema's members, in order.
+A pattern recognizes such an object and its values are cut straight out of the text.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import SparkSession
-from pyspark.sql.types import StructType
-
-_WHITE_SPACE = r"' \t\r\n'"
-_PARSER_OPTIONS = "map('singleVariantColumn', 'root', 'allowSingleQuotes', 'false')"
-_NON_FINITE_TEXTS = """('"NaN"', '"Infinity"', '"-Infinity"')"""
-_QUOTED_NUMBER = """'^" *[+-]?([0-9]+([.][0-9]*)?|[.][0-9]+)([eE][+-]?[0-9]+)? *"$'"""
+from collections.abc import Callable, Iterator
+
+from pyspark.sql import Column, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import LongType, StructType
+
+_SPACE = r"[ \t\r\n]*"
+_SIMPLE_VALUE = r'(?:-?(?:[1-9]\d*|0)(?:\.\d+)?(?:[eE][+-]?\d+)?|null|NaN|-?Infinity|"[\w.+-]*")'
+_VALUE_AFTER_COLON = r": ?([^ ,{}\t\r\n]+)"
+_QUOTED_NUMBER = r'^" *[+-]?(\d+(\.\d*)?|\.\d+)([eE][+-]?\d+)? *"$'
+_NON_FINITE = r'^"?(NaN|-?Infinity)"?$'
+
+# An array's next object, if it nests at most one level, and the comma or bracket after it. This
+# only finds where the object ends. Whether it is valid is decided when it is read.
+_STRING = r'"[^"\\]*(?:\\.[^"\\]*)*+"'
+_FLAT_OBJECT = r'\{[^{}"]*(?:' + _STRING + r'[^{}"]*)*+\}'
+_OBJECT = r'\{[^{}"]*(?:(?:' + _STRING + "|" + _FLAT_OBJECT + r')[^{}"]*)*+\}'
+_NEXT_ELEMENT = rf"\G(?:^{_SPACE}\[|(?<=,)){_SPACE}({_OBJECT}{_SPACE}[,\]])"
+
+# JSON types by the first letters of the names that Spark gives them.
+_TYPE_NAMES = {
+    "BIG": "long",
+    "DEC": "double",
+    "DOU": "double",
+    "STR": "string",
+    "BOO": "boolean",
+    "OBJ": "struct",
+    "ARR": "array",
+}
 
 
 def allow_repeated_names(spark: SparkSession) -> None:
@@ -21,59 +46,110 @@ def allow_repeated_names(spark: SparkSession) -> None:
     spark.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
 
 
-def opening_character(text: str) -> str:
-    """The first character that is not white space, and '' for a blank or null text."""
-    return f"coalesce(left(trim(LEADING {_WHITE_SPACE} FROM {text}), 1), '')"
+def items(text: Column, item_type: str) -> Column:
+    """The items of the JSON value that ``text`` starts with, cast from variants to ``item_type``.
 
+    An object gives one item and an array one per element. A blank or null text gives an empty list,
+    and anything else null.
+    """
+    opening = F.regexp_extract(text, rf"(?s)^{_SPACE}(.?)", 1)
 
-def first_value(text: str) -> str:
-    """The variant for the JSON value that ``text`` starts with, or null if that is broken.
+    def of_value(value: Column) -> Column:
+        return F.when(opening == "[", value.try_cast(f"array<{item_type}>")).when(
+            (opening == "{") & value.isNotNull(), F.array(value.try_cast(item_type))
+        )
 
-    Bare ``NaN``, ``Infinity`` and ``-Infinity`` are accepted. The parser would also take ``+INF``,
-    ``-INF`` and ``+Infinity``; escaping their ``I`` makes them errors and changes no string.
-    """
-    strict = rf"replace(replace({text}, '+I', '+\\u0049'), '-INF', '-\\u0049NF')"
-    return f"from_json({strict}, 'root variant', {_PARSER_OPTIONS}).root"
+    return F.when(opening != "", _named(_first_value(text), of_value)).otherwise(F.array())
 
 
-def untyped(schema: StructType) -> str:
-    """The type with the members of ``schema`` whose scalars are left as variants."""
-    members = (
-        f"`{member.name}`: "
-        + (untyped(member.dataType) if isinstance(member.dataType, StructType) else "variant")
-        for member in schema
-    )
-    return f"struct<{', '.join(members)}>"
+def scalar_texts(text: Column, schema: StructType) -> Column:
+    """Like :func:`items`, but each item is a list with the JSON text of every scalar in ``schema``."""
+
+    def cut(item: Column) -> Column:
+        return F.regexp_extract_all(item, F.lit(_VALUE_AFTER_COLON))
+
+    def decoded(part: Column) -> Column:
+        return F.transform(items(part, _untyped(schema)), lambda item: F.array(*_texts_of_variants(item, schema)))
+
+    def of_element(element: Column) -> Column:
+        return F.when(has_exact_members(element, schema), cut(element)).otherwise(decoded(element)[0])
+
+    def of_elements(elements: Column) -> Column:
+        reaches_the_end = F.try_element_at(elements, F.lit(-1)).endswith("]")
+        if_all_valid = _named(F.transform(elements, of_element), lambda all_: F.when(F.forall(all_, F.isnotnull), all_))
+        return F.when(reaches_the_end, if_all_valid).otherwise(decoded(text))
 
+    by_element = _named(F.regexp_extract_all(text, F.lit(_NEXT_ELEMENT)), of_elements)
+    return F.when(has_exact_members(text, schema), F.array(cut(text))).otherwise(by_element)
 
-def integer(value: str) -> str:
-    """A variant as a long if it was written as an unquoted 64-bit integer, else null."""
-    return f"IF(schema_of_variant({value}) = 'BIGINT', CAST({value} AS BIGINT), NULL)"
 
+def has_exact_members(text: Column, schema: StructType) -> Column:
+    """Whether ``text`` starts with an object of just the members of ``schema``, in order and with simple values."""
+    return text.rlike(f"^{_SPACE}{_layout(schema)}")
 
-def is_quoted_number(value_json: str) -> str:
-    return f"({value_json} RLIKE {_QUOTED_NUMBER})"
 
+def integer(value_text: Column) -> Column:
+    """The long for the JSON text of an unquoted 64-bit integer, else null."""
+    return value_text.try_cast("bigint")
 
-def number(value_json: str, quoted_numbers: bool) -> str:
-    """The double for the JSON text of one value, or null if it is no number.
+
+def number(value_text: Column, quoted_numbers: bool) -> Column:
+    """The double for the JSON text of a number, else null.
 
     NaN and the infinities count whether quoted or not; other strings only with ``quoted_numbers``.
     """
-    is_bare = f"{value_json} >= '-' AND {value_json} < ':'"
-    is_quoted = f"{value_json} IN {_NON_FINITE_TEXTS}"
-    if quoted_numbers:
-        is_quoted += f" OR {is_quoted_number(value_json)}"
-    return f"""CASE
-        WHEN {is_bare} THEN CAST({value_json} AS DOUBLE)
-        WHEN {is_quoted} THEN CAST(btrim({value_json}, '" ') AS DOUBLE)
-    END"""
+    starts_with_sign_or_digit = value_text.between("-", ":")
+    other_forms = f"{_QUOTED_NUMBER}|{_NON_FINITE}" if quoted_numbers else _NON_FINITE
+    unquoted = F.btrim(value_text, F.lit('" '))
+    return F.when(starts_with_sign_or_digit, value_text).when(value_text.rlike(other_forms), unquoted).cast("double")
 
 
-def type_name(value: str) -> str:
+def type_name(variant: Column) -> Column:
     """A variant's JSON type: long, double, string, boolean, struct, array, or null for null."""
-    return f"""decode(
-        left(schema_of_variant({value}), 3),
-        'BIG', 'long', 'DEC', 'double', 'DOU', 'double', 'STR', 'string',
-        'BOO', 'boolean', 'OBJ', 'struct', 'ARR', 'array'
-    )"""
+    names = F.create_map(*(F.lit(word) for pair in _TYPE_NAMES.items() for word in pair))
+    return names[F.schema_of_variant(variant).substr(1, 3)]
+
+
+def _first_value(text: Column) -> Column:
+    """The variant for the JSON value that ``text`` starts with, or null if that is broken.
+
+    Bare ``NaN``, ``Infinity`` and ``-Infinity`` are accepted. Spark would also take ``+INF``,
+    ``-INF`` and ``+Infinity``; escaping their ``I`` makes them errors and changes no string.
+    """
+    strict = F.replace(F.replace(text, F.lit("+I"), F.lit("+\\u0049")), F.lit("-INF"), F.lit("-\\u0049NF"))
+    return F.from_json(strict, "root variant", {"singleVariantColumn": "root", "allowSingleQuotes": "false"})["root"]
+
+
+def _named(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)``, with ``value`` evaluated once however often it is used."""
+    return F.transform(F.array(value), use)[0]
+
+
+def _layout(schema: StructType) -> str:
+    members = (
+        rf'{_SPACE}"\Q{member.name}\E": ?'
+        + (_layout(member.dataType) if isinstance(member.dataType, StructType) else _SIMPLE_VALUE)
+        for member in schema
+    )
+    return r"\{" + ",".join(members) + _SPACE + r"\}"
+
+
+def _untyped(schema: StructType) -> str:
+    """The type with the members of ``schema`` whose scalars are left as variants."""
+    members = (
+        f"`{member.name}`: " + (_untyped(member.dataType) if isinstance(member.dataType, StructType) else "variant")
+        for member in schema
+    )
+    return f"struct<{', '.join(members)}>"
+
+
+def _texts_of_variants(item: Column, schema: StructType) -> Iterator[Column]:
+    for member in schema:
+        value = item[member.name]
+        if isinstance(member.dataType, StructType):
+            yield from _texts_of_variants(value, member.dataType)
+        elif isinstance(member.dataType, LongType):
+            # Written out, 3.0 would look like an integer.
+            yield F.when(F.schema_of_variant(value) == "BIGINT", F.to_json(value))
+        else:
+            yield F.to_json(value)

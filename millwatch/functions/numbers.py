@@ -1,39 +1,46 @@
-"""Doubles: exact literals, finiteness and rounding noise."""
+"""Doubles: finiteness, rounding noise and exact constants."""
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterable
 
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
 # Distances and slopes below this size are rounding error, and count as 0.
 NOISE = 1e-9
 
 
-def double(value: float | None) -> str:
-    """A literal that reads back as exactly ``value``."""
-    return "double(NULL)" if value is None else f"double('{float(value)!r}')"
+def is_finite(value: Column | str) -> Column:
+    """Null for null. A range check would be pushed into Parquet's statistics, which overlook NaN."""
+    return F.abs(value) < math.inf
 
 
-def doubles(values: Iterable[float | None]) -> str:
-    return f"array({', '.join(map(double, values))})"
+def all_finite(names: Iterable[str]) -> Column:
+    return F.expr(" AND ".join(f"abs(`{name}`) < {sql_literal(math.inf)}" for name in names))
 
 
-def is_finite(value: str) -> str:
-    """Two range checks, which Parquet can evaluate. NaN sorts above infinity and fails the second."""
-    return f"({value} > double('-inf') AND {value} < double('inf'))"
+def finite_or_null(name: str) -> Column:
+    return F.when(is_finite(name), F.col(name))
 
 
-def all_finite(values: Iterable[str]) -> str:
-    return f"({' AND '.join(map(is_finite, values))})"
+def denoised(value: Column) -> Column:
+    return F.when(F.abs(value) < NOISE, 0.0).otherwise(value)
 
 
-def finite_or_null(value: str) -> str:
-    return f"IF({is_finite(value)}, {value}, NULL)"
+def population_variance(value: Column | str) -> Column:
+    """An aggregate that is exactly 0 for equal values, however partial results were merged."""
+    return F.when(F.min(value) == F.max(value), 0.0).otherwise(F.var_pop(value))
 
 
-def denoised(value: str) -> str:
-    return f"IF(abs({value}) < {double(NOISE)}, 0D, {value})"
+def constant(values: Iterable) -> Column:
+    """An array of doubles, or of such arrays. It reaches the JVM in one call, where ``lit`` takes one per value."""
+    return F.expr(sql_literal(values))
 
 
-def population_variance(value: str) -> str:
-    """An aggregate that is exactly 0 for equal values, however partial results were merged."""
-    return f"IF(min({value}) = max({value}), 0D, var_pop({value}))"
+def sql_literal(value: float | Iterable | None) -> str:
+    """SQL that reads back as exactly this double, or this array of them."""
+    if isinstance(value, Iterable):
+        return f"array({', '.join(map(sql_literal, value))})"
+    return "double(NULL)" if value is None else f"double('{float(value)!r}')"
