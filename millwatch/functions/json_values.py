@@ -1,19 +1,34 @@
-"""Strict reading of JSON through Spark's ``variant`` type.
+"""Strict reading of JSON.
 
-``from_json`` with a typed schema cannot tell a cut-off text from a mistyped field, and lets one
-bad array element spoil its neighbours. A variant is all-or-nothing about syntax and remembers how
-each value was written, so the typing rules can then be applied to one value at a time.
+``from_json`` with a typed schema is fast, but it cannot tell a cut-off text from a mistyped field,
+and lets one bad array element spoil its neighbours. Spark's ``variant`` type is all-or-nothing about
+syntax and remembers how each value was written, at three times the cost. So the typed reader takes
+the flawless objects, which are nearly all that devices send, and variants decide the rest.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import SparkSession
-from pyspark.sql.types import StructType
+from collections.abc import Callable
 
-_WHITE_SPACE = r"' \t\r\n'"
-_PARSER_OPTIONS = "map('singleVariantColumn', 'root', 'allowSingleQuotes', 'false')"
-_NON_FINITE_TEXTS = """('"NaN"', '"Infinity"', '"-Infinity"')"""
-_QUOTED_NUMBER = """'^" *[+-]?([0-9]+([.][0-9]*)?|[.][0-9]+)([eE][+-]?[0-9]+)? *"$'"""
+from pyspark.sql import Column, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, DataType, StringType, StructField, StructType, VariantType
+
+_OPENING = r"(?s)^[ \t\r\n]*(.?)"
+_QUOTED_NUMBER = r'^" *[+-]?(\d+(\.\d*)?|\.\d+)([eE][+-]?\d+)? *"$'
+_NON_FINITE = r'^"(NaN|-?Infinity)"$'
+_STANDARD_JSON = {"allowSingleQuotes": "false"}
+
+# JSON types by the first letters of the names that Spark gives them.
+_TYPE_NAMES = {
+    "BIG": "long",
+    "DEC": "double",
+    "DOU": "double",
+    "STR": "string",
+    "BOO": "boolean",
+    "OBJ": "struct",
+    "ARR": "array",
+}
 
 
 def allow_repeated_names(spark: SparkSession) -> None:
@@ -21,59 +36,71 @@ def allow_repeated_names(spark: SparkSession) -> None:
     spark.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
 
 
-def opening_character(text: str) -> str:
-    """The first character that is not white space, and '' for a blank or null text."""
-    return f"coalesce(left(trim(LEADING {_WHITE_SPACE} FROM {text}), 1), '')"
+def if_flawless(text: Column, schema: StructType, use: Callable[[Column], Column]) -> Column:
+    """``use`` of the object that ``text`` starts with, or null unless it fits ``schema`` without any fault."""
+    with_fault = StructType([*schema, StructField("_fault", StringType())])
+    options = _STANDARD_JSON | {"allowNonNumericNumbers": "false", "columnNameOfCorruptRecord": "_fault"}
+    read = _named(F.from_json(text, with_fault, options), lambda value: F.when(value["_fault"].isNull(), use(value)))
+    return F.when(text.startswith("{"), read)
 
 
-def first_value(text: str) -> str:
-    """The variant for the JSON value that ``text`` starts with, or null if that is broken.
+def items(text: Column, item_type: DataType) -> Column:
+    """The items of the JSON value that ``text`` starts with, cast from variants to ``item_type``.
 
-    Bare ``NaN``, ``Infinity`` and ``-Infinity`` are accepted. The parser would also take ``+INF``,
-    ``-INF`` and ``+Infinity``; escaping their ``I`` makes them errors and changes no string.
+    An object gives one item and an array one per element. A blank or null text gives an empty list,
+    and anything else null.
     """
-    strict = rf"replace(replace({text}, '+I', '+\\u0049'), '-INF', '-\\u0049NF')"
-    return f"from_json({strict}, 'root variant', {_PARSER_OPTIONS}).root"
+    opening = F.regexp_extract(text, _OPENING, 1)
 
+    def of_value(value: Column) -> Column:
+        return F.when(opening == "[", value.try_cast(ArrayType(item_type))).when(
+            (opening == "{") & value.isNotNull(), F.array(value.try_cast(item_type))
+        )
 
-def untyped(schema: StructType) -> str:
-    """The type with the members of ``schema`` whose scalars are left as variants."""
+    return F.when(opening != "", _named(_first_value(text), of_value)).otherwise(F.array())
+
+
+def untyped(schema: StructType) -> StructType:
+    """The members of ``schema``, with its scalars left as variants."""
     members = (
-        f"`{member.name}`: "
-        + (untyped(member.dataType) if isinstance(member.dataType, StructType) else "variant")
+        StructField(member.name, untyped(member.dataType) if isinstance(member.dataType, StructType) else VariantType())
         for member in schema
     )
-    return f"struct<{', '.join(members)}>"
+    return StructType(list(members))
 
 
-def integer(value: str) -> str:
+def integer(variant: Column) -> Column:
     """A variant as a long if it was written as an unquoted 64-bit integer, else null."""
-    return f"IF(schema_of_variant({value}) = 'BIGINT', CAST({value} AS BIGINT), NULL)"
-
-
-def is_quoted_number(value_json: str) -> str:
-    return f"({value_json} RLIKE {_QUOTED_NUMBER})"
+    return F.when(F.schema_of_variant(variant) == "BIGINT", variant.cast("bigint"))
 
 
-def number(value_json: str, quoted_numbers: bool) -> str:
-    """The double for the JSON text of one value, or null if it is no number.
+def number(value_json: Column, quoted_numbers: bool) -> Column:
+    """The double for ``to_json`` of a variant that holds a number, else null.
 
     NaN and the infinities count whether quoted or not; other strings only with ``quoted_numbers``.
     """
-    is_bare = f"{value_json} >= '-' AND {value_json} < ':'"
-    is_quoted = f"{value_json} IN {_NON_FINITE_TEXTS}"
-    if quoted_numbers:
-        is_quoted += f" OR {is_quoted_number(value_json)}"
-    return f"""CASE
-        WHEN {is_bare} THEN CAST({value_json} AS DOUBLE)
-        WHEN {is_quoted} THEN CAST(btrim({value_json}, '" ') AS DOUBLE)
-    END"""
+    starts_with_sign_or_digit = value_json.between("-", ":")
+    other_forms = f"{_QUOTED_NUMBER}|{_NON_FINITE}" if quoted_numbers else _NON_FINITE
+    unquoted = F.btrim(value_json, F.lit('" '))
+    return F.when(starts_with_sign_or_digit, value_json).when(value_json.rlike(other_forms), unquoted).cast("double")
 
 
-def type_name(value: str) -> str:
+def type_name(variant: Column) -> Column:
     """A variant's JSON type: long, double, string, boolean, struct, array, or null for null."""
-    return f"""decode(
-        left(schema_of_variant({value}), 3),
-        'BIG', 'long', 'DEC', 'double', 'DOU', 'double', 'STR', 'string',
-        'BOO', 'boolean', 'OBJ', 'struct', 'ARR', 'array'
-    )"""
+    names = F.create_map(*(F.lit(word) for pair in _TYPE_NAMES.items() for word in pair))
+    return names[F.schema_of_variant(variant).substr(1, 3)]
+
+
+def _first_value(text: Column) -> Column:
+    """The variant for the JSON value that ``text`` starts with, or null if that is broken.
+
+    Bare ``NaN``, ``Infinity`` and ``-Infinity`` are accepted. Spark would also take ``+INF``,
+    ``-INF`` and ``+Infinity``; escaping their ``I`` makes them errors and changes no string.
+    """
+    strict = F.replace(F.replace(text, F.lit("+I"), F.lit("+\\u0049")), F.lit("-INF"), F.lit("-\\u0049NF"))
+    return F.from_json(strict, "root variant", _STANDARD_JSON | {"singleVariantColumn": "root"})["root"]
+
+
+def _named(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)``, with ``value`` evaluated once however often it is used."""
+    return F.transform(F.array(value), use)[0]

@@ -1,13 +1,17 @@
 """Feature vectors and Euclidean distances.
 
 Squares are always added in feature order, so every code path gives the same bits for a distance.
+Distances are written as SQL text, because the Column API calls the JVM several times per term.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Collection, Iterable, Sequence
 
-from millwatch.functions.numbers import double, doubles
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+from millwatch.functions.numbers import sql_literal, total
 from millwatch.model import Scaling, Vector
 
 # The JVM does not compile methods of over 8,000 bytes, and generated code that crosses this line
@@ -20,39 +24,38 @@ def fits_inline(centers: Sequence[Vector]) -> bool:
     return len(centers) * len(centers[0]) <= MAX_INLINE_TERMS
 
 
-def vector(coordinates: Iterable[str]) -> str:
-    return f"array({', '.join(coordinates)})"
-
-
-def elements(array: str, length: int) -> list[str]:
-    return [f"{array}[{axis}]" for axis in range(length)]
-
-
-def matrix(rows: Iterable[Vector]) -> str:
-    return vector(map(doubles, rows))
+def squared_norm(coordinates: Iterable[Column]) -> Column:
+    return total(value * value for value in coordinates)
 
 
-def squared_norm(coordinates: Iterable[str]) -> str:
-    return f"({' + '.join(f'({value}) * ({value})' for value in coordinates)})"
+def squared_distance(names: Collection[str], center: Vector | str) -> Column:
+    """From the point in the columns ``names`` to a constant ``center``, or to the array column of that name."""
+    return F.expr(_squared_distance_sql(names, center))
 
 
-def squared_distance(left: Iterable[str], right: Iterable[str]) -> str:
-    return squared_norm(f"{a} - {b}" for a, b in zip(left, right, strict=True))
-
-
-def squared_distances(coordinates: Sequence[str], centers: Sequence[Vector]) -> str:
-    """An array with the squared distance to each centre."""
+def squared_distances(names: Collection[str], centers: Sequence[Vector]) -> Column:
+    """An array with the squared distance to each of ``centers``."""
     if fits_inline(centers):
-        return vector(squared_distance(coordinates, map(double, center)) for center in centers)
-    to_center = squared_distance(coordinates, elements("_center", len(coordinates)))
-    return f"transform({matrix(centers)}, _center -> {to_center})"
+        return F.array(*(squared_distance(names, center) for center in centers))
+    return F.expr(f"transform({sql_literal(centers)}, _center -> {_squared_distance_sql(names, '_center')})")
 
 
-def standardized(features: Sequence[str], scaling: Scaling | None) -> list[str]:
+def standardized(features: Sequence[str], scaling: Scaling | None) -> list[Column]:
     """The coordinates of a reading in a model's space: its features, scaled if the model is."""
+    values = [F.col(name) for name in features]
     if scaling is None:
-        return list(features)
+        return values
+    # A constant feature becomes 0, yet a value that is missing or not finite must stay so.
     return [
-        f"(({feature} - {double(mean)}) / {double(stddev)})" if stddev else f"({feature} - {feature})"
-        for feature, mean, stddev in zip(features, scaling.means, scaling.stddevs, strict=True)
+        (value - mean) / stddev if stddev else value - value
+        for value, mean, stddev in zip(values, scaling.means, scaling.stddevs, strict=True)
     ]
+
+
+def _squared_distance_sql(names: Collection[str], center: Vector | str) -> str:
+    if isinstance(center, str):
+        coordinates = [f"`{center}`[{axis}]" for axis in range(len(names))]
+    else:
+        coordinates = map(sql_literal, center)
+    gaps = (f"(`{name}` - {coordinate})" for name, coordinate in zip(names, coordinates, strict=True))
+    return " + ".join(f"{gap} * {gap}" for gap in gaps)

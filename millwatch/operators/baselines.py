@@ -7,37 +7,35 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from millwatch.functions.numbers import denoised, double, is_finite, population_variance
-from millwatch.functions.vectors import elements, squared_norm, vector
-from millwatch.model import DEFAULT_RULE
+from millwatch.functions.numbers import denoised, is_finite, population_variance
+from millwatch.functions.records import record
+from millwatch.functions.vectors import squared_norm
+from millwatch.model import DEFAULT_RULE, Vector
 from millwatch.operators.nearest import nearest_in_each
-from millwatch.runtime import cached, checkpointed, shuffle_width
+from millwatch.operators.scoring import of_own_cluster
+from millwatch.operators.skew import join_group_values
+from millwatch.runtime import cached, checkpointed
 
 # The most coordinates of label centres that are sent to the tasks at once: 8 MB.
 MAX_PAGE_VALUES = 1 << 20
 
 
 def beyond_machine_baseline(assigned: DataFrame, multiplier: float = DEFAULT_RULE.multiplier) -> DataFrame:
-    """The readings beyond ``multiplier`` times ``baseline``, their machine's mean distance in that cluster.
-
-    There are too many baselines to broadcast, and a plain join would send a busy machine to one
-    task. Groups with more than 1/N of the rows are therefore served from a broadcast, and the rest
-    by shuffle. Fewer than N groups can be that large, which bounds the broadcast.
-    """
+    """The readings beyond ``multiplier`` times ``baseline``, their machine's mean distance in that cluster."""
     group = ["machine_id", "cluster_no"]
-    rows = assigned.select("reading_id", *group, "distance").dropna().distinct()
-    baselines = checkpointed(rows.groupBy(*group).agg(F.expr("avg(distance) AS baseline"), F.expr("count(*) AS n_baseline")))
-    fair_share = (baselines.agg(F.sum("n_baseline")).first()[0] or 0) / (4 * shuffle_width(assigned.sparkSession))
-    busy = baselines.where(f"n_baseline > {double(fair_share)}").selectExpr(*group, "struct(baseline, n_baseline) AS busy")
-    others = baselines.selectExpr(*group, "0L AS salt", "struct(baseline, n_baseline) AS other")
-    limit = f"distance > {double(multiplier)} *"
+    rows = assigned.select("reading_id", *group, "distance").dropna()
+    baselines = (
+        rows.groupBy(*rows.columns)
+        .agg(F.count("*").alias("n_copies"))
+        .groupBy(*group)
+        .agg(F.avg("distance").alias("baseline"), F.count("*").alias("n_baseline"), F.sum("n_copies").alias("n_rows"))
+    )
+    # Replayed rows go through the join and are dropped after the filter, when few rows are left to shuffle.
     return (
-        rows.join(F.broadcast(busy), group, "left")
-        .where(f"busy IS NULL OR {limit} busy.baseline")
-        .selectExpr("*", "IF(busy IS NULL, 0L, reading_id) AS salt")
-        .join(others, [*group, "salt"], "left")
-        .selectExpr("reading_id", *group, "distance", "inline(array(coalesce(busy, other)))")
-        .where(f"{limit} baseline")
+        join_group_values(rows, baselines, group, "n_rows")
+        .where(F.col("distance") > multiplier * F.col("baseline"))
+        .select(*rows.columns, "baseline", "n_baseline")
+        .distinct()
     )
 
 
@@ -49,28 +47,25 @@ def beyond_cluster_spread(
     ``scaled_distance`` is the length of the standardized vector and ``scaled_threshold`` its mean
     over the cluster. Both broadcasts hold one row per cluster.
     """
+    identity = ["reading_id", "machine_id", "cluster_no"]
     # All three uses of these rows read the same shuffle output.
-    rows = assigned.where("cluster_no IS NOT NULL").select("reading_id", "machine_id", "cluster_no", *features).distinct()
+    rows = assigned.where("cluster_no IS NOT NULL").select(*identity, *features).distinct()
     spreads = rows.groupBy("cluster_no").agg(
-        F.expr(f"{vector(f'avg({name})' for name in features)} AS means"),
-        F.expr(f"{vector(f'sqrt({population_variance(name)})' for name in features)} AS stddevs"),
+        *(F.avg(name).alias(f"{name}_mean") for name in features),
+        *(F.sqrt(population_variance(name)).alias(f"{name}_stddev") for name in features),
     )
-    scores = [f"z_{name}" for name in features]
+    scores = {
+        name: F.zeroifnull(F.try_divide(F.col(name) - F.col(f"{name}_mean"), f"{name}_stddev")) for name in features
+    }
     scaled = (
         rows.join(F.broadcast(spreads), "cluster_no")
-        .selectExpr(
-            "*",
-            *(
-                f"coalesce(try_divide({name} - means[{axis}], stddevs[{axis}]), 0D) AS {scores[axis]}"
-                for axis, name in enumerate(features)
-            ),
-        )
-        .selectExpr("reading_id", "machine_id", "cluster_no", f"sqrt({squared_norm(scores)}) AS scaled_distance")
+        .withColumns(scores)
+        .select(*identity, F.sqrt(squared_norm(map(F.col, scores))).alias("scaled_distance"))
     )
-    thresholds = scaled.groupBy("cluster_no").agg(F.expr("avg(scaled_distance) AS scaled_threshold"))
+    thresholds = scaled.groupBy("cluster_no").agg(F.avg("scaled_distance").alias("scaled_threshold"))
     return (
         scaled.join(F.broadcast(thresholds), "cluster_no")
-        .where(f"scaled_distance > {double(multiplier)} * scaled_threshold")
+        .where(F.col("scaled_distance") > multiplier * F.col("scaled_threshold"))
         .select(*scaled.columns, "scaled_threshold")
     )
 
@@ -82,30 +77,31 @@ def nearest_label_center(embeddings: DataFrame, width: int, max_page_values: int
     with that nearest label. The number of labels is not bounded, so the centres are taken in pages
     of ascending label, and each page is one pass that keeps the best match so far.
     """
-    vectors = embeddings.where(f"array_size(embedding) = {width} AND forall(embedding, x -> {is_finite('x')})")
-    vectors = vectors.selectExpr("vec_id", "label", "CAST(embedding AS array<double>) AS point")
-    mean = vector(f"avg({element})" for element in elements("point", width))
+    vectors = embeddings.where((F.array_size("embedding") == width) & F.forall("embedding", is_finite))
+    vectors = vectors.select("vec_id", "label", F.col("embedding").cast("array<double>").alias("point"))
+    mean = F.array(*(F.avg(F.get("point", axis)) for axis in range(width)))
     page_size = max(1, max_page_values // width)
 
-    matches = vectors.selectExpr("vec_id", "point", "CAST(NULL AS struct<distance: double, label: int>) AS best")
-    with cached(vectors.where("label IS NOT NULL").groupBy("label").agg(F.expr(f"{mean} AS center"))) as centers:
+    matches = vectors.select("vec_id", "point", F.lit(None).cast("struct<distance: double, label: int>").alias("best"))
+    with cached(vectors.where("label IS NOT NULL").groupBy("label").agg(mean.alias("center"))) as centers:
         n_labels, remaining = 0, centers
         while page := remaining.orderBy("label").take(page_size):
             matches = _improved_by(checkpointed(matches) if n_labels else matches, *zip(*page))
             n_labels += len(page)
             if len(page) < page_size:
                 break
-            remaining = centers.where(f"label > {page[-1].label}")
+            remaining = centers.where(F.col("label") > page[-1].label)
 
-    nearest = checkpointed(matches.selectExpr("vec_id", "best.label AS nearest_label", "best.distance"))
-    means = checkpointed(nearest.groupBy("nearest_label").agg(F.expr("avg(distance) AS mean_distance")))
-    return nearest.join(F.broadcast(means) if n_labels <= page_size else means, "nearest_label").select(
-        *nearest.columns, "mean_distance"
-    )
+    nearest = checkpointed(matches.select("vec_id", F.col("best.label").alias("nearest_label"), "best.distance"))
+    means = nearest.groupBy("nearest_label").agg(F.avg("distance").alias("mean_distance"), F.count("*").alias("n_rows"))
+    if n_labels <= page_size:
+        with_means = nearest.join(F.broadcast(means), "nearest_label")
+    else:
+        with_means = join_group_values(nearest, means, ["nearest_label"], "n_rows")
+    return with_means.select(*nearest.columns, "mean_distance")
 
 
-def _improved_by(matches: DataFrame, labels: Sequence[int], centers: Sequence[Sequence[float]]) -> DataFrame:
-    found = f"struct({denoised('distance')} AS distance, {vector(map(str, labels))}[cluster_no] AS label)"
-    return matches.select("*", F.inline(nearest_in_each([centers], "point"))).selectExpr(
-        "vec_id", "point", f"least(best, {found}) AS best"
-    )
+def _improved_by(matches: DataFrame, labels: Sequence[int], centers: Sequence[Vector]) -> DataFrame:
+    found = record(distance=denoised(F.col("distance")), label=of_own_cluster(labels).cast("int"))
+    searched = matches.select("*", F.inline(nearest_in_each([centers], F.col("point"))))
+    return searched.select("vec_id", "point", F.least("best", found).alias("best"))

@@ -5,6 +5,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 
 def changes_towards(stored: DataFrame, wanted: DataFrame, key: Sequence[str]) -> DataFrame:
@@ -12,10 +13,11 @@ def changes_towards(stored: DataFrame, wanted: DataFrame, key: Sequence[str]) ->
 
     Both have one row per key. Rows to delete keep their stored values and are marked ``is_deleted``.
     """
-    values = f"struct({', '.join(name for name in stored.columns if name not in key)})"
+    values = F.struct(*(name for name in stored.columns if name not in key))
     return (
-        stored.selectExpr(*key, f"{values} AS old")
-        .join(wanted.selectExpr(*key, f"{values} AS new"), list(key), "full")
-        .where("NOT old <=> new")
-        .selectExpr(*key, "inline(array(coalesce(new, old)))", "new IS NULL AS is_deleted")
+        stored.select(*key, values.alias("old"))
+        .join(wanted.select(*key, values.alias("new")), list(key), "full")
+        .where(~F.equal_null("old", "new"))
+        .withColumn("values", F.coalesce("new", "old"))
+        .select(*key, "values.*", F.isnull("new").alias("is_deleted"))
     )

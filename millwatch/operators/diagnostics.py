@@ -8,179 +8,153 @@ from __future__ import annotations
 import math
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from millwatch.functions.numbers import double, doubles, population_variance
-from millwatch.functions.vectors import squared_distances, vector
+from millwatch.functions.numbers import constant, population_variance, total
+from millwatch.functions.records import one_row_each, record
+from millwatch.functions.vectors import squared_distances, standardized
 from millwatch.model import DEFAULT_RULE, Model, Rule
-from millwatch.operators.scoring import applied_threshold, exceeds_limit, score
+from millwatch.operators.scoring import applied_threshold, exceeds_limit, of_own_cluster
 from millwatch.runtime import small_table
 
 
 def sweep_rules(assigned: DataFrame, model: Model, rules: Sequence[Rule]) -> DataFrame:
     """For each rule, how many readings and machines it would flag. One scan serves all rules."""
-    counts = vector(f"count_if({exceeds_limit(model, rule)})" for rule in rules)
-    per_machine = assigned.groupBy("machine_id").agg(F.expr("count(*) AS n_scored"), F.expr(f"{counts} AS flagged"))
-    outcomes = vector(
-        f"""struct(
-            '{rule.scope}' AS threshold_scope,
-            {double(rule.multiplier)} AS multiplier,
-            coalesce(sum(n_scored), 0) AS n_scored,
-            coalesce(sum(flagged[{no}]), 0) AS n_anomalies,
-            count_if(flagged[{no}] > 0 AND machine_id IS NOT NULL) AS n_machines
-        )"""
-        for no, rule in enumerate(rules)
+    flags = F.array(*(F.count_if(exceeds_limit(model, rule)) for rule in rules))
+    per_machine = (
+        assigned.groupBy("machine_id")
+        .agg(F.count("*").alias("n_scored"), flags.alias("flags"))
+        .select("machine_id", "n_scored", F.posexplode("flags").alias("rule_no", "n_anomalies"))
     )
-    return per_machine.selectExpr(f"{outcomes} AS outcomes").selectExpr("inline(outcomes)")
-
-
-def score_under_both(
-    readings: DataFrame, live: Model, candidate: Model, features: Sequence[str], rule: Rule = DEFAULT_RULE
-) -> DataFrame:
-    """Add ``live_cluster``, ``live_distance`` and ``live_anomaly``, and the same for ``candidate``."""
-    for role, model in (("live", live), ("candidate", candidate)):
-        readings = score(readings, model, features, rule).selectExpr(
-            "* EXCEPT (cluster_no, distance, threshold, is_anomaly)",
-            f"cluster_no AS {role}_cluster",
-            f"distance AS {role}_distance",
-            f"is_anomaly AS {role}_anomaly",
-        )
-    return readings
+    per_rule = per_machine.groupBy("rule_no").agg(
+        F.sum("n_scored").alias("n_scored"),
+        F.sum("n_anomalies").alias("n_anomalies"),
+        F.count(F.when(F.col("n_anomalies") > 0, F.col("machine_id"))).alias("n_machines"),
+    )
+    rule_table = small_table(
+        assigned.sparkSession,
+        [(no, rule.scope, rule.multiplier) for no, rule in enumerate(rules)],
+        "rule_no int, threshold_scope string, multiplier double",
+    )
+    return rule_table.join(per_rule, "rule_no", "left").drop("rule_no").fillna(0)
 
 
 def cluster_correspondence(scored_twice: DataFrame) -> DataFrame:
-    """From :func:`score_under_both`: per pair of clusters, the readings and the alerts that agree or differ."""
-    return (
-        scored_twice.groupBy("live_cluster", "candidate_cluster")
-        .agg(
-            F.expr("count(*) AS n_readings"),
-            F.expr("count_if(live_anomaly AND candidate_anomaly) AS n_both"),
-            F.expr("count_if(live_anomaly AND NOT candidate_anomaly) AS n_live_only"),
-            F.expr("count_if(candidate_anomaly AND NOT live_anomaly) AS n_candidate_only"),
-        )
-        .selectExpr(
-            "live_cluster",
-            "candidate_cluster",
-            "n_readings",
-            "n_readings / sum(n_readings) OVER (PARTITION BY live_cluster) AS live_share",
-            "n_both",
-            "n_live_only",
-            "n_candidate_only",
-        )
+    """Per pair of live and candidate cluster, the readings and the alerts that agree or differ."""
+    live, candidate, n_readings = F.col("live_anomaly"), F.col("candidate_anomaly"), F.count("*")
+    return scored_twice.groupBy("live_cluster", "candidate_cluster").agg(
+        n_readings.alias("n_readings"),
+        (n_readings / F.sum(n_readings).over(Window.partitionBy("live_cluster"))).alias("live_share"),
+        F.count_if(live & candidate).alias("n_both"),
+        F.count_if(live & ~candidate).alias("n_live_only"),
+        F.count_if(candidate & ~live).alias("n_candidate_only"),
     )
 
 
 def daily_drift(scored: DataFrame, model: Model) -> DataFrame:
     """Per date and cluster: size, alerts, and the mean distance as a multiple of the stored threshold."""
-    own_threshold = applied_threshold(model, Rule(scope="assigned"))
     return (
         scored.where("read_at IS NOT NULL")
-        .groupBy(F.expr("date(read_at) AS read_date"), "cluster_no")
+        .groupBy(F.to_date("read_at").alias("read_date"), "cluster_no")
         .agg(
-            F.expr("count(*) AS n_points"),
-            F.expr("count_if(is_anomaly) AS n_anomalies"),
-            F.expr("avg(distance) AS mean_distance"),
-        )
-        .selectExpr(
-            "* EXCEPT (mean_distance)",
-            "n_points / sum(n_points) OVER (PARTITION BY read_date) AS day_share",
-            "mean_distance",
-            f"try_divide(mean_distance, {own_threshold}) AS drift_ratio",
+            F.count("*").alias("n_points"),
+            F.count_if("is_anomaly").alias("n_anomalies"),
+            F.avg("distance").alias("mean_distance"),
         )
+        .withColumn("day_share", F.col("n_points") / F.sum("n_points").over(Window.partitionBy("read_date")))
+        .withColumn("drift_ratio", F.try_divide("mean_distance", applied_threshold(model, Rule(scope="assigned"))))
+        .select("read_date", "cluster_no", "n_points", "n_anomalies", "day_share", "mean_distance", "drift_ratio")
     )
 
 
 def cluster_profiles(assigned: DataFrame, model: Model, features: Sequence[str]) -> DataFrame:
-    """Per cluster and feature: the stored centre next to the mean, spread and range of the readings."""
-    profiles = vector(
-        f"""struct(
-            '{name}' AS feature,
-            count(*) AS n_points,
-            {doubles(center[axis] for center in model.centers)}[cluster_no] AS center_value,
-            avg({name}) AS mean_value,
-            sqrt({population_variance(name)}) AS stddev_value,
-            min({name}) AS min_value,
-            max({name}) AS max_value
-        )"""
+    """Per cluster and feature: the stored centre next to the readings' mean, spread and range, in its units."""
+    center = of_own_cluster(model.centers)
+    profiles = (
+        record(
+            feature=name,
+            n_points=F.count("*"),
+            center_value=center[axis],
+            mean_value=F.avg(name),
+            stddev_value=F.sqrt(population_variance(name)),
+            min_value=F.min(name),
+            max_value=F.max(name),
+        ).alias(name)
         for axis, name in enumerate(features)
     )
-    return assigned.groupBy("cluster_no").agg(F.expr(f"{profiles} AS profiles")).selectExpr("cluster_no", "inline(profiles)")
+    per_cluster = _in_model_units(assigned, model, features).groupBy("cluster_no").agg(*profiles)
+    return per_cluster.select("cluster_no", one_row_each(features))
 
 
-def silhouettes(assigned: DataFrame, features: Sequence[str]) -> DataFrame:
+def silhouettes(assigned: DataFrame, model: Model, features: Sequence[str]) -> DataFrame:
     """Per cluster: ``cost`` and the exact mean silhouette under squared Euclidean distance.
 
     A point's mean squared distance to a cluster is its squared distance to the cluster's mean plus
     the cluster's variance. Two scans therefore replace the comparison of all pairs.
     """
-    clusters = (
-        assigned.groupBy("cluster_no")
-        .agg(
-            F.expr("count(*) AS n_points"),
-            F.expr("sum(distance * distance) AS cost"),
-            F.expr(f"{vector(f'avg({name})' for name in features)} AS mean"),
-            F.expr(f"{' + '.join(f'var_pop({name})' for name in features)} AS variance"),
-        )
-        .collect()
-    )
+    points = _in_model_units(assigned, model, features)
+    size_and_cost = [F.count("*").alias("n_points"), F.sum(F.col("distance") * F.col("distance")).alias("cost")]
+    mean, variance = F.array(*map(F.avg, features)), total(map(F.var_pop, features))
+    clusters = points.groupBy("cluster_no").agg(*size_and_cost, mean.alias("mean"), variance.alias("variance")).collect()
     if len(clusters) < 2:
         rows = [(row.cluster_no, row.n_points, row.cost, None) for row in clusters]
-        return small_table(assigned.sparkSession, rows, "cluster_no int, n_points bigint, cost double, silhouette double")
+        return small_table(points.sparkSession, rows, "cluster_no int, n_points bigint, cost double, silhouette double")
 
     # The variance is added by treating its root as one more coordinate, at which all points are 0.
-    mean_squares = squared_distances([*features, "0D"], [[*row.mean, math.sqrt(row.variance)] for row in clusters])
+    mean_squares = squared_distances([*features, "zero"], [[*row.mean, math.sqrt(row.variance)] for row in clusters])
     slots = {row.cluster_no: slot for slot, row in enumerate(clusters)}
-    slot = f"{vector(str(slots.get(no, 0)) for no in range(max(slots) + 1))}[cluster_no]"
+    slot = of_own_cluster([slots.get(no) for no in range(len(model.centers))]).cast("int")
     # A point's own cluster is averaged without the point itself; null marks a point that is alone.
-    without_self = doubles(row.n_points / (row.n_points - 1) if row.n_points > 1 else None for row in clusters)
+    without_self = constant(row.n_points / (row.n_points - 1) if row.n_points > 1 else None for row in clusters)
+    own, ranked, a, b = map(F.col, ("own", "ranked", "a", "b"))
     return (
-        assigned.selectExpr("cluster_no", "distance", f"{slot} AS slot", f"{mean_squares} AS squares")
-        .selectExpr("*", "squares[slot] AS own", "sort_array(squares) AS ranked")
-        .selectExpr("*", f"own * {without_self}[slot] AS a", "IF(ranked[0] = own, ranked[1], ranked[0]) AS b")
+        points.withColumn("zero", F.lit(0.0))
+        .withColumn("squares", mean_squares)
+        .withColumns({"own": F.col("squares")[slot], "ranked": F.sort_array("squares")})
+        .withColumns({"a": own * without_self[slot], "b": F.when(ranked[0] == own, ranked[1]).otherwise(ranked[0])})
         .groupBy("cluster_no")
-        .agg(
-            F.expr("count(*) AS n_points"),
-            F.expr("sum(distance * distance) AS cost"),
-            F.expr("avg(coalesce(try_divide(b - a, greatest(a, b)), 0D)) AS silhouette"),
-        )
+        .agg(*size_and_cost, F.avg(F.zeroifnull(F.try_divide(b - a, F.greatest(a, b)))).alias("silhouette"))
     )
 
 
 def audit_models(centers: DataFrame, thresholds: DataFrame) -> DataFrame:
     """One row per model in either table, with what is missing from it and an overall ``status``."""
+    n_centers, n_thresholds, n_orphans = F.count("center"), F.count("threshold"), F.count_if(F.isnull("center"))
+    status = (
+        F.when(n_centers == 0, "no_centers")
+        .when(n_thresholds == 0, "no_thresholds")
+        .when(n_orphans > 0, "stale_thresholds")
+        .when(F.count_if((F.col("cluster_no") == 0) & (F.col("threshold") > 0)) == 0, "zero_limit")
+        .otherwise("ok")
+    )
     return (
         centers.join(thresholds, ["model_name", "cluster_no"], "full")
         .groupBy("model_name")
         .agg(
-            F.expr("int(count(center)) AS n_centers"),
-            F.expr("max(array_size(center)) AS n_features"),
-            F.expr("int(count(threshold)) AS n_thresholds"),
-            F.expr("int(count_if(threshold IS NULL)) AS n_missing"),
-            F.expr("int(count_if(center IS NULL)) AS n_orphans"),
-            F.expr("count_if(cluster_no = 0 AND threshold > 0) > 0 AS has_limit"),
-        )
-        .selectExpr(
-            "* EXCEPT (has_limit)",
-            """CASE
-                WHEN n_centers = 0 THEN 'no_centers'
-                WHEN n_thresholds = 0 THEN 'no_thresholds'
-                WHEN n_orphans > 0 THEN 'stale_thresholds'
-                WHEN NOT has_limit THEN 'zero_limit'
-                ELSE 'ok'
-            END AS status""",
+            n_centers.cast("int").alias("n_centers"),
+            F.max(F.array_size("center")).alias("n_features"),
+            n_thresholds.cast("int").alias("n_thresholds"),
+            F.count_if(F.isnull("threshold")).cast("int").alias("n_missing"),
+            n_orphans.cast("int").alias("n_orphans"),
+            status.alias("status"),
         )
     )
 
 
 def effective_limits(model_rows: DataFrame, multiplier: float = DEFAULT_RULE.multiplier) -> DataFrame:
     """Each centre of a registry's table, with its threshold and its model's ``anomaly_limit``; 0 where absent."""
-    in_model = "OVER (PARTITION BY model_name)"
-    return model_rows.where("center IS NOT NULL").selectExpr(
+    in_model = Window.partitionBy("model_name")
+    of_cluster_0 = F.max(F.when(F.col("cluster_no") == 0, F.col("threshold"))).over(in_model)
+    return model_rows.where("center IS NOT NULL").select(
         "model_name",
         "cluster_no",
         "center",
-        f"int(count(*) {in_model}) AS n_centers",
-        "coalesce(threshold, 0D) AS threshold",
-        f"{double(multiplier)} * coalesce(max(IF(cluster_no = 0, threshold, NULL)) {in_model}, 0D) AS anomaly_limit",
+        F.count("*").over(in_model).cast("int").alias("n_centers"),
+        F.zeroifnull("threshold").alias("threshold"),
+        (multiplier * F.zeroifnull(of_cluster_0)).alias("anomaly_limit"),
     )
+
+
+def _in_model_units(readings: DataFrame, model: Model, features: Sequence[str]) -> DataFrame:
+    return readings.withColumns(dict(zip(features, standardized(features, model.scaling))))

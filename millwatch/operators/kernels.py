@@ -7,6 +7,7 @@ is pickled by value and imports nothing from this package, so executors need onl
 from __future__ import annotations
 
 import sys
+from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -26,7 +27,23 @@ TOTALS = ("n_points", "n_moved", "n_kept", "distance_sum", "cost")
 
 def as_matrix(columns: list[pa.Array]) -> np.ndarray:
     """One row per point. Nulls become NaN."""
-    return np.array([column.to_numpy(zero_copy_only=False) for column in columns]).T
+    return np.array([column.to_numpy(zero_copy_only=False) for column in columns], dtype=np.float64).T
+
+
+def blocks(batches: Iterable[pa.RecordBatch]) -> Iterator[np.ndarray]:
+    """The points of ``batches`` as matrices. Columns hold doubles, or the output of :func:`pack`."""
+    for batch in batches:
+        if pa.types.is_floating(batch.schema[0].type):
+            yield as_matrix(batch.columns)
+        else:
+            for row in zip(*batch.columns):
+                yield np.array([np.frombuffer(cell.as_buffer()) for cell in row]).T
+
+
+def pack(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Each batch of doubles as a single row, whose cells hold the bytes of whole columns."""
+    for batch in batches:
+        yield pa.record_batch([[column.tobytes()] for column in as_matrix(batch.columns).T], names=batch.schema.names)
 
 
 def squared_distances(points: np.ndarray, centers: np.ndarray) -> np.ndarray:

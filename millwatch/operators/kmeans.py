@@ -2,12 +2,13 @@
 
 An iteration is one pass over the points: each task reduces its partition to a few totals per
 centre, Spark adds those up, and only the sums are collected. Any number of models share a pass.
-Throughout, ``points`` is a DataFrame of nothing but finite feature columns, best kept cached.
+Throughout, ``points`` is a DataFrame of nothing but finite feature columns.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator, Sequence
+from contextlib import AbstractContextManager
 from dataclasses import dataclass
 from itertools import islice
 from typing import NamedTuple
@@ -19,6 +20,7 @@ from pyspark.sql import DataFrame
 from millwatch.functions.numbers import NOISE
 from millwatch.model import DEFAULT_RULE, Model, Rule, Scaling, Vector
 from millwatch.operators import kernels
+from millwatch.runtime import cached
 
 # Training has converged once no centre moves farther than this.
 TOLERANCE = 1e-4
@@ -35,8 +37,7 @@ class Cluster(NamedTuple):
     threshold: float | None
 
 
-@dataclass(frozen=True)
-class Probe:
+class Probe(NamedTuple):
     """A set of centres to measure in a pass; see :func:`kernels.cluster_totals` for the options."""
 
     centers: Sequence[Vector]
@@ -62,6 +63,10 @@ class Clustering:
     def counts(self, name: str = "n_points") -> list[int]:
         return self.total(name).astype(np.int64).tolist()
 
+    @property
+    def counts_beyond_limits(self) -> list[int]:
+        return [n_points - n_kept for n_points, n_kept in zip(self.counts(), self.counts("n_kept"))]
+
     @property
     def coordinate_sums(self) -> np.ndarray:
         return self.totals[:, len(kernels.TOTALS) :]
@@ -85,6 +90,11 @@ class Clustering:
         shift = float(np.sqrt(kernels.squared_distances(self.next_centers, self.centers).max(initial=0.0)))
         return shift if shift >= NOISE else 0.0
 
+    @property
+    def sure_saving(self) -> float:
+        """How much of the cost :attr:`next_centers` save even if no point changes cluster."""
+        return float(self.total("n_kept") @ kernels.squared_distances(self.next_centers, self.centers))
+
     @property
     def thresholds(self) -> dict[int, float]:
         sums = self.total("distance_sum").tolist()
@@ -101,29 +111,29 @@ class Clustering:
     def to_model(self, name: str, scaling: Scaling | None = None) -> Model:
         return Model(name, self.centers.tolist(), self.thresholds, scaling)
 
+    def alert_probe(self, rule: Rule = DEFAULT_RULE) -> Probe:
+        """The probe whose limits are those that scoring with this fit would apply."""
+        return Probe(self.centers, rule.limits(self.to_model("trial")) if len(self.centers) else None)
+
 
 def measure_all(points: DataFrame, probes: Sequence[Probe], noise: float = 0.0) -> list[Clustering]:
     """Assign the points under every probe, in one pass. Distances under ``noise`` count as 0."""
-    tasks = [
-        tuple(None if part is None else np.asarray(part, dtype=np.float64) for part in vars(probe).values())
-        for probe in probes
-    ]
+    tasks = [[None if part is None else np.asarray(part, dtype=np.float64) for part in probe] for probe in probes]
     sizes = [len(probe.centers) for probe in probes]
     shape = (sum(sizes), len(kernels.TOTALS) + len(points.columns))
     names = [f"total_{no}" for no in range(shape[1])]
 
     def reduce_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         totals = np.zeros(shape)
-        for batch in batches:
-            block = kernels.as_matrix(batch.columns)
+        for block in kernels.blocks(batches):
             totals += np.vstack([kernels.cluster_totals(block, *task, noise) for task in tasks])
         slots = np.flatnonzero(totals[:, 0])
         yield pa.record_batch([slots, *totals[slots].T], names=["slot", *names])
 
     totals = np.zeros(shape)
     if all(sizes):
-        partials = points.mapInArrow(reduce_partition, f"slot bigint, {' double, '.join(names)} double")
-        for slot, *sums in partials.groupBy("slot").sum(*names).collect():
+        schema = ", ".join(["slot bigint", *(f"{name} double" for name in names)])
+        for slot, *sums in points.mapInArrow(reduce_partition, schema).groupBy("slot").sum(*names).collect():
             totals[slot] = sums
     return [
         Clustering(centers.reshape(-1, len(points.columns)), part)
@@ -135,46 +145,49 @@ def measure(points: DataFrame, centers: Sequence[Vector]) -> Clustering:
     return measure_all(points, [Probe(centers)])[0]
 
 
-def iterations(points: DataFrame, start: Sequence[Vector], count_moves: bool = False) -> Iterator[Clustering]:
-    """The endless sequence of assignments of Lloyd's algorithm, beginning with that to ``start``.
-
-    With ``count_moves``, ``n_moved`` counts the points that changed cluster. The earlier assignment
-    is worked out again from the earlier centres, so no state is kept per point.
-    """
-    probe = Probe(start)
-    while True:
-        (clustering,) = measure_all(points, [probe])
-        yield clustering
-        probe = Probe(clustering.next_centers, previous=clustering.centers if count_moves else None)
+def count_anomalies(points: DataFrame, fits: Sequence[Clustering], rule: Rule = DEFAULT_RULE) -> list[list[int]]:
+    """For each fit, how many of ``points`` it would flag in each of its clusters. One pass."""
+    return [result.counts_beyond_limits for result in measure_all(points, [fit.alert_probe(rule) for fit in fits])]
 
 
 def lloyd(
     points: DataFrame, start: Sequence[Vector], max_rounds: int = 20, tolerance: float = TOLERANCE
 ) -> tuple[Clustering, int]:
     """Move the centres until none moves over ``tolerance``. Returns the result and the updates made."""
-    assignments = iterations(points, start)
-    n_rounds = 0
-    for n_rounds, clustering in enumerate(islice(assignments, max_rounds), start=1):
-        if np.array_equal(clustering.next_centers, clustering.centers):
-            return clustering, n_rounds
-        if clustering.max_shift <= tolerance:
-            break
-    return next(assignments), n_rounds
+    with _packed(points) as blocks:
+        assignments = _assignments(blocks, start)
+        n_rounds = 0
+        for n_rounds, clustering in enumerate(islice(assignments, max_rounds), start=1):
+            if np.array_equal(clustering.next_centers, clustering.centers):
+                return clustering, n_rounds
+            if clustering.max_shift <= tolerance:
+                break
+        return next(assignments), n_rounds
+
+
+def trace(points: DataFrame, start: Sequence[Vector], n_rounds: int) -> list[Clustering]:
+    """The first ``n_rounds`` assignments, in which ``n_moved`` counts the points that changed cluster.
+
+    The earlier assignment is worked out again from the earlier centres, so no state is kept per point.
+    """
+    with _packed(points) as blocks:
+        return list(islice(_assignments(blocks, start, count_moves=True), n_rounds))
 
 
 def settle_all(
     points: DataFrame, starts: Sequence[Sequence[Vector]], min_gain: float = 0.002, max_rounds: int = 100
 ) -> list[Clustering]:
     """Refine several models in shared passes, each until an update would save under ``min_gain`` of its cost."""
-    results = measure_all(points, [Probe(start) for start in starts])
-    active = list(range(len(results)))
-    for _ in range(max_rounds):
-        updates = measure_all(points, [Probe(results[no].next_centers) for no in active])
-        improved = {no: new for no, new in zip(active, updates) if new.cost < (1 - min_gain) * results[no].cost}
-        results = [improved.get(no, old) for no, old in enumerate(results)]
-        active = list(improved)
-        if not active:
-            break
+    with _packed(points) as blocks:
+        results = measure_all(blocks, [Probe(start) for start in starts])
+        active = list(range(len(results)))
+        for _ in range(max_rounds):
+            updates = measure_all(blocks, [Probe(results[no].next_centers) for no in active])
+            improved = {no: new for no, new in zip(active, updates) if new.cost < (1 - min_gain) * results[no].cost}
+            results = [improved.get(no, old) for no, old in enumerate(results)]
+            active = list(improved)
+            if not active:
+                break
     return results
 
 
@@ -185,22 +198,25 @@ def trimmed_lloyd(
 
     The result's ``n_kept`` and thresholds describe the points within that limit of the final centres.
     """
+    own_mean = Rule(multiplier, "assigned")
+    with _packed(points) as blocks:
+        centers = start
+        for _ in range(n_rounds + 1):
+            (untrimmed,) = measure_all(blocks, [Probe(centers)], NOISE)
+            (trimmed,) = measure_all(blocks, [untrimmed.alert_probe(own_mean)], NOISE)
+            centers = trimmed.next_centers
+    return trimmed
 
-    def trim(centers: Sequence[Vector]) -> Clustering:
-        means = measure_all(points, [Probe(centers)], NOISE)[0].thresholds
-        limits = [multiplier * means.get(no, 0.0) for no in range(len(centers))]
-        return measure_all(points, [Probe(centers, limits)], NOISE)[0]
 
-    clustering = trim(start)
-    for _ in range(n_rounds):
-        clustering = trim(clustering.next_centers)
-    return clustering
+def _packed(points: DataFrame) -> AbstractContextManager[DataFrame]:
+    """``points`` cached in blocks, which later passes hand to NumPy without touching each row again."""
+    return cached(points.mapInArrow(kernels.pack, ", ".join(f"`{name}` binary" for name in points.columns)))
 
 
-def count_anomalies(points: DataFrame, fits: Sequence[Clustering], rule: Rule = DEFAULT_RULE) -> list[list[int]]:
-    """For each fit, how many of ``points`` it would flag in each of its clusters. One pass."""
-    probes = [Probe(fit.centers, rule.limits(fit.to_model("trial")) if len(fit.centers) else []) for fit in fits]
-    return [
-        [n_points - n_kept for n_points, n_kept in zip(result.counts(), result.counts("n_kept"))]
-        for result in measure_all(points, probes)
-    ]
+def _assignments(points: DataFrame, start: Sequence[Vector], count_moves: bool = False) -> Iterator[Clustering]:
+    """The endless sequence of assignments of Lloyd's algorithm, beginning with that to ``start``."""
+    probe = Probe(start)
+    while True:
+        (clustering,) = measure_all(points, [probe])
+        yield clustering
+        probe = Probe(clustering.next_centers, previous=clustering.centers if count_moves else None)

@@ -11,14 +11,17 @@ from collections.abc import Sequence
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from millwatch.functions.numbers import NOISE, denoised
-from millwatch.functions.vectors import elements, squared_distance, vector
+from millwatch.functions.records import evaluated_once
+from millwatch.functions.vectors import squared_distance
+from millwatch.model import DEFAULT_RULE
 from millwatch.operators import kernels
 from millwatch.operators.kmeans import CLUSTER_SCHEMA
 from millwatch.operators.scoring import scorable, without_replays
+from millwatch.operators.skew import join_group_values
 from millwatch.runtime import cached, checkpointed
 
 MACHINE_MODEL_SCHEMA = f"machine_id bigint, {CLUSTER_SCHEMA}"
@@ -43,18 +46,44 @@ def fit_per_machine(
     Each machine starts from its ``k`` distinct vectors with the lowest ``reading_id``.
     """
     rows = scorable(readings, features).where("machine_id IS NOT NULL").select("machine_id", "reading_id", *features)
-    large = checkpointed(rows.groupBy("machine_id").count().where(f"count > {max_task_rows}").select("machine_id"))
-    n_large = large.count()
+    is_large = F.col("n_rows") > max_task_rows
+    sizes = checkpointed(rows.groupBy("machine_id").agg(F.count("*").alias("n_rows")))
+    n_large = sizes.where(is_large).count()
     if n_large == 0:
         return _fit_in_tasks(rows, features, k, n_rounds)
 
     can_broadcast = n_large <= max_broadcast_machines
-    large = F.broadcast(large) if can_broadcast else large
-    in_tasks = _fit_in_tasks(rows.join(large, "machine_id", "anti"), features, k, n_rounds)
-    with cached(without_replays(rows.join(large, "machine_id", "semi"))) as points:
+    if can_broadcast:
+        sized = rows.join(F.broadcast(sizes.where(is_large)), "machine_id", "left").fillna({"n_rows": 0})
+    else:
+        sized = join_group_values(rows, sizes, ["machine_id"], "n_rows")
+    in_tasks = _fit_in_tasks(sized.where(~is_large).drop("n_rows"), features, k, n_rounds)
+    with cached(without_replays(sized.where(is_large))) as points:
         return in_tasks.unionByName(_fit_across_tasks(points, features, k, n_rounds, can_broadcast))
 
 
+def beyond_own_model(
+    readings: DataFrame, models: DataFrame, features: Sequence[str], k: int, multiplier: float = DEFAULT_RULE.multiplier
+) -> DataFrame:
+    """The readings beyond ``multiplier`` times the threshold of the nearest centre of their own machine.
+
+    ``models`` comes from :func:`fit_per_machine` with the same ``k``. Machines without a model give
+    no rows, and replayed rows count once.
+    """
+    rows = scorable(readings, features).where("machine_id IS NOT NULL").select("machine_id", "reading_id", *features)
+    by_machine = models.groupBy("machine_id").agg(
+        _by_cluster_no("center").alias("centers"), _by_cluster_no("threshold").alias("thresholds")
+    )
+    sized = rows.groupBy("machine_id").agg(F.count("*").alias("n_rows")).join(by_machine, "machine_id", "left")
+    return (
+        _with_nearest_own_center(join_group_values(rows, sized, ["machine_id"], "n_rows"), features, k)
+        .withColumn("threshold", F.zeroifnull(F.get("thresholds", "cluster_no")))
+        .where(F.col("distance") > multiplier * F.col("threshold"))
+        .select("reading_id", "machine_id", "cluster_no", "distance", "threshold")
+        .distinct()
+    )
+
+
 def _fit_in_tasks(rows: DataFrame, features: Sequence[str], k: int, n_rounds: int) -> DataFrame:
     def fit_machine(machine: pa.Table) -> pa.Table:
         _, by_reading_id = np.unique(machine["reading_id"].to_numpy(), return_index=True)
@@ -70,16 +99,14 @@ def _fit_in_tasks(rows: DataFrame, features: Sequence[str], k: int, n_rounds: in
                 break
             totals = kernels.cluster_totals(points, centers, noise=NOISE)
 
-        total = dict(zip(kernels.TOTALS, totals.T))
+        n_points, distance_sum = (totals[:, kernels.TOTALS.index(name)] for name in ("n_points", "distance_sum"))
         return pa.table(
             {
                 "machine_id": pa.repeat(machine["machine_id"][0], len(centers)),
                 "cluster_no": np.arange(len(centers), dtype=np.int32),
                 "center": centers.tolist(),
-                "n_points": total["n_points"].astype(np.int64),
-                "threshold": pa.array(
-                    total["distance_sum"] / np.maximum(total["n_points"], 1), mask=total["n_points"] == 0
-                ),
+                "n_points": n_points.astype(np.int64),
+                "threshold": pa.array(distance_sum / np.maximum(n_points, 1), mask=n_points == 0),
             }
         )
 
@@ -89,37 +116,54 @@ def _fit_in_tasks(rows: DataFrame, features: Sequence[str], k: int, n_rounds: in
 def _fit_across_tasks(
     points: DataFrame, features: Sequence[str], k: int, n_rounds: int, can_broadcast: bool
 ) -> DataFrame:
-    def measured(centers: DataFrame) -> DataFrame:
-        """``centers`` with the ``n_points``, ``threshold`` and ``mean`` of each one's points."""
-        by_machine = checkpointed(
-            centers.groupBy("machine_id").agg(
-                F.expr("sort_array(collect_list(struct(cluster_no, center))).center AS centers")
-            )
-        )
-        squares = vector(squared_distance(features, elements(f"get(centers, {no})", len(features))) for no in range(k))
-        totals = (
-            points.join(F.broadcast(by_machine) if can_broadcast else by_machine, "machine_id")
-            .selectExpr("machine_id", *features, f"{squares} AS squares")
-            .groupBy("machine_id", F.expr("int(array_position(squares, array_min(squares))) - 1 AS cluster_no"))
-            .agg(
-                F.expr("count(*) AS n_points"),
-                F.expr(f"avg({denoised('sqrt(array_min(squares))')}) AS threshold"),
-                F.expr(f"{vector(f'avg({name})' for name in features)} AS mean"),
-            )
-        )
-        return by_machine.selectExpr("machine_id", "posexplode(centers) AS (cluster_no, center)").join(
-            totals, ["machine_id", "cluster_no"], "left"
-        )
-
+    """``points`` carry their machine's size in ``n_rows``. Only the centres are checkpointed between updates."""
     centers = (
-        points.groupBy("machine_id", *features)
-        .agg(F.expr("min(reading_id) AS reading_id"))
-        .selectExpr("*", "row_number() OVER (PARTITION BY machine_id ORDER BY reading_id) AS place")
-        .where(f"place <= {k}")
-        .selectExpr("machine_id", "place - 1 AS cluster_no", f"{vector(features)} AS center")
+        points.groupBy("machine_id", "n_rows", *features)
+        .agg(F.min("reading_id").alias("reading_id"))
+        .withColumn("place", F.row_number().over(Window.partitionBy("machine_id").orderBy("reading_id")))
+        .where(F.col("place") <= k)
+        .withColumns({"cluster_no": F.col("place") - 1, "center": F.array(*features)})
     )
+    points = points.select("machine_id", *features)
     for _ in range(n_rounds):
-        centers = measured(centers).selectExpr("machine_id", "cluster_no", "coalesce(mean, center) AS center")
-    return checkpointed(
-        measured(centers).selectExpr("machine_id", "cluster_no", "center", "coalesce(n_points, 0) AS n_points", "threshold")
+        measured = _measured(points, centers, features, k, can_broadcast)
+        centers = measured.withColumn("center", F.coalesce("mean", "center"))
+    final = _measured(points, centers, features, k, can_broadcast).fillna({"n_points": 0})
+    return checkpointed(final.select("machine_id", "cluster_no", "center", "n_points", "threshold"))
+
+
+def _measured(points: DataFrame, centers: DataFrame, features: Sequence[str], k: int, can_broadcast: bool) -> DataFrame:
+    """``centers`` with the ``n_points``, ``threshold`` and ``mean`` of the points nearest to each."""
+    models = checkpointed(centers.groupBy("machine_id", "n_rows").agg(_by_cluster_no("center").alias("centers")))
+    if can_broadcast:
+        paired = points.join(F.broadcast(models), "machine_id")
+    else:
+        paired = join_group_values(points, models, ["machine_id"], "n_rows")
+    totals = (
+        _with_nearest_own_center(paired, features, k)
+        .groupBy("machine_id", "cluster_no")
+        .agg(
+            F.count("*").alias("n_points"),
+            F.avg("distance").alias("threshold"),
+            F.array(*map(F.avg, features)).alias("mean"),
+        )
+    )
+    one_by_one = models.select("machine_id", "n_rows", F.posexplode("centers").alias("cluster_no", "center"))
+    return one_by_one.join(totals, ["machine_id", "cluster_no"], "left")
+
+
+def _by_cluster_no(name: str) -> Column:
+    """An aggregate that lists a column over a machine's few centres, in their order."""
+    return F.sort_array(F.collect_list(F.struct("cluster_no", name)))[name]
+
+
+def _with_nearest_own_center(points: DataFrame, features: Sequence[str], k: int) -> DataFrame:
+    """Add ``cluster_no`` and ``distance`` for the nearest of the up to ``k`` ``centers`` that each point carries."""
+    each_center = {f"_center_{no}": F.get("centers", no) for no in range(k)}
+    least = F.array_min("_squares")
+    cluster_no = (F.array_position("_squares", least) - 1).cast("int")
+    return (
+        points.withColumns(each_center)
+        .withColumn("_squares", F.array(*(squared_distance(features, center) for center in each_center)))
+        .select(*points.columns, evaluated_once(cluster_no=cluster_no, distance=denoised(F.sqrt(least))))
     )

@@ -5,17 +5,17 @@ from __future__ import annotations
 from collections.abc import Sequence
 from datetime import timedelta
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from millwatch.functions.clock import EPOCH, interval, seconds
-from millwatch.functions.numbers import denoised, doubles, finite_or_null
-from millwatch.functions.vectors import vector
+from millwatch.functions.clock import epoch_micros, interval
+from millwatch.functions.numbers import denoised, finite_or_null
+from millwatch.functions.records import one_row_each, record
 from millwatch.operators.scoring import without_replays
 from millwatch.operators.sequences import placed
 from millwatch.sensors import PI
 
-_WORST_FIRST = "ORDER BY distance DESC, reading_id"
+_MICROS_PER_DAY = timedelta(days=1) / timedelta(microseconds=1)
 
 # 2^14 registers per sketch: a standard error of 0.8%.
 _SKETCH_LOG_SIZE = 14
@@ -23,66 +23,71 @@ _SKETCH_LOG_SIZE = 14
 
 def anomaly_rates(scored: DataFrame) -> DataFrame:
     """Per machine: its readings, how many were scored and flagged, the worst distance and the last alert."""
+    n_scored, n_anomalies = F.count("distance"), F.count_if("is_anomaly")
     return scored.groupBy("machine_id").agg(
-        F.expr("count(*) AS n_readings"),
-        F.expr("count(distance) AS n_scored"),
-        F.expr("count_if(is_anomaly) AS n_anomalies"),
-        F.expr("try_divide(count_if(is_anomaly), count(distance)) AS anomaly_rate"),
-        F.expr("max(distance) AS max_distance"),
-        F.expr("max(read_at) FILTER (WHERE is_anomaly) AS last_anomaly_at"),
+        F.count("*").alias("n_readings"),
+        n_scored.alias("n_scored"),
+        n_anomalies.alias("n_anomalies"),
+        F.try_divide(n_anomalies, n_scored).alias("anomaly_rate"),
+        F.max("distance").alias("max_distance"),
+        F.max(F.when(F.col("is_anomaly"), F.col("read_at"))).alias("last_anomaly_at"),
     )
 
 
 def worst_overall(anomalies: DataFrame, n: int) -> DataFrame:
-    """The ``n`` most distant readings, with ``anomaly_rank`` from 1."""
-    worst = without_replays(anomalies).orderBy(F.desc("distance"), "reading_id").limit(n)
-    ranked = "sort_array(collect_list(struct(-distance, reading_id, struct(*) AS reading))).reading"
+    """The ``n`` most distant readings, with ``anomaly_rank`` from 1. Each task passes on only its own ``n``."""
+    worst_first = [-F.col("distance"), F.col("reading_id")]
+    entry = F.struct(*worst_first, F.struct(*anomalies.columns).alias("reading"))
     return (
-        worst.selectExpr(f"{ranked} AS ranked")
-        .selectExpr("posexplode(ranked) AS (place, reading)")
-        .selectExpr("place + 1 AS anomaly_rank", "reading.*")
+        without_replays(anomalies)
+        .orderBy(*worst_first)
+        .limit(n)
+        .agg(F.sort_array(F.collect_list(entry)).alias("entries"))
+        .select(F.posexplode("entries.reading").alias("place", "reading"))
+        .select((F.col("place") + 1).alias("anomaly_rank"), "reading.*")
     )
 
 
 def worst_per_machine(anomalies: DataFrame, n: int) -> DataFrame:
     """Each machine's ``n`` most distant readings. Spark keeps only ``n`` per machine and task before it shuffles."""
+    worst_first = Window.partitionBy("machine_id").orderBy(F.desc("distance"), "reading_id")
     return (
         without_replays(anomalies.where("machine_id IS NOT NULL"))
-        .selectExpr("*", f"row_number() OVER (PARTITION BY machine_id {_WORST_FIRST}) AS anomaly_rank")
-        .where(f"anomaly_rank <= {n}")
+        .withColumn("anomaly_rank", F.row_number().over(worst_first))
+        .where(F.col("anomaly_rank") <= n)
     )
 
 
 def wear_trends(assigned: DataFrame, min_span: timedelta = timedelta(days=1)) -> DataFrame:
     """Per machine, the least-squares slope of distance over time; null if its readings span under ``min_span``."""
-    days = f"double({seconds(f'read_at - {EPOCH}')}) / 86400"
-    slope = denoised(f"regr_slope(distance, {days})")
+    slope = denoised(F.regr_slope("distance", "day"))
     return (
         without_replays(placed(assigned))
+        .withColumn("day", epoch_micros("read_at") / _MICROS_PER_DAY)
         .groupBy("machine_id")
         .agg(
-            F.expr("count(*) AS n_readings"),
-            F.expr("avg(distance) AS mean_distance"),
-            F.expr(f"IF(max(read_at) - min(read_at) >= {interval(min_span)}, {slope}, NULL) AS slope_per_day"),
+            F.count("*").alias("n_readings"),
+            F.avg("distance").alias("mean_distance"),
+            F.when(F.max("read_at") - F.min("read_at") >= interval(min_span), slope).alias("slope_per_day"),
         )
     )
 
 
 def sensor_range_estimates(readings: DataFrame, features: Sequence[str], accuracy: int = 1_000) -> DataFrame:
     """Per machine and feature, sketched 5%, 50% and 95% quantiles of the finite values."""
-    fractions = doubles([0.05, 0.5, 0.95])
-    ranges = vector(
-        f"struct('{name}' AS feature, count({name}) AS n_values, percentile_approx({name}, {fractions}, {accuracy}) AS q)"
-        for name in features
-    )
+
+    def range_of(name: str) -> Column:
+        quantiles = F.percentile_approx(name, [0.05, 0.5, 0.95], accuracy)
+        low, median, high = (quantiles[no] for no in range(3))
+        return record(feature=name, n_values=F.count(name), low_value=low, median_value=median, high_value=high)
+
     return (
         readings.where("machine_id IS NOT NULL")
-        .selectExpr("machine_id", *(f"{finite_or_null(name)} AS {name}" for name in features))
+        .withColumns({name: finite_or_null(name) for name in features})
         .groupBy("machine_id")
-        .agg(F.expr(f"{ranges} AS ranges"))
-        .selectExpr("machine_id", "inline(ranges)")
+        .agg(*(range_of(name).alias(name) for name in features))
+        .select("machine_id", one_row_each(features))
         .where("n_values > 0")
-        .selectExpr("* EXCEPT (q)", "q[0] AS low_value", "q[1] AS median_value", "q[2] AS high_value")
     )
 
 
@@ -91,23 +96,27 @@ def affected_machine_estimates(scored: DataFrame) -> DataFrame:
 
     The week's count merges seven daily sketches, so the readings are scanned once.
     """
+
+    def of_the_day_itself(value: Column) -> Column:
+        return F.max(F.when(F.col("age") == 0, value))
+
     daily = (
         placed(scored)
-        .groupBy(F.expr("date(read_at) AS day"))
+        .groupBy(F.to_date("read_at").alias("day"))
         .agg(
-            F.expr("count(*) AS n_readings"),
-            F.expr(f"hll_sketch_estimate(hll_sketch_agg(machine_id, {_SKETCH_LOG_SIZE})) AS n_machines"),
-            F.expr(f"hll_sketch_agg(IF(is_anomaly, machine_id, NULL), {_SKETCH_LOG_SIZE}) AS affected"),
+            F.count("*").alias("n_readings"),
+            F.hll_sketch_estimate(F.hll_sketch_agg("machine_id", _SKETCH_LOG_SIZE)).alias("n_machines"),
+            F.hll_sketch_agg(F.when(F.col("is_anomaly"), F.col("machine_id")), _SKETCH_LOG_SIZE).alias("affected"),
         )
     )
     return (
-        daily.selectExpr("*", "explode(sequence(0, 6)) AS age")
-        .groupBy(F.expr("date_add(day, age) AS read_date"))
+        daily.withColumn("age", F.explode(F.sequence(F.lit(0), F.lit(6))))
+        .groupBy(F.date_add("day", "age").alias("read_date"))
         .agg(
-            F.expr("max(n_readings) FILTER (WHERE age = 0) AS n_readings"),
-            F.expr("max(n_machines) FILTER (WHERE age = 0) AS n_machines"),
-            F.expr("max(hll_sketch_estimate(affected)) FILTER (WHERE age = 0) AS n_affected"),
-            F.expr("hll_sketch_estimate(hll_union_agg(affected)) AS n_affected_week"),
+            of_the_day_itself(F.col("n_readings")).alias("n_readings"),
+            of_the_day_itself(F.col("n_machines")).alias("n_machines"),
+            of_the_day_itself(F.hll_sketch_estimate("affected")).alias("n_affected"),
+            F.hll_sketch_estimate(F.hll_union_agg("affected")).alias("n_affected_week"),
         )
         .where("n_readings IS NOT NULL")
     )
@@ -117,14 +126,14 @@ def hourly_conditions(pi_readings: DataFrame) -> DataFrame:
     """Per machine and clock hour, the climate around it and its vibration and carbon monoxide detections."""
     return (
         without_replays(placed(pi_readings))
-        .selectExpr("machine_id", "read_at", *(f"{finite_or_null(name)} AS {name}" for name in PI.features))
-        .groupBy("machine_id", F.expr("window(read_at, '1 hour').start AS hour_start"))
+        .withColumns({name: finite_or_null(name) for name in PI.features})
+        .groupBy("machine_id", F.window("read_at", "1 hour")["start"].alias("hour_start"))
         .agg(
-            F.expr("count(*) AS n_readings"),
-            F.expr("avg(temperature) AS mean_temperature"),
-            F.expr("avg(humidity) AS mean_humidity"),
-            F.expr("max(carbon_monoxide_detected) AS max_carbon_monoxide"),
-            F.expr("count_if(vibration_detected > 0) AS n_vibration"),
-            F.expr("count_if(carbon_monoxide_detected > 0) AS n_carbon_monoxide"),
+            F.count("*").alias("n_readings"),
+            F.avg("temperature").alias("mean_temperature"),
+            F.avg("humidity").alias("mean_humidity"),
+            F.max("carbon_monoxide_detected").alias("max_carbon_monoxide"),
+            F.count_if(F.col("vibration_detected") > 0).alias("n_vibration"),
+            F.count_if(F.col("carbon_monoxide_detected") > 0).alias("n_carbon_monoxide"),
         )
     )

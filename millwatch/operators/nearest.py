@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 
 import numpy as np
@@ -9,41 +10,34 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from millwatch.functions.numbers import all_finite, double
-from millwatch.functions.vectors import fits_inline, squared_distance, squared_distances, vector
+from millwatch.functions.numbers import all_finite
+from millwatch.functions.records import evaluated_once, first_match, record
+from millwatch.functions.vectors import fits_inline, squared_distance, squared_distances
 from millwatch.model import Vector
 from millwatch.operators import kernels
 
 
-def with_nearest_center(points: DataFrame, centers: Sequence[Vector], coordinates: Sequence[str]) -> DataFrame:
+def with_nearest_center(points: DataFrame, centers: Sequence[Vector], coordinates: Sequence[Column | str]) -> DataFrame:
     """Add ``cluster_no`` and the Euclidean ``distance`` of the nearest centre, the lowest on ties.
 
     Both are null unless all coordinates are finite. Small models are compiled into the query and
     larger ones are searched with NumPy; the results are the same to the last bit.
     """
     if not fits_inline(centers):
-        return points.select("*", F.inline(nearest_in_each([centers], vector(coordinates))))
+        return points.select("*", F.inline(nearest_in_each([centers], F.array(*coordinates))))
 
-    axes = [f"_axis_{axis}" for axis in range(len(coordinates))]
-    squares = [f"_square_{cluster_no}" for cluster_no in range(len(centers))]
-    lowest_match = " ".join(f"WHEN {square} THEN {cluster_no}" for cluster_no, square in enumerate(squares))
+    axes = _axes(coordinates)
+    squares = {f"_square_{no}": squared_distance(axes, center) for no, center in enumerate(centers)}
+    cluster_no = first_match((F.col(square) == F.col("_least"), no) for no, square in enumerate(squares))
     return (
-        points.selectExpr(
-            "*", *(f"coalesce({value}, double('nan')) AS {axis}" for value, axis in zip(coordinates, axes))
-        )
-        .selectExpr(
-            "*", *(f"{squared_distance(axes, map(double, center))} AS {name}" for center, name in zip(centers, squares))
-        )
-        .selectExpr("*", f"IF({all_finite(axes)}, least({', '.join(squares)}, double('inf')), NULL) AS _least")
-        # Behind a generator the distances are not copied into later filters, which would multiply the code.
-        .selectExpr(
-            f"* EXCEPT ({', '.join([*axes, *squares])}, _least)",
-            f"inline(array(struct(CASE _least {lowest_match} END AS cluster_no, sqrt(_least) AS distance)))",
-        )
+        points.withColumns(axes)
+        .withColumns(squares)
+        .withColumn("_least", F.when(all_finite(axes), F.least(*squares, F.lit(math.inf))))
+        .select(*points.columns, evaluated_once(cluster_no=cluster_no, distance=F.sqrt("_least")))
     )
 
 
-def nearest_in_each(center_sets: Sequence[Sequence[Vector]], point: str) -> Column:
+def nearest_in_each(center_sets: Sequence[Sequence[Vector]], point: Column) -> Column:
     """For an ``array<double>`` point, an array with ``cluster_no`` and ``distance`` in each set of centres."""
     matrices = [np.asarray(centers, dtype=np.float64) for centers in center_sets]
     width = matrices[0].shape[1]
@@ -62,18 +56,33 @@ def nearest_in_each(center_sets: Sequence[Sequence[Vector]], point: str) -> Colu
         )
         return pa.ListArray.from_arrays(np.arange(len(points) + 1, dtype=np.int32) * len(matrices), matches)
 
-    return search(F.expr(point))
+    return search(point)
 
 
-def ranked_center_distances(points: DataFrame, centers: Sequence[Vector], coordinates: Sequence[str]) -> DataFrame:
-    """One row per finite point and centre, with ``cluster_no``, ``distance`` and ``nearness_rank`` from 1."""
+def ranked_center_distances(
+    points: DataFrame, centers: Sequence[Vector], coordinates: Sequence[Column | str]
+) -> DataFrame:
+    """One row per finite point and centre, with ``cluster_no``, ``distance`` and ``nearness_rank`` from 1.
+
+    A point's distances are ranked within its own row, so nothing is shuffled.
+    """
+
+    def pair(square: Column, no: Column | int) -> Column:
+        return record(distance=F.sqrt(square), cluster_no=no)
+
+    axes = _axes(coordinates)
     if fits_inline(centers):
-        pairs = vector(f"struct(sqrt(_squares[{no}]) AS distance, {no} AS cluster_no)" for no in range(len(centers)))
+        pairs = F.array(*(pair(squared_distance(axes, center), no) for no, center in enumerate(centers)))
     else:
-        pairs = "transform(_squares, (square, no) -> struct(sqrt(square) AS distance, no AS cluster_no))"
+        pairs = F.transform(squared_distances(axes, centers), pair)
     return (
-        points.where(all_finite(coordinates))
-        .selectExpr("*", f"{squared_distances(coordinates, centers)} AS _squares")
-        .selectExpr("* EXCEPT (_squares)", f"posexplode(sort_array({pairs})) AS (_place, _pair)")
-        .selectExpr("* EXCEPT (_place, _pair)", "_pair.cluster_no", "_pair.distance", "_place + 1 AS nearness_rank")
+        points.withColumns(axes)
+        .where(all_finite(axes))
+        .select("*", F.posexplode(F.sort_array(pairs)).alias("_place", "_pair"))
+        .select(*points.columns, "_pair.cluster_no", "_pair.distance", (F.col("_place") + 1).alias("nearness_rank"))
     )
+
+
+def _axes(coordinates: Sequence[Column | str]) -> dict[str, Column]:
+    """The coordinates with NaN for null, which spares the generated code a null check per term."""
+    return {f"_axis_{no}": F.coalesce(value, F.lit(math.nan)) for no, value in enumerate(coordinates)}

@@ -2,38 +2,21 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from functools import reduce
+from operator import getitem
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType
 
 from millwatch.functions import json_values
-from millwatch.functions.numbers import is_finite
-from millwatch.functions.vectors import vector
-from millwatch.sensors import Field, Sensor
+from millwatch.functions.numbers import is_finite, total
+from millwatch.functions.records import first_match, record
+from millwatch.sensors import Sensor
 
 
-def with_items(texts: DataFrame, text_column: str, item_type: str) -> DataFrame:
-    """Add ``items``, the readings of each text's first JSON value, cast to ``item_type``.
-
-    An object gives one item and an array one per element. A blank or null text gives an empty
-    list, and anything else null.
-    """
-    json_values.allow_repeated_names(texts.sparkSession)
-    return (
-        texts.selectExpr("*", f"{json_values.opening_character(text_column)} AS _opening")
-        .selectExpr("*", f"IF(_opening IN ('{{', '['), {json_values.first_value(text_column)}, NULL) AS _root")
-        .selectExpr(
-            "* EXCEPT (_opening, _root)",
-            f"""CASE
-                WHEN _opening = '' THEN array()
-                WHEN _root IS NULL THEN NULL
-                WHEN _opening = '[' THEN try_cast(_root AS array<{item_type}>)
-                ELSE array(try_cast(_root AS {item_type}))
-            END AS items""",
-        )
-    )
+class InputError(ValueError):
+    """A job in strict mode met an unreadable text or an unusable reading."""
 
 
 def parse_readings(
@@ -45,8 +28,7 @@ def parse_readings(
 
     * ``item_no``: the reading's position in its text, 0 if the text has none;
     * the sensor's columns, each null if it is absent or of another type;
-    * ``n_quoted``: how many features were numbers in quotes, which are read only with
-      ``quoted_numbers``;
+    * with ``quoted_numbers``, which accepts numbers in quotes, ``n_quoted``: the features in quotes;
     * ``reason``: null for a usable reading, ``missing_field`` or ``non_finite`` for another one,
       ``empty`` or ``malformed`` for a text without readings;
     * ``bad_field``: the first feature to which the reason applies.
@@ -54,95 +36,97 @@ def parse_readings(
     ``text_column`` keeps the raw text on the text's first unusable row only, so that a long array
     is not stored once per element.
     """
-    features = sensor.features
-    integers = [field for field in sensor.fields if isinstance(field.data_type, LongType)]
-    numbers = [field for field in sensor.fields if field not in integers]
-
-    items = (
-        with_items(texts, text_column, json_values.untyped(sensor.message_schema))
-        .selectExpr(
-            "*",
-            "CASE WHEN items IS NULL THEN 'malformed' WHEN size(items) = 0 THEN 'empty' END AS _text_fault",
-            f"IF(size(items) > 1, {_first_unusable_item(sensor, quoted_numbers)}, 0) AS _raw_text_at",
-        )
-        .selectExpr("* EXCEPT (items)", "posexplode_outer(items) AS (_position, _item)")
-        .selectExpr(
-            "* EXCEPT (_position, _item)",
-            "coalesce(_position, 0) AS item_no",
-            *(f"{json_values.integer(_member('_item', field))} AS _{field.column}" for field in integers),
-            *(f"to_json({_member('_item', field)}) AS _{field.column}" for field in numbers),
-        )
+    json_values.allow_repeated_names(texts.sparkSession)
+    text, readings = F.col(text_column), F.col("_readings")
+    keeps_text = F.when(F.size(readings) > 1, _first_unusable(readings, sensor)).otherwise(0)
+    exploded = (
+        texts.withColumn("_readings", _readings(text, sensor, quoted_numbers))
+        .withColumns({"_is_malformed": readings.isNull(), "_keeps_text": keeps_text})
+        .select("*", F.posexplode_outer(readings).alias("_position", "_reading"))
+        .select("*", F.zeroifnull("_position").alias("item_no"), "_reading.*")
+    )
+
+    first_missing = first_match((F.isnull(name), name) for name in sensor.features)
+    first_non_finite = first_match((~is_finite(name), name) for name in sensor.features)
+    reason = (
+        F.when(F.col("_is_malformed"), "malformed")
+        .when(F.isnull("_position"), "empty")
+        .when(first_missing.isNotNull(), "missing_field")
+        .when(first_non_finite.isNotNull(), "non_finite")
     )
-    values = [
-        *(f"_{field.column} AS {field.column}" for field in integers),
-        *(f"{json_values.number(f'_{field.column}', quoted_numbers)} AS {field.column}" for field in numbers),
-    ]
-    # Behind a generator each value is typed once, instead of again in every filter that uses it.
-    typed = items.selectExpr("*", f"inline(array(struct({', '.join(values)})))")
-
-    first_missing = _first_feature(features, [f"{name} IS NULL" for name in features])
-    first_non_finite = _first_feature(features, [f"NOT {is_finite(name)}" for name in features])
-    n_quoted = " + ".join(f"IF({json_values.is_quoted_number(f'_{name}')}, 1, 0)" for name in features)
-    return (
-        typed.selectExpr("*", f"{first_missing} AS _missing", f"{first_non_finite} AS _non_finite")
-        .selectExpr(
-            "*",
-            f"{n_quoted} AS n_quoted",
-            """CASE
-                WHEN _text_fault IS NOT NULL THEN _text_fault
-                WHEN _missing IS NOT NULL THEN 'missing_field'
-                WHEN _non_finite IS NOT NULL THEN 'non_finite'
-            END AS reason""",
-            "IF(_text_fault IS NULL, coalesce(_missing, _non_finite), NULL) AS bad_field",
-        )
-        .withColumn(text_column, F.expr(f"IF(reason IS NOT NULL AND item_no = _raw_text_at, {text_column}, NULL)"))
-        .select(*texts.columns, "item_no", *sensor.columns, "n_quoted", "reason", "bad_field")
+    findings = {
+        "reason": reason,
+        "bad_field": F.when(F.isnotnull("_position"), F.coalesce(first_missing, first_non_finite)),
+        text_column: F.when(reason.isNotNull() & (F.col("item_no") == F.col("_keeps_text")), text),
+    }
+    extras = ["n_quoted"] if quoted_numbers else []
+    return exploded.withColumns(findings).select(
+        *texts.columns, "item_no", *sensor.columns, *extras, "reason", "bad_field"
     )
 
 
-def all_readings(parsed: DataFrame) -> DataFrame:
-    """Every reading of :func:`parse_readings`, usable or not."""
-    return parsed.where("reason IS NULL OR bad_field IS NOT NULL")
+def is_reading() -> Column:
+    """Whether a row of :func:`parse_readings` is a reading, usable or not."""
+    return F.isnull("reason") | F.isnotnull("bad_field")
 
 
-def usable_readings(parsed: DataFrame, strict: bool = False) -> DataFrame:
-    """The readings whose features are all finite. With ``strict``, any reject fails the job."""
-    if not strict:
-        return parsed.where("reason IS NULL")
-    identity = f"to_json(struct({parsed.columns[0]}, item_no, reason, bad_field))"
-    return parsed.where(
-        f"""CASE
-            WHEN reason IS NULL THEN true
-            WHEN reason = 'empty' THEN false
-            ELSE raise_error(concat('unusable input: ', {identity}))
-        END"""
-    )
+def is_usable() -> Column:
+    """Whether a row of :func:`parse_readings` is a reading whose features are all finite."""
+    return F.isnull("reason")
 
 
-def rejects(parsed: DataFrame) -> DataFrame:
-    """The unreadable texts and unusable readings of :func:`parse_readings`."""
-    return parsed.where("reason != 'empty'")
+def is_reject() -> Column:
+    """Whether a row of :func:`parse_readings` is an unreadable text or an unusable reading."""
+    return F.col("reason") != "empty"
 
 
-def split_lines(texts: DataFrame, text_column: str) -> DataFrame:
-    """One row per line of each text, numbered from 1 in ``line_no``."""
-    return texts.selectExpr(
-        f"* EXCEPT ({text_column})", rf"posexplode(split({text_column}, '\n')) AS (line_no, {text_column})"
-    ).withColumn("line_no", F.expr("line_no + 1"))
+def require_no_rejects(parsed: DataFrame, identity: str) -> None:
+    """Raise an :class:`InputError` if ``parsed`` holds a reject, and name it by its ``identity`` column."""
+    reject = parsed.where(is_reject()).select(identity, "item_no", "reason", "bad_field").first()
+    if reject:
+        raise InputError(f"unusable input: {reject.asDict()}")
 
 
-def _member(item: str, field: Field) -> str:
-    return ".".join([item, *(f"`{name}`" for name in field.path)])
-
+def split_lines(texts: DataFrame, text_column: str) -> DataFrame:
+    """One row per line of each text, numbered from 1 in ``line_no``."""
+    others = [name for name in texts.columns if name != text_column]
+    lines = texts.select(*others, F.posexplode(F.split(text_column, "\n")).alias("line_no", text_column))
+    return lines.withColumn("line_no", F.col("line_no") + 1)
+
+
+def scalars_of(item: Column, sensor: Sensor) -> dict[str, Column]:
+    """The scalar members of a reading that is nested like its message, by the column they land in."""
+    return {field.column: reduce(getitem, field.path, item) for field in sensor.fields}
+
+
+def _readings(text: Column, sensor: Sensor, quoted_numbers: bool) -> Column:
+    """An array with the sensor's columns and ``n_quoted`` for each reading in ``text``; null if it is malformed."""
+    integers = {field.column for field in sensor.fields if isinstance(field.data_type, LongType)}
+
+    def as_written(item: Column) -> Column:
+        values = {
+            name: json_values.integer(variant) if name in integers else F.to_json(variant)
+            for name, variant in scalars_of(item, sensor).items()
+        }
+        return record(**values)
+
+    def typed(written: Column) -> Column:
+        values = {
+            name: written[name] if name in integers else json_values.number(written[name], quoted_numbers)
+            for name in sensor.columns
+        }
+        in_quotes = (written[name].startswith('"').cast("int") for name in sensor.features)
+        return record(**values, n_quoted=total(in_quotes) if quoted_numbers else 0)
+
+    schema = sensor.message_schema
+    return F.coalesce(
+        json_values.if_flawless(text, schema, lambda item: F.array(record(**scalars_of(item, sensor), n_quoted=0))),
+        F.transform(F.transform(json_values.items(text, json_values.untyped(schema)), as_written), typed),
+    )
 
-def _first_feature(features: Sequence[str], conditions: Sequence[str]) -> str:
-    branches = (f"WHEN {condition} THEN '{name}'" for name, condition in zip(features, conditions))
-    return f"CASE {' '.join(branches)} END"
 
+def _first_unusable(readings: Column, sensor: Sensor) -> Column:
+    def has_finite_features(reading: Column) -> Column:
+        return F.forall(F.array(*(reading[name] for name in sensor.features)), is_finite).eqNullSafe(True)
 
-def _first_unusable_item(sensor: Sensor, quoted_numbers: bool) -> str:
-    values = vector(
-        f"to_json({_member('item', field)})" for field in sensor.fields if field.column in sensor.features
-    )
-    is_usable = f"forall({values}, v -> (abs({json_values.number('v', quoted_numbers)}) < double('inf')) IS TRUE)"
-    return f"array_position(transform(items, item -> {is_usable}), false) - 1"
+    return F.array_position(F.transform(readings, has_finite_features), False) - 1

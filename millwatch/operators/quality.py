@@ -7,17 +7,17 @@ import re
 from collections.abc import Sequence
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import MapType, StringType, StructType, VariantType
 
 from millwatch.functions import json_values
-from millwatch.functions.numbers import finite_or_null, population_variance
-from millwatch.functions.vectors import vector
-from millwatch.operators.parsing import parse_readings, with_items
+from millwatch.functions.numbers import finite_or_null, population_variance, total
+from millwatch.functions.records import first_match, one_row_each, record
+from millwatch.operators.parsing import is_reading, is_usable, parse_readings
 from millwatch.sensors import Sensor
 
-_OBJECT = "map<string, variant>"
+_OBJECT = MapType(StringType(), VariantType())
 
 
 def sender_quality(messages: DataFrame, sensor: Sensor) -> DataFrame:
@@ -26,29 +26,30 @@ def sender_quality(messages: DataFrame, sensor: Sensor) -> DataFrame:
         parse_readings(messages.select("message_key", "payload"), sensor)
         .groupBy("message_key")
         .agg(
-            F.expr("count_if(item_no = 0) AS n_messages"),
-            F.expr("count_if(reason = 'empty') AS n_empty"),
-            F.expr("count_if(reason = 'malformed') AS n_malformed"),
-            F.expr("count_if(reason IS NULL OR bad_field IS NOT NULL) AS n_readings"),
-            F.expr("count_if(reason IS NULL) AS n_usable"),
+            F.count_if(F.col("item_no") == 0).alias("n_messages"),
+            F.count_if(F.col("reason") == "empty").alias("n_empty"),
+            F.count_if(F.col("reason") == "malformed").alias("n_malformed"),
+            F.count_if(is_reading()).alias("n_readings"),
+            F.count_if(is_usable()).alias("n_usable"),
         )
     )
 
 
 def unknown_fields(messages: DataFrame, sensor: Sensor) -> DataFrame:
     """The members that the sensor's schema does not name, with how often and since when they are sent."""
-    is_known = " OR ".join(
-        f"(parent = '{parent}' AND field_name IN ({', '.join(map(repr, names))}))"
-        for parent, names in _known_members(sensor).items()
+    is_known = first_match(
+        (F.col("parent") == parent, F.col("field_name").isin(names)) for parent, names in _known_members(sensor).items()
     )
+    # Nearly all payloads are just the schema's members in order, and need not be taken apart.
+    unusual = messages.where(~F.col("payload").rlike(f"^{_usual_layout(sensor.message_schema)}"))
     return (
-        _members(messages.select("arrived_at", "payload"), "payload", sensor)
-        .where(f"NOT ({is_known})")
+        _members(unusual.select("arrived_at", "payload"), "payload", sensor)
+        .where(~is_known)
         .groupBy("parent", "field_name")
         .agg(
-            F.expr("count(*) AS n_readings"),
-            F.expr("min(arrived_at) AS first_seen"),
-            F.expr("max(arrived_at) AS last_seen"),
+            F.count("*").alias("n_readings"),
+            F.min("arrived_at").alias("first_seen"),
+            F.max("arrived_at").alias("last_seen"),
         )
     )
 
@@ -58,21 +59,21 @@ def infer_fields(documents: DataFrame, sensor: Sensor) -> DataFrame:
 
     Longs and doubles together are ``double``. Any other mix, or nothing but nulls, is ``string``.
     """
+    kind = F.col("kind")
+    narrowest = (
+        F.when(F.min(kind) == F.max(kind), F.min(kind))
+        .when(F.every(kind.isin("long", "double")), "double")
+        .otherwise("string")
+    )
     return (
         _members(documents.select("content"), "content", sensor)
-        .groupBy("parent", "field_name", F.expr(f"{json_values.type_name('value')} AS type"))
+        .groupBy("parent", "field_name", json_values.type_name(F.col("value")).alias("kind"))
         .count()
         .groupBy("parent", "field_name")
         .agg(
-            F.expr(
-                """CASE
-                    WHEN min(type) = max(type) THEN min(type)
-                    WHEN every(type IN ('long', 'double')) THEN 'double'
-                    ELSE 'string'
-                END AS inferred_type"""
-            ),
-            F.expr("sum(count) AS n_present"),
-            F.expr("sum(IF(type IS NULL, count, 0)) AS n_null"),
+            narrowest.alias("inferred_type"),
+            F.sum("count").alias("n_present"),
+            F.sum(F.when(kind.isNull(), F.col("count")).otherwise(0)).alias("n_null"),
         )
     )
 
@@ -104,33 +105,31 @@ def audit_whole_file_reads(documents: DataFrame) -> DataFrame:
         fields = {"status": pa.string(), "n_documents": pa.int64(), "n_first": pa.int64(), "n_lost": pa.int64()}
         return pa.array([walk(content.as_py() or "") for content in contents], pa.struct(fields))
 
-    return documents.select("file_id", "file_path", audit("content").alias("audit")).select(
-        "file_id", "file_path", "audit.*"
-    )
+    return documents.withColumn("audit", audit("content")).select("file_id", "file_path", "audit.*")
 
 
 def profile_features(readings: DataFrame, features: Sequence[str]) -> DataFrame:
     """One row per feature: its gaps, range and spread, and its share of the variance in unscaled distances."""
-    profiles = vector(
-        f"""struct(
-            '{name}' AS feature,
-            count(*) - count({name}) AS n_null,
-            count({name}) - count({name}_finite) AS n_non_finite,
-            count({name}_finite) AS n_finite,
-            min({name}_finite) AS min_value,
-            max({name}_finite) AS max_value,
-            avg({name}_finite) AS mean_value,
-            {population_variance(f"{name}_finite")} AS variance
-        )"""
-        for name in features
-    )
-    return (
-        readings.selectExpr(*features, *(f"{finite_or_null(name)} AS {name}_finite" for name in features))
-        .selectExpr(f"{profiles} AS profiles")
-        .selectExpr("inline(profiles)", "aggregate(array_compact(profiles.variance), 0D, (a, b) -> a + b) AS total")
-        .selectExpr(
-            "* EXCEPT (variance, total)", "sqrt(variance) AS stddev_value", "try_divide(variance, total) AS variance_share"
+
+    def profile(name: str) -> Column:
+        finite = f"{name}_finite"
+        return record(
+            feature=name,
+            n_null=F.count("*") - F.count(name),
+            n_non_finite=F.count(name) - F.count(finite),
+            n_finite=F.count(finite),
+            min_value=F.min(finite),
+            max_value=F.max(finite),
+            mean_value=F.avg(finite),
+            variance=population_variance(finite),
         )
+
+    return (
+        readings.withColumns({f"{name}_finite": finite_or_null(name) for name in features})
+        .agg(*(profile(name).alias(name) for name in features))
+        .select(one_row_each(features), total(F.zeroifnull(f"{name}.variance") for name in features).alias("overall"))
+        .withColumns({"stddev_value": F.sqrt("variance"), "variance_share": F.try_divide("variance", "overall")})
+        .drop("variance", "overall")
     )
 
 
@@ -141,17 +140,26 @@ def _known_members(sensor: Sensor) -> dict[str, list[str]]:
     return {"": schema.names, **nested}
 
 
+def _usual_layout(schema: StructType) -> str:
+    """A pattern for an object with just the members of ``schema``, in order, and plain numbers for values."""
+    members = (
+        rf'"\Q{member.name}\E": ?'
+        + (_usual_layout(member.dataType) if isinstance(member.dataType, StructType) else r"[-.\d]+")
+        for member in schema
+    )
+    return r"\{" + ", ?".join(members) + r"\}"
+
+
 def _members(texts: DataFrame, text_column: str, sensor: Sensor) -> DataFrame:
     """``parent``, ``field_name`` and ``value`` of each member of a reading and of the objects its schema nests."""
-    objects = ", ".join(
-        f"'{parent}', try_cast(item['{parent}'] AS {_OBJECT})" if parent else "'', item"
+    json_values.allow_repeated_names(texts.sparkSession)
+    others, item = [name for name in texts.columns if name != text_column], F.col("item")
+    objects = (
+        record(parent=parent, members=item[parent].try_cast(_OBJECT) if parent else item)
         for parent in _known_members(sensor)
     )
-    # Outer generators: for the others Spark adds a size filter that would parse each text again.
     return (
-        with_items(texts, text_column, _OBJECT)
-        .selectExpr(f"* EXCEPT ({text_column})", "explode_outer(items) AS item")
-        .selectExpr("* EXCEPT (items)", f"explode_outer(map({objects})) AS (parent, members)")
-        .selectExpr("* EXCEPT (item, members)", "explode_outer(members) AS (field_name, value)")
-        .where("field_name IS NOT NULL")
+        texts.select(*others, F.explode(json_values.items(F.col(text_column), _OBJECT)).alias("item"))
+        .select(*others, one_row_each(objects))
+        .select(*others, "parent", F.explode("members").alias("field_name", "value"))
     )

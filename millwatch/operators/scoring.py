@@ -4,11 +4,12 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from millwatch.functions.numbers import all_finite, double, doubles
-from millwatch.functions.vectors import elements, matrix, squared_norm, standardized, vector
+from millwatch.functions.numbers import all_finite, constant
+from millwatch.functions.records import first_match
+from millwatch.functions.vectors import squared_norm, standardized
 from millwatch.model import DEFAULT_RULE, Model, Rule
 from millwatch.operators.nearest import nearest_in_each, with_nearest_center
 from millwatch.runtime import small_table
@@ -21,10 +22,8 @@ def scorable(readings: DataFrame, features: Sequence[str]) -> DataFrame:
 
 def unscorable(readings: DataFrame, features: Sequence[str]) -> DataFrame:
     """The other readings, with the ``reason``: ``missing_field`` or ``non_finite``."""
-    has_null = " OR ".join(f"{feature} IS NULL" for feature in features)
-    return readings.where(f"{has_null} OR NOT {all_finite(features)}").selectExpr(
-        "*", f"IF({has_null}, 'missing_field', 'non_finite') AS reason"
-    )
+    reason = first_match((F.isnull(name), "missing_field") for name in features).otherwise("non_finite")
+    return readings.where(~all_finite(features).eqNullSafe(True)).withColumn("reason", reason)
 
 
 def without_replays(readings: DataFrame) -> DataFrame:
@@ -38,44 +37,51 @@ def assign(readings: DataFrame, model: Model, features: Sequence[str]) -> DataFr
     return with_nearest_center(readings, model.centers, standardized(features, model.scaling))
 
 
-def applied_threshold(model: Model, rule: Rule) -> str:
-    """SQL for the threshold that ``rule`` holds an assigned reading to."""
+def of_own_cluster(values: Sequence) -> Column:
+    """The entry of ``values`` at an assigned reading's ``cluster_no``."""
+    return constant(values)[F.col("cluster_no")]
+
+
+def applied_threshold(model: Model, rule: Rule) -> Column:
+    """The threshold that ``rule`` holds an assigned reading to."""
     thresholds = rule.thresholds(model)
-    return double(thresholds[0]) if rule.scope == "cluster0" else f"{doubles(thresholds)}[cluster_no]"
+    return F.lit(float(thresholds[0])) if rule.scope == "cluster0" else of_own_cluster(thresholds)
 
 
-def exceeds_limit(model: Model, rule: Rule) -> str:
-    """SQL for whether an assigned reading is anomalous under ``rule``."""
-    return f"(distance > {double(rule.multiplier)} * {applied_threshold(model, rule)})"
+def exceeds_limit(model: Model, rule: Rule) -> Column:
+    """Whether an assigned reading is anomalous under ``rule``."""
+    return F.col("distance") > rule.multiplier * applied_threshold(model, rule)
 
 
 def score(readings: DataFrame, model: Model, features: Sequence[str], rule: Rule = DEFAULT_RULE) -> DataFrame:
     """Add ``cluster_no``, ``distance``, ``threshold`` and ``is_anomaly`` (null if unscorable)."""
-    return assign(readings, model, features).selectExpr(
-        "*", f"{applied_threshold(model, rule)} AS threshold", f"{exceeds_limit(model, rule)} AS is_anomaly"
+    return assign(readings, model, features).withColumns(
+        {"threshold": applied_threshold(model, rule), "is_anomaly": exceeds_limit(model, rule)}
     )
 
 
-def anomalies(readings: DataFrame, model: Model, features: Sequence[str], rule: Rule = DEFAULT_RULE) -> DataFrame:
-    """The anomalous readings, with the columns of :func:`score`."""
-    return score(readings, model, features, rule).where("is_anomaly")
+def score_under_both(
+    readings: DataFrame, live: Model, candidate: Model, features: Sequence[str], rule: Rule = DEFAULT_RULE
+) -> DataFrame:
+    """Add ``live_cluster``, ``live_distance`` and ``live_anomaly``, and the same for ``candidate``."""
+    for role, model in (("live", live), ("candidate", candidate)):
+        names = {"cluster_no": f"{role}_cluster", "distance": f"{role}_distance", "is_anomaly": f"{role}_anomaly"}
+        readings = score(readings, model, features, rule).drop("threshold").withColumnsRenamed(names)
+    return readings
 
 
 def with_attribution(assigned: DataFrame, model: Model, features: Sequence[str]) -> DataFrame:
     """Explain each distance: ``deviations`` from the centre, ``top_feature`` and its ``top_share``."""
-    width = len(features)
-    offsets = zip(standardized(features, model.scaling), elements("_center", width))
-    deviations = elements("deviations", width)
-    names = vector(f"'{feature}'" for feature in features)
+    center = of_own_cluster(model.centers)
+    offsets = [value - center[axis] for axis, value in enumerate(standardized(features, model.scaling))]
+    sizes = [F.abs(F.col("deviations")[axis]) for axis in range(len(features))]
+    greatest = F.col("_greatest")
     return (
-        assigned.selectExpr("*", f"{matrix(model.centers)}[cluster_no] AS _center")
-        .selectExpr("* EXCEPT (_center)", f"{vector(f'{value} - {center}' for value, center in offsets)} AS deviations")
-        .selectExpr("*", f"{vector(f'abs({deviation})' for deviation in deviations)} AS _sizes")
-        .selectExpr(
-            "* EXCEPT (_sizes)",
-            f"element_at({names}, int(array_position(_sizes, array_max(_sizes)))) AS top_feature",
-            f"try_divide({squared_norm(['array_max(_sizes)'])}, {squared_norm(deviations)}) AS top_share",
-        )
+        assigned.withColumn("deviations", F.array(*offsets))
+        .withColumn("_greatest", F.array_max(F.array(*sizes)))
+        .withColumn("top_feature", first_match((size == greatest, name) for size, name in zip(sizes, features)))
+        .withColumn("top_share", F.try_divide(greatest * greatest, squared_norm(sizes)))
+        .drop("_greatest")
     )
 
 
@@ -85,7 +91,7 @@ def tally_models(
     """Score under several models in one scan, giving one row per centre.
 
     ``n_points`` counts the centre's readings, ``n_anomalies`` those beyond the model's cluster 0
-    limit and ``n_own_anomalies`` those beyond the cluster's own.
+    limit and ``n_own_anomalies`` those beyond the cluster's own. The broadcast has a row per centre.
     """
     for model in models:
         model.require_features(features)
@@ -102,10 +108,10 @@ def tally_models(
         "model_no int, model_name string, cluster_no int, shared_limit double, own_limit double",
     )
     # Every centre enters the count with a row that has no distance, so empty ones are reported too.
-    rows = centers.selectExpr("*", "double(NULL) AS distance")
+    rows = centers.withColumn("distance", F.lit(None).cast("double"))
     if models:
         searches = [
-            nearest_in_each([model.centers for model in group], vector(standardized(features, group[0].scaling)))
+            nearest_in_each([model.centers for model in group], F.array(*standardized(features, group[0].scaling)))
             for group in groups
             if group
         ]
@@ -115,8 +121,9 @@ def tally_models(
             .select("model_no", "match.*")
         )
         rows = rows.unionByName(matches.join(F.broadcast(centers), ["model_no", "cluster_no"]))
+    distance = F.col("distance")
     return rows.groupBy("model_name", "cluster_no").agg(
-        F.expr("count(distance) AS n_points"),
-        F.expr("count_if(distance > shared_limit) AS n_anomalies"),
-        F.expr("count_if(distance > own_limit) AS n_own_anomalies"),
+        F.count(distance).alias("n_points"),
+        F.count_if(distance > F.col("shared_limit")).alias("n_anomalies"),
+        F.count_if(distance > F.col("own_limit")).alias("n_own_anomalies"),
     )

@@ -9,8 +9,7 @@ import numpy as np
 from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
-from millwatch.functions.numbers import doubles
-from millwatch.functions.vectors import vector
+from millwatch.functions.numbers import constant
 from millwatch.model import Vector
 from millwatch.operators import kernels
 from millwatch.operators.nearest import with_nearest_center
@@ -33,11 +32,11 @@ def first_distinct_vectors(readings: DataFrame, features: Sequence[str], k: int)
     A top-n scan finds them without a shuffle. It is repeated only if copies crowd out the rest.
     """
     chosen: list[list[float]] = []
-    remaining = readings.selectExpr("reading_id", f"{vector(features)} AS point")
+    remaining = readings.select("reading_id", F.array(*features).alias("point"))
     while len(chosen) < k and (lowest := remaining.orderBy("reading_id").take(_ROWS_PER_CENTER * k)):
         found = list(dict.fromkeys(tuple(row.point) for row in lowest))[: k - len(chosen)]
         chosen += map(list, found)
-        remaining = remaining.where(" AND ".join(f"point != {doubles(point)}" for point in found))
+        remaining = remaining.where(~F.array_contains(constant(found), F.col("point")))
     return chosen
 
 

@@ -8,12 +8,12 @@ from __future__ import annotations
 from collections.abc import Sequence
 from datetime import timedelta
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from millwatch.functions.clock import duration, interval, seconds
-from millwatch.functions.numbers import double, is_finite
-from millwatch.functions.vectors import vector
+from millwatch.functions.clock import duration, interval, whole_units
+from millwatch.functions.numbers import is_finite
+from millwatch.functions.records import one_row_each, record
 from millwatch.model import DEFAULT_RULE
 from millwatch.operators.timeline import Timeline
 
@@ -28,33 +28,35 @@ def placed(readings: DataFrame) -> DataFrame:
 def episodes(scored: DataFrame) -> DataFrame:
     """One row per run of consecutive anomalies; ``recovered_at`` is the time of the reading after it."""
     timeline = Timeline(placed(scored).select(*_IDENTITY, "distance", "is_anomaly"), lookback=1)
+    is_anomaly, read_at = F.col("is_anomaly"), F.col("read_at")
     members = (
-        timeline.look_back(f"lag(is_anomaly, 1, false) {timeline.over()} AS follows_anomaly")
+        timeline.look_back({"follows_anomaly": F.lag(is_anomaly, default=False).over(timeline.window)})
         .where("is_anomaly OR follows_anomaly")
-        .selectExpr("*", "IF(follows_anomaly, NULL, reading_id) AS first_reading_id")
+        .withColumn("first_reading_id", F.when(~F.col("follows_anomaly"), F.col("reading_id")))
     )
     return (
         timeline.fill_forward(members, ["first_reading_id"])
         .groupBy("machine_id", "first_reading_id")
         .agg(
-            F.expr("min(read_at) AS started_at"),
-            F.expr("max(read_at) FILTER (WHERE is_anomaly) AS ended_at"),
-            F.expr("count_if(is_anomaly) AS n_readings"),
-            F.expr("max(distance) FILTER (WHERE is_anomaly) AS peak_distance"),
-            F.expr("max(read_at) FILTER (WHERE NOT is_anomaly) AS recovered_at"),
+            F.min(read_at).alias("started_at"),
+            F.max(F.when(is_anomaly, read_at)).alias("ended_at"),
+            F.count_if(is_anomaly).alias("n_readings"),
+            F.max(F.when(is_anomaly, F.col("distance"))).alias("peak_distance"),
+            F.max(F.when(~is_anomaly, read_at)).alias("recovered_at"),
         )
     )
 
 
 def transitions(assigned: DataFrame) -> DataFrame:
     """How often, and on how many machines, a reading in one cluster is followed by one in another."""
-    timeline = Timeline(placed(assigned).selectExpr(*_IDENTITY, "cluster_no AS to_cluster"), lookback=1)
+    timeline = Timeline(placed(assigned).select(*_IDENTITY, F.col("cluster_no").alias("to_cluster")), lookback=1)
+    n_departures = F.sum("n_transitions").over(Window.partitionBy("from_cluster"))
     return (
-        timeline.look_back(f"lag(to_cluster) {timeline.over()} AS from_cluster")
+        timeline.look_back({"from_cluster": F.lag("to_cluster").over(timeline.window)})
         .where("from_cluster IS NOT NULL")
         .groupBy("from_cluster", "to_cluster")
-        .agg(F.expr("count(*) AS n_transitions"), F.expr("count(DISTINCT machine_id) AS n_machines"))
-        .selectExpr("*", "n_transitions / sum(n_transitions) OVER (PARTITION BY from_cluster) AS from_share")
+        .agg(F.count("*").alias("n_transitions"), F.count_distinct("machine_id").alias("n_machines"))
+        .withColumn("from_share", F.col("n_transitions") / n_departures)
     )
 
 
@@ -63,10 +65,10 @@ def departures_from_recent(
 ) -> DataFrame:
     """The readings beyond ``multiplier`` times ``baseline``, the mean distance of the ``n_recent`` before them."""
     timeline = Timeline(placed(assigned).select(*_IDENTITY, "distance"), lookback=n_recent)
-    recent = timeline.over(f"ROWS BETWEEN {n_recent} PRECEDING AND 1 PRECEDING")
+    baseline = F.avg("distance").over(timeline.window.rowsBetween(-n_recent, -1))
     return (
-        timeline.look_back(f"avg(distance) {recent} AS baseline", f"row_number() {timeline.over()} AS place")
-        .where(f"place > {n_recent} AND distance > {double(multiplier)} * baseline")
+        timeline.look_back({"baseline": baseline, "place": F.row_number().over(timeline.window)})
+        .where((F.col("place") > n_recent) & (F.col("distance") > multiplier * F.col("baseline")))
         .select("reading_id", "machine_id", "read_at", "distance", "baseline")
     )
 
@@ -78,31 +80,34 @@ def stuck_runs(readings: DataFrame, features: Sequence[str], min_length: int = 5
     """
     if min_length < 2:
         raise ValueError("a run needs at least two readings")
-    timeline = Timeline(placed(readings).select(*_IDENTITY, *features), lookback=2)
-    over = timeline.over()
-    linked = timeline.look_back(
-        f"lag(struct(read_at, reading_id)) {over} AS previous",
-        *(f"lag({name}, {back}) {over} AS {name}_{back}_back" for name in features for back in (1, 2)),
-    )
+
     # A run is made of its first reading and the repeats after it. The first repeat names that reading.
-    repeats = {name: f"({name} = {name}_1_back AND {name} != 0 AND {is_finite(name)})" for name in features}
-    repeating = linked.where(" OR ".join(repeats.values())).selectExpr(
-        *_IDENTITY,
-        "slice_no",
-        *(f"IF({repeats[name]}, {name}, NULL) AS {name}_repeated" for name in features),
-        *(f"IF({repeats[name]} AND NOT {name} <=> {name}_2_back, previous, NULL) AS {name}_start" for name in features),
-    )
-    by_feature = vector(
-        f"struct('{name}' AS feature, {name}_repeated AS stuck_value, {name}_start AS start)" for name in features
+    def repeated_value(name: str) -> Column:
+        value = F.col(name)
+        return F.when((value == F.col(f"{name}_1_back")) & (value != 0) & is_finite(value), value)
+
+    def run_start(name: str) -> Column:
+        is_first_repeat = F.isnotnull(name) & ~F.equal_null(name, f"{name}_2_back")
+        start = record(first_reading_id=F.col("reading_id_1_back"), started_at=F.col("read_at_1_back"))
+        return F.when(is_first_repeat, start)
+
+    timeline = Timeline(placed(readings).select(*_IDENTITY, *features), lookback=2)
+    lags = [(name, 1) for name in ("reading_id", "read_at", *features)] + [(name, 2) for name in features]
+    starts = {f"{name}_start": run_start(name) for name in features}
+    repeats = (
+        timeline.look_back({f"{name}_{back}_back": F.lag(name, back).over(timeline.window) for name, back in lags})
+        .withColumns({name: repeated_value(name) for name in features})
+        .dropna(how="all", subset=list(features))
+        .withColumns(starts)
     )
+    by_feature = (record(feature=name, start=F.col(f"{name}_start"), stuck_value=F.col(name)) for name in features)
     return (
-        timeline.fill_forward(repeating, [f"{name}_start" for name in features])
-        .selectExpr("machine_id", "read_at", f"inline({by_feature})")
+        timeline.fill_forward(repeats, list(starts))
+        .select("machine_id", "read_at", one_row_each(by_feature))
         .where("stuck_value IS NOT NULL")
-        .selectExpr("* EXCEPT (start)", "start.reading_id AS first_reading_id", "start.read_at AS started_at")
-        .groupBy("machine_id", "feature", "first_reading_id", "stuck_value", "started_at")
-        .agg(F.expr("max(read_at) AS ended_at"), F.expr("count(*) + 1 AS n_readings"))
-        .where(f"n_readings >= {min_length}")
+        .groupBy("machine_id", "feature", "start.first_reading_id", "stuck_value", "start.started_at")
+        .agg(F.max("read_at").alias("ended_at"), (F.count("*") + 1).alias("n_readings"))
+        .where(F.col("n_readings") >= min_length)
     )
 
 
@@ -113,13 +118,14 @@ def silences(readings: DataFrame, longer_than: timedelta = timedelta(hours=24))
     time of each bucket are shuffled and sorted.
     """
     times = placed(readings).select("machine_id", "read_at")
+    end_of_data = times.agg(F.max("read_at")).scalar()
+    gap = F.coalesce("resumed_at", end_of_data) - F.col("silent_from")
     return (
         times.groupBy("machine_id", F.window("read_at", duration(longer_than)))
-        .agg(F.expr("min(read_at) AS first_at"), F.expr("max(read_at) AS silent_from"))
-        .selectExpr("*", "lead(first_at) OVER (PARTITION BY machine_id ORDER BY first_at) AS resumed_at")
-        .withColumn("gap", F.coalesce("resumed_at", times.agg(F.max("read_at")).scalar()) - F.col("silent_from"))
-        .where(f"gap > {interval(longer_than)}")
-        .selectExpr("machine_id", "silent_from", "resumed_at", f"bigint(floor({seconds('gap')})) AS gap_seconds")
+        .agg(F.min("read_at").alias("first_at"), F.max("read_at").alias("silent_from"))
+        .withColumn("resumed_at", F.lead("first_at").over(Window.partitionBy("machine_id").orderBy("first_at")))
+        .where(gap > interval(longer_than))
+        .select("machine_id", "silent_from", "resumed_at", whole_units(gap, timedelta(seconds=1)).alias("gap_seconds"))
     )
 
 
@@ -129,11 +135,12 @@ def with_latest_context(events: DataFrame, context: DataFrame, max_age: timedelt
     This as-of join merges both sides into one timeline, so no event is ever paired with more than
     one row. Among context rows of the same time, the highest ``reading_id`` wins.
     """
-    context_rows = placed(context).selectExpr(*_IDENTITY, "0 AS side", "struct(*) AS context")
-    merged = events.selectExpr("*", "1 AS side").unionByName(context_rows, allowMissingColumns=True)
-    timeline = Timeline(merged, order=("read_at", "side", "reading_id"))
+    context_rows = placed(context).select(*_IDENTITY, F.lit(False).alias("is_event"), F.struct("*").alias("context"))
+    merged = events.withColumn("is_event", F.lit(True)).unionByName(context_rows, allowMissingColumns=True)
+    timeline = Timeline(merged, order=("read_at", "is_event", "reading_id"))
+    is_fresh = F.col("read_at") - F.col("context.read_at") <= interval(max_age)
     return (
-        timeline.fill_forward(timeline.look_back(), ["context"])
-        .where("side = 1")
-        .selectExpr(*events.columns, f"IF(read_at - context.read_at <= {interval(max_age)}, context, NULL) AS context")
+        timeline.fill_forward(timeline.look_back({}), ["context"])
+        .where("is_event")
+        .select(*events.columns, F.when(is_fresh, F.col("context")).alias("context"))
     )

@@ -8,11 +8,12 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Row
+from pyspark.sql import Column, DataFrame, Row, Window
 from pyspark.sql import functions as F
 
-from millwatch.functions.numbers import doubles
+from millwatch.functions.records import one_row_each, record
 from millwatch.model import DEFAULT_RULE
+from millwatch.operators.scoring import of_own_cluster
 from millwatch.runtime import cached, small_table
 
 THRESHOLD_SCHEMA = "cluster_no int, n_points bigint, threshold double"
@@ -24,7 +25,7 @@ _SEARCH_SCHEMA = "cluster_no int, percent int, n_points bigint, place bigint, lo
 
 def mean_distances(assigned: DataFrame) -> DataFrame:
     """``n_points`` and ``threshold``, the mean distance, of each cluster that has readings."""
-    return assigned.groupBy("cluster_no").agg(F.expr("count(*) AS n_points"), F.expr("avg(distance) AS threshold"))
+    return assigned.groupBy("cluster_no").agg(F.count("*").alias("n_points"), F.avg("distance").alias("threshold"))
 
 
 def clipped_mean_distances(assigned: DataFrame, multiplier: float = DEFAULT_RULE.multiplier) -> DataFrame:
@@ -41,7 +42,7 @@ def clipped_mean_distances(assigned: DataFrame, multiplier: float = DEFAULT_RULE
         shrinking = set(raw)
         while shrinking:
             limits = [multiplier * kept[no].threshold if no in shrinking else None for no in range(max(raw) + 1)]
-            within = mean_distances(distances.where(f"distance <= {doubles(limits)}[cluster_no]")).collect()
+            within = mean_distances(distances.where(F.col("distance") <= of_own_cluster(limits))).collect()
             shrunk = {row.cluster_no: row for row in within if row.n_points < kept[row.cluster_no].n_points}
             kept |= shrunk
             n_rounds |= {no: n_rounds[no] + 1 for no in shrunk}
@@ -59,31 +60,17 @@ def exact_percentiles(assigned: DataFrame, percents: Sequence[int]) -> DataFrame
     A histogram tells in which bin each wanted place lies, and the next pass looks only inside that
     bin, until it holds one value. The first bins are logarithmic, so outliers do not stretch them.
     """
-    spark = assigned.sparkSession
+    found = []
     with cached(assigned.select("cluster_no", "distance")) as distances:
-        bins = (
-            _histogram(distances, ["cluster_no"], f"floor(log2(distance) * {_BINS_PER_DOUBLING})")
-            .selectExpr("*", f"explode(array({', '.join(map(str, percents))})) AS percent")
-            .selectExpr("*", "sum(n) OVER (PARTITION BY cluster_no, percent) AS n_points")
-            .selectExpr("*", "greatest((percent * n_points + 99) DIV 100, 1) AS place")
-        )
-        found = []
-        while True:
-            searches = _narrowed(bins)
+        searches = _narrowed(_first_bins(distances, percents))
+        while searches:
             found += [search for search in searches if search.low == search.high]
-            open_searches = [search for search in searches if search.low < search.high]
-            if not open_searches:
-                break
-            inside = distances.join(F.broadcast(small_table(spark, open_searches, _SEARCH_SCHEMA)), "cluster_no")
-            bins = _histogram(
-                inside.where("distance BETWEEN low AND high"),
-                ["cluster_no", "percent", "n_points", "place"],
-                f"floor((distance - low) / (high - low) * {_BINS_PER_RANGE})",
-            )
+            still_open = [search for search in searches if search.low < search.high]
+            searches = _narrowed(_finer_bins(distances, still_open)) if still_open else []
     values = {(search.cluster_no, search.percent): search.low for search in found}
     sizes = {search.cluster_no: search.n_points for search in found}
     return small_table(
-        spark,
+        assigned.sparkSession,
         [(no, sizes[no], *(values[no, percent] for percent in percents)) for no in sorted(sizes)],
         "cluster_no int, n_points bigint, " + ", ".join(f"p{percent}_distance double" for percent in percents),
     )
@@ -91,36 +78,57 @@ def exact_percentiles(assigned: DataFrame, percents: Sequence[int]) -> DataFrame
 
 def daily_quantile_estimates(assigned: DataFrame, per_milles: Sequence[int], accuracy: int = 5_000) -> DataFrame:
     """Sketched distance quantiles per date and cluster, off by about ``1 / accuracy`` in rank."""
-    fractions = doubles(per_mille / 1000 for per_mille in per_milles)
+    estimates = F.percentile_approx("distance", [per_mille / 1000 for per_mille in per_milles], accuracy)
+    quantiles = (
+        record(per_mille=per_mille, n_points=F.col("n_points"), quantile_distance=F.col("estimates")[no])
+        for no, per_mille in enumerate(per_milles)
+    )
     return (
         assigned.where("read_at IS NOT NULL")
-        .groupBy(F.expr("date(read_at) AS read_date"), "cluster_no")
-        .agg(F.expr("count(*) AS n_points"), F.expr(f"percentile_approx(distance, {fractions}, {accuracy}) AS estimates"))
-        .selectExpr(
-            "*", f"inline(arrays_zip(array({', '.join(map(str, per_milles))}), estimates)) AS (per_mille, quantile_distance)"
-        )
-        .select("read_date", "cluster_no", "per_mille", "n_points", "quantile_distance")
+        .groupBy(F.to_date("read_at").alias("read_date"), "cluster_no")
+        .agg(F.count("*").alias("n_points"), estimates.alias("estimates"))
+        .select("read_date", "cluster_no", one_row_each(quantiles))
+    )
+
+
+def _first_bins(distances: DataFrame, percents: Sequence[int]) -> DataFrame:
+    return (
+        _histogram(distances, ["cluster_no"], F.log2("distance") * _BINS_PER_DOUBLING)
+        .withColumn("percent", F.explode(F.lit(list(percents))))
+        .withColumn("n_points", F.sum("n").over(Window.partitionBy("cluster_no", "percent")))
+        .withColumn("place", F.expr("greatest((percent * n_points + 99) DIV 100, 1)"))
     )
 
 
-def _histogram(distances: DataFrame, keys: Sequence[str], bin_number: str) -> DataFrame:
-    return distances.groupBy(*keys, F.expr(f"{bin_number} AS bin")).agg(
-        F.expr("count(*) AS n"), F.expr("min(distance) AS low"), F.expr("max(distance) AS high")
+def _finer_bins(distances: DataFrame, searches: Sequence[Row]) -> DataFrame:
+    """The bins inside each search's range. There is at most one search per cluster and percent."""
+    distance, low, high = F.col("distance"), F.col("low"), F.col("high")
+    ranges = F.broadcast(small_table(distances.sparkSession, searches, _SEARCH_SCHEMA))
+    inside = distances.join(ranges, "cluster_no").where(distance.between(low, high))
+    keys = ["cluster_no", "percent", "n_points", "place"]
+    return _histogram(inside, keys, (distance - low) / (high - low) * _BINS_PER_RANGE)
+
+
+def _histogram(distances: DataFrame, keys: Sequence[str], scale: Column) -> DataFrame:
+    return distances.groupBy(*keys, F.floor(scale).alias("bin")).agg(
+        F.count("*").alias("n"), F.min("distance").alias("low"), F.max("distance").alias("high")
     )
 
 
 def _narrowed(bins: DataFrame) -> list[Row]:
     """For each search, the bin that holds its ``place`` and the place within that bin."""
+    n, place, low, high = map(F.col, ("n", "place", "low", "high"))
+    n_below = F.sum(n).over(Window.partitionBy("cluster_no", "percent").orderBy(low)) - n
     return (
-        bins.selectExpr("*", "place + n - sum(n) OVER (PARTITION BY cluster_no, percent ORDER BY low) AS inner_place")
-        .where("inner_place BETWEEN 1 AND n")
-        .selectExpr(
+        bins.withColumn("place", place - n_below)
+        .where(place.between(1, n))
+        .select(
             "cluster_no",
             "percent",
             "n_points",
-            "inner_place AS place",
-            "IF(inner_place = n, high, low) AS low",
-            "IF(inner_place = 1, low, high) AS high",
+            "place",
+            F.when(place == n, high).otherwise(low).alias("low"),
+            F.when(place == 1, low).otherwise(high).alias("high"),
         )
         .collect()
     )

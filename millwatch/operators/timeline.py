@@ -7,27 +7,27 @@ busy machines into slices of about equal size instead, and repairs the seams exa
 
 from __future__ import annotations
 
-import json
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame, Row
+from pyspark.sql import Column, DataFrame, Row, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType
 
-from millwatch.runtime import shuffle_width
+from millwatch.runtime import n_work_shares
 
 # Session setting: machines with fewer rows than this are never cut.
 MIN_SLICE_ROWS_SETTING = "spark.millwatch.minSliceRows"
-DEFAULT_MIN_SLICE_ROWS = 100_000
+DEFAULT_MIN_SLICE_ROWS = 250_000
 
-_SLICES_PER_TASK = 4
 _SAMPLES_PER_SLICE = 200
+_EXACT_TIMES = {"timestampNTZFormat": "yyyy-MM-dd HH:mm:ss.SSSSSS", "timestampFormat": "yyyy-MM-dd HH:mm:ss.SSSSSSXXXXX"}
 
 
 class Timeline:
-    """A plan for going through ``rows`` by ``machine_id`` and in ``order``.
+    """The way through ``rows`` by ``machine_id`` and in ``order``.
 
     ``order`` names number or time columns that identify a row within its machine; copies of a row
-    count once. ``lookback`` is the number of preceding rows that :meth:`look_back` can reach.
+    count once. ``lookback`` is the number of preceding rows that expressions over ``window`` can reach.
 
     The cuts come from a sample of the sort keys, as in a range partitioning. They decide only how
     the work is shared, never a result, and there are a few per shuffle task whatever the data size.
@@ -37,20 +37,13 @@ class Timeline:
         self._rows = rows
         self._order = list(order)
         self._sort_keys = ["machine_id", *order]
+        self.window = Window.partitionBy("machine_id", "slice_no").orderBy(*order)
         marks = self._sample_marks(lookback)
         self._cuts = [mark for mark in marks if mark.is_cut]
         self._has_mass_copies = any(mark.is_mass_copy for mark in marks)
 
-    @property
-    def n_cuts(self) -> int:
-        return len(self._cuts)
-
-    def over(self, frame: str = "") -> str:
-        """The ``OVER`` clause for the expressions given to :meth:`look_back`."""
-        return f"OVER (PARTITION BY machine_id, slice_no ORDER BY {', '.join(self._order)} {frame})"
-
-    def look_back(self, *expressions: str) -> DataFrame:
-        """The distinct rows with ``slice_no`` and the window ``expressions``, in one shuffle.
+    def look_back(self, columns: Mapping[str, Column]) -> DataFrame:
+        """The distinct rows with ``slice_no`` and the ``columns`` over :attr:`window`, in one shuffle.
 
         Each slice is led in by at least ``lookback`` rows of the one before it, so the expressions
         see what they would see in an uncut machine.
@@ -60,7 +53,7 @@ class Timeline:
             self._with_slices(rows)
             .repartition("machine_id", "slice_no")
             .distinct()
-            .selectExpr("*", *expressions)
+            .withColumns(dict(columns))
             .where("slice_no = _home_slice")
             .drop("_home_slice")
         )
@@ -70,27 +63,24 @@ class Timeline:
 
         ``sliced`` is a projection or filter of the result of :meth:`look_back`.
         """
-        running = self.over("ROWS UNBOUNDED PRECEDING")
-        filled = sliced.withColumns({name: F.expr(f"last({name}, true) {running}") for name in columns})
+        so_far = self.window.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+        filled = sliced.withColumns({name: F.last(name, ignorenulls=True).over(so_far) for name in columns})
         if not self._cuts:
             return filled
 
-        position = f"struct({', '.join(self._order)})"
-        earlier_slices = "OVER (PARTITION BY machine_id ORDER BY slice_no ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)"
-        # One row per slice of a busy machine: at most twice the number of cuts.
+        position = F.struct(*self._order)
+        earlier_slices = Window.partitionBy("machine_id").orderBy("slice_no").rowsBetween(Window.unboundedPreceding, -1)
+        # One row per slice of a machine that is cut: at most twice the number of cuts.
         inherited = (
-            sliced.where(self._is_busy())
+            sliced.where(F.col("machine_id").isin({cut.machine_id for cut in self._cuts}))
             .groupBy("machine_id", "slice_no")
-            .agg(*(F.expr(f"max_by({name}, IF({name} IS NULL, NULL, {position})) AS {name}") for name in columns))
-            .selectExpr(
-                "machine_id AS _machine",
-                "slice_no AS _slice",
-                *(f"last({name}, true) {earlier_slices} AS _inherited_{name}" for name in columns),
-            )
+            .agg(*(F.max_by(name, F.when(F.isnotnull(name), position)).alias(name) for name in columns))
+            .withColumns({f"_{name}": F.last(name, ignorenulls=True).over(earlier_slices) for name in columns})
+            .drop(*columns)
         )
         return (
-            filled.join(F.broadcast(inherited), F.expr("machine_id <=> _machine AND slice_no = _slice"), "left")
-            .withColumns({name: F.expr(f"coalesce({name}, _inherited_{name})") for name in columns})
+            filled.join(F.broadcast(inherited), ["machine_id", "slice_no"], "left")
+            .withColumns({name: F.coalesce(name, f"_{name}") for name in columns})
             .select(*sliced.columns)
         )
 
@@ -98,58 +88,48 @@ class Timeline:
         """The sampled positions that start a slice, or whose copies alone would fill one."""
         spark = self._rows.sparkSession
         n_rows = self._rows.count()
-        slice_rows = max(
-            int(spark.conf.get(MIN_SLICE_ROWS_SETTING, str(DEFAULT_MIN_SLICE_ROWS))),
-            n_rows // (_SLICES_PER_TASK * shuffle_width(spark)),
-        )
+        min_slice_rows = int(spark.conf.get(MIN_SLICE_ROWS_SETTING, str(DEFAULT_MIN_SLICE_ROWS)))
+        slice_rows = max(min_slice_rows, n_rows // n_work_shares(spark))
         if n_rows <= slice_rows:
             return []
 
         # Sampled rows are real rows: going back `lookback` samples goes back at least as many rows.
         stride = max(min(_SAMPLES_PER_SLICE, slice_rows), 2 * lookback, 2)
-        in_order = f"OVER (PARTITION BY machine_id ORDER BY {', '.join(self._order)})"
-        position = f"struct({', '.join(f'string({name}) AS {name}' for name in self._sort_keys)})"
+        in_order = Window.partitionBy("machine_id").orderBy(*self._order)
+        position = F.to_json(F.struct(*self._sort_keys), _EXACT_TIMES)
         marks = (
             self._rows.select(*self._sort_keys)
             .sample(min(1.0, stride / slice_rows), seed=0)
             .groupBy(*self._sort_keys)
-            .count()
-            .selectExpr(
-                "machine_id",
-                f"row_number() {in_order} AS place",
-                f"{position} AS start",
-                f"lag({position}, {lookback}) {in_order} AS lead_in",
-                f"count >= {stride} AS is_mass_copy",
-            )
-            .selectExpr("*", f"mod(place, {stride}) = 0 AS is_cut")
+            .agg((F.count("*") >= stride).alias("is_mass_copy"))
+            .withColumns({"place": F.row_number().over(in_order), "start": position})
+            .withColumns({"is_cut": F.col("place") % stride == 0, "lead_in": F.lag("start", lookback).over(in_order)})
             .where("is_cut OR is_mass_copy")
+            .drop(*self._order)
             .collect()
         )
         return sorted(marks, key=lambda mark: (mark.machine_id is not None, mark.machine_id, mark.place))
 
     def _with_slices(self, rows: DataFrame) -> DataFrame:
-        """Add ``_home_slice`` and ``slice_no``. A row that leads in the next slice appears twice."""
-        if not self._cuts:
-            return rows.selectExpr("*", "0 AS _home_slice", "0 AS slice_no")
-        position = f"struct({', '.join(self._sort_keys)})"
-        steps = ", ".join(str(1 << bit) for bit in reversed(range(len(self._cuts).bit_length())))
-        binary_search = f"""aggregate(
-            array({steps}), 0,
-            (passed, step) -> IF(get({self._positions("start")}, passed + step - 1) <= {position}, passed + step, passed)
-        )"""
-        leads_in = f"{self._is_busy()} AND get({self._positions('lead_in')}, _home_slice) <= {position}"
-        return rows.selectExpr("*", f"IF({self._is_busy()}, {binary_search}, 0) AS _home_slice").selectExpr(
-            "*", f"explode(IF({leads_in}, array(_home_slice, _home_slice + 1), array(_home_slice))) AS slice_no"
-        )
+        """Add ``_home_slice``, the number of cuts up to a row, and ``slice_no``.
 
-    def _positions(self, which: str) -> str:
-        """A constant array with one position of each cut. As JSON it stays one node of the plan."""
-        texts = json.dumps([cut[which].asDict() for cut in self._cuts])
-        text_type = ", ".join(f"{name}: string" for name in self._sort_keys)
-        key_type = self._rows.select(*self._sort_keys).schema.simpleString()
-        return f"CAST(from_json('{texts}', 'array<struct<{text_type}>>') AS array<{key_type}>)"
-
-    def _is_busy(self) -> str:
-        machines = sorted({cut.machine_id for cut in self._cuts} - {None})
-        listed = f" OR machine_id IN ({', '.join(map(str, machines))})" if machines else ""
-        return f"(machine_id IS NULL{listed})"
+        A row that leads in the next slice appears a second time, under that slice's number.
+        """
+        home, position = F.col("_home_slice"), F.struct(*self._sort_keys)
+        rows = rows.withColumn("_home_slice", F.lit(0))
+        if not self._cuts:
+            return rows.withColumn("slice_no", home)
+
+        # A binary search, with one step per bit of the answer.
+        starts = self._positions("start")
+        for bit in reversed(range(len(self._cuts).bit_length())):
+            further = home + (1 << bit)
+            is_reached = F.try_element_at(starts, further) <= position
+            rows = rows.withColumn("_home_slice", F.when(is_reached, further).otherwise(home))
+        leads_in = F.get(self._positions("lead_in"), home) <= position
+        return rows.withColumn("slice_no", F.explode(F.when(leads_in, F.array(home, home + 1)).otherwise(F.array(home))))
+
+    def _positions(self, which: str) -> Column:
+        """A constant array with one position of each cut."""
+        text = f"[{', '.join(cut[which] for cut in self._cuts)}]"
+        return F.from_json(F.lit(text), ArrayType(self._rows.select(*self._sort_keys).schema), _EXACT_TIMES)

@@ -7,7 +7,6 @@ size, which makes that the main operating mode and never a handful of outliers.
 from __future__ import annotations
 
 from collections.abc import Sequence
-from contextlib import AbstractContextManager
 
 import numpy as np
 from pyspark.ml.clustering import KMeans
@@ -16,7 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from millwatch.functions.numbers import NOISE, population_variance
-from millwatch.functions.vectors import standardized, vector
+from millwatch.functions.vectors import standardized
 from millwatch.model import Scaling
 from millwatch.operators.kmeans import TOLERANCE, Clustering, measure, settle_all
 from millwatch.operators.scoring import scorable
@@ -29,14 +28,17 @@ DEFAULT_MAX_ROUNDS = 30
 # Cells in the summary from which `fit_many` draws its starts, per centre of the largest model.
 _CELLS_PER_CENTER = 8
 
+# A sample misrepresents the data if one update over all points saves more than this share of the cost.
+_MAX_SAMPLE_LOSS = 0.02
 
-def training_points(readings: DataFrame, features: Sequence[str]) -> AbstractContextManager[DataFrame]:
-    """The finite feature vectors of ``readings``, cached for the length of a ``with`` block."""
-    return cached(scorable(readings, features).select(*features))
+
+def training_points(readings: DataFrame, features: Sequence[str], scaling: Scaling | None = None) -> DataFrame:
+    """The finite feature vectors of ``readings``, standardized if there is a ``scaling``."""
+    return scorable(readings, features).select(*standardized(features, scaling)).toDF(*features)
 
 
 def fit(points: DataFrame, k: int, max_rounds: int = DEFAULT_MAX_ROUNDS, seed: int = DEFAULT_SEED) -> Clustering:
-    """Euclidean k-means from a k-means|| start. There are fewer than ``k`` centres only with fewer distinct points."""
+    """Euclidean k-means from a k-means|| start. It has fewer than ``k`` centres only with fewer distinct points."""
     if k < 1:
         raise ValueError(f"k must be at least 1, not {k}")
     first = points.first()
@@ -59,21 +61,17 @@ def fit_many(points: DataFrame, sizes: Sequence[int], seed: int = DEFAULT_SEED)
     return [_filled_up(points, result, k) for result, k in zip(settle_all(points, starts), sizes)]
 
 
-def smallest_adequate(fits: Sequence[Clustering], slack: float = 1.25) -> int:
-    """The position of the first fit whose cost is at most ``slack`` times the least cost."""
+def smallest_adequate(fits: Sequence[Clustering], slack: float = 1.25) -> Clustering:
+    """The first fit whose cost is at most ``slack`` times the least cost."""
     least = min(result.cost for result in fits)
-    return next(no for no, result in enumerate(fits) if result.cost <= slack * least)
+    return next(result for result in fits if result.cost <= slack * least)
 
 
 def fit_scaling(points: DataFrame) -> Scaling:
     """The mean and population standard deviation of each feature."""
-    means = vector(f"avg({name})" for name in points.columns)
-    stddevs = vector(f"sqrt({population_variance(name)})" for name in points.columns)
-    return Scaling(*points.selectExpr(means, stddevs).first())
-
-
-def apply_scaling(points: DataFrame, scaling: Scaling | None) -> DataFrame:
-    return points.selectExpr(*standardized(points.columns, scaling)).toDF(*points.columns)
+    means = F.array(*map(F.avg, points.columns))
+    stddevs = F.array(*(F.sqrt(population_variance(name)) for name in points.columns))
+    return Scaling(*points.agg(means, stddevs).first())
 
 
 def fit_on_sample(
@@ -82,15 +80,20 @@ def fit_on_sample(
     """Centres from a random sample, measured against all points. Also returns the sample's size.
 
     Each point is drawn with chance ``fraction``, raised where that would give under ``min_rows``.
+    If the measurement shows that the sample missed something that matters, such as a few far
+    readings, the centres are corrected on all points.
     """
     chance = min(1.0, max(fraction, min_rows / max(points.count(), 1)))
     with cached(points.sample(chance, seed)) as sample:
         on_sample = fit(sample, k, seed=seed)
-    return measure(points, on_sample.centers), on_sample.n_points
+    overall = measure(points, on_sample.centers)
+    if overall.sure_saving > _MAX_SAMPLE_LOSS * overall.cost:
+        (overall,) = settle_all(points, [overall.next_centers], _MAX_SAMPLE_LOSS)
+    return overall, on_sample.n_points
 
 
 def _mllib_centers(points: DataFrame, k: int, max_rounds: int, seed: int) -> list[np.ndarray]:
-    vectors = points.select(array_to_vector(F.expr(vector(points.columns))).alias("features"))
+    vectors = points.select(array_to_vector(F.array(*points.columns)).alias("features"))
     return KMeans(k=k, maxIter=max_rounds, tol=TOLERANCE, seed=seed).fit(vectors).clusterCenters()
 
 

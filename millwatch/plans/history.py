@@ -7,12 +7,12 @@ from pyspark.sql import DataFrame, SparkSession
 from millwatch.model import DEFAULT_RULE, Model, Rule
 from millwatch.operators.scoring import scorable, score
 from millwatch.sensors import PLC
-from millwatch.sources.tables import read_model, read_table
+from millwatch.sources.tables import landed_readings, read_model
 
 
 def usable_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """The landed PLC readings whose six features are finite."""
-    return scorable(read_table(spark, data_dir, "plc_readings"), PLC.features)
+    return scorable(landed_readings(spark, data_dir, PLC), PLC.features)
 
 
 def scored_history(spark: SparkSession, data_dir: str, model: Model | str, rule: Rule = DEFAULT_RULE) -> DataFrame:

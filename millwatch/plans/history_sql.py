@@ -6,7 +6,7 @@ with no regard for scale. Tables go by their names. The tests hold each job to i
 
 from __future__ import annotations
 
-from millwatch.sensors import PLC
+from millwatch.sensors import PLC, Sensor
 
 FEATURES = ", ".join(PLC.features)
 IS_USABLE = " AND ".join(f"isfinite({name})" for name in PLC.features)
@@ -20,18 +20,19 @@ CENTERS = """(
 )"""
 
 
-def distance(center: str = "center") -> str:
+def distance(center: str = "center", sensor: Sensor = PLC) -> str:
     """The distance from a reading to the list ``center``."""
-    gaps = (f"({name} - {center}[{axis}])" for axis, name in enumerate(PLC.features, start=1))
+    gaps = (f"({name} - {center}[{axis}])" for axis, name in enumerate(sensor.features, start=1))
     return f"sqrt({' + '.join(f'{gap} * {gap}' for gap in gaps)})"
 
 
-def scored(model_name: str = "plc_live", once: bool = False) -> str:
+def scored(model_name: str = "plc_live", once: bool = False, sensor: Sensor = PLC) -> str:
     """The usable readings with cluster, distance, thresholds and flag; with ``once``, without replayed rows."""
+    is_usable = " AND ".join(f"isfinite({name})" for name in sensor.features)
     return f"""(
-        WITH usable AS (SELECT {"DISTINCT" if once else ""} * FROM plc_readings WHERE {IS_USABLE}),
+        WITH usable AS (SELECT {"DISTINCT" if once else ""} * FROM {sensor.name}_readings WHERE {is_usable}),
         nearest AS (
-            SELECT reading_id, cluster_no, center, threshold0, own_threshold, {distance()} AS distance
+            SELECT reading_id, cluster_no, center, threshold0, own_threshold, {distance(sensor=sensor)} AS distance
             FROM usable JOIN {CENTERS} ON model_name = '{model_name}'
             QUALIFY row_number() OVER (PARTITION BY reading_id ORDER BY distance, cluster_no) = 1
         )

@@ -7,17 +7,33 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from millwatch.functions.vectors import vector
 from millwatch.operators import quality
-from millwatch.operators.parsing import parse_readings, rejects, split_lines, usable_readings
+from millwatch.operators.parsing import (
+    is_reading,
+    is_reject,
+    is_usable,
+    parse_readings,
+    require_no_rejects,
+    split_lines,
+)
 from millwatch.operators.scoring import without_replays
-from millwatch.runtime import new_run_folder, spread
-from millwatch.sensors import PI, PLC, Sensor
+from millwatch.runtime import labelled_union, new_run_folder, spread
+from millwatch.sensors import PI, PLC, SENSORS, Sensor
 from millwatch.sources.sinks import write_result
-from millwatch.sources.tables import read_table, training_files
+from millwatch.sources.tables import landed_readings, read_table, training_files
 from millwatch.trainer import document_readings
 
 
+def plc_flatten(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Flatten the archived PLC messages into readings in batch, as the stream lands them, for backfills."""
+    return _parsed_topic(spark, data_dir, PLC).where(is_reading()).select("message_id", "item_no", *PLC.columns)
+
+
+def pi_rename(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Turn the archived sensor-board messages into readings with plain column names in batch, for backfills."""
+    return _parsed_topic(spark, data_dir, PI).where(is_reading()).select("message_id", "item_no", *PI.columns)
+
+
 def plc_rejected_readings(
     spark: SparkSession, data_dir: str, *, strict: bool = False, output_dir: str | None = None
 ) -> DataFrame:
@@ -25,17 +41,20 @@ def plc_rejected_readings(
 
     With ``strict``, the first such input fails the job instead.
     """
-    parsed = parse_readings(_plc_payloads(spark, data_dir), PLC)
+    parsed = _parsed_topic(spark, data_dir, PLC)
     if strict:
-        usable_readings(parsed, strict=True).count()
-    quarantined = rejects(parsed).select("message_id", "item_no", "reason", "bad_field", "payload")
+        require_no_rejects(parsed, "message_id")
+    quarantined = parsed.where(is_reject()).select("message_id", "item_no", "reason", "bad_field", "payload")
     return write_result(quarantined, output_dir or new_run_folder(spark, "rejects"), "quarantine")
 
 
 def plc_quoted_number_recovery(spark: SparkSession, data_dir: str) -> DataFrame:
     """Recover the PLC topic's readings that fail only because numbers were sent as text."""
-    parsed = parse_readings(_plc_payloads(spark, data_dir), PLC, quoted_numbers=True)
-    return usable_readings(parsed).where("n_quoted > 0").select("message_id", "item_no", *PLC.columns, "n_quoted")
+    # Only a payload in which some value is a string can hold such a reading, and few do.
+    with_strings = read_table(spark, data_dir, "plc_messages").where(F.col("payload").rlike(r':\s*"'))
+    parsed = parse_readings(with_strings.select("message_id", "payload"), PLC, quoted_numbers=True)
+    recovered = parsed.where(is_usable() & (F.col("n_quoted") > 0))
+    return recovered.select("message_id", "item_no", *PLC.columns, "n_quoted")
 
 
 def document_feature_vectors(
@@ -47,43 +66,45 @@ def document_feature_vectors(
     """
     output_dir = output_dir or new_run_folder(spark, "vectors")
     with document_readings(training_files(spark, data_dir, input_dir), PLC, output_dir) as readings:
-        vectors = readings.selectExpr("file_id", "item_no", "machine_id", f"{vector(PLC.features)} AS features")
+        vectors = readings.select("file_id", "item_no", "machine_id", F.array(*PLC.features).alias("features"))
         return write_result(vectors, output_dir, "vectors")
 
 
 def document_lines_scan(spark: SparkSession, data_dir: str, *, input_dir: str | None = None) -> DataFrame:
     """Read the training files line by line, so that files with one document per line lose no readings."""
-    lines = split_lines(spread(training_files(spark, data_dir, input_dir).drop("file_path")), "content")
-    # A line that closes no object holds no reading, and indented files consist of little else.
-    parsed = parse_readings(lines.where("contains(content, '}')"), PLC, "content", quoted_numbers=True)
-    return usable_readings(parsed).select("file_id", "line_no", "item_no", *PLC.columns)
+    lines = split_lines(training_files(spark, data_dir, input_dir).drop("file_path"), "content")
+    # A line that does not both open and close an object holds no reading, and indented files consist of such.
+    candidates = lines.where(F.col("content").contains("{") & F.col("content").contains("}"))
+    parsed = parse_readings(candidates, PLC, "content", quoted_numbers=True)
+    return parsed.where(is_usable()).select("file_id", "line_no", "item_no", *PLC.columns)
 
 
 def document_loss_audit(spark: SparkSession, data_dir: str, *, input_dir: str | None = None) -> DataFrame:
     """Show for each training file whether a whole-file read takes all of it, and what it drops."""
-    return quality.audit_whole_file_reads(spread(training_files(spark, data_dir, input_dir)))
+    return quality.audit_whole_file_reads(training_files(spark, data_dir, input_dir))
 
 
 def document_schema_inference(spark: SparkSession, data_dir: str, *, input_dir: str | None = None) -> DataFrame:
     """Infer the fields and types of the training files from all of their content."""
-    return quality.infer_fields(spread(training_files(spark, data_dir, input_dir)), PLC)
+    return quality.infer_fields(training_files(spark, data_dir, input_dir), PLC)
 
 
 def topic_unknown_fields(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find the fields that senders put in messages and the fixed schemas drop."""
-    return _for_both_sensors("topic", lambda sensor: quality.unknown_fields(_messages(spark, data_dir, sensor), sensor))
+    return _per_sensor(
+        "topic", lambda sensor: quality.unknown_fields(read_table(spark, data_dir, f"{sensor.name}_messages"), sensor)
+    )
 
 
 def sender_message_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     """Account for every message of both topics by sender, to find faulty devices."""
-    return _for_both_sensors("topic", lambda sensor: quality.sender_quality(_messages(spark, data_dir, sensor), sensor))
+    return _per_sensor("topic", lambda sensor: quality.sender_quality(_messages(spark, data_dir, sensor), sensor))
 
 
 def feature_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Profile every landed feature: gaps, range, spread and its weight in unscaled distances."""
-    return _for_both_sensors(
-        "source",
-        lambda sensor: quality.profile_features(read_table(spark, data_dir, f"{sensor.name}_readings"), sensor.features),
+    return _per_sensor(
+        "source", lambda sensor: quality.profile_features(landed_readings(spark, data_dir, sensor), sensor.features)
     )
 
 
@@ -92,32 +113,31 @@ def landed_table_compaction(spark: SparkSession, data_dir: str, *, output_dir: s
     output_dir = output_dir or new_run_folder(spark, "compaction")
 
     def compact(sensor: Sensor) -> DataFrame:
-        before = read_table(spark, data_dir, f"{sensor.name}_readings").selectExpr("*", "date(read_at) AS read_date")
+        before = landed_readings(spark, data_dir, sensor).withColumn("read_date", F.to_date("read_at"))
         # Rebalancing gives each day few files, yet splits a day that is too large for one task.
         by_day = without_replays(before).hint("rebalance", "read_date")
         after = write_result(by_day, output_dir, f"{sensor.name}_readings_by_day", partition_by=["read_date"])
-        return (
-            before.selectExpr("read_date", "false AS is_written")
-            .unionByName(after.selectExpr("read_date", "true AS is_written", "machine_id"), allowMissingColumns=True)
-            .groupBy("read_date")
-            .agg(
-                F.expr("count_if(NOT is_written) AS n_before"),
-                F.expr("count_if(is_written) AS n_after"),
-                F.expr("count(DISTINCT machine_id) AS n_machines"),
-            )
+        return labelled_union({"before": before, "after": after}, "stage").select("stage", "read_date", "machine_id")
+
+    is_after = F.col("stage") == "after"
+    return (
+        _per_sensor("source", compact)
+        .groupBy("source", "read_date")
+        .agg(
+            F.count_if(~is_after).alias("n_before"),
+            F.count_if(is_after).alias("n_after"),
+            F.count_distinct(F.when(is_after, F.col("machine_id"))).alias("n_machines"),
         )
-
-    return _for_both_sensors("source", compact)
+    )
 
 
 def _messages(spark: SparkSession, data_dir: str, sensor: Sensor) -> DataFrame:
     return spread(read_table(spark, data_dir, f"{sensor.name}_messages"))
 
 
-def _plc_payloads(spark: SparkSession, data_dir: str) -> DataFrame:
-    return _messages(spark, data_dir, PLC).select("message_id", "payload")
+def _parsed_topic(spark: SparkSession, data_dir: str, sensor: Sensor) -> DataFrame:
+    return parse_readings(_messages(spark, data_dir, sensor).select("message_id", "payload"), sensor)
 
 
-def _for_both_sensors(label: str, report: Callable[[Sensor], DataFrame]) -> DataFrame:
-    plc, pi = (report(sensor).selectExpr(f"'{sensor.name}' AS {label}", "*") for sensor in (PLC, PI))
-    return plc.unionByName(pi)
+def _per_sensor(label: str, report: Callable[[Sensor], DataFrame]) -> DataFrame:
+    return labelled_union({name: report(sensor) for name, sensor in SENSORS.items()}, label)

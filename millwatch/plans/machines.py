@@ -5,22 +5,25 @@ from __future__ import annotations
 from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from millwatch.operators import machines, sequences
 from millwatch.operators.scoring import scorable, score
 from millwatch.plans.history import scored_history
 from millwatch.sensors import PI, PLC
 from millwatch.settings import LIVE_MODEL
-from millwatch.sources.tables import read_model, read_table
+from millwatch.sources.tables import landed_readings, read_model
 
 
 def machine_anomaly_rates(spark: SparkSession, data_dir: str, *, model_name: str = LIVE_MODEL) -> DataFrame:
     """Report for each machine how often and how badly its readings are anomalous."""
     model = read_model(spark, data_dir, model_name)
-    return machines.anomaly_rates(score(read_table(spark, data_dir, "plc_readings"), model, PLC.features))
+    return machines.anomaly_rates(score(landed_readings(spark, data_dir, PLC), model, PLC.features))
 
 
-def top_anomalies_per_machine(spark: SparkSession, data_dir: str, *, model_name: str = LIVE_MODEL, n: int = 5) -> DataFrame:
+def top_anomalies_per_machine(
+    spark: SparkSession, data_dir: str, *, model_name: str = LIVE_MODEL, n: int = 5
+) -> DataFrame:
     """Give each machine's ``n`` worst anomalies for inspection."""
     worst = machines.worst_per_machine(scored_history(spark, data_dir, model_name).where("is_anomaly"), n)
     return worst.select("machine_id", "anomaly_rank", "reading_id", "read_at", "cluster_no", "distance")
@@ -35,15 +38,15 @@ def anomalies_with_pi_context(spark: SparkSession, data_dir: str, *, model_name:
     """Attach to each PLC anomaly what the machine's sensor board last measured, within ten minutes before."""
     anomaly_columns = ["reading_id", "machine_id", "read_at", "distance"]
     flagged = scored_history(spark, data_dir, model_name).where("is_anomaly").select(*anomaly_columns)
-    board = scorable(read_table(spark, data_dir, "pi_readings"), PI.features)
-    return sequences.with_latest_context(flagged, board, timedelta(minutes=10)).selectExpr(
+    board = scorable(landed_readings(spark, data_dir, PI), PI.features)
+    return sequences.with_latest_context(flagged, board, timedelta(minutes=10)).select(
         *anomaly_columns,
-        "context.reading_id AS pi_reading_id",
-        "context.read_at AS pi_read_at",
+        F.col("context.reading_id").alias("pi_reading_id"),
+        F.col("context.read_at").alias("pi_read_at"),
         "context.vibration_detected",
         "context.carbon_monoxide_detected",
-        "context.temperature AS pi_temperature",
-        "context.humidity AS pi_humidity",
+        F.col("context.temperature").alias("pi_temperature"),
+        F.col("context.humidity").alias("pi_humidity"),
     )
 
 
@@ -59,22 +62,22 @@ def cluster_transitions(spark: SparkSession, data_dir: str, *, model_name: str =
 
 def stuck_sensor_runs(spark: SparkSession, data_dir: str, *, min_length: int = 5) -> DataFrame:
     """Find sensors frozen at one value, which distance scoring misses while that value looks normal."""
-    return sequences.stuck_runs(read_table(spark, data_dir, "plc_readings"), PLC.features, min_length)
+    return sequences.stuck_runs(landed_readings(spark, data_dir, PLC), PLC.features, min_length)
 
 
-def machine_silence_gaps(spark: SparkSession, data_dir: str, *, hours: float = 24) -> DataFrame:
+def machine_silence_gaps(spark: SparkSession, data_dir: str, *, hours: float = 24.0) -> DataFrame:
     """Find the periods of over ``hours`` in which a machine sent nothing, so that no anomaly could show."""
-    return sequences.silences(read_table(spark, data_dir, "plc_readings"), timedelta(hours=hours))
+    return sequences.silences(landed_readings(spark, data_dir, PLC), timedelta(hours=hours))
 
 
 def pi_hourly_conditions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Summarize landed sensor-board readings by machine and hour."""
-    return machines.hourly_conditions(read_table(spark, data_dir, "pi_readings"))
+    return machines.hourly_conditions(landed_readings(spark, data_dir, PI))
 
 
 def approx_machine_sensor_ranges(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimate the normal operating range of every sensor on every machine."""
-    return machines.sensor_range_estimates(read_table(spark, data_dir, "plc_readings"), PLC.features)
+    return machines.sensor_range_estimates(landed_readings(spark, data_dir, PLC), PLC.features)
 
 
 def approx_affected_machines(spark: SparkSession, data_dir: str, *, model_name: str = LIVE_MODEL) -> DataFrame:

@@ -8,12 +8,13 @@ from pyspark.sql import DataFrame, SparkSession
 
 from millwatch.model import SCOPES, Rule
 from millwatch.operators import diagnostics, thresholds
+from millwatch.operators.scoring import score_under_both
 from millwatch.plans.history import scored_history, usable_history
 from millwatch.runtime import new_run_folder
 from millwatch.sensors import PLC
 from millwatch.settings import CANDIDATE_MODEL, LIVE_MODEL
 from millwatch.sources.sinks import write_result
-from millwatch.sources.tables import read_model, read_models, read_table, seeded_registry
+from millwatch.sources.tables import model_tables, read_model, read_models, seeded_registry
 
 
 def registry_load(spark: SparkSession, data_dir: str, *, output_dir: str | None = None) -> DataFrame:
@@ -24,9 +25,7 @@ def registry_load(spark: SparkSession, data_dir: str, *, output_dir: str | None
 
 def registry_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Check that saved centres and thresholds agree, since an interrupted training can leave them apart."""
-    return diagnostics.audit_models(
-        read_table(spark, data_dir, "model_centers"), read_table(spark, data_dir, "model_thresholds")
-    )
+    return diagnostics.audit_models(*model_tables(spark, data_dir))
 
 
 def cluster_thresholds(
@@ -71,8 +70,7 @@ def model_comparison(
 ) -> DataFrame:
     """Compare a candidate with the deployed model: how their clusters correspond and where their alerts differ."""
     models = read_models(spark, data_dir, live_name, candidate_name)
-    scored_twice = diagnostics.score_under_both(usable_history(spark, data_dir), *models, PLC.features)
-    return diagnostics.cluster_correspondence(scored_twice)
+    return diagnostics.cluster_correspondence(score_under_both(usable_history(spark, data_dir), *models, PLC.features))
 
 
 def cluster_drift_daily(spark: SparkSession, data_dir: str, *, model_name: str = LIVE_MODEL) -> DataFrame:
@@ -89,4 +87,5 @@ def cluster_feature_profiles(spark: SparkSession, data_dir: str, *, model_name:
 
 def cluster_silhouette(spark: SparkSession, data_dir: str, *, model_name: str = LIVE_MODEL) -> DataFrame:
     """Measure how tight and how well separated a model's clusters are over the whole history."""
-    return diagnostics.silhouettes(scored_history(spark, data_dir, model_name), PLC.features)
+    model = read_model(spark, data_dir, model_name)
+    return diagnostics.silhouettes(scored_history(spark, data_dir, model), model, PLC.features)

@@ -3,24 +3,29 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from millwatch.functions.vectors import standardized, vector
+from millwatch.functions.vectors import standardized
 from millwatch.model import DEFAULT_RULE, Rule
-from millwatch.operators import baselines
+from millwatch.operators import baselines, scoring
 from millwatch.operators.changes import changes_towards
-from millwatch.operators.diagnostics import score_under_both
+from millwatch.operators.machine_models import beyond_own_model, fit_per_machine
 from millwatch.operators.machines import worst_overall
 from millwatch.operators.nearest import ranked_center_distances
-from millwatch.operators.scoring import assign, exceeds_limit, tally_models, unscorable, with_attribution, without_replays
 from millwatch.operators.sequences import departures_from_recent
 from millwatch.plans.history import scored_history, usable_history
 from millwatch.runtime import new_run_folder
-from millwatch.sensors import PLC
-from millwatch.settings import CANDIDATE_MODEL, FINE_MODEL, LIVE_MODEL
-from millwatch.sources.sinks import KeyedTable, write_result
-from millwatch.sources.tables import read_all_models, read_model, read_models, read_table
-
-_FEATURES = f"{vector(PLC.features)} AS features"
+from millwatch.sensors import PI, PLC, Sensor
+from millwatch.settings import CANDIDATE_MODEL, FINE_MODEL, LIVE_MODEL, PI_MODEL
+from millwatch.sources.sinks import write_result
+from millwatch.sources.tables import (
+    landed_readings,
+    read_all_models,
+    read_model,
+    read_models,
+    read_table,
+    stored_anomaly_table,
+)
 
 
 def score_readings(
@@ -35,25 +40,34 @@ def score_readings(
 
     Rows that cannot be scored are set aside, with the reason, in the table ``unscorable_readings``.
     """
-    scored = scored_history(spark, data_dir, model_name, Rule(multiplier))
-    set_aside = unscorable(read_table(spark, data_dir, "plc_readings"), PLC.features)
-    write_result(set_aside, output_dir or new_run_folder(spark, "scoring"), "unscorable_readings")
-    return scored.selectExpr("reading_id", "machine_id", _FEATURES, "cluster_no", "distance", "threshold", "is_anomaly")
+    return _score_landed(spark, data_dir, PLC, model_name, Rule(multiplier), output_dir)
+
+
+def score_pi_readings(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    model_name: str = PI_MODEL,
+    multiplier: float = DEFAULT_RULE.multiplier,
+    output_dir: str | None = None,
+) -> DataFrame:
+    """Score the landed sensor-board history with its own model, in the same way as the PLC history."""
+    return _score_landed(spark, data_dir, PI, model_name, Rule(multiplier), output_dir)
 
 
 def center_distances(spark: SparkSession, data_dir: str, *, model_name: str = LIVE_MODEL) -> DataFrame:
     """Give the distance from every reading to every centre of a model, ranked nearest first."""
     model = read_model(spark, data_dir, model_name)
     model.require_features(PLC.features)
-    readings = read_table(spark, data_dir, "plc_readings")
-    ranked = ranked_center_distances(readings, model.centers, standardized(PLC.features, model.scaling))
+    coordinates = standardized(PLC.features, model.scaling)
+    ranked = ranked_center_distances(landed_readings(spark, data_dir, PLC), model.centers, coordinates)
     return ranked.select("reading_id", "cluster_no", "distance", "nearness_rank")
 
 
 def nearest_center(spark: SparkSession, data_dir: str, *, model_name: str = FINE_MODEL) -> DataFrame:
     """Predict each landed reading's cluster and distance; both are null for unscorable readings."""
     model = read_model(spark, data_dir, model_name)
-    assigned = assign(read_table(spark, data_dir, "plc_readings"), model, PLC.features)
+    assigned = scoring.assign(landed_readings(spark, data_dir, PLC), model, PLC.features)
     return assigned.select("reading_id", "machine_id", "cluster_no", "distance")
 
 
@@ -61,27 +75,28 @@ def score_own_cluster(spark: SparkSession, data_dir: str, *, model_name: str = L
     """Find anomalies against each reading's own cluster threshold, and tell whether cluster 0's agrees."""
     model = read_model(spark, data_dir, model_name)
     flagged = scored_history(spark, data_dir, model, Rule(scope="assigned")).where("is_anomaly")
-    also = f"{exceeds_limit(model, DEFAULT_RULE)} AS also_by_cluster0"
-    return flagged.selectExpr("reading_id", "machine_id", "cluster_no", "distance", "threshold", also)
+    also_by_cluster0 = scoring.exceeds_limit(model, DEFAULT_RULE).alias("also_by_cluster0")
+    return flagged.select("reading_id", "machine_id", "cluster_no", "distance", "threshold", also_by_cluster0)
 
 
 def score_all_models(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count readings and anomalies per centre of every saved PLC model, in one scan of the history."""
     models = [model for model in read_all_models(spark, data_dir).values() if model.n_features == len(PLC.features)]
-    return tally_models(read_table(spark, data_dir, "plc_readings"), models, PLC.features)
+    return scoring.tally_models(landed_readings(spark, data_dir, PLC), models, PLC.features)
 
 
 def anomaly_preview(spark: SparkSession, data_dir: str, *, model_name: str = LIVE_MODEL, n: int = 20) -> DataFrame:
     """Show an operator the ``n`` most distant anomalies of the history."""
     worst = worst_overall(scored_history(spark, data_dir, model_name).where("is_anomaly"), n)
-    return worst.selectExpr("anomaly_rank", "reading_id", "machine_id", "read_at", _FEATURES, "cluster_no", "distance")
+    features = F.array(*PLC.features).alias("features")
+    return worst.select("anomaly_rank", "reading_id", "machine_id", "read_at", features, "cluster_no", "distance")
 
 
 def anomaly_feature_attribution(spark: SparkSession, data_dir: str, *, model_name: str = LIVE_MODEL) -> DataFrame:
     """Explain each anomaly by the sensor that contributes most to its distance."""
     model = read_model(spark, data_dir, model_name)
-    flagged = without_replays(scored_history(spark, data_dir, model).where("is_anomaly"))
-    return with_attribution(flagged, model, PLC.features).select(
+    flagged = scoring.without_replays(scored_history(spark, data_dir, model).where("is_anomaly"))
+    return scoring.with_attribution(flagged, model, PLC.features).select(
         "reading_id", "machine_id", "cluster_no", "distance", "deviations", "top_feature", "top_share"
     )
 
@@ -91,6 +106,12 @@ def machine_baseline_anomalies(spark: SparkSession, data_dir: str, *, model_name
     return baselines.beyond_machine_baseline(scored_history(spark, data_dir, model_name))
 
 
+def machine_model_anomalies(spark: SparkSession, data_dir: str, *, k: int = 3) -> DataFrame:
+    """Flag readings under a model of their own machine, which notices a mode that is normal only for others."""
+    readings = landed_readings(spark, data_dir, PLC)
+    return beyond_own_model(readings, fit_per_machine(readings, PLC.features, k), PLC.features, k)
+
+
 def rolling_baseline_anomalies(spark: SparkSession, data_dir: str, *, model_name: str = LIVE_MODEL) -> DataFrame:
     """Flag sudden departures from a machine's last 20 readings, a limit that follows slow drift."""
     return departures_from_recent(scored_history(spark, data_dir, model_name))
@@ -106,12 +127,6 @@ def wide_vector_nearest_center(spark: SparkSession, data_dir: str, *, width: int
     return baselines.nearest_label_center(read_table(spark, data_dir, "embeddings"), width)
 
 
-def stored_anomaly_table(spark: SparkSession, output_dir: str) -> KeyedTable:
-    """The table that :func:`rescore_history_merge` keeps in ``output_dir``."""
-    schema = "reading_id bigint, machine_id bigint, cluster_no int, distance double"
-    return KeyedTable(spark, f"{output_dir}/anomalies", schema, key=["reading_id"])
-
-
 def rescore_history_merge(
     spark: SparkSession,
     data_dir: str,
@@ -126,26 +141,32 @@ def rescore_history_merge(
     merged, so the job can be stopped and run again at any point.
     """
     output_dir = output_dir or new_run_folder(spark, "rescoring")
-    models = read_models(spark, data_dir, live_name, candidate_name)
-    flagged = score_under_both(usable_history(spark, data_dir), *models, PLC.features).where("live_anomaly OR candidate_anomaly")
-    rescored = write_result(without_replays(flagged.drop("read_at", *PLC.features)), output_dir, "rescored")
+    live, candidate = read_models(spark, data_dir, live_name, candidate_name)
+    scored_twice = scoring.score_under_both(usable_history(spark, data_dir), live, candidate, PLC.features)
+    flagged = scored_twice.where("live_anomaly OR candidate_anomaly").drop("read_at", *PLC.features)
+    rescored = write_result(scoring.without_replays(flagged), output_dir, "rescored")
 
-    def anomalies_under(role: str) -> DataFrame:
-        return rescored.where(f"{role}_anomaly").selectExpr(
-            "reading_id", "machine_id", f"{role}_cluster AS cluster_no", f"{role}_distance AS distance"
-        )
+    def seen_by(role: str) -> DataFrame:
+        return rescored.withColumnsRenamed({f"{role}_cluster": "cluster_no", f"{role}_distance": "distance"})
 
-    table = stored_anomaly_table(spark, output_dir)
-    table.seed(anomalies_under("live"))
+    table = stored_anomaly_table(spark, f"{output_dir}/anomalies")
+    table.seed(seen_by("live").where("live_anomaly"))
+    changes = changes_towards(table.read(), seen_by("candidate").where("candidate_anomaly"), ["reading_id"])
     last_merge = table.last_batch_id()
-    changes = changes_towards(table.read(), anomalies_under("candidate"), ["reading_id"])
     table.write(changes, 0 if last_merge is None else last_merge + 1)
 
-    return rescored.selectExpr(
-        "reading_id",
-        "machine_id",
-        "CASE WHEN NOT live_anomaly THEN 'insert' WHEN NOT candidate_anomaly THEN 'delete' ELSE 'update' END AS change_kind",
-        "live_distance AS old_distance",
-        "candidate_cluster AS cluster_no",
-        "candidate_distance AS distance",
-    )
+    kind = F.when(~F.col("live_anomaly"), "insert").when(~F.col("candidate_anomaly"), "delete").otherwise("update")
+    report = seen_by("candidate").withColumns({"change_kind": kind, "old_distance": F.col("live_distance")})
+    return report.select("reading_id", "machine_id", "change_kind", "old_distance", "cluster_no", "distance")
+
+
+def _score_landed(
+    spark: SparkSession, data_dir: str, sensor: Sensor, model_name: str, rule: Rule, output_dir: str | None
+) -> DataFrame:
+    readings, features = landed_readings(spark, data_dir, sensor), sensor.features
+    model = read_model(spark, data_dir, model_name)
+    scored = scoring.score(scoring.scorable(readings, features), model, features, rule)
+    set_aside = scoring.unscorable(readings, features)
+    write_result(set_aside, output_dir or new_run_folder(spark, "scoring"), "unscorable_readings")
+    vector = F.array(*features).alias("features")
+    return scored.select("reading_id", "machine_id", vector, "cluster_no", "distance", "threshold", "is_anomaly")

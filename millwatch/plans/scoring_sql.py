@@ -12,12 +12,19 @@ from millwatch.plans.history_sql import (
     distance,
     scored,
 )
+from millwatch.sensors import PI
 
 SCORE_READINGS = f"""
 SELECT reading_id, machine_id, [{FEATURES}] AS features, cluster_no, distance, threshold0 AS threshold, is_anomaly
 FROM {SCORED}
 """
 
+SCORE_PI_READINGS = f"""
+SELECT reading_id, machine_id, [{", ".join(PI.features)}] AS features, cluster_no, distance,
+    threshold0 AS threshold, is_anomaly
+FROM {scored("pi_live", sensor=PI)}
+"""
+
 CENTER_DISTANCES = f"""
 SELECT reading_id, cluster_no, distance,
     dense_rank() OVER (PARTITION BY reading_id ORDER BY distance, cluster_no)::INTEGER AS nearness_rank
@@ -112,7 +119,11 @@ WITH cells AS (
     WHERE len(embedding) = 64 AND len([x FOR x IN embedding IF isfinite(x)]) = 64
 ),
 centers AS (SELECT label AS nearest_label, axis, avg(value) AS mean FROM cells WHERE label IS NOT NULL GROUP BY ALL),
-gaps AS (SELECT vec_id, nearest_label, sqrt(sum(pow(value - mean, 2))) AS gap FROM cells JOIN centers USING (axis) GROUP BY ALL),
+gaps AS (
+    SELECT vec_id, nearest_label, sqrt(sum(pow(value - mean, 2))) AS gap
+    FROM cells JOIN centers USING (axis)
+    GROUP BY ALL
+),
 nearest AS (
     SELECT vec_id, nearest_label, CASE WHEN gap < 1e-9 THEN 0 ELSE gap END AS distance
     FROM gaps
@@ -124,7 +135,8 @@ SELECT *, avg(distance) OVER (PARTITION BY nearest_label) AS mean_distance FROM
 RESCORE_HISTORY_MERGE = f"""
 WITH live AS MATERIALIZED {SCORED_ONCE}, candidate AS MATERIALIZED {scored("plc_candidate", once=True)}
 SELECT reading_id, live.machine_id,
-    CASE WHEN NOT live.is_anomaly THEN 'insert' WHEN NOT candidate.is_anomaly THEN 'delete' ELSE 'update' END AS change_kind,
+    CASE WHEN NOT live.is_anomaly THEN 'insert' WHEN NOT candidate.is_anomaly THEN 'delete' ELSE 'update' END
+        AS change_kind,
     live.distance AS old_distance, candidate.cluster_no, candidate.distance
 FROM live JOIN candidate USING (reading_id)
 WHERE live.is_anomaly OR candidate.is_anomaly

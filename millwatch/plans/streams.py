@@ -10,15 +10,16 @@ from dataclasses import replace
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from millwatch.functions.clock import timestamp
 from millwatch.model import Model
 from millwatch.operators.scoring import scorable, score
 from millwatch.runtime import new_run_folder, small_table
-from millwatch.sensors import PI, PLC, Sensor
+from millwatch.sensors import PI, PLC, SENSORS, Sensor
 from millwatch.settings import CANDIDATE_MODEL, LIVE_MODEL, PI_MODEL, Feed, StreamSettings, TrainingSettings
 from millwatch.sources.registry import Registry
-from millwatch.sources.tables import read_model, read_table, seeded_registry, table_path, training_files
+from millwatch.sources.tables import landed_readings, read_model, seeded_registry, table_path, training_files
 from millwatch.sources.topics import FileTopic, Replay
 from millwatch.streaming import alerts, deliveries, learning, monitors, rollout
 from millwatch.streaming.application import Application, daily_volumes
@@ -105,7 +106,7 @@ def stream_latest_reading_upsert(spark: SparkSession, data_dir: str, *, output_d
     """Keep a table at each machine's latest usable reading: first from the history, then from the topic."""
     output_dir, run = _workspace(spark, "latest", output_dir)
     table = deliveries.latest_reading_table(spark, f"{output_dir}/latest_readings")
-    history = read_table(spark, data_dir, "plc_readings")
+    history = landed_readings(spark, data_dir, PLC)
     deliveries.start_latest_readings(_messages(spark, data_dir, PLC), history, table, run).awaitTermination()
     return table.read()
 
@@ -130,7 +131,7 @@ def stream_delivery_lag(spark: SparkSession, data_dir: str, *, output_dir: str |
     """Watch both topics for late deliveries and wrong sender clocks, hour by hour."""
     output_dir, run = _workspace(spark, "lag", output_dir)
     table = monitors.lag_table(spark, f"{output_dir}/lag")
-    topics = {sensor.name: FileTopic(table_path(data_dir, f"{sensor.name}_messages")).read(spark) for sensor in (PLC, PI)}
+    topics = {name: FileTopic(table_path(data_dir, f"{name}_messages")).read(spark) for name in SENSORS}
     monitors.start_lag_watch(topics, table, run).awaitTermination()
     return table.read()
 
@@ -140,7 +141,8 @@ def stream_anomaly_windows(
 ) -> DataFrame:
     """Keep each machine's anomaly counts over sliding ten-minute windows of sender time."""
     output_dir, run = _workspace(spark, "windows", output_dir)
-    model, table = read_model(spark, data_dir, model_name), monitors.window_table(spark, f"{output_dir}/windows")
+    model = read_model(spark, data_dir, model_name)
+    table = monitors.window_table(spark, f"{output_dir}/windows")
     monitors.start_anomaly_windows(_messages(spark, data_dir, PLC), model, table, run).awaitTermination()
     return table.read()
 
@@ -150,7 +152,8 @@ def stream_confirmed_anomalies(
 ) -> DataFrame:
     """Find the five-minute windows in which a machine's sensor board confirms PLC anomalies with vibration."""
     output_dir, run = _workspace(spark, "confirmations", output_dir)
-    model, table = read_model(spark, data_dir, model_name), monitors.confirmation_table(spark, f"{output_dir}/confirmed")
+    model = read_model(spark, data_dir, model_name)
+    table = monitors.confirmation_table(spark, f"{output_dir}/confirmed")
     plc, pi = _messages(spark, data_dir, PLC), _messages(spark, data_dir, PI)
     monitors.start_confirmations(plc, pi, model, table, run).awaitTermination()
     return table.read()
@@ -161,7 +164,8 @@ def stream_anomaly_incidents(
 ) -> DataFrame:
     """Group each machine's anomalies into incidents that end after five quiet minutes."""
     output_dir, run = _workspace(spark, "incidents", output_dir)
-    model, table = read_model(spark, data_dir, model_name), alerts.incident_table(spark, f"{output_dir}/incidents")
+    model = read_model(spark, data_dir, model_name)
+    table = alerts.incident_table(spark, f"{output_dir}/incidents")
     alerts.start_incidents(_messages(spark, data_dir, PLC), model, table, run).awaitTermination()
     return table.read()
 
@@ -171,7 +175,8 @@ def stream_consecutive_alerts(
 ) -> DataFrame:
     """Alert only once a machine sends three anomalous readings in a row, so that single spikes wake nobody."""
     output_dir, run = _workspace(spark, "alerts", output_dir)
-    table, open_runs = alerts.alert_table(spark, f"{output_dir}/alerts"), alerts.open_run_table(spark, f"{output_dir}/runs")
+    table = alerts.alert_table(spark, f"{output_dir}/alerts")
+    open_runs = alerts.open_run_table(spark, f"{output_dir}/runs")
     messages = _archive(spark, data_dir, PLC).in_one_batch().read(spark)
     alerts.start_run_alerts(messages, read_model(spark, data_dir, model_name), table, open_runs, run).awaitTermination()
     return table.read()
@@ -182,7 +187,8 @@ def stream_threshold_refresh(
 ) -> DataFrame:
     """Keep a copy of a model's mean distances current from the PLC topic."""
     output_dir, run = _workspace(spark, "thresholds", output_dir)
-    model, table = read_model(spark, data_dir, model_name), learning.live_threshold_table(spark, f"{output_dir}/thresholds")
+    model = read_model(spark, data_dir, model_name)
+    table = learning.live_threshold_table(spark, f"{output_dir}/thresholds")
     learning.start_threshold_refresh(_messages(spark, data_dir, PLC), PLC, model, table, run).awaitTermination()
     return table.read()
 
@@ -209,7 +215,7 @@ def stream_model_reload(
     output_dir = new_run_folder(spark, "reload")
     registry, tables = seeded_registry(spark, data_dir, f"{output_dir}/models"), TopicTables(spark, output_dir, PLC)
     registry.deploy(PLC.name, live_name)
-    before_and_after = f"IF(arrived_at < {timestamp(switch_at)}, 'before', 'from')"
+    before_and_after = F.when(F.col("arrived_at") < timestamp(switch_at), "before").otherwise("from")
     replay = Replay(spark, _archive(spark, data_dir, PLC), before_and_after, f"{output_dir}/topic")
     run = StreamRun(f"{output_dir}/progress", _REPLAY_INTERVAL)
     with running(rollout.start_deployed_scoring(replay.topic.read(spark), registry, tables, run)) as query:
@@ -222,7 +228,11 @@ def stream_model_reload(
 
 
 def stream_drift_retraining(
-    spark: SparkSession, data_dir: str, *, model_name: str = LIVE_MODEL, max_ratio: float = rollout.DriftPolicy.max_ratio
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    model_name: str = LIVE_MODEL,
+    max_ratio: float = rollout.DEFAULT_POLICY.max_ratio,
 ) -> DataFrame:
     """Replay the PLC topic day by day into a scorer that retrains on drift, and return its log."""
     output_dir = new_run_folder(spark, "drift")
@@ -230,13 +240,14 @@ def stream_drift_retraining(
         spark,
         seeded_registry(spark, data_dir, f"{output_dir}/models"),
         model_name,
-        read_table(spark, data_dir, "plc_readings"),
+        landed_readings(spark, data_dir, PLC),
         TopicTables(spark, output_dir, PLC),
         f"{output_dir}/drift_log",
         rollout.DriftPolicy(max_ratio),
     )
-    replay = Replay(spark, _archive(spark, data_dir, PLC), "date(arrived_at)", f"{output_dir}/topic")
-    with running(scorer.start(replay.topic.read(spark), StreamRun(f"{output_dir}/progress", _REPLAY_INTERVAL))) as query:
+    replay = Replay(spark, _archive(spark, data_dir, PLC), F.to_date("arrived_at"), f"{output_dir}/topic")
+    run = StreamRun(f"{output_dir}/progress", _REPLAY_INTERVAL)
+    with running(scorer.start(replay.topic.read(spark), run)) as query:
         for day in replay.periods:
             replay.deliver(day)
             query.processAllAvailable()
@@ -256,7 +267,9 @@ def _messages(spark: SparkSession, data_dir: str, sensor: Sensor) -> DataFrame:
     return _archive(spark, data_dir, sensor).read(spark)
 
 
-def _ingest(spark: SparkSession, data_dir: str, sensor: Sensor, model: Model | None, output_dir: str | None) -> TopicTables:
+def _ingest(
+    spark: SparkSession, data_dir: str, sensor: Sensor, model: Model | None, output_dir: str | None
+) -> TopicTables:
     output_dir, run = _workspace(spark, sensor.name, output_dir)
     tables = TopicTables(spark, output_dir, sensor)
     start_ingest(_messages(spark, data_dir, sensor), tables, run, model).awaitTermination()

@@ -2,24 +2,23 @@
 
 from __future__ import annotations
 
-from contextlib import AbstractContextManager
 from datetime import datetime
-from itertools import islice
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from millwatch.functions.clock import timestamp
-from millwatch.model import Scaling
+from millwatch.model import Model, Scaling
 from millwatch.operators import kmeans, seeding, training
-from millwatch.operators.kmeans import CLUSTER_SCHEMA, Clustering
+from millwatch.operators.kmeans import CLUSTER_SCHEMA, Clustering, Probe
 from millwatch.operators.machine_models import fit_per_machine
 from millwatch.plans.history import usable_history
-from millwatch.runtime import cached, new_run_folder, small_table, spread
+from millwatch.runtime import new_run_folder, small_table
 from millwatch.sensors import PI, PLC, Sensor
 from millwatch.settings import FINE_MODEL, LIVE_MODEL, PI_MODEL, TrainingSettings
 from millwatch.sources.registry import Registry
 from millwatch.sources.sinks import write_result
-from millwatch.sources.tables import read_model, read_table, seeded_registry, training_files
+from millwatch.sources.tables import landed_readings, read_model, seeded_registry, training_files
 from millwatch.trainer import TRAINED_SCHEMA, document_readings, train_from_documents
 
 
@@ -53,16 +52,17 @@ def retrain_and_replace_model(
     model = registry.load(model_name)
     model.require_features(PLC.features)
     with document_readings(training_files(spark, data_dir, input_dir), PLC, output_dir) as readings:
-        fitted, _ = kmeans.lloyd(training.apply_scaling(readings.select(*PLC.features), model.scaling), model.centers)
+        fitted, _ = kmeans.lloyd(training.training_points(readings, PLC.features, model.scaling), model.centers)
     registry.publish(fitted.to_model(model_name, model.scaling))
     return registry.table().select("model_name", "cluster_no", "center", "threshold")
 
 
-def kmeans_from_fixed_start(spark: SparkSession, data_dir: str, *, k: int = 6, output_dir: str | None = None) -> DataFrame:
+def kmeans_from_fixed_start(
+    spark: SparkSession, data_dir: str, *, k: int = 6, output_dir: str | None = None
+) -> DataFrame:
     """Train on the history from its first distinct vectors, so that every run gives the same model."""
     start = seeding.first_distinct_vectors(usable_history(spark, data_dir), PLC.features, k)
-    with _landed_points(spark, data_dir) as points:
-        fitted, n_rounds = kmeans.lloyd(points, start)
+    fitted, n_rounds = kmeans.lloyd(_landed_points(spark, data_dir), start)
     _save(spark, output_dir, "plc_fixed_start", fitted)
     return small_table(spark, [(*cluster, n_rounds) for cluster in fitted.clusters], f"{CLUSTER_SCHEMA}, n_rounds int")
 
@@ -72,17 +72,15 @@ def kmeans_convergence_trace(
 ) -> DataFrame:
     """Show update by update how retraining a model settles, to choose the number of iterations."""
     model = read_model(spark, data_dir, model_name)
-    with _landed_points(spark, data_dir) as points:
-        steps = islice(kmeans.iterations(points, model.centers, count_moves=True), n_rounds)
-        rows = [(no, step.cost, sum(step.counts("n_moved")), step.max_shift) for no, step in enumerate(steps, start=1)]
+    steps = kmeans.trace(_points_for(spark, data_dir, model), model.centers, n_rounds)
+    rows = [(no, step.cost, sum(step.counts("n_moved")), step.max_shift) for no, step in enumerate(steps, start=1)]
     return small_table(spark, rows, "round_no int, cost double, n_reassigned bigint, max_shift double")
 
 
 def farthest_first_centers(spark: SparkSession, data_dir: str, *, k: int = 8) -> DataFrame:
     """Pick well-spread readings as starting centres without chance, and show how they cover the history."""
-    with cached(usable_history(spark, data_dir).select("reading_id", *PLC.features)) as readings:
-        seeds = seeding.farthest_first(readings, PLC.features, k)
-        counts = kmeans.measure(readings.select(*PLC.features), [seed.center for seed in seeds]).counts()
+    seeds = seeding.farthest_first(usable_history(spark, data_dir), PLC.features, k)
+    counts = kmeans.measure(_landed_points(spark, data_dir), [seed.center for seed in seeds]).counts()
     return small_table(
         spark,
         [(no, *seed, counts[no]) for no, seed in enumerate(seeds)],
@@ -91,22 +89,28 @@ def farthest_first_centers(spark: SparkSession, data_dir: str, *, k: int = 8) ->
 
 
 def trimmed_retrain(
-    spark: SparkSession, data_dir: str, *, model_name: str = LIVE_MODEL, n_rounds: int = 5, output_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    model_name: str = LIVE_MODEL,
+    n_rounds: int = 5,
+    output_dir: str | None = None,
 ) -> DataFrame:
     """Retrain on history that contains faults, leaving anomalies out of each update."""
     model = read_model(spark, data_dir, model_name)
-    with _landed_points(spark, data_dir) as points:
-        fitted = kmeans.trimmed_lloyd(points, model.centers, n_rounds)
-    _save(spark, output_dir, f"{model_name}_trimmed", fitted)
-    rows = [(*cluster, n_kept) for cluster, n_kept in zip(fitted.clusters, fitted.counts("n_kept"))]
-    return small_table(spark, rows, f"{CLUSTER_SCHEMA}, n_kept bigint").select(
-        "cluster_no", "center", "n_points", "n_kept", "threshold"
-    )
+    fitted = kmeans.trimmed_lloyd(_points_for(spark, data_dir, model), model.centers, n_rounds)
+    _save(spark, output_dir, f"{model_name}_trimmed", fitted, model.scaling)
+    rows = [
+        (cluster.cluster_no, cluster.center, cluster.n_points, n_kept, cluster.threshold)
+        for cluster, n_kept in zip(fitted.clusters, fitted.counts("n_kept"))
+    ]
+    schema = "cluster_no int, center array<double>, n_points bigint, n_kept bigint, threshold double"
+    return small_table(spark, rows, schema)
 
 
 def per_machine_kmeans(spark: SparkSession, data_dir: str, *, k: int = 3, output_dir: str | None = None) -> DataFrame:
     """Train a small model with its own thresholds for every machine, and save them as one table."""
-    models = fit_per_machine(read_table(spark, data_dir, "plc_readings"), PLC.features, k)
+    models = fit_per_machine(landed_readings(spark, data_dir, PLC), PLC.features, k)
     return write_result(models, output_dir or new_run_folder(spark, "training"), "machine_models")
 
 
@@ -115,9 +119,8 @@ def choose_cluster_count(
 ) -> DataFrame:
     """Fit a model for each cluster count, and save the smallest that costs at most 25% more than the best."""
     sizes = range(min_k, max_k + 1)
-    with _landed_points(spark, data_dir) as points:
-        fits = training.fit_many(points, sizes)
-    chosen = fits[training.smallest_adequate(fits)]
+    fits = training.fit_many(_landed_points(spark, data_dir), sizes)
+    chosen = training.smallest_adequate(fits)
     _save(spark, output_dir, "plc_chosen_count", chosen)
     return small_table(
         spark,
@@ -135,9 +138,9 @@ def train_best_of_starts(
     spark: SparkSession, data_dir: str, *, k: int = 6, n_starts: int = 5, output_dir: str | None = None
 ) -> DataFrame:
     """Train from several random starts, save the best model, and show how much the alerts depend on chance."""
-    with _landed_points(spark, data_dir) as points:
-        fits = training.fit_many(points, [k] * n_starts)
-        alerts = kmeans.count_anomalies(points, fits)
+    points = _landed_points(spark, data_dir)
+    fits = training.fit_many(points, [k] * n_starts)
+    alerts = kmeans.count_anomalies(points, fits)
     best = min(fits, key=lambda fitted: fitted.cost)
     _save(spark, output_dir, "plc_best_start", best)
     return small_table(
@@ -151,13 +154,14 @@ def train_best_of_starts(
     )
 
 
-def train_standardized_model(spark: SparkSession, data_dir: str, *, k: int = 6, output_dir: str | None = None) -> DataFrame:
+def train_standardized_model(
+    spark: SparkSession, data_dir: str, *, k: int = 6, output_dir: str | None = None
+) -> DataFrame:
     """Train on standardized features, so that speed and viscosity do not drown out the small-range sensors."""
-    with _landed_points(spark, data_dir) as unscaled:
-        scaling = training.fit_scaling(unscaled)
-        points = training.apply_scaling(unscaled, scaling)
-        fitted = training.fit(points, k)
-        (alerts,) = kmeans.count_anomalies(points, [fitted])
+    scaling = training.fit_scaling(_landed_points(spark, data_dir))
+    points = _landed_points(spark, data_dir, scaling=scaling)
+    fitted = training.fit(points, k)
+    (alerts,) = kmeans.count_anomalies(points, [fitted])
     _save(spark, output_dir, "plc_standardized", fitted, scaling)
     return small_table(
         spark,
@@ -169,8 +173,7 @@ def train_standardized_model(spark: SparkSession, data_dir: str, *, k: int = 6,
 
 def train_pi_model(spark: SparkSession, data_dir: str, *, k: int = 4, output_dir: str | None = None) -> DataFrame:
     """Train an anomaly model for the sensor boards' landed readings."""
-    with _landed_points(spark, data_dir, PI) as points:
-        fitted = training.fit(points, k)
+    fitted = training.fit(_landed_points(spark, data_dir, PI), k)
     _save(spark, output_dir, PI_MODEL, fitted)
     return small_table(spark, [(*cluster, fitted.n_points) for cluster in fitted.clusters], TRAINED_SCHEMA)
 
@@ -179,7 +182,7 @@ def train_on_sample(
     spark: SparkSession, data_dir: str, *, k: int = 6, fraction: float = 0.1, output_dir: str | None = None
 ) -> DataFrame:
     """Save time on a long history: fit the centres on a random sample, and take the thresholds from all readings."""
-    fitted, n_sampled = training.fit_on_sample(usable_history(spark, data_dir).select(*PLC.features), k, fraction)
+    fitted, n_sampled = training.fit_on_sample(_landed_points(spark, data_dir), k, fraction)
     _save(spark, output_dir, "plc_sampled", fitted)
     rows = [(*cluster, n_sampled, fitted.n_points) for cluster in fitted.clusters]
     return small_table(spark, rows, f"{CLUSTER_SCHEMA}, n_sampled bigint, n_readings bigint")
@@ -189,13 +192,12 @@ def holdout_validation(
     spark: SparkSession, data_dir: str, *, k: int = 6, test_from: datetime = datetime(2025, 3, 24)
 ) -> DataFrame:
     """Train on the readings before ``test_from`` and score the rest, to see whether alert rates hold."""
-    history = usable_history(spark, data_dir)
-    with training.training_points(spread(history.where(f"read_at < {timestamp(test_from)}")), PLC.features) as points:
-        fitted = training.fit(points, k)
-        (train_alerts,) = kmeans.count_anomalies(points, [fitted])
-    unseen = history.where(f"read_at >= {timestamp(test_from)}").select(*PLC.features)
-    tested = kmeans.measure(unseen, fitted.centers)
-    (test_alerts,) = kmeans.count_anomalies(unseen, [fitted])
+    history, is_early = usable_history(spark, data_dir), F.col("read_at") < timestamp(test_from)
+    seen, unseen = (history.where(part).select(*PLC.features) for part in (is_early, ~is_early))
+    fitted = training.fit(seen, k)
+    (train_alerts,) = kmeans.count_anomalies(seen, [fitted])
+    tested, limited = kmeans.measure_all(unseen, [Probe(fitted.centers), fitted.alert_probe()])
+    test_alerts = limited.counts_beyond_limits
     return small_table(
         spark,
         [
@@ -207,12 +209,21 @@ def holdout_validation(
     )
 
 
-def _landed_points(spark: SparkSession, data_dir: str, sensor: Sensor = PLC) -> AbstractContextManager[DataFrame]:
-    readings = read_table(spark, data_dir, f"{sensor.name}_readings").select(*sensor.features)
-    return training.training_points(spread(readings), sensor.features)
+def _landed_points(
+    spark: SparkSession, data_dir: str, sensor: Sensor = PLC, scaling: Scaling | None = None
+) -> DataFrame:
+    return training.training_points(landed_readings(spark, data_dir, sensor), sensor.features, scaling)
+
+
+def _points_for(spark: SparkSession, data_dir: str, model: Model) -> DataFrame:
+    """The landed PLC vectors in the units of ``model``."""
+    model.require_features(PLC.features)
+    return _landed_points(spark, data_dir, scaling=model.scaling)
 
 
-def _save(spark: SparkSession, output_dir: str | None, name: str, fitted: Clustering, scaling: Scaling | None = None) -> None:
+def _save(
+    spark: SparkSession, output_dir: str | None, name: str, fitted: Clustering, scaling: Scaling | None = None
+) -> None:
     """Publish a fit as the model ``name``, unless there was nothing to fit."""
     if len(fitted.centers):
         registry_dir = f"{output_dir or new_run_folder(spark, 'training')}/models"

@@ -5,16 +5,21 @@ from __future__ import annotations
 import re
 import tempfile
 import uuid
-from collections.abc import Iterable, Iterator, Sequence
+from collections.abc import Iterable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
+from functools import reduce
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
+# Several shares per task even out what hashing them to tasks leaves to chance.
+_SHARES_PER_TASK = 4
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The scratch folder that all executors can reach, named by ``spark.checkpoint.dir``.
@@ -54,21 +59,26 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
         rows.unpersist()
 
 
-def leaves_cores_idle(scan: DataFrame) -> bool:
-    """Whether a file scan has fewer splits than the cluster has cores, which only small ones do."""
-    return scan.rdd.getNumPartitions() < scan.sparkSession.sparkContext.defaultParallelism
+def leaves_cores_idle(scan: DataFrame, splits_per_core: int = 1) -> bool:
+    """Whether a file scan has too few splits to keep the cluster busy, which only small ones do."""
+    return scan.rdd.getNumPartitions() < splits_per_core * scan.sparkSession.sparkContext.defaultParallelism
 
 
-def spread(scan: DataFrame) -> DataFrame:
+def spread(scan: DataFrame, splits_per_core: int = 1) -> DataFrame:
     """Hand a small scan to all cores ahead of CPU-heavy work. Large scans are not shuffled."""
-    if leaves_cores_idle(scan):
+    if leaves_cores_idle(scan, splits_per_core):
         return scan.repartition(scan.sparkSession.sparkContext.defaultParallelism)
     return scan
 
 
-def shuffle_width(spark: SparkSession) -> int:
-    """The number of tasks that share a shuffle."""
-    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+def n_work_shares(spark: SparkSession) -> int:
+    """A key with more than one such share of a shuffle's rows would hold up its task, and needs splitting."""
+    return _SHARES_PER_TASK * int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
+def labelled_union(tables: Mapping[str, DataFrame], label: str) -> DataFrame:
+    """The rows of all ``tables``, with the name of their table in a first column ``label``."""
+    return reduce(DataFrame.unionByName, (rows.select(F.lit(name).alias(label), "*") for name, rows in tables.items()))
 
 
 def collect_at_most(rows: DataFrame, max_rows: int, what: str) -> list[Row]:

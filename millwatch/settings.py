@@ -3,8 +3,9 @@
 from __future__ import annotations
 
 import tomllib
-from collections.abc import Mapping, Sequence
-from dataclasses import dataclass
+from collections.abc import Iterator, Mapping, Sequence
+from contextlib import contextmanager
+from dataclasses import dataclass, replace
 from typing import Any
 
 from millwatch.model import DEFAULT_RULE, Rule
@@ -21,6 +22,10 @@ FINE_MODEL = "plc_fine"
 PI_MODEL = "pi_live"
 
 
+class SettingsError(ValueError):
+    """A settings file is missing, unreadable or incomplete."""
+
+
 @dataclass(frozen=True)
 class TrainingSettings:
     """Training publishes its model in ``registry_dir``. Thresholds and rejects go to ``output_dir``."""
@@ -36,8 +41,8 @@ class TrainingSettings:
 
     @classmethod
     def from_file(cls, path: str) -> TrainingSettings:
-        section = _section(path, "training")
-        return cls(**section | {"sensor": _sensor(section.get("sensor", PLC.name))})
+        with _section(path, "training") as section:
+            return cls(**section | {"sensor": _sensor(section.get("sensor", PLC.name))})
 
 
 @dataclass(frozen=True)
@@ -71,19 +76,26 @@ class StreamSettings:
 
     @classmethod
     def from_file(cls, path: str) -> StreamSettings:
-        section = _section(path, "streaming")
-        feeds = [_feed(name, **values) for name, values in section.get("feeds", {}).items()]
-        return cls(**section | {"feeds": feeds, "rule": Rule(**section.get("rule", {}))})
+        with _section(path, "streaming") as section:
+            feeds = [_feed(name, **values) for name, values in section.get("feeds", {}).items()]
+            return cls(**section | {"feeds": feeds, "rule": Rule(**section.get("rule", {}))})
+
+    def until_caught_up(self) -> StreamSettings:
+        return replace(self, interval=None)
 
 
-def _section(path: str, name: str) -> dict[str, Any]:
-    """One table of a settings file, plus the ``registry_dir`` that both applications share."""
-    with open(path, "rb") as file:
-        document = tomllib.load(file)
-    if name not in document:
-        raise ValueError(f"{path} has no [{name}] table")
-    shared = {"registry_dir": document["registry_dir"]} if "registry_dir" in document else {}
-    return shared | document[name]
+@contextmanager
+def _section(path: str, name: str) -> Iterator[dict[str, Any]]:
+    """One table of a settings file, plus the shared ``registry_dir``. Errors in its use name the file."""
+    try:
+        with open(path, "rb") as file:
+            document = tomllib.load(file)
+        if name not in document:
+            raise ValueError("there is no such table")
+        shared = {"registry_dir": document["registry_dir"]} if "registry_dir" in document else {}
+        yield shared | document[name]
+    except (OSError, TypeError, ValueError) as error:
+        raise SettingsError(f"{path}, [{name}]: {error}") from error
 
 
 def _sensor(name: str) -> Sensor:
@@ -100,8 +112,10 @@ def _feed(
     cassandra: Mapping[str, str] | None = None,
     connector: Mapping[str, Any] | None = None,
 ) -> Feed:
-    if (files is None) == (kafka is None) or (cassandra and connector):
-        raise ValueError(f"feed {sensor_name!r} needs one of files and kafka, and at most one of cassandra and connector")
+    if (files is None) == (kafka is None):
+        raise ValueError(f"feed {sensor_name!r} needs either files or kafka")
+    if cassandra and connector:
+        raise ValueError(f"feed {sensor_name!r} cannot have both cassandra and connector")
     topic = KafkaTopic(**kafka) if kafka else FileTopic(**files)
     store = ConnectorTable.cassandra(**cassandra) if cassandra else ConnectorTable(**connector) if connector else None
     return Feed(_sensor(sensor_name), topic, model_name, store)

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 
 def read_documents(spark: SparkSession, folder: str, by_line: bool = False) -> DataFrame:
@@ -12,8 +13,9 @@ def read_documents(spark: SparkSession, folder: str, by_line: bool = False) -> D
     tasks. ``file_id`` is a hash of the path.
     """
     texts = spark.read.text(str(folder), wholetext=not by_line, recursiveFileLookup=True)
-    return texts.selectExpr(
-        "xxhash64(_metadata.file_path) AS file_id",
-        "url_decode(replace(_metadata.file_path, '+', '%2B')) AS file_path",
-        "value AS content",
+    uri = F.col("_metadata.file_path")
+    return texts.select(
+        F.xxhash64(uri).alias("file_id"),
+        F.url_decode(F.replace(uri, F.lit("+"), F.lit("%2B"))).alias("file_path"),
+        F.col("value").alias("content"),
     )

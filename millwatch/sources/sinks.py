@@ -128,8 +128,8 @@ class KeyedTable:
         return rows.where("NOT is_deleted").select(*self.columns)
 
     def _stamped(self, rows: DataFrame, version: int) -> DataFrame:
-        is_deleted = "is_deleted" if "is_deleted" in rows.columns else "false AS is_deleted"
-        return rows.selectExpr(*self.columns, is_deleted, f"{version}L AS table_version")
+        is_deleted = "is_deleted" if "is_deleted" in rows.columns else F.lit(False).alias("is_deleted")
+        return rows.select(*self.columns, is_deleted, F.lit(version).cast("bigint").alias("table_version"))
 
     def _spans(self) -> list[_Span]:
         """The fewest folders that together hold every version."""

@@ -6,9 +6,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from millwatch.model import Model
-from millwatch.sensors import PI, PLC
+from millwatch.runtime import spread
+from millwatch.sensors import PI, PLC, Sensor
 from millwatch.sources.documents import read_documents
 from millwatch.sources.registry import Registry, collect_models, pick_model
+from millwatch.sources.sinks import KeyedTable
 from millwatch.sources.topics import MESSAGE_SCHEMA
 
 SCHEMAS = {
@@ -31,9 +33,21 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.schema(SCHEMAS[name]).parquet(table_path(data_dir, name))
 
 
+def landed_readings(spark: SparkSession, data_dir: str, sensor: Sensor) -> DataFrame:
+    return read_table(spark, data_dir, f"{sensor.name}_readings")
+
+
 def training_files(spark: SparkSession, data_dir: str, input_dir: str | None = None) -> DataFrame:
     """One row per training file: from the folder ``input_dir``, or else from the documents table."""
-    return read_documents(spark, input_dir) if input_dir else read_table(spark, data_dir, "plc_documents")
+    if input_dir:
+        return read_documents(spark, input_dir)
+    # A row group of whole files spans several splits of a small table, and only one of them gets its rows.
+    return spread(read_table(spark, data_dir, "plc_documents"), splits_per_core=2)
+
+
+def model_tables(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
+    """The saved centres and the saved thresholds."""
+    return read_table(spark, data_dir, "model_centers"), read_table(spark, data_dir, "model_thresholds")
 
 
 def read_all_models(spark: SparkSession, data_dir: str) -> dict[str, Model]:
@@ -55,10 +69,16 @@ def seeded_registry(spark: SparkSession, data_dir: str, registry_dir: str) -> Re
     """The registry at ``registry_dir``. If it is empty, it is first filled from the two model tables."""
     registry = Registry(spark, registry_dir)
     if not registry.names():
-        registry.import_tables(read_table(spark, data_dir, "model_centers"), read_table(spark, data_dir, "model_thresholds"))
+        registry.import_tables(*model_tables(spark, data_dir))
     return registry
 
 
+def stored_anomaly_table(spark: SparkSession, path: str) -> KeyedTable:
+    """The anomalies of the landed history, by ``reading_id``."""
+    schema = "reading_id bigint, machine_id bigint, cluster_no int, distance double"
+    return KeyedTable(spark, path, schema, key=["reading_id"])
+
+
 def _model_rows(spark: SparkSession, data_dir: str) -> DataFrame:
-    centers = read_table(spark, data_dir, "model_centers")
-    return centers.unionByName(read_table(spark, data_dir, "model_thresholds"), allowMissingColumns=True)
+    centers, thresholds = model_tables(spark, data_dir)
+    return centers.unionByName(thresholds, allowMissingColumns=True)

@@ -7,7 +7,8 @@ from collections.abc import Mapping
 from dataclasses import dataclass, field, replace
 from typing import Protocol
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from millwatch.functions.clock import to_utc_time
 from millwatch.runtime import leaves_cores_idle
@@ -17,6 +18,12 @@ MESSAGE_SCHEMA = (
     "message_id bigint, message_key string, sent_at timestamp_ntz, arrived_at timestamp_ntz, payload string"
 )
 
+# The columns of Spark's Kafka source.
+RECORD_SCHEMA = (
+    "key binary, value binary, topic string, partition int, offset bigint, timestamp timestamp, "
+    "timestampType int, headers array<struct<key: string, value: binary>>"
+)
+
 # A backlog is worked off in batches of this many Parquet bytes per core.
 BATCH_BYTES_PER_CORE = 256 << 20
 
@@ -37,11 +44,13 @@ class FileTopic:
 
     A batch takes ``files_per_batch`` files or, by default, as many bytes as suit the cluster.
     ``spread`` shuffles each batch to all cores, which pays when batches are a few small files.
+    With ``holds_records`` the files are a dump of raw Kafka records, and are decoded like live ones.
     """
 
     path: str
     files_per_batch: int | None = None
     spread: bool = False
+    holds_records: bool = False
 
     @classmethod
     def of_archive(cls, spark: SparkSession, path: str) -> FileTopic:
@@ -53,32 +62,37 @@ class FileTopic:
         return replace(self, files_per_batch=_ALL_FILES)
 
     def in_two_batches(self, spark: SparkSession, copy_dir: str) -> FileTopic:
-        """Half of the files at a time. A single file is first copied to ``copy_dir`` as two."""
-        messages = self.snapshot(spark)
-        n_files = len(messages.inputFiles())
-        if n_files > 1:
-            return replace(self, files_per_batch=math.ceil(n_files / 2))
-        halves = messages.write.option("maxRecordsPerFile", math.ceil(messages.count() / 2))
-        halves.mode("ignore").parquet(copy_dir)
-        copy = replace(self, path=copy_dir)
-        return replace(copy, files_per_batch=math.ceil(len(copy.snapshot(spark).inputFiles()) / 2))
+        """Half of the files at a time. A single file is first copied to ``copy_dir`` as several."""
+        topic, messages = self, self.snapshot(spark)
+        if len(messages.inputFiles()) == 1:
+            halves = messages.write.option("maxRecordsPerFile", math.ceil(messages.count() / 2))
+            halves.mode("ignore").parquet(copy_dir)
+            topic = FileTopic(copy_dir, spread=True)
+        return replace(topic, files_per_batch=math.ceil(len(topic.snapshot(spark).inputFiles()) / 2))
 
     def snapshot(self, spark: SparkSession) -> DataFrame:
         """The messages that are there now, as a batch DataFrame."""
-        return spark.read.schema(MESSAGE_SCHEMA).option("recursiveFileLookup", True).parquet(str(self.path))
+        return self._decoded(spark.read.schema(self._schema).parquet(str(self.path), recursiveFileLookup=True))
 
     def read(self, spark: SparkSession) -> DataFrame:
         cores = spark.sparkContext.defaultParallelism
-        reader = spark.readStream.schema(MESSAGE_SCHEMA).option("recursiveFileLookup", True)
+        reader = spark.readStream.schema(self._schema)
         if self.files_per_batch:
             reader = reader.option("maxFilesPerTrigger", self.files_per_batch)
         else:
             reader = reader.option("maxBytesPerTrigger", cores * BATCH_BYTES_PER_CORE)
         # The file source accepts a single file only as a pattern, hence the braces.
         parent, slash, name = str(self.path).rstrip("/").rpartition("/")
-        messages = reader.parquet(f"{parent}{slash}{{{name}}}")
+        messages = self._decoded(reader.parquet(f"{parent}{slash}{{{name}}}", recursiveFileLookup=True))
         return messages.repartition(cores, "message_id") if self.spread else messages
 
+    @property
+    def _schema(self) -> str:
+        return RECORD_SCHEMA if self.holds_records else MESSAGE_SCHEMA
+
+    def _decoded(self, rows: DataFrame) -> DataFrame:
+        return messages_from_records(rows) if self.holds_records else rows
+
 
 @dataclass(frozen=True)
 class KafkaTopic:
@@ -101,7 +115,9 @@ class KafkaTopic:
         }
 
     def read(self, spark: SparkSession) -> DataFrame:
-        return messages_from_records(spark.readStream.format("kafka").options(**self.reader_options()).load())
+        # A busy sender fills one partition of the topic; `minPartitions` shares it among tasks.
+        options = {"minPartitions": spark.sparkContext.defaultParallelism} | self.reader_options()
+        return messages_from_records(spark.readStream.format("kafka").options(**options).load())
 
 
 def messages_from_records(records: DataFrame) -> DataFrame:
@@ -110,30 +126,30 @@ def messages_from_records(records: DataFrame) -> DataFrame:
     ``arrived_at`` is the record's timestamp. ``sent_at`` is the ISO time in a header of that name
     or, without one, the record's timestamp if the producer set it.
     """
-    header = "string(get(filter(headers, header -> header.key = 'sent_at'), 0).value)"
+    header = F.get(F.filter("headers", lambda header: header["key"] == "sent_at"), 0)["value"].cast("string")
     record_time = to_utc_time("timestamp")
-    return records.selectExpr(
-        f"shiftleft(bigint(partition), {_OFFSET_BITS}) | offset AS message_id",
-        "string(key) AS message_key",
-        f"coalesce(try_cast({header} AS timestamp_ntz), IF(timestampType = 0, {record_time}, NULL)) AS sent_at",
-        f"{record_time} AS arrived_at",
-        "string(value) AS payload",
+    producer_time = F.when(F.col("timestampType") == 0, record_time)
+    return records.select(
+        (F.shiftleft(F.col("partition").cast("bigint"), _OFFSET_BITS) + F.col("offset")).alias("message_id"),
+        F.col("key").cast("string").alias("message_key"),
+        F.coalesce(header.try_cast("timestamp_ntz"), producer_time).alias("sent_at"),
+        record_time.alias("arrived_at"),
+        F.make_valid_utf8(F.col("value").cast("string")).alias("payload"),
     )
 
 
 class Replay:
     """Feeds an archive to a new topic one period at a time, to rehearse a stream on past traffic.
 
-    ``period`` is SQL for a label, such as ``date(arrived_at)``. The archive is copied once, and
-    each delivery is a rename.
+    ``period`` labels each message, for instance with its date of arrival. The archive is copied
+    once, and each delivery is a rename.
     """
 
-    def __init__(self, spark: SparkSession, archive: FileTopic, period: str, topic_dir: str) -> None:
-        self.topic = replace(archive, path=topic_dir)
+    def __init__(self, spark: SparkSession, archive: FileTopic, period: Column, topic_dir: str) -> None:
+        self.topic = FileTopic(topic_dir, spread=archive.spread)
         self._folder = Folder(spark, topic_dir)
         self._waiting = self._folder.new_staging_folder()
-        labelled = archive.snapshot(spark).selectExpr("*", f"{period} AS period")
-        labelled.write.partitionBy("period").parquet(self._waiting.path)
+        archive.snapshot(spark).withColumn("period", period).write.partitionBy("period").parquet(self._waiting.path)
         self.periods = [name.removeprefix("period=") for name in self._waiting.names()]
 
     def deliver(self, period: str) -> None:

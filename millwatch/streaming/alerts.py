@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from datetime import timedelta
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -18,12 +18,16 @@ from millwatch.sources.sinks import AppendTable, KeyedTable, Sink
 from millwatch.streaming.ingest import scored_readings
 from millwatch.streaming.runner import StreamRun
 
+_INCIDENT_KEY = ("machine_id", "started_at")
 _ARRIVAL_ORDER = ("arrived_at", "message_id", "item_no")
+_ALERT_COLUMNS = ("message_id", "item_no", "machine_id", "arrived_at", "distance")
 
 
 def incident_table(spark: SparkSession, path: str) -> KeyedTable:
-    schema = "machine_id bigint, started_at timestamp_ntz, ended_at timestamp_ntz, n_anomalies bigint, peak_distance double"
-    return KeyedTable(spark, path, schema, key=["machine_id", "started_at"])
+    schema = (
+        "machine_id bigint, started_at timestamp_ntz, ended_at timestamp_ntz, n_anomalies bigint, peak_distance double"
+    )
+    return KeyedTable(spark, path, schema, _INCIDENT_KEY)
 
 
 def start_incidents(
@@ -43,32 +47,40 @@ def start_incidents(
 
     def handle_batch(anomalies: DataFrame, batch_id: int) -> None:
         # Anomalies in one bucket of length `quiet` belong together, so a machine has few rows to sort.
-        pieces = _combined(anomalies, F.window("started_at", duration(quiet)))
-        with cached(pieces):
-            earliest, latest = pieces.selectExpr("min(started_at)", "max(ended_at)").first()
+        with cached(_combined(anomalies, F.window("started_at", duration(quiet)))) as pieces:
+            earliest, latest = pieces.agg(F.min("started_at"), F.max("ended_at")).first()
             if earliest is None:
                 return
-            in_reach = f"ended_at >= {timestamp(earliest - quiet)} AND started_at <= {timestamp(latest + quiet)}"
-            stored = table.read(lambda rows: rows.where(in_reach).join(pieces, "machine_id", "semi"))
+            ends_in_reach = F.col("ended_at") >= timestamp(earliest) - interval(quiet)
+            starts_in_reach = F.col("started_at") <= timestamp(latest) + interval(quiet)
+            stored = table.read(
+                lambda rows: rows.where(ends_in_reach & starts_in_reach).join(pieces, "machine_id", "semi")
+            )
             merged = _chained(pieces.unionByName(stored), quiet)
-            table.write(changes_towards(stored, merged, ["machine_id", "started_at"]), batch_id)
+            table.write(changes_towards(stored, merged, _INCIDENT_KEY), batch_id)
 
-    anomalies = (
+    single_anomalies = (
         scored_readings(messages.where("sent_at IS NOT NULL"), PLC, model, rule)
         .where("is_anomaly AND machine_id IS NOT NULL")
-        .selectExpr("machine_id", "sent_at AS started_at", "sent_at AS ended_at", "1L AS n_anomalies", "distance AS peak_distance")
+        .select(
+            "machine_id",
+            F.col("sent_at").alias("started_at"),
+            F.col("sent_at").alias("ended_at"),
+            F.lit(1).alias("n_anomalies"),
+            F.col("distance").alias("peak_distance"),
+        )
     )
-    return run.start(anomalies, handle_batch, [table])
+    return run.start(single_anomalies, handle_batch, [table])
 
 
 def _combined(pieces: DataFrame, group: Column) -> DataFrame:
     return (
         pieces.groupBy("machine_id", group.alias("group"))
         .agg(
-            F.expr("min(started_at) AS started_at"),
-            F.expr("max(ended_at) AS ended_at"),
-            F.expr("sum(n_anomalies) AS n_anomalies"),
-            F.expr("max(peak_distance) AS peak_distance"),
+            F.min("started_at").alias("started_at"),
+            F.max("ended_at").alias("ended_at"),
+            F.sum("n_anomalies").alias("n_anomalies"),
+            F.max("peak_distance").alias("peak_distance"),
         )
         .drop("group")
     )
@@ -76,16 +88,15 @@ def _combined(pieces: DataFrame, group: Column) -> DataFrame:
 
 def _chained(pieces: DataFrame, quiet: timedelta) -> DataFrame:
     """Join the pieces that overlap or lie at most ``quiet`` apart."""
-    in_order = "PARTITION BY machine_id ORDER BY started_at"
-    reached = f"max(ended_at) OVER ({in_order} ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)"
-    numbered = pieces.selectExpr("*", f"started_at - {reached} > {interval(quiet)} AS is_break").selectExpr(
-        "*", f"count_if(is_break) OVER ({in_order}) AS incident_no"
-    )
-    return _combined(numbered, F.col("incident_no"))
+    in_order = Window.partitionBy("machine_id").orderBy("started_at")
+    reached = F.max("ended_at").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
+    marked = pieces.withColumn("is_break", F.col("started_at") - reached > interval(quiet))
+    return _combined(marked.withColumn("incident_no", F.count_if("is_break").over(in_order)), F.col("incident_no"))
 
 
 def alert_table(spark: SparkSession, path: str) -> AppendTable:
-    return AppendTable(spark, path, "message_id bigint, item_no int, machine_id bigint, arrived_at timestamp_ntz, distance double")
+    schema = "message_id bigint, item_no int, machine_id bigint, arrived_at timestamp_ntz, distance double"
+    return AppendTable(spark, path, schema)
 
 
 def open_run_table(spark: SparkSession, path: str) -> KeyedTable:
@@ -110,20 +121,26 @@ def start_run_alerts(
 
     def handle_batch(readings: DataFrame, batch_id: int) -> None:
         with cached(readings):
-            if readings.isEmpty():
+            if readings.count() == 0:
                 return
             # An open run enters as a row without arrival time, which sorts first and weighs its length.
-            carried = open_runs.read().where("run_length > 0").selectExpr("machine_id", "run_length AS weight")
+            carried = open_runs.read().where("run_length > 0").withColumnRenamed("run_length", "weight")
             timeline = Timeline(readings.unionByName(carried, allowMissingColumns=True), _ARRIVAL_ORDER, in_a_row)
-            length = "0"
-            for back in range(in_a_row, -1, -1):
-                weight = f"lag(weight, {back}, 0) {timeline.over()}"
-                length = f"IF({weight} = 0, 0, {weight} + {length})"
-            with cached(timeline.look_back(f"{length} AS run_length").where("message_id IS NOT NULL")) as counted:
-                alerts.write(counted.where(f"run_length = {in_a_row}").select(*alert_columns), batch_id)
-                last_length = f"least(max_by(run_length, struct({', '.join(_ARRIVAL_ORDER)})), {in_a_row})"
-                open_runs.write(counted.groupBy("machine_id").agg(F.expr(f"{last_length} AS run_length")), batch_id)
-
-    alert_columns = ["message_id", "item_no", "machine_id", "arrived_at", "distance"]
+            lengths = timeline.look_back({"run_length": _run_length(timeline.window, in_a_row)})
+            with cached(lengths.where("message_id IS NOT NULL")) as counted:
+                alerts.write(counted.where(F.col("run_length") == in_a_row).select(*_ALERT_COLUMNS), batch_id)
+                last_length = F.least(F.max_by("run_length", F.struct(*_ARRIVAL_ORDER)), F.lit(in_a_row))
+                open_runs.write(counted.groupBy("machine_id").agg(last_length.alias("run_length")), batch_id)
+
     scored = scored_readings(messages, PLC, model, rule).where("machine_id IS NOT NULL")
-    return run.start(scored.selectExpr(*alert_columns, "int(is_anomaly) AS weight"), handle_batch, [alerts, open_runs])
+    weighted = scored.select(*_ALERT_COLUMNS, F.col("is_anomaly").cast("int").alias("weight"))
+    return run.start(weighted, handle_batch, [alerts, open_runs])
+
+
+def _run_length(in_order: WindowSpec, reach: int) -> Column:
+    """The summed ``weight`` back to the last row that weighs 0, over at most ``reach`` earlier rows."""
+    length = F.lit(0)
+    for back in range(reach, -1, -1):
+        weight = F.lag("weight", back, 0).over(in_order)
+        length = F.when(weight > 0, weight + length).otherwise(0)
+    return length

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from millwatch.runtime import labelled_union
 from millwatch.settings import StreamSettings
 from millwatch.sources.registry import Registry, pick_model
 from millwatch.sources.sinks import ConsolePreview
@@ -21,7 +22,8 @@ class Application:
     def __init__(self, spark: SparkSession, settings: StreamSettings) -> None:
         self._spark = spark
         self._settings = settings
-        self.tables = {feed.sensor.name: TopicTables(spark, settings.output_dir, feed.sensor) for feed in settings.feeds}
+        sensors = [feed.sensor for feed in settings.feeds]
+        self.tables = {sensor.name: TopicTables(spark, settings.output_dir, sensor) for sensor in sensors}
         self.queries: list[StreamingQuery] = []
 
     def start(self) -> None:
@@ -68,10 +70,9 @@ class Application:
 
 def daily_volumes(**tables: DataFrame) -> DataFrame:
     """For each named table and date of arrival, its rows and the messages behind them."""
-    rows = None
-    for name, table in tables.items():
-        part = table.select(F.lit(name).alias("sink"), F.expr("date(arrived_at) AS arrival_date"), "message_id")
-        rows = part if rows is None else rows.unionByName(part)
-    return rows.groupBy("sink", "arrival_date").agg(
-        F.expr("count(*) AS n_rows"), F.expr("count(DISTINCT message_id) AS n_messages")
+    messages = {name: table.select("arrived_at", "message_id") for name, table in tables.items()}
+    return (
+        labelled_union(messages, "sink")
+        .groupBy("sink", F.to_date("arrived_at").alias("arrival_date"))
+        .agg(F.count("*").alias("n_rows"), F.count_distinct("message_id").alias("n_messages"))
     )

@@ -11,13 +11,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from millwatch.functions.clock import duration, to_instant
-from millwatch.operators.parsing import parse_readings, usable_readings
+from millwatch.functions.clock import duration, epoch_micros, to_instant
 from millwatch.operators.scoring import scorable
 from millwatch.operators.sequences import placed
 from millwatch.sensors import PLC
 from millwatch.sources.sinks import AppendTable, KeyedTable, Sink
 from millwatch.sources.topics import MESSAGE_SCHEMA
+from millwatch.streaming.ingest import usable_readings
 from millwatch.streaming.runner import StreamRun
 
 # Which of a machine's readings is its latest. 'stream' sorts after 'landed', and so wins a tie in time.
@@ -35,8 +35,9 @@ def start_retry_filter(
 
     The state holds a SHA-256 digest per delivery, for ever or until ``horizon`` after its arrival.
     """
-    delivery = "struct(message_key, string(sent_at), payload, IF(sent_at IS NULL, message_id, NULL))"
-    marked = messages.selectExpr("*", f"unhex(sha2(to_json({delivery}), 256)) AS delivery")
+    own_id_if_unstamped = F.when(F.isnull("sent_at"), F.col("message_id"))
+    delivery = F.struct("message_key", epoch_micros("sent_at"), "payload", own_id_if_unstamped)
+    marked = messages.withColumn("delivery", F.unhex(F.sha2(F.to_json(delivery), 256)))
 
     def thin_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -50,7 +51,7 @@ def start_retry_filter(
         passed = thinned.dropDuplicates(["delivery"])
     else:
         passed = (
-            thinned.selectExpr("*", f"{to_instant('arrived_at')} AS arrival")
+            thinned.withColumn("arrival", to_instant("arrived_at"))
             .withWatermark("arrival", duration(horizon))
             .dropDuplicatesWithinWatermark(["delivery"])
         )
@@ -69,14 +70,17 @@ def start_latest_readings(messages: DataFrame, history: DataFrame, table: KeyedT
     A batch writes only its own winners. The table ranks them against what it holds, so a late
     message never hides a newer reading.
     """
-    landed = scorable(history, PLC.features).selectExpr("*", "'landed' AS origin", "reading_id AS source_id", "0 AS item_no")
-    table.seed(_latest_per_machine(landed))
-    readings = usable_readings(parse_readings(messages, PLC)).selectExpr(
-        "machine_id", "sent_at AS read_at", "'stream' AS origin", "message_id AS source_id", "item_no", *PLC.features
+    landed = scorable(history, PLC.features).withColumnRenamed("reading_id", "source_id")
+    table.seed(_latest_per_machine(landed.withColumns({"origin": F.lit("landed"), "item_no": F.lit(0)})))
+    readings = (
+        usable_readings(messages, PLC)
+        .withColumnsRenamed({"sent_at": "read_at", "message_id": "source_id"})
+        .withColumn("origin", F.lit("stream"))
+        .select("machine_id", *_RECENCY, "item_no", *PLC.features)
     )
     return run.start(readings, lambda batch, batch_id: table.write(_latest_per_machine(batch), batch_id), [table])
 
 
 def _latest_per_machine(readings: DataFrame) -> DataFrame:
-    latest = f"max(struct({', '.join([*_RECENCY, 'item_no', *PLC.features])})) AS latest"
-    return placed(readings).groupBy("machine_id").agg(F.expr(latest)).select("machine_id", "latest.*")
+    latest = F.max(F.struct(*_RECENCY, "item_no", *PLC.features)).alias("latest")
+    return placed(readings).groupBy("machine_id").agg(latest).select("machine_id", "latest.*")

@@ -8,9 +8,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from millwatch.functions.vectors import vector
 from millwatch.model import DEFAULT_RULE, Model, Rule
-from millwatch.operators.parsing import all_readings, parse_readings, rejects, usable_readings
+from millwatch.operators.parsing import is_reading, is_reject, is_usable, parse_readings, require_no_rejects
 from millwatch.operators.scoring import score
 from millwatch.runtime import cached
 from millwatch.sensors import Sensor
@@ -45,14 +44,19 @@ class TopicTables:
         """The flagged rows of ``scored``, in the form of the anomaly table."""
         return (
             scored.where("is_anomaly")
-            .withColumns({"features": F.expr(vector(self.sensor.features)), "model_name": F.lit(model.name)})
+            .withColumns({"features": F.array(*self.sensor.features), "model_name": F.lit(model.name)})
             .select(*self.anomalies.columns)
         )
 
 
+def usable_readings(messages: DataFrame, sensor: Sensor) -> DataFrame:
+    """The readings of ``messages`` whose features are all finite."""
+    return parse_readings(messages, sensor).where(is_usable())
+
+
 def scored_readings(messages: DataFrame, sensor: Sensor, model: Model, rule: Rule = DEFAULT_RULE) -> DataFrame:
     """The usable readings of ``messages``, with their cluster, distance and flag."""
-    return score(usable_readings(parse_readings(messages, sensor)), model, sensor.features, rule)
+    return score(usable_readings(messages, sensor), model, sensor.features, rule)
 
 
 def start_ingest(
@@ -72,23 +76,27 @@ def start_ingest(
     Readings land with their nulls, in ``store`` if one is given and else in ``tables.landed``.
     Unreadable payloads are quarantined, and when scoring so are the unscorable readings. Anomalies
     go to ``tables.anomalies`` and to any ``alert_sinks``. With ``strict``, bad input stops the
-    stream before its batch is written.
+    stream before its batch is written. Nothing is written for a batch without such rows.
     """
     sensor = tables.sensor
-    if model:
-        model.require_features(sensor.features)
-
-    def handle_batch(parsed: DataFrame, batch_id: int) -> None:
-        with cached(parsed):
-            if parsed.isEmpty():
-                return
+    parsed = parse_readings(messages, sensor, quoted_numbers=quoted_numbers)
+    rows = score(parsed, model, sensor.features, rule).drop("threshold") if model else parsed
+    is_quarantined = is_reject() if model else F.col("reason") == "malformed"
+    is_anomaly = F.col("is_anomaly") if model else F.lit(False)
+
+    def handle_batch(batch: DataFrame, batch_id: int) -> None:
+        with cached(batch):
+            counts = batch.agg(F.count_if(is_reading()), F.count_if(is_quarantined), F.count_if(is_anomaly))
+            n_readings, n_quarantined, n_anomalies = counts.first()
             if strict:
-                usable_readings(parsed, strict=True).count()
-            (store or tables.landed).write(all_readings(parsed).select(*tables.landed.columns), batch_id)
-            tables.quarantine.write(rejects(parsed) if model else parsed.where("reason = 'malformed'"), batch_id)
-            if model:
-                flagged = tables.anomaly_rows(score(usable_readings(parsed), model, sensor.features, rule), model)
+                require_no_rejects(batch, "message_id")
+            # Anomalies go first, because someone is waiting for them.
+            if n_anomalies:
                 for sink in (tables.anomalies, *alert_sinks):
-                    sink.write(flagged, batch_id)
+                    sink.write(tables.anomaly_rows(batch, model), batch_id)
+            if n_readings:
+                (store or tables.landed).write(batch.where(is_reading()).select(*tables.landed.columns), batch_id)
+            if n_quarantined:
+                tables.quarantine.write(batch.where(is_quarantined), batch_id)
 
-    return run.start(parse_readings(messages, sensor, quoted_numbers=quoted_numbers), handle_batch, tables.all)
+    return run.start(rows, handle_batch, tables.all)

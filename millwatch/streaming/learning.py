@@ -11,16 +11,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from millwatch.functions.numbers import doubles
 from millwatch.functions.vectors import standardized
 from millwatch.model import Model
 from millwatch.operators.kmeans import measure
-from millwatch.operators.parsing import parse_readings, usable_readings
+from millwatch.operators.scoring import of_own_cluster
 from millwatch.operators.thresholds import mean_distances
 from millwatch.runtime import cached, small_table
 from millwatch.sensors import Sensor
 from millwatch.sources.sinks import AppendTable, KeyedTable
-from millwatch.streaming.ingest import scored_readings
+from millwatch.streaming.ingest import scored_readings, usable_readings
 from millwatch.streaming.runner import StreamRun
 
 _LIVE_THRESHOLD_SCHEMA = "cluster_no int, n_points bigint, stored_threshold double, threshold double"
@@ -45,7 +44,7 @@ def start_threshold_refresh(
     starting_rows = [(cluster_no, 0, threshold, threshold) for cluster_no, threshold in enumerate(stored)]
     table.seed(small_table(messages.sparkSession, starting_rows, _LIVE_THRESHOLD_SCHEMA).coalesce(1))
     means = mean_distances(scored_readings(messages.select("payload"), sensor, model))
-    return run.upsert(means.selectExpr("*", f"{doubles(stored)}[cluster_no] AS stored_threshold"), table)
+    return run.upsert(means.withColumn("stored_threshold", of_own_cluster(stored)), table)
 
 
 @dataclass(frozen=True)
@@ -94,15 +93,16 @@ class DailyCenters:
         self.history = KeyedTable(spark, f"{output_dir}/centers", _DAY_SCHEMA, key=["arrival_date", "cluster_no"])
 
     def start(self, messages: DataFrame, run: StreamRun) -> StreamingQuery:
-        readings = usable_readings(parse_readings(messages.select("arrived_at", "payload"), self._sensor))
+        readings = usable_readings(messages.select("arrived_at", "payload"), self._sensor)
         coordinates = standardized(self._sensor.features, self._model.scaling)
-        vectors = readings.selectExpr("date(arrived_at)", *coordinates).toDF(*self._vectors.columns)
+        vectors = readings.select(F.to_date("arrived_at"), *coordinates).toDF(*self._vectors.columns)
         return run.start(vectors, self._handle_batch, [self._vectors, self.history])
 
     def current(self) -> DataFrame:
         """Each centre after the newest date, with its ``mass`` and ``n_points``, all readings ever assigned."""
         _, newest = self._days_from(date.max)
-        return small_table(self._spark, newest.rows(None), _DAY_SCHEMA).select("cluster_no", "center", "mass", "n_points")
+        centers = small_table(self._spark, newest.rows(None), _DAY_SCHEMA)
+        return centers.select("cluster_no", "center", "mass", "n_points")
 
     def _handle_batch(self, vectors: DataFrame, batch_id: int) -> None:
         if self.history.last_batch_id() == batch_id:
@@ -117,7 +117,7 @@ class DailyCenters:
             rows = []
             for day in sorted(new_dates | set(stored)):
                 source = self._vectors.read() if day in stored and day > first_date else vectors
-                totals = measure(source.where(f"arrival_date = DATE '{day}'").drop("arrival_date"), state.center)
+                totals = measure(source.where(F.col("arrival_date") == day).drop("arrival_date"), state.center)
                 counts, sums = np.array(totals.counts()), totals.coordinate_sums
                 if day in stored and day == first_date:
                     counts, sums = counts + stored[day].day_count, sums + stored[day].day_sum
@@ -128,7 +128,7 @@ class DailyCenters:
     def _days_from(self, first_date: date) -> tuple[dict[date, _Day], _Day]:
         """The stored dates from ``first_date`` on, and the state just before it."""
         history = self.history.read()
-        eve = history.where(f"arrival_date < DATE '{first_date}'").agg(F.max("arrival_date")).scalar()
+        eve = history.where(F.col("arrival_date") < first_date).agg(F.max("arrival_date")).scalar()
         by_date = defaultdict(list)
         for row in sorted(history.where(F.col("arrival_date") >= F.coalesce(eve, F.lit(first_date))).collect()):
             by_date[row.arrival_date].append(row[2:])

@@ -1,31 +1,53 @@
 """Live counts, kept as streaming aggregations and upserted into keyed tables.
 
-Every aggregation combines within a task before it shuffles, so a busy sender is no burden. Counts
-by time of arrival need little state. Counts by sender time take readings however late by default,
-and keep their state on disk; given a ``horizon``, they ignore readings whose sender clock is off by
-more than that, and can then forget old windows.
+Every aggregation combines within a task before it shuffles, so a busy sender is no burden. By
+default a message counts however late it comes, and state that grows with the data is kept on disk.
+Given a ``horizon``, windows older than that are forgotten, which bounds the state of an endless
+stream. Counts by sender time then ignore messages whose sender clock is off by more than it.
 """
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
+from dataclasses import dataclass
 from datetime import timedelta
-from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from millwatch.functions.clock import duration, interval, microseconds, to_instant, to_utc_time
-from millwatch.functions.numbers import is_finite
+from millwatch.functions.clock import duration, interval, to_instant, to_utc_time, whole_units
+from millwatch.functions.numbers import finite_or_null
 from millwatch.model import DEFAULT_RULE, Model, Rule
-from millwatch.operators.parsing import parse_readings
+from millwatch.operators.parsing import is_reading, is_usable, parse_readings
+from millwatch.runtime import labelled_union
 from millwatch.sensors import PI, PLC, Sensor
 from millwatch.sources.sinks import KeyedTable, Sink
 from millwatch.streaming.ingest import scored_readings
 from millwatch.streaming.runner import StreamRun
 
 
+@dataclass(frozen=True)
+class _Windows:
+    """Windows over a column of UTC times, which are forgotten once they are ``keep_for`` old."""
+
+    time_column: str
+    length: timedelta
+    slide: timedelta | None = None
+    keep_for: timedelta | None = None
+
+    def aggregate(self, rows: DataFrame, key: Sequence[str], start_name: str, **measures: Column) -> DataFrame:
+        time, start = self.time_column, F.col("window.start")
+        if self.keep_for is not None:
+            rows = rows.withColumn(time, to_instant(time)).withWatermark(time, duration(self.keep_for))
+            start = to_utc_time("window.start")
+        return (
+            rows.groupBy(*key, F.window(time, duration(self.length), duration(self.slide or self.length)))
+            .agg(*(measure.alias(name) for name, measure in measures.items()))
+            .select(*key, start.alias(start_name), *measures)
+        )
+
+
 def traffic_table(spark: SparkSession, path: str) -> KeyedTable:
     schema = (
         "interval_start timestamp_ntz, n_messages bigint, n_without_readings bigint, "
@@ -35,19 +57,22 @@ def traffic_table(spark: SparkSession, path: str) -> KeyedTable:
 
 
 def start_traffic_counts(
-    messages: DataFrame, sensor: Sensor, table: Sink, run: StreamRun, every: timedelta = timedelta(seconds=2)
+    messages: DataFrame,
+    sensor: Sensor,
+    table: Sink,
+    run: StreamRun,
+    every: timedelta = timedelta(seconds=2),
+    horizon: timedelta | None = None,
 ) -> StreamingQuery:
     """Count messages, readings and unusable input per interval of ``arrived_at``."""
-    counts = (
-        parse_readings(messages.select("arrived_at", "payload"), sensor)
-        .groupBy(F.window("arrived_at", duration(every)))
-        .agg(
-            F.expr("count_if(item_no = 0) AS n_messages"),
-            F.expr("count_if(reason IN ('empty', 'malformed')) AS n_without_readings"),
-            F.expr("count_if(reason IS NULL OR bad_field IS NOT NULL) AS n_readings"),
-            F.expr("count_if(reason IS NULL) AS n_scorable"),
-        )
-        .selectExpr("window.start AS interval_start", "* EXCEPT (window)")
+    counts = _Windows("arrived_at", every, keep_for=horizon).aggregate(
+        parse_readings(messages.select("arrived_at", "payload"), sensor),
+        key=[],
+        start_name="interval_start",
+        n_messages=F.count_if(F.col("item_no") == 0),
+        n_without_readings=F.count_if(~is_reading()),
+        n_readings=F.count_if(is_reading()),
+        n_scorable=F.count_if(is_usable()),
     )
     return run.upsert(counts, table)
 
@@ -61,24 +86,23 @@ def lag_table(spark: SparkSession, path: str) -> KeyedTable:
 
 
 def start_lag_watch(
-    topics: Mapping[str, DataFrame], table: Sink, run: StreamRun, late_after: timedelta = timedelta(minutes=10)
+    topics: Mapping[str, DataFrame],
+    table: Sink,
+    run: StreamRun,
+    late_after: timedelta = timedelta(minutes=10),
+    horizon: timedelta | None = None,
 ) -> StreamingQuery:
     """Per topic and hour of arrival, count the messages that are unstamped, from the future or late."""
-    lags = (
-        messages.selectExpr("arrived_at", "arrived_at - sent_at AS lag").withColumn("topic", F.lit(name))
-        for name, messages in topics.items()
-    )
-    counts = (
-        reduce(DataFrame.unionByName, lags)
-        .groupBy("topic", F.window("arrived_at", "1 hour"))
-        .agg(
-            F.expr("count(*) AS n_messages"),
-            F.expr("count_if(lag IS NULL) AS n_unstamped"),
-            F.expr("count_if(lag < INTERVAL 0 seconds) AS n_ahead"),
-            F.expr(f"count_if(lag > {interval(late_after)}) AS n_late"),
-            F.expr(f"{microseconds('max(lag)')} AS max_lag_micros"),
-        )
-        .selectExpr("window.start AS hour_start", "* EXCEPT (window)")
+    lag = F.col("arrived_at") - F.col("sent_at")
+    counts = _Windows("arrived_at", timedelta(hours=1), keep_for=horizon).aggregate(
+        labelled_union(topics, "topic").withColumn("lag", lag),
+        key=["topic"],
+        start_name="hour_start",
+        n_messages=F.count("*"),
+        n_unstamped=F.count_if(F.isnull("lag")),
+        n_ahead=F.count_if(F.col("lag") < interval(timedelta(0))),
+        n_late=F.count_if(F.col("lag") > interval(late_after)),
+        max_lag_micros=whole_units(F.max("lag")),
     )
     return run.upsert(counts, table)
 
@@ -99,9 +123,15 @@ def start_anomaly_windows(
     horizon: timedelta | None = None,
 ) -> StreamingQuery:
     """Count each machine's PLC readings and anomalies over sliding windows of sender time."""
-    scored = scored_readings(_stamped(messages, horizon), PLC, model, rule).where("machine_id IS NOT NULL")
-    measures = ["count(*) AS n_scored", "count_if(is_anomaly) AS n_anomalies", "max(distance) AS max_distance"]
-    return run.upsert(_by_sender_time(scored, "machine_id", length, slide, horizon, measures), table, large_state=True)
+    counts = _sender_windows(length, slide, horizon).aggregate(
+        scored_readings(_stamped(messages, horizon), PLC, model, rule).where("machine_id IS NOT NULL"),
+        key=["machine_id"],
+        start_name="window_start",
+        n_scored=F.count("*"),
+        n_anomalies=F.count_if("is_anomaly"),
+        max_distance=F.max("distance"),
+    )
+    return run.upsert(counts, table, large_state=True)
 
 
 def confirmation_table(spark: SparkSession, path: str) -> KeyedTable:
@@ -125,32 +155,26 @@ def start_confirmations(
     row and pair each anomaly with each detection.
     """
     plc, pi = (_stamped(topic, horizon).where("message_key IS NOT NULL") for topic in (plc_messages, pi_messages))
-    anomalies = scored_readings(plc, PLC, model, rule).where("is_anomaly")
-    detections = parse_readings(pi, PI).where(f"vibration_detected > 0 AND {is_finite('vibration_detected')}")
-    events = anomalies.selectExpr("message_key", "sent_at", "true AS from_plc").unionByName(
-        detections.selectExpr("message_key", "sent_at", "false AS from_plc")
+    events = {
+        "anomaly": scored_readings(plc, PLC, model, rule).where("is_anomaly"),
+        "detection": parse_readings(pi, PI).where(finite_or_null("vibration_detected") > 0),
+    }
+    counts = _sender_windows(length, length, horizon).aggregate(
+        labelled_union({kind: rows.select("message_key", "sent_at") for kind, rows in events.items()}, "kind"),
+        key=["message_key"],
+        start_name="window_start",
+        n_anomalies=F.count_if(F.col("kind") == "anomaly"),
+        n_detections=F.count_if(F.col("kind") == "detection"),
     )
-    measures = ["count_if(from_plc) AS n_anomalies", "count_if(NOT from_plc) AS n_detections"]
-    counts = _by_sender_time(events, "message_key", length, length, horizon, measures)
     return run.upsert(counts.where("n_anomalies > 0 AND n_detections > 0"), table, large_state=True)
 
 
 def _stamped(messages: DataFrame, horizon: timedelta | None) -> DataFrame:
     if horizon is None:
         return messages.where("sent_at IS NOT NULL")
-    return messages.where(f"abs(arrived_at - sent_at) <= {interval(horizon)}")
-
-
-def _by_sender_time(
-    rows: DataFrame, key: str, length: timedelta, slide: timedelta, horizon: timedelta | None, measures: list[str]
-) -> DataFrame:
-    start = "window.start"
-    if horizon is not None:
-        # Twice the horizon, so that the fastest accepted clock cannot shut out the slowest.
-        rows = rows.withColumn("sent_at", F.expr(to_instant("sent_at"))).withWatermark("sent_at", duration(2 * horizon))
-        start = to_utc_time(start)
-    return (
-        rows.groupBy(key, F.window("sent_at", duration(length), duration(slide)))
-        .agg(*map(F.expr, measures))
-        .selectExpr(f"{start} AS window_start", "* EXCEPT (window)")
-    )
+    return messages.where(F.abs(F.col("arrived_at") - F.col("sent_at")) <= interval(horizon))
+
+
+def _sender_windows(length: timedelta, slide: timedelta, horizon: timedelta | None) -> _Windows:
+    # Twice the horizon, so that the fastest accepted clock cannot shut out the slowest.
+    return _Windows("sent_at", length, slide, None if horizon is None else 2 * horizon)

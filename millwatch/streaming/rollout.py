@@ -2,21 +2,23 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+import math
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from datetime import datetime, timedelta
 from functools import reduce
+from typing import NamedTuple
 
-from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from millwatch.functions.clock import timestamp
 from millwatch.model import DEFAULT_RULE, Model, ModelError, Rule
 from millwatch.operators.kmeans import settle_all
-from millwatch.operators.parsing import all_readings, parse_readings, rejects, usable_readings
+from millwatch.operators.parsing import is_reading, is_reject, is_usable, parse_readings
 from millwatch.operators.scoring import applied_threshold, score
-from millwatch.operators.training import apply_scaling, training_points
+from millwatch.operators.training import training_points
 from millwatch.runtime import cached, small_table
 from millwatch.sources.registry import Deployment, Registry
 from millwatch.sources.sinks import KeyedTable
@@ -26,7 +28,7 @@ from millwatch.streaming.runner import StreamRun
 _DRIFT_LOG_SCHEMA = (
     "batch_no bigint, first_arrival timestamp_ntz, last_arrival timestamp_ntz, model_version int, "
     "n_scored bigint, n_anomalies bigint, drift_ratio double, n_retrained bigint, next_version int, "
-    "pending struct<n: bigint, distance: double, expected: double>"
+    "pending struct<n_readings: bigint, distance: double, expected: double>"
 )
 
 
@@ -44,29 +46,29 @@ def start_deployed_scoring(
 
     def handle_batch(parsed: DataFrame, batch_id: int) -> None:
         with cached(parsed):
-            first, last = parsed.selectExpr("min(arrived_at)", "max(arrived_at)").first()
+            first, last = parsed.agg(F.min("arrived_at"), F.max("arrived_at")).first()
             if first is None:
                 return
-            readings = usable_readings(parsed)
             flagged = (
-                tables.anomaly_rows(score(readings.where(in_term), model, sensor.features, rule), model)
-                for model, in_term in _terms_of_office(registry.deployments(sensor.name), first, last)
+                tables.anomaly_rows(score(parsed.where(is_usable() & applies), model, sensor.features, rule), model)
+                for model, applies in _models_in_force(registry.deployments(sensor.name), first, last)
             )
             tables.anomalies.write(reduce(DataFrame.unionByName, flagged), batch_id)
-            tables.quarantine.write(rejects(parsed), batch_id)
+            tables.quarantine.write(parsed.where(is_reject()), batch_id)
 
     return run.start(parse_readings(messages, sensor), handle_batch, tables.all)
 
 
-def _terms_of_office(deployments: Sequence[Deployment], first: datetime, last: datetime) -> list[tuple[Model, str]]:
-    """The models in force between two arrival times, each with its condition. Later deployments overrule."""
-    terms, end = [], datetime.max
+def _models_in_force(
+    deployments: Sequence[Deployment], first: datetime, last: datetime
+) -> Iterator[tuple[Model, Column]]:
+    """The models for the arrivals from ``first`` to ``last``, each with its condition. Later deployments overrule."""
+    end = datetime.max
     for deployment in reversed(deployments):
         begin = max(deployment.effective_from or first, first)
         if begin < end and begin <= last:
-            terms.append((deployment.model, f"arrived_at >= {timestamp(begin)} AND arrived_at < {timestamp(end)}"))
+            yield deployment.model, (F.col("arrived_at") >= timestamp(begin)) & (F.col("arrived_at") < timestamp(end))
             end = begin
-    return terms
 
 
 @dataclass(frozen=True)
@@ -84,6 +86,41 @@ class DriftPolicy:
     lookback: timedelta = timedelta(days=3)
 
 
+DEFAULT_POLICY = DriftPolicy()
+
+
+class _Evidence(NamedTuple):
+    """Some readings, their summed distance, and the sum that their clusters' thresholds lead one to expect."""
+
+    n_readings: int = 0
+    distance: float = 0.0
+    expected: float = 0.0
+
+    def plus(self, other: _Evidence) -> _Evidence:
+        return _Evidence(*(mine + theirs for mine, theirs in zip(self, other)))
+
+    @property
+    def drift_ratio(self) -> float:
+        if self.expected == 0:
+            return math.inf if self.distance else 1.0
+        return self.distance / self.expected
+
+
+class _LogEntry(NamedTuple):
+    """A row of the drift log. ``pending`` is the evidence that has not been judged yet."""
+
+    batch_no: int
+    first_arrival: datetime | None = None
+    last_arrival: datetime | None = None
+    model_version: int | None = None
+    n_scored: int = 0
+    n_anomalies: int = 0
+    drift_ratio: float | None = None
+    n_retrained: int = 0
+    next_version: int | None = None
+    pending: _Evidence = _Evidence()
+
+
 class SelfRetrainingScorer:
     """Lands and scores a topic, and publishes a retrained model when the readings drift away from it.
 
@@ -100,7 +137,7 @@ class SelfRetrainingScorer:
         history: DataFrame,
         tables: TopicTables,
         log_path: str,
-        policy: DriftPolicy = DriftPolicy(),
+        policy: DriftPolicy = DEFAULT_POLICY,
         rule: Rule = DEFAULT_RULE,
     ) -> None:
         """``history`` holds readings landed before the stream began, with their ``read_at``."""
@@ -117,12 +154,11 @@ class SelfRetrainingScorer:
         self._model = registry.load(model_name, last.next_version if last else None)
         self._model.require_features(self._features)
         self._version = last.next_version if last else registry.versions(model_name)[-1]
-        self._pending = tuple(last.pending) if last else (0, 0.0, 0.0)
+        self._pending = _Evidence(*last.pending) if last else _Evidence()
 
     def start(self, messages: DataFrame, run: StreamRun) -> StreamingQuery:
         # Pins the starting version, in case the first batch publishes a model and then fails.
-        opening = (-1, None, None, self._version, 0, 0, None, 0, self._version, self._pending)
-        self._log.seed(small_table(self._spark, [opening], _DRIFT_LOG_SCHEMA))
+        self._log.seed(self._as_table(_LogEntry(batch_no=-1, next_version=self._version)))
         parsed = parse_readings(messages, self._tables.sensor)
         return run.start(parsed, self._handle_batch, [*self._tables.all, self._log])
 
@@ -133,46 +169,53 @@ class SelfRetrainingScorer:
     def _handle_batch(self, parsed: DataFrame, batch_id: int) -> None:
         if self._log.last_batch_id() == batch_id:
             return
-        with cached(parsed):
-            if parsed.isEmpty():
-                return
-            batch = self._land_and_score(parsed, batch_id)
-
-        pending = tuple(earlier + new for earlier, new in zip(self._pending, batch.evidence))
-        model, version, ratio, n_retrained = self._model, self._version, None, 0
-        if batch.evidence.n and pending[0] >= self._policy.min_readings:
-            ratio, pending = _drift_ratio(*pending[1:]), (0, 0.0, 0.0)
-            if ratio > self._policy.max_ratio:
+        batch = self._land_and_score(parsed, batch_id)
+        evidence = _Evidence(*batch.evidence)
+        model, version, pending = self._model, self._version, self._pending.plus(evidence)
+        drift_ratio, n_retrained = None, 0
+        if evidence.n_readings and pending.n_readings >= self._policy.min_readings:
+            drift_ratio, pending = pending.drift_ratio, _Evidence()
+            if drift_ratio > self._policy.max_ratio:
                 model, n_retrained = self._retrain(batch.last_arrival)
                 version = self._registry.publish(model)
 
-        entry = (batch_id, *batch[:2], self._version, batch.evidence.n, batch.n_anomalies, ratio, n_retrained)
-        self._log.write(small_table(self._spark, [(*entry, version, pending)], _DRIFT_LOG_SCHEMA), batch_id)
+        entry = _LogEntry(
+            batch_no=batch_id,
+            first_arrival=batch.first_arrival,
+            last_arrival=batch.last_arrival,
+            model_version=self._version,
+            n_scored=evidence.n_readings,
+            n_anomalies=batch.n_anomalies,
+            drift_ratio=drift_ratio,
+            n_retrained=n_retrained,
+            next_version=version,
+            pending=pending,
+        )
+        self._log.write(self._as_table(entry), batch_id)
         self._model, self._version, self._pending = model, version, pending
 
     def _land_and_score(self, parsed: DataFrame, batch_id: int) -> Row:
-        scored = score(usable_readings(parsed), self._model, self._features, self._rule)
-        self._tables.landed.write(all_readings(parsed), batch_id)
-        self._tables.quarantine.write(rejects(parsed), batch_id)
-        self._tables.anomalies.write(self._tables.anomaly_rows(scored, self._model), batch_id)
+        """Write the batch to the topic's tables, and sum up its usable readings."""
         expected = applied_threshold(self._model, Rule(scope="assigned"))
-        return scored.selectExpr(
-            "min(arrived_at) AS first_arrival",
-            "max(arrived_at) AS last_arrival",
-            "count_if(is_anomaly) AS n_anomalies",
-            f"struct(count(*) AS n, coalesce(sum(distance), 0D), coalesce(sum({expected}), 0D)) AS evidence",
-        ).first()
+        with cached(score(parsed, self._model, self._features, self._rule)) as scored:
+            self._tables.anomalies.write(self._tables.anomaly_rows(scored, self._model), batch_id)
+            self._tables.landed.write(scored.where(is_reading()), batch_id)
+            self._tables.quarantine.write(scored.where(is_reject()), batch_id)
+            summary = scored.where(is_usable()).agg(
+                F.min("arrived_at").alias("first_arrival"),
+                F.max("arrived_at").alias("last_arrival"),
+                F.count_if("is_anomaly").alias("n_anomalies"),
+                F.struct(F.count("*"), F.zeroifnull(F.sum("distance")), F.zeroifnull(F.sum(expected))).alias("evidence"),
+            )
+            return summary.first()
 
     def _retrain(self, now: datetime) -> tuple[Model, int]:
-        recent = f"BETWEEN {timestamp(now - self._policy.lookback)} AND {timestamp(now)}"
-        earlier = self._history.where(f"read_at {recent}").select(*self._features)
-        streamed = self._tables.landed.read().where(f"arrived_at {recent}").select(*self._features)
-        with training_points(earlier.unionByName(streamed), self._features) as points:
-            (fitted,) = settle_all(apply_scaling(points, self._model.scaling), [self._model.centers])
+        recent = (timestamp(now - self._policy.lookback), timestamp(now))
+        earlier = self._history.where(F.col("read_at").between(*recent)).select(*self._features)
+        streamed = self._tables.landed.read().where(F.col("arrived_at").between(*recent)).select(*self._features)
+        points = training_points(earlier.unionByName(streamed), self._features, self._model.scaling)
+        (fitted,) = settle_all(points, [self._model.centers])
         return fitted.to_model(self._model.name, self._model.scaling), fitted.n_points
 
-
-def _drift_ratio(distance: float, expected: float) -> float:
-    if expected == 0:
-        return float("inf") if distance else 1.0
-    return distance / expected
+    def _as_table(self, entry: _LogEntry) -> DataFrame:
+        return small_table(self._spark, [entry], _DRIFT_LOG_SCHEMA)

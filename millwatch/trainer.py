@@ -8,10 +8,10 @@ from contextlib import contextmanager
 from pyspark.sql import DataFrame, SparkSession
 
 from millwatch.operators.kmeans import CLUSTER_SCHEMA
-from millwatch.operators.parsing import parse_readings, rejects, usable_readings
+from millwatch.operators.parsing import is_reject, is_usable, parse_readings, require_no_rejects
 from millwatch.operators.thresholds import THRESHOLD_SCHEMA
 from millwatch.operators.training import fit
-from millwatch.runtime import cached, small_table, spread
+from millwatch.runtime import cached, small_table
 from millwatch.sensors import Sensor
 from millwatch.settings import TrainingSettings
 from millwatch.sources.documents import read_documents
@@ -22,17 +22,20 @@ TRAINED_SCHEMA = f"{CLUSTER_SCHEMA}, n_trained bigint"
 
 
 @contextmanager
-def document_readings(documents: DataFrame, sensor: Sensor, output_dir: str, strict: bool = False) -> Iterator[DataFrame]:
+def document_readings(
+    documents: DataFrame, sensor: Sensor, output_dir: str, strict: bool = False
+) -> Iterator[DataFrame]:
     """The usable readings of training files, parsed once and cached for a ``with`` block.
 
     Numbers may be quoted. Unusable files and readings are listed, with path and reason, in the
-    table ``rejected_documents`` of ``output_dir``.
+    table ``rejected_documents`` of ``output_dir``. With ``strict`` they also fail the job.
     """
-    parsed = parse_readings(spread(documents), sensor, "content", quoted_numbers=True)
-    with cached(parsed.drop("content", "n_quoted")) as readings:
-        set_aside = rejects(readings).select("file_id", "file_path", "item_no", "reason", "bad_field")
+    with cached(parse_readings(documents, sensor, "content", quoted_numbers=True).drop("content")) as parsed:
+        set_aside = parsed.where(is_reject()).select("file_id", "file_path", "item_no", "reason", "bad_field")
         write_result(set_aside, output_dir, "rejected_documents")
-        yield usable_readings(readings, strict)
+        if strict:
+            require_no_rejects(parsed, "file_path")
+        yield parsed.where(is_usable())
 
 
 def train_from_documents(documents: DataFrame, settings: TrainingSettings) -> DataFrame:
@@ -54,10 +57,12 @@ def train_from_documents(documents: DataFrame, settings: TrainingSettings) -> Da
     write_result(small_table(spark, thresholds, THRESHOLD_SCHEMA).coalesce(1), settings.output_dir, "thresholds")
 
     model = registry.load(settings.model_name, version)
-    rows = [(no, center, counts[no], model.thresholds.get(no), fitted.n_points) for no, center in enumerate(model.centers)]
+    rows = [(no, center, counts[no], model.thresholds.get(no), sum(counts)) for no, center in enumerate(model.centers)]
     return small_table(spark, rows, TRAINED_SCHEMA)
 
 
-def train_from_folder(spark: SparkSession, input_dir: str, settings: TrainingSettings, by_line: bool = False) -> DataFrame:
+def train_from_folder(
+    spark: SparkSession, input_dir: str, settings: TrainingSettings, by_line: bool = False
+) -> DataFrame:
     """Train on the files under ``input_dir``: one JSON document each or, with ``by_line``, one per line."""
     return train_from_documents(read_documents(spark, input_dir, by_line), settings)

@@ -6,8 +6,9 @@ import json
 from datetime import date
 
 import pytest
-from pyspark.errors import PySparkException
 
+from millwatch import PI
+from millwatch.operators.parsing import InputError
 from millwatch.plans import inputs
 from tests import brute_force as plain
 from tests.compare import assert_same_rows
@@ -21,13 +22,24 @@ def members_by_parent(text, kind="plc"):
             yield from (("value", *member) for member in plain.members(plain.members(item).get("value")).items())
 
 
+def test_flattening_the_plc_archive(spark, plant):
+    readings = plain.topic_readings(plant.rows("plc_messages"))
+    expected = [(r.message_id, r.item_no, r.machine_id, *r.vector) for r in readings]
+    assert_same_rows(inputs.plc_flatten(spark, plant.dir), expected)
+
+
+def test_renaming_the_board_archive(spark, plant):
+    expected = [(r.message_id, r.item_no, *r.vector) for r in plain.topic_readings(plant.rows("pi_messages"), "pi")]
+    assert_same_rows(inputs.pi_rename(spark, plant.dir).select("message_id", "item_no", *PI.features), expected)
+
+
 def test_rejected_readings(spark, plant):
     expected = [(m.message_id, *reject) for m in plant.rows("plc_messages") for reject in plain.rejects_of(m.payload)]
     assert_same_rows(inputs.plc_rejected_readings(spark, plant.dir), expected)
 
 
 def test_strict_mode_fails_on_bad_input_only(spark, awkward_plant, idle_plant):
-    with pytest.raises(PySparkException, match="unusable input.*message_id"):
+    with pytest.raises(InputError, match="unusable input.*message_id"):
         inputs.plc_rejected_readings(spark, awkward_plant.dir, strict=True)
     assert inputs.plc_rejected_readings(spark, idle_plant.dir, strict=True).count() == 0
 

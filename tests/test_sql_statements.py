@@ -2,17 +2,17 @@
 
 from __future__ import annotations
 
-from importlib import import_module
-
 import pytest
 
+from millwatch.plans import inputs_sql, machines_sql, models_sql, scoring_sql, streams_sql
+from millwatch.plans.catalog import JOBS
 from tests.compare import assert_same_rows
 
 STATED_JOBS = {
-    name.lower(): (getattr(import_module(f"millwatch.plans.{area}"), name.lower()), statement)
-    for area in ("inputs", "scoring", "machines", "models", "streams")
-    for name, statement in vars(import_module(f"millwatch.plans.{area}_sql")).items()
-    if name.isupper() and hasattr(import_module(f"millwatch.plans.{area}"), name.lower())
+    name.lower(): (JOBS[name.lower()], statement)
+    for module in (inputs_sql, scoring_sql, machines_sql, models_sql, streams_sql)
+    for name, statement in vars(module).items()
+    if name.lower() in JOBS
 }
 
 ORDERED_JOBS = [

@@ -10,7 +10,7 @@ import pytest
 from millwatch import PI, PLC
 from millwatch.operators.machine_models import fit_per_machine
 from millwatch.operators.scoring import score
-from millwatch.plans import training
+from millwatch.plans import scoring, training
 from millwatch.sources.registry import Registry
 from millwatch.sources.tables import read_table
 from tests import brute_force as plain
@@ -121,6 +121,19 @@ def test_models_per_machine(spark, plant):
     assert_same_rows(training.per_machine_kmeans(spark, plant.dir), machine_models(plant, 10))
 
 
+def test_anomalies_under_each_machines_own_model(spark, plant):
+    models = plain.grouped(machine_models(plant, 10), lambda row: row[0])
+    expected = set()
+    for row in plain.landed_vectors(plant.rows("plc_readings")):
+        if row.machine_id is not None:
+            (no,), (distance,) = plain.nearest([row.vector], [cluster[2] for cluster in models[row.machine_id]])
+            threshold = models[row.machine_id][no][4]
+            if distance > max(3 * threshold, 1e-9):
+                expected.add((row.reading_id, row.machine_id, int(no), float(distance), threshold))
+    assert expected
+    assert_same_rows(scoring.machine_model_anomalies(spark, plant.dir), expected)
+
+
 @pytest.mark.parametrize("max_task_rows, max_broadcast_machines", [(200, 10), (0, 0)])
 def test_machines_too_large_for_a_task_get_the_same_models(spark, awkward_plant, max_task_rows, max_broadcast_machines):
     readings = read_table(spark, awkward_plant.dir, "plc_readings")
