@@ -18,8 +18,9 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 # Point-to-centre scores held at once; small enough to stay in the processor's cache.
 _BLOCK_CELLS = 1 << 16
 
-# Per feature, a generous bound on the relative rounding error of a dot product.
+# Per feature, a generous bound on the relative rounding error of a dot product, and one on the absolute error.
 _DOT_ERROR = 1e-14
+_UNDERFLOW = 1e-300
 
 # The leading columns of `cluster_totals`; the coordinate sums follow them.
 TOTALS = ("n_points", "n_moved", "n_kept", "distance_sum", "cost")
@@ -57,23 +58,25 @@ def nearest(points: np.ndarray, centers: np.ndarray) -> tuple[np.ndarray, np.nda
     A matrix product ranks the centres quickly but inexactly. Points for which a second centre lies
     within its rounding error are decided by exact differences.
     """
-    labels = np.empty(len(points), dtype=np.int32)
     step = max(1, _BLOCK_CELLS // len(centers))
+    # Multiplied with a point's marks for its close centres, this gives their count and their summed numbers.
+    tally = np.array([np.ones(len(centers)), np.arange(len(centers))], dtype=np.float32)
+    tallies = np.empty((2, len(points)), dtype=np.float32)
     with np.errstate(over="ignore", invalid="ignore"):
         norms = np.square(centers).sum(axis=1)
-        slack = _DOT_ERROR * points.shape[1] * (np.square(points).sum(axis=1) + norms.max())
-        weights = -2.0 * centers.T
+        slack = _DOT_ERROR * points.shape[1] * (np.square(points).sum(axis=1) + norms.max()) + _UNDERFLOW
+        weights, columns = np.column_stack([-2.0 * centers, norms]), np.vstack([points.T, np.ones(len(points))])
         for start in range(0, len(points), step):
-            rows = slice(start, start + step)
-            scores = points[rows] @ weights
-            scores += norms
-            best = scores.argmin(axis=1)
-            cutoff = scores[np.arange(len(best)), best] + slack[rows]
-            unsure = np.count_nonzero(scores <= cutoff[:, None], axis=1) != 1
-            if unsure.any():
-                best[unsure] = squared_distances(points[rows][unsure, None, :], centers).argmin(axis=1)
-            labels[rows] = best
-        return labels, squared_distances(points, centers[labels])
+            part = slice(start, start + step)
+            scores = weights @ columns[:, part]
+            is_close = scores <= scores.min(axis=0) + slack[part]
+            tallies[:, part] = tally @ is_close.astype(np.float32)
+        n_close, labels = tallies.astype(np.int32)
+        unsure = np.flatnonzero(n_close != 1)
+        for start in range(0, len(unsure), step):
+            part = unsure[start : start + step]
+            labels[part] = squared_distances(points[part, None, :], centers).argmin(axis=1)
+        return labels, squared_distances(points, centers.T.take(labels, axis=1).T)
 
 
 def cluster_totals(

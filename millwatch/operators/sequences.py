@@ -99,6 +99,7 @@ def stuck_runs(readings: DataFrame, features: Sequence[str], min_length: int = 5
         .withColumns({name: repeated_value(name) for name in features})
         .dropna(how="all", subset=list(features))
         .withColumns(starts)
+        .select(*_IDENTITY, "slice_no", *features, *starts)
     )
     by_feature = (record(feature=name, start=F.col(f"{name}_start"), stuck_value=F.col(name)) for name in features)
     return (
@@ -139,8 +140,5 @@ def with_latest_context(events: DataFrame, context: DataFrame, max_age: timedelt
     merged = events.withColumn("is_event", F.lit(True)).unionByName(context_rows, allowMissingColumns=True)
     timeline = Timeline(merged, order=("read_at", "is_event", "reading_id"))
     is_fresh = F.col("read_at") - F.col("context.read_at") <= interval(max_age)
-    return (
-        timeline.fill_forward(timeline.look_back({}), ["context"])
-        .where("is_event")
-        .select(*events.columns, F.when(is_fresh, F.col("context")).alias("context"))
-    )
+    matched = timeline.fill_forward(timeline.look_back({}), ["context"], keep=F.col("is_event"))
+    return matched.select(*events.columns, F.when(is_fresh, F.col("context")).alias("context"))

@@ -13,14 +13,17 @@ from pyspark.sql import Column, DataFrame, Row, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
-from millwatch.runtime import n_work_shares
+from millwatch.runtime import cached, checkpointed, n_work_shares
 
 # Session setting: machines with fewer rows than this are never cut.
 MIN_SLICE_ROWS_SETTING = "spark.millwatch.minSliceRows"
 DEFAULT_MIN_SLICE_ROWS = 250_000
 
 _SAMPLES_PER_SLICE = 200
-_EXACT_TIMES = {"timestampNTZFormat": "yyyy-MM-dd HH:mm:ss.SSSSSS", "timestampFormat": "yyyy-MM-dd HH:mm:ss.SSSSSSXXXXX"}
+_EXACT_TIMES = {
+    "timestampNTZFormat": "yyyy-MM-dd HH:mm:ss.SSSSSS",
+    "timestampFormat": "yyyy-MM-dd HH:mm:ss.SSSSSSXXXXX",
+}
 
 
 class Timeline:
@@ -49,65 +52,65 @@ class Timeline:
         see what they would see in an uncut machine.
         """
         rows = self._rows.distinct() if self._has_mass_copies else self._rows
+        position = F.struct(*self._order)
         return (
             self._with_slices(rows)
-            .repartition("machine_id", "slice_no")
-            .distinct()
+            .withColumn("_is_copy", F.lag(position).over(self.window).eqNullSafe(position))
+            .where("NOT _is_copy")
             .withColumns(dict(columns))
             .where("slice_no = _home_slice")
-            .drop("_home_slice")
+            .drop("_is_copy", "_home_slice")
         )
 
-    def fill_forward(self, sliced: DataFrame, columns: Sequence[str]) -> DataFrame:
+    def fill_forward(self, sliced: DataFrame, columns: Sequence[str], keep: Column | None = None) -> DataFrame:
         """Replace nulls in ``columns`` by the machine's last earlier value, however far back it lies.
 
-        ``sliced`` is a projection or filter of the result of :meth:`look_back`.
+        ``sliced`` is a projection or filter of the result of :meth:`look_back`. With ``keep``, the
+        rows that do not meet that condition only hand on their values and are not returned.
         """
+        keep = F.lit(True) if keep is None else keep
         so_far = self.window.rowsBetween(Window.unboundedPreceding, Window.currentRow)
         filled = sliced.withColumns({name: F.last(name, ignorenulls=True).over(so_far) for name in columns})
         if not self._cuts:
-            return filled
+            return filled.where(keep)
 
-        position = F.struct(*self._order)
+        is_cut = F.col("machine_id").isin({cut.machine_id for cut in self._cuts})
+        marked = filled.withColumn("_ends_slice", is_cut & F.lead("slice_no").over(self.window).isNull())
+        stored = checkpointed(marked.where(keep | F.col("_ends_slice")))
         earlier_slices = Window.partitionBy("machine_id").orderBy("slice_no").rowsBetween(Window.unboundedPreceding, -1)
+        handed_on = (F.last(name, ignorenulls=True).over(earlier_slices).alias(f"_{name}") for name in columns)
         # One row per slice of a machine that is cut: at most twice the number of cuts.
-        inherited = (
-            sliced.where(F.col("machine_id").isin({cut.machine_id for cut in self._cuts}))
-            .groupBy("machine_id", "slice_no")
-            .agg(*(F.max_by(name, F.when(F.isnotnull(name), position)).alias(name) for name in columns))
-            .withColumns({f"_{name}": F.last(name, ignorenulls=True).over(earlier_slices) for name in columns})
-            .drop(*columns)
-        )
+        inherited = stored.where("_ends_slice").select("machine_id", "slice_no", *handed_on)
         return (
-            filled.join(F.broadcast(inherited), ["machine_id", "slice_no"], "left")
+            stored.where(keep)
+            .join(F.broadcast(inherited), ["machine_id", "slice_no"], "left")
             .withColumns({name: F.coalesce(name, f"_{name}") for name in columns})
             .select(*sliced.columns)
         )
 
     def _sample_marks(self, lookback: int) -> list[Row]:
-        """The sampled positions that start a slice, or whose copies alone would fill one."""
+        """The sampled positions that start a slice, or whose copies alone would fill one. One scan."""
         spark = self._rows.sparkSession
-        n_rows = self._rows.count()
         min_slice_rows = int(spark.conf.get(MIN_SLICE_ROWS_SETTING, str(DEFAULT_MIN_SLICE_ROWS)))
-        slice_rows = max(min_slice_rows, n_rows // n_work_shares(spark))
-        if n_rows <= slice_rows:
-            return []
-
         # Sampled rows are real rows: going back `lookback` samples goes back at least as many rows.
-        stride = max(min(_SAMPLES_PER_SLICE, slice_rows), 2 * lookback, 2)
+        stride = max(min(_SAMPLES_PER_SLICE, min_slice_rows), 2 * lookback, 2)
         in_order = Window.partitionBy("machine_id").orderBy(*self._order)
-        position = F.to_json(F.struct(*self._sort_keys), _EXACT_TIMES)
-        marks = (
-            self._rows.select(*self._sort_keys)
-            .sample(min(1.0, stride / slice_rows), seed=0)
-            .groupBy(*self._sort_keys)
-            .agg((F.count("*") >= stride).alias("is_mass_copy"))
-            .withColumns({"place": F.row_number().over(in_order), "start": position})
-            .withColumns({"is_cut": F.col("place") % stride == 0, "lead_in": F.lag("start", lookback).over(in_order)})
-            .where("is_cut OR is_mass_copy")
-            .drop(*self._order)
-            .collect()
-        )
+        with cached(self._rows.select(*self._sort_keys).sample(min(1.0, stride / min_slice_rows), seed=0)) as sample:
+            n_samples = sample.count()
+            if n_samples < stride:
+                return []
+            marks = (
+                sample.sample(min(1.0, stride * n_work_shares(spark) / n_samples), seed=1)
+                .groupBy(*self._sort_keys)
+                .agg((F.count("*") >= stride).alias("is_mass_copy"))
+                .withColumn("start", F.to_json(F.struct(*self._sort_keys), _EXACT_TIMES))
+                .withColumn("lead_in", F.lag("start", lookback).over(in_order))
+                .withColumn("place", F.row_number().over(in_order))
+                .withColumn("is_cut", F.col("place") % stride == 0)
+                .where("is_cut OR is_mass_copy")
+                .drop(*self._order)
+                .collect()
+            )
         return sorted(marks, key=lambda mark: (mark.machine_id is not None, mark.machine_id, mark.place))
 
     def _with_slices(self, rows: DataFrame) -> DataFrame:

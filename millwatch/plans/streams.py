@@ -2,10 +2,12 @@
 
 Each works off the messages that are there and stops. Progress is kept in ``output_dir``, so running
 a job again with the same folder takes up only the files that were added to the archive since.
+For streams that keep running, with a batch every 2 seconds, see :mod:`millwatch.streaming.application`.
 """
 
 from __future__ import annotations
 
+from collections import Counter
 from dataclasses import replace
 from datetime import datetime
 
@@ -14,7 +16,7 @@ from pyspark.sql import functions as F
 
 from millwatch.functions.clock import timestamp
 from millwatch.model import Model
-from millwatch.operators.scoring import scorable, score
+from millwatch.operators.scoring import assign, scorable
 from millwatch.runtime import new_run_folder, small_table
 from millwatch.sensors import PI, PLC, SENSORS, Sensor
 from millwatch.settings import CANDIDATE_MODEL, LIVE_MODEL, PI_MODEL, Feed, StreamSettings, TrainingSettings
@@ -32,23 +34,42 @@ _REPLAY_INTERVAL = "50 milliseconds"
 
 
 def stream_plc_land_and_score(
-    spark: SparkSession, data_dir: str, *, model_name: str = LIVE_MODEL, output_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    topic_dir: str | None = None,
+    model_name: str = LIVE_MODEL,
+    registry_dir: str | None = None,
+    output_dir: str | None = None,
+    checkpoint_dir: str | None = None,
 ) -> DataFrame:
-    """Land the PLC topic, score it with a saved model and return the anomaly table."""
-    tables = _ingest(spark, data_dir, PLC, read_model(spark, data_dir, model_name), output_dir)
+    """Land the PLC topic, score it with a saved model and return the anomaly table.
+
+    ``topic_dir`` and ``registry_dir`` take the place of the data folder's messages and models.
+    """
+    model = Registry(spark, registry_dir).load(model_name) if registry_dir else read_model(spark, data_dir, model_name)
+    tables = _ingest(_messages(spark, data_dir, PLC, topic_dir), PLC, model, output_dir, checkpoint_dir)
     return tables.anomalies.read().select("message_id", "item_no", "machine_id", "features", "cluster_no", "distance")
 
 
-def stream_pi_land(spark: SparkSession, data_dir: str, *, output_dir: str | None = None) -> DataFrame:
+def stream_pi_land(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    topic_dir: str | None = None,
+    output_dir: str | None = None,
+    checkpoint_dir: str | None = None,
+) -> DataFrame:
     """Land the sensor boards' topic under plain column names and return its table."""
-    return _ingest(spark, data_dir, PI, None, output_dir).landed.read().select("message_id", "item_no", *PI.columns)
+    tables = _ingest(_messages(spark, data_dir, PI, topic_dir), PI, None, output_dir, checkpoint_dir)
+    return tables.landed.read().select("message_id", "item_no", *PI.columns)
 
 
 def stream_pi_score(
     spark: SparkSession, data_dir: str, *, model_name: str = PI_MODEL, output_dir: str | None = None
 ) -> DataFrame:
     """Land the sensor boards' topic, score it with its own model and return the anomaly table."""
-    tables = _ingest(spark, data_dir, PI, read_model(spark, data_dir, model_name), output_dir)
+    tables = _ingest(_messages(spark, data_dir, PI), PI, read_model(spark, data_dir, model_name), output_dir)
     return tables.anomalies.read().select("message_id", "item_no", "message_key", "features", "cluster_no", "distance")
 
 
@@ -57,8 +78,8 @@ def stream_both_topics(spark: SparkSession, data_dir: str, *, output_dir: str |
     output_dir = output_dir or new_run_folder(spark, "application")
     seeded_registry(spark, data_dir, f"{output_dir}/models")
     feeds = [Feed(PLC, _archive(spark, data_dir, PLC), LIVE_MODEL), Feed(PI, _archive(spark, data_dir, PI))]
-    settings = StreamSettings(feeds, output_dir, f"{output_dir}/progress", f"{output_dir}/models", interval=None)
-    application = Application(spark, settings)
+    settings = StreamSettings(feeds, output_dir, f"{output_dir}/progress", f"{output_dir}/models")
+    application = Application(spark, settings.until_caught_up())
     application.run()
     plc, pi = application.tables[PLC.name], application.tables[PI.name]
     return daily_volumes(plc=plc.landed.read(), pi=pi.landed.read(), anomalies=plc.anomalies.read())
@@ -70,20 +91,19 @@ def train_then_score_stream(
     """Train on the files, load the saved model by name, score the PLC topic with it, and sum up per centre."""
     output_dir = output_dir or new_run_folder(spark, "train-and-score")
     settings = TrainingSettings(f"{output_dir}/models", output_dir, k=k)
-    trained = train_from_documents(training_files(spark, data_dir, input_dir), settings).collect()
-    counts = {}
-    if trained:
+    centers = train_from_documents(training_files(spark, data_dir, input_dir), settings).collect()
+    n_scored, n_anomalies = Counter(), Counter()
+    if centers:
         model = Registry(spark, settings.registry_dir).load(settings.model_name)
-        landed = _ingest(spark, data_dir, PLC, model, output_dir).landed.read()
-        flags = score(scorable(landed, PLC.features), model, PLC.features).groupBy("cluster_no", "is_anomaly").count()
-        counts = {(cluster_no, is_anomaly): n for cluster_no, is_anomaly, n in flags.collect()}
-    rows = []
-    for no, center, _, threshold, n_trained in trained:
-        n_normal, n_anomalies = counts.get((no, False), 0), counts.get((no, True), 0)
-        rows.append((no, center, threshold, n_normal + n_anomalies, n_anomalies, n_trained, sum(counts.values())))
+        tables = _ingest(_messages(spark, data_dir, PLC), PLC, model, output_dir)
+        n_scored = _rows_per_cluster(assign(scorable(tables.landed.read(), PLC.features), model, PLC.features))
+        n_anomalies = _rows_per_cluster(tables.anomalies.read())
     return small_table(
         spark,
-        rows,
+        [
+            (no, center, threshold, n_scored[no], n_anomalies[no], n_trained, n_scored.total())
+            for no, center, _, threshold, n_trained in centers
+        ],
         "cluster_no int, center array<double>, threshold double, n_scored bigint, n_anomalies bigint, "
         "n_trained bigint, n_streamed bigint",
     )
@@ -254,23 +274,29 @@ def stream_drift_retraining(
     return scorer.log()
 
 
-def _workspace(spark: SparkSession, job: str, output_dir: str | None) -> tuple[str, StreamRun]:
+def _workspace(
+    spark: SparkSession, job: str, output_dir: str | None, checkpoint_dir: str | None = None
+) -> tuple[str, StreamRun]:
     output_dir = output_dir or new_run_folder(spark, job)
-    return output_dir, StreamRun(f"{output_dir}/progress/{job}", interval=None)
+    return output_dir, StreamRun(checkpoint_dir or f"{output_dir}/progress/{job}", interval=None)
 
 
-def _archive(spark: SparkSession, data_dir: str, sensor: Sensor) -> FileTopic:
-    return FileTopic.of_archive(spark, table_path(data_dir, f"{sensor.name}_messages"))
+def _archive(spark: SparkSession, data_dir: str, sensor: Sensor, topic_dir: str | None = None) -> FileTopic:
+    return FileTopic.of_archive(spark, topic_dir or table_path(data_dir, f"{sensor.name}_messages"))
 
 
-def _messages(spark: SparkSession, data_dir: str, sensor: Sensor) -> DataFrame:
-    return _archive(spark, data_dir, sensor).read(spark)
+def _messages(spark: SparkSession, data_dir: str, sensor: Sensor, topic_dir: str | None = None) -> DataFrame:
+    return _archive(spark, data_dir, sensor, topic_dir).read(spark)
 
 
 def _ingest(
-    spark: SparkSession, data_dir: str, sensor: Sensor, model: Model | None, output_dir: str | None
+    messages: DataFrame, sensor: Sensor, model: Model | None, output_dir: str | None, checkpoint_dir: str | None = None
 ) -> TopicTables:
-    output_dir, run = _workspace(spark, sensor.name, output_dir)
-    tables = TopicTables(spark, output_dir, sensor)
-    start_ingest(_messages(spark, data_dir, sensor), tables, run, model).awaitTermination()
+    output_dir, run = _workspace(messages.sparkSession, sensor.name, output_dir, checkpoint_dir)
+    tables = TopicTables(messages.sparkSession, output_dir, sensor)
+    start_ingest(messages, tables, run, model).awaitTermination()
     return tables
+
+
+def _rows_per_cluster(assigned: DataFrame) -> Counter[int]:
+    return Counter(dict(assigned.groupBy("cluster_no").count().collect()))

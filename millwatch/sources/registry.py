@@ -12,12 +12,13 @@ together, and a failed training run leaves the earlier version in force.
 from __future__ import annotations
 
 from collections import defaultdict
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from datetime import datetime
-from urllib.parse import unquote, unquote_plus
+from urllib.parse import quote, unquote
 
 from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import functions as F
 
 from millwatch.model import Model, ModelError, Scaling
 from millwatch.runtime import collect_at_most, small_table
@@ -50,11 +51,11 @@ class Registry:
         self._deployments: dict[str, Deployment] = {}
 
     def names(self) -> list[str]:
-        return sorted(self._model_folders())
+        entries = (entry for entry in self._root.names() if entry.startswith("model="))
+        return sorted(unquote(entry.removeprefix("model=")) for entry in entries)
 
     def versions(self, name: str) -> list[int]:
-        folder = self._model_folders().get(name)
-        return folder.numbers("version") if folder else []
+        return self._folder(name).numbers("version")
 
     def publish(self, model: Model) -> int:
         """Make ``model`` the current version under its name, and return the version's number."""
@@ -64,32 +65,31 @@ class Registry:
             (model.name, no, centers.get(no), model.thresholds.get(no), *scaling)
             for no in sorted({*centers, *model.thresholds})
         ]
-        return self._publish_rows(small_table(self._spark, rows, MODEL_SCHEMA).coalesce(1))[model.name]
+        return _append(self._folder(model.name), "version", small_table(self._spark, rows, MODEL_SCHEMA))
 
-    def import_tables(self, centers: DataFrame, thresholds: DataFrame) -> dict[str, int]:
+    def import_tables(self, centers: DataFrame, thresholds: DataFrame) -> None:
         """Publish every model in a centre table and a threshold table, as it is, gaps included."""
         rows = centers.join(thresholds, ["model_name", "cluster_no"], "full")
-        return self._publish_rows(rows.repartition("model_name"))
+        # In hexadecimal, any name survives as a partition value.
+        labelled = rows.withColumn("name", F.concat(F.lit("0x"), F.hex("model_name")))
+        staging = self._root.new_staging_folder()
+        labelled.repartition("name").write.partitionBy("name").parquet(staging.path)
+        for entry in staging.names():
+            folder = self._folder(bytes.fromhex(entry.removeprefix("name=0x")).decode())
+            (staging / entry).move_to(folder / f"version={_next_number(folder, 'version')}")
 
     def table(self) -> DataFrame:
         """The rows of every model's current version."""
-        folders = [
-            folder / f"version={version}"
-            for folder in self._model_folders().values()
-            for version in folder.numbers("version")[-1:]
-        ]
-        return self._read(folders)
+        return self._read([(name, version) for name in self.names() for version in self.versions(name)[-1:]])
 
     def load(self, name: str, version: int | None = None) -> Model:
         """A model by name, in its current version unless one is given."""
-        folders = self._model_folders()
-        versions = folders[name].numbers("version") if name in folders else []
+        versions = self.versions(name)
         if not versions:
-            raise ModelError(f"no model {name!r} in {self._root.path}, which holds {sorted(folders)}")
+            raise ModelError(f"no model {name!r} in {self._root.path}, which holds {self.names()}")
         if version is not None and version not in versions:
             raise ModelError(f"model {name!r} has no version {version}, only {versions}")
-        rows = self._read([folders[name] / f"version={version or versions[-1]}"])
-        return pick_model(collect_models(rows), name)
+        return pick_model(collect_models(self._read([(name, version or versions[-1])])), name)
 
     def load_all(self) -> dict[str, Model]:
         """The current version of every model that has centres."""
@@ -98,11 +98,8 @@ class Registry:
     def deploy(self, sensor_name: str, model_name: str, effective_from: datetime | None = None) -> None:
         """Have the model's current version score the sensor's messages from a time of arrival on."""
         self.load(model_name)
-        log = self._deployment_log(sensor_name)
         entry = (model_name, self.versions(model_name)[-1], effective_from)
-        number = max(log.numbers("entry"), default=0) + 1
-        if not log.publish(f"entry={number}", small_table(self._spark, [entry], _DEPLOYMENT_SCHEMA)):
-            raise OSError(f"another deployment was recorded in {log.path} at the same time")
+        _append(self._deployment_log(sensor_name), "entry", small_table(self._spark, [entry], _DEPLOYMENT_SCHEMA))
 
     def deployments(self, sensor_name: str) -> list[Deployment]:
         """The sensor's deployments, oldest first. Only entries not seen before are read."""
@@ -117,23 +114,14 @@ class Registry:
     def _deployment_log(self, sensor_name: str) -> Folder:
         return self._root / "deployments" / sensor_name
 
-    def _model_folders(self) -> dict[str, Folder]:
-        return {_model_name(entry): self._root / entry for entry in self._root.names() if entry.startswith("model=")}
+    def _folder(self, name: str) -> Folder:
+        return self._root / f"model={quote(name, safe='')}"
 
-    def _read(self, folders: list[Folder]) -> DataFrame:
-        if not folders:
+    def _read(self, versions: Sequence[tuple[str, int]]) -> DataFrame:
+        if not versions:
             return small_table(self._spark, [], MODEL_SCHEMA)
-        return self._spark.read.schema(MODEL_SCHEMA).parquet(*(folder.literal_path for folder in folders))
-
-    def _publish_rows(self, rows: DataFrame) -> dict[str, int]:
-        staging = self._root.new_staging_folder()
-        rows.selectExpr("*", "url_encode(model_name) AS model").write.partitionBy("model").parquet(staging.path)
-        versions = {}
-        for entry in staging.names():
-            version = max((self._root / entry).numbers("version"), default=0) + 1
-            (staging / entry).move_to(self._root / entry / f"version={version}")
-            versions[_model_name(entry)] = version
-        return versions
+        paths = ((self._folder(name) / f"version={version}").literal_path for name, version in versions)
+        return self._spark.read.schema(MODEL_SCHEMA).parquet(*paths)
 
 
 def collect_models(rows: DataFrame) -> dict[str, Model]:
@@ -164,6 +152,13 @@ def _build_model(name: str, rows: list[Row]) -> Model:
     return Model(name, [center for _, center in centers], thresholds, scaling)
 
 
-def _model_name(folder_name: str) -> str:
-    """Undo Spark's escaping of a partition value, and then ``url_encode``."""
-    return unquote_plus(unquote(folder_name.removeprefix("model=")))
+def _next_number(folder: Folder, label: str) -> int:
+    return max(folder.numbers(label), default=0) + 1
+
+
+def _append(folder: Folder, label: str, rows: DataFrame) -> int:
+    """Publish a few ``rows`` as one file in the next ``label=N`` of ``folder``, and return N."""
+    number = _next_number(folder, label)
+    if not folder.publish(f"{label}={number}", rows.coalesce(1)):
+        raise OSError(f"someone else is writing to {folder.path}")
+    return number

@@ -14,6 +14,9 @@ from millwatch.sources.sinks import Sink
 
 DEFAULT_INTERVAL = "2 seconds"
 
+# A batch is cached for moments only, so compressing it costs more than it saves.
+_BATCH_SETTINGS = {"spark.sql.inMemoryColumnarStorage.compressed": "false"}
+
 # For state that grows with the data: keep it on disk, and checkpoint only its changes.
 _LARGE_STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.providerClass": (
@@ -46,7 +49,7 @@ class StreamRun:
         self._require_matching_progress(spark, sinks)
         trigger = {"processingTime": self.interval} if self.interval else {"availableNow": True}
         writer = stream.writeStream.outputMode(output_mode).option("checkpointLocation", str(self.checkpoint_dir))
-        with _defaults(spark, _LARGE_STATE_SETTINGS if large_state else {}):
+        with _defaults(spark, _BATCH_SETTINGS | (_LARGE_STATE_SETTINGS if large_state else {})):
             return writer.trigger(**trigger).foreachBatch(handle_batch).start()
 
     def upsert(self, aggregate: DataFrame, table: Sink, large_state: bool = False) -> StreamingQuery:

@@ -20,7 +20,7 @@ from millwatch.sources.topics import RECORD_SCHEMA, FileTopic, messages_from_rec
 from millwatch.streaming import deliveries, monitors
 from millwatch.streaming.application import Application
 from millwatch.streaming.ingest import TopicTables, start_ingest
-from millwatch.streaming.rollout import DriftPolicy, SelfRetrainingScorer
+from millwatch.streaming.rollout import DriftPolicy, SelfRetrainingScorer, start_deployed_scoring
 from millwatch.streaming.runner import StreamRun
 from tests import brute_force as plain
 from tests.compare import assert_same_rows
@@ -181,6 +181,29 @@ def test_a_horizon_bounds_the_memory_of_retries(spark, live_plant, tmp_path):
     assert sorted(row.message_id for row in table.read().collect()) == [0, 2, 3]
 
 
+def test_deployments_take_effect_within_a_batch_and_across_restarts(spark, live_plant, tmp_path):
+    seeded_registry(spark, live_plant.dir, str(tmp_path / "models"))
+    tables, hour = TopicTables(spark, str(tmp_path / "out"), PLC), timedelta(hours=1)
+    for deployment in [("plc_live", None), ("plc_candidate", NOON), ("plc_live", NOON + hour)]:
+        for time in (NOON - hour, NOON, NOON + hour):
+            send(live_plant, FAULTY, arrived_at=time)
+        registry = Registry(spark, str(tmp_path / "models"))
+        registry.deploy("plc", *deployment)
+        messages = topic(live_plant).read(spark)
+        start_deployed_scoring(messages, registry, tables, catching_up(tmp_path)).awaitTermination()
+    expected = [(no, "plc_candidate" if no in (4, 5, 7) else "plc_live") for no in range(9)]
+    assert_same_rows(tables.anomalies.read().select("message_id", "model_name"), expected)
+
+
+def test_a_stream_job_takes_its_own_locations(spark, live_plant, tmp_path):
+    send(live_plant, NORMAL, FAULTY)
+    folders = {name: str(tmp_path / name) for name in ("registry_dir", "output_dir", "checkpoint_dir")}
+    seeded_registry(spark, live_plant.dir, folders["registry_dir"])
+    result = streams.stream_plc_land_and_score(spark, "unused", topic_dir=topic(live_plant).path, **folders)
+    assert [row.message_id for row in result.collect()] == [1]
+    assert (tmp_path / "checkpoint_dir" / "commits" / "0").exists()
+
+
 def test_drift_brings_a_new_model_that_outlives_a_restart(spark, live_plant, tmp_path):
     registry = seeded_registry(spark, live_plant.dir, str(tmp_path / "models"))
     history, tables = landed_readings(spark, live_plant.dir, PLC), TopicTables(spark, str(tmp_path), PLC)
