@@ -97,7 +97,7 @@ def _first_value(text: Column) -> Column:
     Bare ``NaN``, ``Infinity`` and ``-Infinity`` are accepted. Spark would also take ``+INF``,
     ``-INF`` and ``+Infinity``; escaping their ``I`` makes them errors and changes no string.
     """
-    strict = F.replace(F.replace(text, F.lit("+I"), F.lit("+\\u0049")), F.lit("-INF"), F.lit("-\\u0049NF"))
+    strict = F.regexp_replace(text, r"I(?:(?<=\+I)|(?<=-I)(?=NF))", r"\\u0049")
     return F.from_json(strict, "root variant", _STANDARD_JSON | {"singleVariantColumn": "root"})["root"]
 
 

@@ -79,11 +79,10 @@ def nearest_label_center(embeddings: DataFrame, width: int, max_page_values: int
     """
     vectors = embeddings.where((F.array_size("embedding") == width) & F.forall("embedding", is_finite))
     vectors = vectors.select("vec_id", "label", F.col("embedding").cast("array<double>").alias("point"))
-    mean = F.array(*(F.avg(F.get("point", axis)) for axis in range(width)))
     page_size = max(1, max_page_values // width)
 
     matches = vectors.select("vec_id", "point", F.lit(None).cast("struct<distance: double, label: int>").alias("best"))
-    with cached(vectors.where("label IS NOT NULL").groupBy("label").agg(mean.alias("center"))) as centers:
+    with cached(_label_centers(vectors)) as centers:
         n_labels, remaining = 0, centers
         while page := remaining.orderBy("label").take(page_size):
             matches = _improved_by(checkpointed(matches) if n_labels else matches, *zip(*page))
@@ -101,6 +100,17 @@ def nearest_label_center(embeddings: DataFrame, width: int, max_page_values: int
     return with_means.select(*nearest.columns, "mean_distance")
 
 
+def _label_centers(vectors: DataFrame) -> DataFrame:
+    return (
+        vectors.where("label IS NOT NULL")
+        .select("label", F.posexplode("point").alias("axis", "value"))
+        .groupBy("label", "axis")
+        .agg(F.avg("value").alias("mean"))
+        .groupBy("label")
+        .agg(F.sort_array(F.collect_list(F.struct("axis", "mean")))["mean"].alias("center"))
+    )
+
+
 def _improved_by(matches: DataFrame, labels: Sequence[int], centers: Sequence[Vector]) -> DataFrame:
     found = record(distance=denoised(F.col("distance")), label=of_own_cluster(labels).cast("int"))
     searched = matches.select("*", F.inline(nearest_in_each([centers], F.col("point"))))

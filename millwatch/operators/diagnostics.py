@@ -95,8 +95,8 @@ def silhouettes(assigned: DataFrame, model: Model, features: Sequence[str]) -> D
     """
     points = _in_model_units(assigned, model, features)
     size_and_cost = [F.count("*").alias("n_points"), F.sum(F.col("distance") * F.col("distance")).alias("cost")]
-    mean, variance = F.array(*map(F.avg, features)), total(map(F.var_pop, features))
-    clusters = points.groupBy("cluster_no").agg(*size_and_cost, mean.alias("mean"), variance.alias("variance")).collect()
+    moments = [F.array(*map(F.avg, features)).alias("mean"), total(map(F.var_pop, features)).alias("variance")]
+    clusters = points.groupBy("cluster_no").agg(*size_and_cost, *moments).collect()
     if len(clusters) < 2:
         rows = [(row.cluster_no, row.n_points, row.cost, None) for row in clusters]
         return small_table(points.sparkSession, rows, "cluster_no int, n_points bigint, cost double, silhouette double")

@@ -130,7 +130,8 @@ class Timeline:
             is_reached = F.try_element_at(starts, further) <= position
             rows = rows.withColumn("_home_slice", F.when(is_reached, further).otherwise(home))
         leads_in = F.get(self._positions("lead_in"), home) <= position
-        return rows.withColumn("slice_no", F.explode(F.when(leads_in, F.array(home, home + 1)).otherwise(F.array(home))))
+        slices = F.when(leads_in, F.array(home, home + 1)).otherwise(F.array(home))
+        return rows.withColumn("slice_no", F.explode(slices))
 
     def _positions(self, which: str) -> Column:
         """A constant array with one position of each cut."""

@@ -37,11 +37,13 @@ class AppendTable:
     def last_batch_id(self) -> int | None:
         return max(self._folder.numbers("batch_id"), default=None)
 
-    def read(self) -> DataFrame:
+    def read(self, from_batch: int = 0) -> DataFrame:
+        """The stored rows. Batches before ``from_batch`` are not opened."""
         spark = self._folder.spark
         if not self._folder.exists():
             return small_table(spark, [], self._schema)
-        return spark.read.schema(self._schema).parquet(self._folder.literal_path).drop("batch_id")
+        batches = spark.read.schema(f"{self._schema}, batch_id bigint").parquet(self._folder.literal_path)
+        return batches.where(F.col("batch_id") >= from_batch).drop("batch_id")
 
 
 class _Span(NamedTuple):

@@ -115,22 +115,26 @@ def start_run_alerts(
     """Alert once per run of anomalies, at a machine's ``in_a_row``-th anomalous PLC reading in a row.
 
     A machine's messages must reach the batches in order of arrival, as a broker ensures; within a
-    batch they may be in any order. ``open_runs`` carries each machine's current run to the next
+    batch they may be in any order. ``open_runs`` carries the runs that have not ended to the next
     batch. State kept per key by Spark would have one task sort all of a busy machine's readings.
     """
+    is_alert = F.isnotnull("message_id") & (F.col("run_length") == in_a_row)
+    last_length = F.least(F.max_by("run_length", F.struct(*_ARRIVAL_ORDER)), F.lit(in_a_row))
 
     def handle_batch(readings: DataFrame, batch_id: int) -> None:
         with cached(readings):
             if readings.count() == 0:
                 return
             # An open run enters as a row without arrival time, which sorts first and weighs its length.
-            carried = open_runs.read().where("run_length > 0").withColumnRenamed("run_length", "weight")
+            open_before = open_runs.read()
+            carried = open_before.withColumnRenamed("run_length", "weight")
             timeline = Timeline(readings.unionByName(carried, allowMissingColumns=True), _ARRIVAL_ORDER, in_a_row)
-            lengths = timeline.look_back({"run_length": _run_length(timeline.window, in_a_row)})
-            with cached(lengths.where("message_id IS NOT NULL")) as counted:
-                alerts.write(counted.where(F.col("run_length") == in_a_row).select(*_ALERT_COLUMNS), batch_id)
-                last_length = F.least(F.max_by("run_length", F.struct(*_ARRIVAL_ORDER)), F.lit(in_a_row))
-                open_runs.write(counted.groupBy("machine_id").agg(last_length.alias("run_length")), batch_id)
+            ends_slice = F.lead("weight").over(timeline.window).isNull()
+            rows = timeline.look_back({"run_length": _run_length(timeline.window, in_a_row), "ends_slice": ends_slice})
+            with cached(rows.where(is_alert | F.col("ends_slice"))) as notable:
+                alerts.write(notable.where(is_alert).select(*_ALERT_COLUMNS), batch_id)
+                open_now = notable.groupBy("machine_id").agg(last_length.alias("run_length")).where("run_length > 0")
+                open_runs.write(changes_towards(open_before, open_now, ["machine_id"]), batch_id)
 
     scored = scored_readings(messages, PLC, model, rule).where("machine_id IS NOT NULL")
     weighted = scored.select(*_ALERT_COLUMNS, F.col("is_anomaly").cast("int").alias("weight"))

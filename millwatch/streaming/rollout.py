@@ -176,7 +176,7 @@ class SelfRetrainingScorer:
         if evidence.n_readings and pending.n_readings >= self._policy.min_readings:
             drift_ratio, pending = pending.drift_ratio, _Evidence()
             if drift_ratio > self._policy.max_ratio:
-                model, n_retrained = self._retrain(batch.last_arrival)
+                model, n_retrained = self._retrain(batch.last_arrival, batch_id)
                 version = self._registry.publish(model)
 
         entry = _LogEntry(
@@ -197,6 +197,7 @@ class SelfRetrainingScorer:
     def _land_and_score(self, parsed: DataFrame, batch_id: int) -> Row:
         """Write the batch to the topic's tables, and sum up its usable readings."""
         expected = applied_threshold(self._model, Rule(scope="assigned"))
+        evidence = F.struct(F.count("*"), F.zeroifnull(F.sum("distance")), F.zeroifnull(F.sum(expected)))
         with cached(score(parsed, self._model, self._features, self._rule)) as scored:
             self._tables.anomalies.write(self._tables.anomaly_rows(scored, self._model), batch_id)
             self._tables.landed.write(scored.where(is_reading()), batch_id)
@@ -205,15 +206,18 @@ class SelfRetrainingScorer:
                 F.min("arrived_at").alias("first_arrival"),
                 F.max("arrived_at").alias("last_arrival"),
                 F.count_if("is_anomaly").alias("n_anomalies"),
-                F.struct(F.count("*"), F.zeroifnull(F.sum("distance")), F.zeroifnull(F.sum(expected))).alias("evidence"),
+                evidence.alias("evidence"),
             )
             return summary.first()
 
-    def _retrain(self, now: datetime) -> tuple[Model, int]:
-        recent = (timestamp(now - self._policy.lookback), timestamp(now))
-        earlier = self._history.where(F.col("read_at").between(*recent)).select(*self._features)
-        streamed = self._tables.landed.read().where(F.col("arrived_at").between(*recent)).select(*self._features)
-        points = training_points(earlier.unionByName(streamed), self._features, self._model.scaling)
+    def _retrain(self, now: datetime, batch_id: int) -> tuple[Model, int]:
+        since, until = timestamp(now - self._policy.lookback), timestamp(now)
+        recent_batches = self.log().where(F.col("last_arrival") >= since)
+        first_batch = recent_batches.agg(F.coalesce(F.min("batch_no"), F.lit(batch_id))).first()[0]
+        streamed = self._tables.landed.read(first_batch).where(F.col("arrived_at").between(since, until))
+        earlier = self._history.where(F.col("read_at").between(since, until))
+        readings = earlier.select(*self._features).unionByName(streamed.select(*self._features))
+        points = training_points(readings, self._features, self._model.scaling)
         (fitted,) = settle_all(points, [self._model.centers])
         return fitted.to_model(self._model.name, self._model.scaling), fitted.n_points
 
