@@ -1,9 +1,10 @@
-"""The ``millwatch`` command: train a model, run the streaming application, or run a ready-made job."""
+"""The ``millwatch`` command: train or import models, run the streaming application, or run a ready-made job."""
 
 from __future__ import annotations
 
 import argparse
 import inspect
+import logging
 from collections.abc import Callable, Sequence
 from datetime import datetime
 
@@ -13,12 +14,16 @@ from millwatch.model import ModelError
 from millwatch.operators.parsing import InputError
 from millwatch.plans.catalog import JOBS
 from millwatch.settings import SettingsError, StreamSettings, TrainingSettings
+from millwatch.sources.mllib_models import read_mllib_models
+from millwatch.sources.registry import Registry
 from millwatch.streaming.application import Application
 from millwatch.trainer import train_from_folder
 
 
 def main(arguments: Sequence[str] | None = None) -> None:
     options = _parser().parse_args(arguments)
+    logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
+    logging.getLogger("millwatch").setLevel(logging.INFO)
     try:
         options.command(options)
     except (InputError, ModelError, SettingsError) as error:
@@ -30,6 +35,12 @@ def _train(options: argparse.Namespace) -> None:
     train_from_folder(_session("training"), options.input_dir, settings, options.by_line).show(truncate=False)
 
 
+def _import_models(options: argparse.Namespace) -> None:
+    spark = _session("import")
+    for model in read_mllib_models(spark, options.models_dir, options.thresholds_dir):
+        Registry(spark, options.registry_dir).publish(model)
+
+
 def _stream(options: argparse.Namespace) -> None:
     settings = StreamSettings.from_file(options.settings)
     Application(_session("streaming"), settings.until_caught_up() if options.once else settings).run()
@@ -60,6 +71,12 @@ def _parser() -> argparse.ArgumentParser:
     train.add_argument("--by-line", action="store_true", help="read one document per line, not one per file")
     train.set_defaults(command=_train)
 
+    importer = commands.add_parser("import", help="publish k-means models that were saved by MLlib")
+    importer.add_argument("models_dir", help="folder with one saved KMeansModel per model name")
+    importer.add_argument("thresholds_dir", help="folder with one table of cluster and threshold per model name")
+    importer.add_argument("registry_dir", help="registry to publish them in")
+    importer.set_defaults(command=_import_models)
+
     stream = commands.add_parser("stream", help="land and score the topics until stopped")
     stream.add_argument("settings", help="TOML file with a [streaming] table")
     stream.add_argument("--once", action="store_true", help="work off the messages that are there, then stop")

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 def record(**members: Column | str | float) -> Column:
     """A struct with the given members. Plain values, strings included, are constants."""
-    return F.struct(*(F.lit(value).alias(name) for name, value in members.items()))
+    return F.named_struct(*(F.lit(part) for member in members.items() for part in member))
 
 
 def one_row_each(records: Iterable[Column | str]) -> Column:

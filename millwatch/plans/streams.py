@@ -81,8 +81,8 @@ def stream_both_topics(spark: SparkSession, data_dir: str, *, output_dir: str |
     settings = StreamSettings(feeds, output_dir, f"{output_dir}/progress", f"{output_dir}/models")
     application = Application(spark, settings.until_caught_up())
     application.run()
-    plc, pi = application.tables[PLC.name], application.tables[PI.name]
-    return daily_volumes(plc=plc.landed.read(), pi=pi.landed.read(), anomalies=plc.anomalies.read())
+    landed = {name: tables.landed.read() for name, tables in application.tables.items()}
+    return daily_volumes(landed, application.tables[PLC.name].anomalies.read())
 
 
 def train_then_score_stream(
@@ -219,7 +219,7 @@ def stream_center_updates(
     """Let a model's centres follow the PLC topic with one k-means update per day, older days fading."""
     output_dir, run = _workspace(spark, "centers", output_dir)
     centers = learning.DailyCenters(spark, output_dir, PLC, read_model(spark, data_dir, model_name))
-    centers.start(_messages(spark, data_dir, PLC), run).awaitTermination()
+    centers.start(_archive(spark, data_dir, PLC).in_one_batch().read(spark), run).awaitTermination()
     return centers.current()
 
 
@@ -230,14 +230,15 @@ def stream_model_reload(
     live_name: str = LIVE_MODEL,
     candidate_name: str = CANDIDATE_MODEL,
     switch_at: datetime = datetime(2025, 4, 3, 12),
+    output_dir: str | None = None,
 ) -> DataFrame:
     """Replay the PLC topic into a running scorer, and deploy the candidate to it from ``switch_at`` on."""
-    output_dir = new_run_folder(spark, "reload")
+    output_dir, run = _workspace(spark, "reload", output_dir, interval=_REPLAY_INTERVAL)
     registry, tables = seeded_registry(spark, data_dir, f"{output_dir}/models"), TopicTables(spark, output_dir, PLC)
-    registry.deploy(PLC.name, live_name)
+    if not registry.deployments(PLC.name):
+        registry.deploy(PLC.name, live_name)
     before_and_after = F.when(F.col("arrived_at") < timestamp(switch_at), "before").otherwise("from")
     replay = Replay(spark, _archive(spark, data_dir, PLC), before_and_after, f"{output_dir}/topic")
-    run = StreamRun(f"{output_dir}/progress", _REPLAY_INTERVAL)
     with running(rollout.start_deployed_scoring(replay.topic.read(spark), registry, tables, run)) as query:
         replay.deliver("before")
         query.processAllAvailable()
@@ -253,9 +254,10 @@ def stream_drift_retraining(
     *,
     model_name: str = LIVE_MODEL,
     max_ratio: float = rollout.DEFAULT_POLICY.max_ratio,
+    output_dir: str | None = None,
 ) -> DataFrame:
     """Replay the PLC topic day by day into a scorer that retrains on drift, and return its log."""
-    output_dir = new_run_folder(spark, "drift")
+    output_dir, run = _workspace(spark, "drift", output_dir, interval=_REPLAY_INTERVAL)
     scorer = rollout.SelfRetrainingScorer(
         spark,
         seeded_registry(spark, data_dir, f"{output_dir}/models"),
@@ -266,8 +268,8 @@ def stream_drift_retraining(
         rollout.DriftPolicy(max_ratio),
     )
     replay = Replay(spark, _archive(spark, data_dir, PLC), F.to_date("arrived_at"), f"{output_dir}/topic")
-    run = StreamRun(f"{output_dir}/progress", _REPLAY_INTERVAL)
     with running(scorer.start(replay.topic.read(spark), run)) as query:
+        query.processAllAvailable()
         for day in replay.periods:
             replay.deliver(day)
             query.processAllAvailable()
@@ -275,10 +277,14 @@ def stream_drift_retraining(
 
 
 def _workspace(
-    spark: SparkSession, job: str, output_dir: str | None, checkpoint_dir: str | None = None
+    spark: SparkSession,
+    job: str,
+    output_dir: str | None,
+    checkpoint_dir: str | None = None,
+    interval: str | None = None,
 ) -> tuple[str, StreamRun]:
     output_dir = output_dir or new_run_folder(spark, job)
-    return output_dir, StreamRun(checkpoint_dir or f"{output_dir}/progress/{job}", interval=None)
+    return output_dir, StreamRun(checkpoint_dir or f"{output_dir}/progress/{job}", interval)
 
 
 def _archive(spark: SparkSession, data_dir: str, sensor: Sensor, topic_dir: str | None = None) -> FileTopic:

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import logging
 import re
 import tempfile
 import uuid
@@ -15,6 +16,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+_log = logging.getLogger(__name__)
+
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
 # Several shares per task even out what hashing them to tasks leaves to chance.
@@ -38,7 +41,9 @@ def shared_folder(spark: SparkSession) -> str:
 
 def new_run_folder(spark: SparkSession, job: str) -> str:
     """An unused path in the shared folder, for the outputs of one run of ``job``."""
-    return f"{shared_folder(spark)}/millwatch/{job}-{uuid.uuid4().hex}"
+    folder = f"{shared_folder(spark)}/millwatch/{job}-{uuid.uuid4().hex}"
+    _log.info("writing to %s", folder)
+    return folder
 
 
 def checkpointed(rows: DataFrame) -> DataFrame:
@@ -89,8 +94,8 @@ def collect_at_most(rows: DataFrame, max_rows: int, what: str) -> list[Row]:
     return collected
 
 
-def small_table(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> DataFrame:
+def small_table(spark: SparkSession, rows: Iterable[Sequence], schema: StructType | str) -> DataFrame:
     """A DataFrame of model-sized ``rows``. It travels as Arrow, so no Python worker is started."""
-    struct = StructType.fromDDL(schema)
+    struct = StructType.fromDDL(schema) if isinstance(schema, str) else schema
     records = [dict(zip(struct.names, row, strict=True)) for row in rows]
     return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(struct)), struct)

@@ -8,8 +8,12 @@ from __future__ import annotations
 
 import re
 import uuid
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
+
+from millwatch.runtime import small_table
 
 
 class Folder:
@@ -31,6 +35,10 @@ class Folder:
         file_system, path = self._resolve()
         return file_system.exists(path)
 
+    def is_file(self) -> bool:
+        file_system, path = self._resolve()
+        return file_system.getFileStatus(path).isFile()
+
     def names(self) -> list[str]:
         """The sorted names of the entries that are not hidden; none if the folder is absent."""
         file_system, path = self._resolve()
@@ -55,7 +63,7 @@ class Folder:
         if file_system.exists(target_path) or not file_system.rename(path, target_path):
             raise OSError(f"cannot publish {self.path} as {target.path}")
 
-    def publish(self, name: str, rows: DataFrame) -> bool:
+    def publish(self, name: str, rows: DataFrame, partition_by: Sequence[str] = ()) -> bool:
         """Write ``rows`` as the Parquet folder ``name``, unless that exists. True if it was written.
 
         Readers see all of the rows or none, and nothing that was published is ever replaced.
@@ -64,7 +72,7 @@ class Folder:
         if target.exists():
             return False
         staging = self.new_staging_folder()
-        rows.write.parquet(staging.path)
+        rows.write.partitionBy(*partition_by).parquet(staging.path)
         staging.move_to(target)
         return True
 
@@ -80,8 +88,8 @@ class OwnedFolder(Folder):
         super().__init__(spark, path)
         self._published: set[str] = set()
 
-    def publish(self, name: str, rows: DataFrame) -> bool:
-        written = super().publish(name, rows)
+    def publish(self, name: str, rows: DataFrame, partition_by: Sequence[str] = ()) -> bool:
+        written = super().publish(name, rows, partition_by)
         if written:
             self._published.add(name)
         return written
@@ -91,3 +99,10 @@ class OwnedFolder(Folder):
             file_system, path = (self / name)._resolve()
             file_system.delete(path, True)
             self._published.remove(name)
+
+
+def read_folders(spark: SparkSession, folders: Sequence[Folder], schema: StructType | str) -> DataFrame:
+    """The Parquet rows in ``folders``, of which there may be none."""
+    if not folders:
+        return small_table(spark, [], schema)
+    return spark.read.schema(schema).parquet(*(folder.literal_path for folder in folders))

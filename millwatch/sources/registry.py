@@ -11,6 +11,7 @@ together, and a failed training run leaves the earlier version in force.
 
 from __future__ import annotations
 
+import logging
 from collections import defaultdict
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
@@ -22,7 +23,9 @@ from pyspark.sql import functions as F
 
 from millwatch.model import Model, ModelError, Scaling
 from millwatch.runtime import collect_at_most, small_table
-from millwatch.sources.folders import Folder
+from millwatch.sources.folders import Folder, read_folders
+
+_log = logging.getLogger(__name__)
 
 MODEL_SCHEMA = (
     "model_name string, cluster_no int, center array<double>, threshold double, "
@@ -65,7 +68,9 @@ class Registry:
             (model.name, no, centers.get(no), model.thresholds.get(no), *scaling)
             for no in sorted({*centers, *model.thresholds})
         ]
-        return _append(self._folder(model.name), "version", small_table(self._spark, rows, MODEL_SCHEMA))
+        version = _append(self._folder(model.name), "version", small_table(self._spark, rows, MODEL_SCHEMA))
+        _log.info("published version %d of model %r in %s", version, model.name, self._root.path)
+        return version
 
     def import_tables(self, centers: DataFrame, thresholds: DataFrame) -> None:
         """Publish every model in a centre table and a threshold table, as it is, gaps included."""
@@ -104,12 +109,12 @@ class Registry:
     def deployments(self, sensor_name: str) -> list[Deployment]:
         """The sensor's deployments, oldest first. Only entries not seen before are read."""
         log = self._deployment_log(sensor_name)
-        paths = [(log / f"entry={number}").literal_path for number in log.numbers("entry")]
-        for path in paths:
-            if path not in self._deployments:
-                entry = self._spark.read.schema(_DEPLOYMENT_SCHEMA).parquet(path).first()
-                self._deployments[path] = Deployment(self.load(entry.model_name, entry.version), entry.effective_from)
-        return [self._deployments[path] for path in paths]
+        entries = [log / f"entry={number}" for number in log.numbers("entry")]
+        for entry in entries:
+            if entry.path not in self._deployments:
+                model_name, version, effective_from = read_folders(self._spark, [entry], _DEPLOYMENT_SCHEMA).first()
+                self._deployments[entry.path] = Deployment(self.load(model_name, version), effective_from)
+        return [self._deployments[entry.path] for entry in entries]
 
     def _deployment_log(self, sensor_name: str) -> Folder:
         return self._root / "deployments" / sensor_name
@@ -118,10 +123,8 @@ class Registry:
         return self._root / f"model={quote(name, safe='')}"
 
     def _read(self, versions: Sequence[tuple[str, int]]) -> DataFrame:
-        if not versions:
-            return small_table(self._spark, [], MODEL_SCHEMA)
-        paths = ((self._folder(name) / f"version={version}").literal_path for name, version in versions)
-        return self._spark.read.schema(MODEL_SCHEMA).parquet(*paths)
+        folders = [self._folder(name) / f"version={version}" for name, version in versions]
+        return read_folders(self._spark, folders, MODEL_SCHEMA)
 
 
 def collect_models(rows: DataFrame) -> dict[str, Model]:

@@ -11,8 +11,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from millwatch.runtime import small_table
-from millwatch.sources.folders import Folder, OwnedFolder
+from millwatch.sources.folders import Folder, OwnedFolder, read_folders
 
 
 class Sink(Protocol):
@@ -24,26 +23,30 @@ class Sink(Protocol):
 
 
 class AppendTable:
-    """An append-only Parquet table with one ``batch_id=N`` folder per batch."""
+    """An append-only Parquet table with one ``batch_id=N`` folder per batch, which ``partition_by`` subdivides."""
 
-    def __init__(self, spark: SparkSession, path: str, schema: str) -> None:
+    def __init__(self, spark: SparkSession, path: str, schema: str, partition_by: Sequence[str] = ()) -> None:
         self._folder = Folder(spark, path)
-        self._schema = schema
+        self._stored_schema = f"{schema}, batch_id bigint"
+        self._partition_by = partition_by
         self.columns = StructType.fromDDL(schema).names
 
     def write(self, rows: DataFrame, batch_id: int) -> None:
-        _publish_batch(self._folder, f"batch_id={batch_id}", rows.select(*self.columns))
+        _publish_batch(self._folder, f"batch_id={batch_id}", rows.select(*self.columns), self._partition_by)
 
     def last_batch_id(self) -> int | None:
         return max(self._folder.numbers("batch_id"), default=None)
 
     def read(self, from_batch: int = 0) -> DataFrame:
         """The stored rows. Batches before ``from_batch`` are not opened."""
-        spark = self._folder.spark
-        if not self._folder.exists():
-            return small_table(spark, [], self._schema)
-        batches = spark.read.schema(f"{self._schema}, batch_id bigint").parquet(self._folder.literal_path)
-        return batches.where(F.col("batch_id") >= from_batch).drop("batch_id")
+        return self._rows_in(self._folder).where(F.col("batch_id") >= from_batch).select(*self.columns)
+
+    def read_batch(self, batch_id: int) -> DataFrame:
+        """The rows of one batch, without listing the others."""
+        return self._rows_in(self._folder / f"batch_id={batch_id}").select(*self.columns)
+
+    def _rows_in(self, folder: Folder) -> DataFrame:
+        return read_folders(folder.spark, [folder] if folder.exists() else [], self._stored_schema)
 
 
 class _Span(NamedTuple):
@@ -144,11 +147,7 @@ class KeyedTable:
         return cover
 
     def _stored(self, spans: Sequence[_Span]) -> DataFrame:
-        spark = self._folder.spark
-        if not spans:
-            return small_table(spark, [], self._stored_schema)
-        paths = [(self._folder / span.name).literal_path for span in spans]
-        return spark.read.schema(self._stored_schema).parquet(*paths)
+        return read_folders(self._folder.spark, [self._folder / span.name for span in spans], self._stored_schema)
 
     def _winners(self, rows: DataFrame) -> DataFrame:
         best_first = Window.partitionBy(*self._key).orderBy(*map(F.desc, self._precedence))
@@ -191,8 +190,8 @@ class ConsolePreview:
         return None
 
 
-def _publish_batch(folder: Folder, name: str, rows: DataFrame) -> None:
-    if not folder.publish(name, rows):
+def _publish_batch(folder: Folder, name: str, rows: DataFrame, partition_by: Sequence[str] = ()) -> None:
+    if not folder.publish(name, rows, partition_by):
         # A replayed batch is stored already, but stateful operators upstream still have to see its rows.
         rows.write.format("noop").mode("append").save()
 
@@ -205,4 +204,4 @@ def write_result(rows: DataFrame, output_dir: str, name: str, partition_by: Sequ
     table = Folder(rows.sparkSession, output_dir) / name
     writer = rows.write.mode("overwrite").option("partitionOverwriteMode", "static")
     writer.partitionBy(*partition_by).parquet(table.path)
-    return rows.sparkSession.read.schema(rows.schema).parquet(table.literal_path)
+    return read_folders(rows.sparkSession, [table], rows.schema)

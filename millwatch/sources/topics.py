@@ -62,9 +62,10 @@ class FileTopic:
         return replace(self, files_per_batch=_ALL_FILES)
 
     def in_two_batches(self, spark: SparkSession, copy_dir: str) -> FileTopic:
-        """Half of the files at a time. A single file is first copied to ``copy_dir`` as several."""
-        topic, messages = self, self.snapshot(spark)
-        if len(messages.inputFiles()) == 1:
+        """Half of the files at a time. A topic that is a single file is first copied to ``copy_dir`` as several."""
+        topic = self
+        if Folder(spark, self.path).is_file():
+            messages = self.snapshot(spark)
             halves = messages.write.option("maxRecordsPerFile", math.ceil(messages.count() / 2))
             halves.mode("ignore").parquet(copy_dir)
             topic = FileTopic(copy_dir, spread=True)
@@ -142,14 +143,14 @@ class Replay:
     """Feeds an archive to a new topic one period at a time, to rehearse a stream on past traffic.
 
     ``period`` labels each message, for instance with its date of arrival. The archive is copied
-    once, and each delivery is a rename.
+    once, and each delivery is a rename. ``periods`` are those that no earlier run has delivered.
     """
 
     def __init__(self, spark: SparkSession, archive: FileTopic, period: Column, topic_dir: str) -> None:
         self.topic = FileTopic(topic_dir, spread=archive.spread)
         self._folder = Folder(spark, topic_dir)
-        self._waiting = self._folder.new_staging_folder()
-        archive.snapshot(spark).withColumn("period", period).write.partitionBy("period").parquet(self._waiting.path)
+        self._folder.publish("_waiting", archive.snapshot(spark).withColumn("period", period), partition_by=["period"])
+        self._waiting = self._folder / "_waiting"
         self.periods = [name.removeprefix("period=") for name in self._waiting.names()]
 
     def deliver(self, period: str) -> None:

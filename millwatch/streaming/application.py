@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Mapping
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -68,11 +70,11 @@ class Application:
             self.stop()
 
 
-def daily_volumes(**tables: DataFrame) -> DataFrame:
-    """For each named table and date of arrival, its rows and the messages behind them."""
-    messages = {name: table.select("arrived_at", "message_id") for name, table in tables.items()}
-    return (
-        labelled_union(messages, "sink")
-        .groupBy("sink", F.to_date("arrived_at").alias("arrival_date"))
-        .agg(F.count("*").alias("n_rows"), F.count_distinct("message_id").alias("n_messages"))
-    )
+def daily_volumes(landed: Mapping[str, DataFrame], anomalies: DataFrame) -> DataFrame:
+    """Per table and date of arrival, its rows and the messages behind them. ``landed`` holds tables by name."""
+    day, n_rows = F.to_date("arrived_at").alias("arrival_date"), F.count("*").alias("n_rows")
+    # Every landed message has an item 0, so counting those spares shuffling all message ids.
+    first_items = F.count_if(F.col("item_no") == 0).alias("n_messages")
+    volumes = {name: table.groupBy(day).agg(n_rows, first_items) for name, table in landed.items()}
+    volumes["anomalies"] = anomalies.groupBy(day).agg(n_rows, F.count_distinct("message_id").alias("n_messages"))
+    return labelled_union(volumes, "sink")

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -16,6 +17,8 @@ from millwatch.sensors import Sensor
 from millwatch.sources.sinks import AppendTable, Sink
 from millwatch.streaming.runner import StreamRun
 
+_log = logging.getLogger(__name__)
+
 _ORIGIN = "message_id bigint, item_no int, message_key string, sent_at timestamp_ntz, arrived_at timestamp_ntz"
 
 
@@ -86,8 +89,8 @@ def start_ingest(
 
     def handle_batch(batch: DataFrame, batch_id: int) -> None:
         with cached(batch):
-            counts = batch.agg(F.count_if(is_reading()), F.count_if(is_quarantined), F.count_if(is_anomaly))
-            n_readings, n_quarantined, n_anomalies = counts.first()
+            counts = batch.agg(F.count_if(is_reading()), F.count_if(is_quarantined), F.count_if(is_anomaly)).first()
+            n_readings, n_quarantined, n_anomalies = counts
             if strict:
                 require_no_rejects(batch, "message_id")
             # Anomalies go first, because someone is waiting for them.
@@ -98,5 +101,6 @@ def start_ingest(
                 (store or tables.landed).write(batch.where(is_reading()).select(*tables.landed.columns), batch_id)
             if n_quarantined:
                 tables.quarantine.write(batch.where(is_quarantined), batch_id)
+        _log.info("%s batch %d: %d readings, %d quarantined, %d anomalies", sensor.name, batch_id, *counts)
 
     return run.start(rows, handle_batch, tables.all)

@@ -3,8 +3,8 @@
 from __future__ import annotations
 
 from collections import defaultdict
-from dataclasses import dataclass
 from datetime import date
+from typing import NamedTuple
 
 import numpy as np
 from pyspark.sql import DataFrame, SparkSession
@@ -16,7 +16,7 @@ from millwatch.model import Model
 from millwatch.operators.kmeans import measure
 from millwatch.operators.scoring import of_own_cluster
 from millwatch.operators.thresholds import mean_distances
-from millwatch.runtime import cached, small_table
+from millwatch.runtime import small_table
 from millwatch.sensors import Sensor
 from millwatch.sources.sinks import AppendTable, KeyedTable
 from millwatch.streaming.ingest import scored_readings, usable_readings
@@ -47,8 +47,7 @@ def start_threshold_refresh(
     return run.upsert(means.withColumn("stored_threshold", of_own_cluster(stored)), table)
 
 
-@dataclass(frozen=True)
-class _Day:
+class _Day(NamedTuple):
     """The state after one date's update, and that date's readings per centre. One row per centre."""
 
     center: np.ndarray
@@ -70,7 +69,7 @@ class _Day:
         return _Day(centers, mass + counts, self.n_points + counts, counts, sums)
 
     def rows(self, arrival_date: date | None) -> list[tuple]:
-        columns = (column.tolist() for column in vars(self).values())
+        columns = (column.tolist() for column in self)
         return [(arrival_date, cluster_no, *row) for cluster_no, row in enumerate(zip(*columns))]
 
 
@@ -88,8 +87,8 @@ class DailyCenters:
         self._sensor = sensor
         self._model = model
         self._decay = decay
-        features = ", ".join(f"{name} double" for name in sensor.features)
-        self._vectors = AppendTable(spark, f"{output_dir}/vectors", f"arrival_date date, {features}")
+        vector_schema = ", ".join(["arrival_date date", *(f"{name} double" for name in sensor.features)])
+        self._vectors = AppendTable(spark, f"{output_dir}/vectors", vector_schema, partition_by=["arrival_date"])
         self.history = KeyedTable(spark, f"{output_dir}/centers", _DAY_SCHEMA, key=["arrival_date", "cluster_no"])
 
     def start(self, messages: DataFrame, run: StreamRun) -> StreamingQuery:
@@ -107,22 +106,22 @@ class DailyCenters:
     def _handle_batch(self, vectors: DataFrame, batch_id: int) -> None:
         if self.history.last_batch_id() == batch_id:
             return
-        with cached(vectors):
-            new_dates = {row.arrival_date for row in vectors.select("arrival_date").distinct().collect()}
-            if not new_dates:
-                return
-            self._vectors.write(vectors, batch_id)
-            first_date = min(new_dates)
-            stored, state = self._days_from(first_date)
-            rows = []
-            for day in sorted(new_dates | set(stored)):
-                source = self._vectors.read() if day in stored and day > first_date else vectors
-                totals = measure(source.where(F.col("arrival_date") == day).drop("arrival_date"), state.center)
-                counts, sums = np.array(totals.counts()), totals.coordinate_sums
-                if day in stored and day == first_date:
-                    counts, sums = counts + stored[day].day_count, sums + stored[day].day_sum
-                state = state.followed_by(counts, sums, self._decay)
-                rows += state.rows(day)
+        self._vectors.write(vectors, batch_id)
+        batch = self._vectors.read_batch(batch_id)
+        new_dates = {row.arrival_date for row in batch.select("arrival_date").distinct().collect()}
+        if not new_dates:
+            return
+        first_date = min(new_dates)
+        stored, state = self._days_from(first_date)
+        rows = []
+        for day in sorted(new_dates | set(stored)):
+            source = self._vectors.read() if day in stored and day > first_date else batch
+            totals = measure(source.where(F.col("arrival_date") == day).drop("arrival_date"), state.center)
+            counts, sums = np.array(totals.counts()), totals.coordinate_sums
+            if day in stored and day == first_date:
+                counts, sums = counts + stored[day].day_count, sums + stored[day].day_sum
+            state = state.followed_by(counts, sums, self._decay)
+            rows += state.rows(day)
         self.history.write(small_table(self._spark, rows, _DAY_SCHEMA).coalesce(1), batch_id)
 
     def _days_from(self, first_date: date) -> tuple[dict[date, _Day], _Day]:

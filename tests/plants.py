@@ -112,7 +112,7 @@ _ODD_VALUES = [
     *("null", "true", "[1.5]", '{"a": 1, "a": 2}', "NaN", "Infinity", "-Infinity", "1e400", "-2.5E-3", "1" + "0" * 45),
     *('"NaN"', '"Infinity"', '"-Infinity"', '"+INF"', '"nan"', '" NaN"', '"1e999"'),
     *('"7.5"', '"  7.5 "', '"+7"', '".5"', '"5."', '"-1E2"', '"1,5"', '"7 rpm"', '"7d"', '"0x10"', '""', '"."'),
-    *(r'"\t7"', r'"7\n"', r'"7"', '"٧"'),
+    *(r'"\t7"', r'"7\n"', r'"\u0037"', '"٧"'),
     *("+INF", "-INF", "+Infinity", "nan", "07", "+7", ".5", "5.", "'7'"),
 ]
 _ODD_IDS = ['"3"', "3.0", "3e0", "null", "true", "-0", str(2**63 - 1), str(2**63), str(-(2**63))]
@@ -120,12 +120,13 @@ _ODD_IDS = ['"3"', "3.0", "3e0", "null", "true", "-0", str(2**63 - 1), str(2**63
 ODD_PLC_TEXTS = [
     *(plc_with(speed=value) for value in _ODD_VALUES),
     *(plc_with(machine_id=value) for value in _ODD_IDS),
-    *(None, "", " \t\r\n", "\x0b", "﻿" + _GOOD, "boot ok", "null", "7", "NaN", '"text"', json.dumps(_GOOD)),
+    *(None, "", " \t\r\n", "\x0b", "\N{BYTE ORDER MARK}" + _GOOD, "boot ok", "null", "7", "NaN", '"text"', json.dumps(_GOOD)),
     *("[]", " [ ] trailing", "{}", "{,}", "}", "[", f"[{_GOOD},]", _GOOD[:-1], _GOOD[:40], f"[{_GOOD}, {_GOOD[:50]}"),
     *(_GOOD + _GOOD, f"{_GOOD}\r\n\n{_GOOD},\n[{_GOOD}, {_GOOD}]", f"[{_GOOD}] [{_GOOD}, 1] {{", f"\n {_GOOD} ]junk"),
-    *(f'[{_GOOD}, null, 5, "x", [{_GOOD}], {{}}, {plc_with("NaN")}, {_GOOD}]', f"[{_GOOD}, {plc_with(json.dumps('4'))}]"),
+    f'[{_GOOD}, null, 5, "x", [{_GOOD}], {{}}, {plc_with("NaN")}, {_GOOD}]',
+    f"[{_GOOD}, {plc_with(json.dumps('4'))}]",
     *('{"Machine Id": 3}', '{"value": null}', '{"value": "offline"}', '{"value": [1]}', _GOOD.replace('"', "'")),
-    *(_GOOD.replace("speed", "Speed"), _GOOD.replace("speed", r"speed"), _GOOD.replace("Machine Id", "machine id")),
+    *(_GOOD.replace("speed", "Speed"), _GOOD.replace("speed", r"sp\u0065ed"), _GOOD.replace("Machine", "machine")),
     plc_with('1, "speed": 12'),
     plc_with('1, "speed": "x"'),
     plc_with("NaN").replace("30.25", "null"),
@@ -151,12 +152,13 @@ def awkward_tables() -> dict[str, list[tuple]]:
     plc_live = _plc_series(rng, datetime(2025, 4, 3, 8), 300)
 
     def pi_values() -> list[float]:
-        return [rng.choice([0.0, 0.0, 1.5]), round(rng.gauss(22, 3), 1), rng.choice([0.0, 0.25]), round(rng.gauss(43, 4), 1)]
+        vibration, temperature = rng.choice([0.0, 0.0, 1.5]), round(rng.gauss(22, 3), 1)
+        return [vibration, temperature, rng.choice([0.0, 0.25]), round(rng.gauss(43, 4), 1)]
 
     def pi_json() -> str:
         return json.dumps(dict(zip(PI.message_schema.names, pi_values())))
 
-    ages = [timedelta(0), timedelta(0), timedelta(minutes=10), timedelta(minutes=10, microseconds=1), timedelta(minutes=-1)]
+    ages = [timedelta(seconds=seconds) for seconds in (0, 0, 600, 600.000001, -60)]
     pi_history = [(machine, time - rng.choice(ages), pi_values()) for machine, time, _ in plc_history[::3]]
     pi_history += [(7, datetime(1969, 12, 31, 23, 59, 59), pi_values()), (7, datetime(1970, 1, 1), pi_values())]
 
@@ -182,7 +184,7 @@ def awkward_tables() -> dict[str, list[tuple]]:
 
 def _plc_series(rng: random.Random, start: datetime, n_rows: int) -> list[tuple[int, datetime, list[float]]]:
     """Bursts of readings in which machine 7 has about half of the rows."""
-    steps = [timedelta(0)] * 3 + [timedelta(seconds=20, microseconds=7)] * 4 + [timedelta(minutes=5), timedelta(minutes=7)]
+    steps = [timedelta(seconds=seconds) for seconds in [0] * 3 + [20.000007] * 4 + [300, 420]]
     pauses = [timedelta(hours=hours) for hours in (0, 0, 0, 1, 24)] + [timedelta(hours=24, microseconds=1)]
     clocks, rows = {}, []
     while len(rows) < n_rows:
@@ -226,4 +228,4 @@ def _sent(rng: random.Random, texts: list[tuple]) -> list[tuple]:
     ]
     deliveries += rng.sample(deliveries, 40) + [deliveries[5]] * 25 + [(None, texts[0][1], texts[0][1], None)] * 2
     rng.shuffle(deliveries)
-    return [(no, key, sent_at, time + rng.choice(lags), text) for no, (key, sent_at, time, text) in enumerate(deliveries)]
+    return [(no, key, sent, time + rng.choice(lags), text) for no, (key, sent, time, text) in enumerate(deliveries)]

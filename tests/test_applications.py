@@ -7,8 +7,10 @@ from pathlib import Path
 
 import pytest
 from pyspark.errors import StreamingQueryException
+from pyspark.ml.clustering import KMeans
+from pyspark.mllib.clustering import KMeansModel
 
-from millwatch import PI, PLC, ModelError
+from millwatch import PI, PLC, Model, ModelError
 from millwatch.cli import main
 from millwatch.plans import streams
 from millwatch.runtime import small_table
@@ -79,6 +81,24 @@ def test_training_and_streaming_from_the_command_line(spark, live_plant, tmp_pat
     assert "[99.0, 99.0," in capsys.readouterr().out
 
 
+def test_models_saved_by_mllib_are_imported_with_their_own_thresholds(spark, tmp_path):
+    models, thresholds, registry = (str(tmp_path / name) for name in ("models", "thresholds", "registry"))
+    KMeansModel([[1.0, 2.0], [3.0, 4.0], [5.0, 6.0]]).save(spark.sparkContext, f"{models}/press")
+    fitted = KMeans(k=2, seed=1).fit(spark.range(2).selectExpr("array(double(id)) AS features"))
+    fitted.save(f"{models}/lathe")
+    for name, rows in (("press", [(0, 0.5), (2, 1.5)]), ("lathe", [(1, 2.5)])):
+        with pytest.raises(SystemExit, match="is incomplete"):
+            main(["import", models, thresholds, registry])
+        small_table(spark, rows, "cluster int, threshold double").write.parquet(f"{thresholds}/{name}")
+    assert Registry(spark, registry).names() == []
+
+    main(["import", models, thresholds, registry])
+    assert Registry(spark, registry).load_all() == {
+        "press": Model("press", [[1.0, 2.0], [3.0, 4.0], [5.0, 6.0]], {0: 0.5, 2: 1.5}),
+        "lathe": Model("lathe", [list(center) for center in fitted.clusterCenters()], {1: 2.5}),
+    }
+
+
 def test_a_job_takes_its_parameters_as_options(spark, awkward_plant, tmp_path):
     main(["run", "multiplier_sweep", awkward_plant.dir, "--multipliers", "2", "2.5", "--save", str(tmp_path / "out")])
     assert sorted(row.multiplier for row in spark.read.parquet(str(tmp_path / "out")).collect()) == [2, 2, 2.5, 2.5]

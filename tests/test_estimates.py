@@ -35,7 +35,8 @@ def test_distance_quantiles(spark, plant):
 
 def test_sensor_ranges(spark, plant):
     cells = [(row.machine_id, name, vars(row)[name]) for row in plant.rows("plc_readings") for name in plain.PLC_NAMES]
-    groups = plain.grouped((cell for cell in cells if cell[0] is not None and plain.is_finite(cell[2])), lambda c: c[:2])
+    finite = [cell for cell in cells if cell[0] is not None and plain.is_finite(cell[2])]
+    groups = plain.grouped(finite, lambda cell: cell[:2])
     rows = machines.approx_machine_sensor_ranges(spark, plant.dir).collect()
     assert sorted(row[:3] for row in rows) == sorted((*key, len(group)) for key, group in groups.items())
     for row in rows:

@@ -46,7 +46,8 @@ def test_strict_mode_fails_on_bad_input_only(spark, awkward_plant, idle_plant):
 
 def test_quoted_number_recovery(spark, plant):
     readings = plain.topic_readings(plant.rows("plc_messages"), quoted=True)
-    expected = [(r.message_id, r.item_no, r.machine_id, *r.vector, r.n_quoted) for r in readings if r.is_usable and r.n_quoted]
+    recovered = [reading for reading in readings if reading.is_usable and reading.n_quoted]
+    expected = [(r.message_id, r.item_no, r.machine_id, *r.vector, r.n_quoted) for r in recovered]
     assert_same_rows(inputs.plc_quoted_number_recovery(spark, plant.dir), expected)
 
 
@@ -69,7 +70,8 @@ def test_document_vectors_from_a_folder(spark, idle_plant, tmp_path):
     (nested / "array.json").write_text(f"[\n{plc_with('1')},\n{plc_with('2')}\n]")
     (nested.parent / "lines.json").write_text(f"{plc_with('3')}\n{plc_with('4')}\n")
 
-    result = inputs.document_feature_vectors(spark, idle_plant.dir, input_dir=str(nested.parent), output_dir=str(tmp_path))
+    folders = {"input_dir": str(nested.parent), "output_dir": str(tmp_path)}
+    result = inputs.document_feature_vectors(spark, idle_plant.dir, **folders)
     assert sorted(row.features[1] for row in result.collect()) == [1, 2, 3]
     (reject,) = spark.read.parquet(str(tmp_path / "rejected_documents")).collect()
     assert reject.file_path.endswith("line [2]/a+b 100%.json") and reject.reason == "malformed"
@@ -109,7 +111,8 @@ def test_schema_inference(spark, plant):
             return "long"
         if values and kinds <= {int, float}:
             return "double"
-        return {bool: "boolean", dict: "struct", list: "array"}.get(kinds.pop(), "string") if len(kinds) == 1 else "string"
+        names = {bool: "boolean", dict: "struct", list: "array"}
+        return names.get(kinds.pop(), "string") if len(kinds) == 1 else "string"
 
     found = [member for file in plant.rows("plc_documents") for member in members_by_parent(file.content)]
     expected = []

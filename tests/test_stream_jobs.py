@@ -30,7 +30,8 @@ def placed(readings):
 
 
 def plc_anomalies(plant):
-    return [(r.message_id, r.item_no, r.machine_id, r.vector, r.cluster_no, r.distance) for r in scored(plant) if r.is_anomaly]
+    flagged = [reading for reading in scored(plant) if reading.is_anomaly]
+    return [(r.message_id, r.item_no, r.machine_id, r.vector, r.cluster_no, r.distance) for r in flagged]
 
 
 def pi_anomalies(plant):
@@ -57,7 +58,8 @@ def volumes(plant):
 
 
 def latest_readings(plant):
-    landed = [(r.machine_id, r.read_at, 0, r.reading_id, 0, r.vector) for r in plain.landed_vectors(plant.rows("plc_readings"))]
+    history = plain.landed_vectors(plant.rows("plc_readings"))
+    landed = [(r.machine_id, r.read_at, 0, r.reading_id, 0, r.vector) for r in history]
     streamed = [(r.machine_id, r.sent_at, 1, r.message_id, r.item_no, r.vector) for r in scored(plant)]
     candidates = [row for row in landed + streamed if None not in row[:2]]
     winners = map(max, plain.grouped(candidates, lambda row: row[0]).values())
@@ -65,7 +67,7 @@ def latest_readings(plant):
 
 
 def traffic(plant):
-    intervals = plain.grouped(plant.rows("plc_messages"), lambda message: floor(message.arrived_at, timedelta(seconds=2)))
+    intervals = plain.grouped(plant.rows("plc_messages"), lambda m: floor(m.arrived_at, timedelta(seconds=2)))
     for start, messages in intervals.items():
         usable = [reading.is_usable for reading in plain.topic_readings(messages)]
         yield start, len(messages), sum(not plain.items_of(m.payload) for m in messages), len(usable), sum(usable)
@@ -73,7 +75,7 @@ def traffic(plant):
 
 def lags(plant):
     for topic in ("plc", "pi"):
-        hours = plain.grouped(plant.rows(f"{topic}_messages"), lambda message: floor(message.arrived_at, timedelta(hours=1)))
+        hours = plain.grouped(plant.rows(f"{topic}_messages"), lambda m: floor(m.arrived_at, timedelta(hours=1)))
         for hour, messages in hours.items():
             micros = [(m.arrived_at - m.sent_at) // timedelta(microseconds=1) for m in messages if m.sent_at]
             n_ahead, n_late = sum(lag < 0 for lag in micros), sum(lag > 600e6 for lag in micros)
@@ -170,6 +172,14 @@ def run_in_parts(spark, job, folder, n_parts=2, in_arrival_order=False):
     return plant, result
 
 
+def forget_second_batch(output_dir):
+    """Without its commit mark the batch runs again, as after a crash that follows its writes."""
+    marks = list((output_dir / "progress").glob("*/commits/*1*"))
+    assert marks
+    for mark in marks:
+        mark.unlink()
+
+
 @each_resumable_job
 def test_job_in_one_go(spark, sample_plant, job):
     expected = list(RESUMABLE_JOBS[job](sample_plant))
@@ -184,11 +194,7 @@ def test_job_resumed_and_then_replayed(spark, tmp_path, job):
     assert expected
     assert_same_rows(result, expected)
 
-    # Without its commit mark the last batch runs again, as after a crash that follows its writes.
-    marks = list((tmp_path / "out" / "progress").glob("*/commits/*1*"))
-    assert marks
-    for mark in marks:
-        mark.unlink()
+    forget_second_batch(tmp_path / "out")
     assert_same_rows(job(spark, plant.dir, output_dir=str(tmp_path / "out")), expected)
 
 
@@ -216,13 +222,14 @@ def test_retries_are_recognized_across_restarts(spark, tmp_path):
 
 
 def test_landing_across_a_restart(spark, plant, tmp_path):
-    expected = [(r.message_id, r.item_no, r.machine_id, *r.vector) for r in plain.topic_readings(plant.rows("plc_messages"))]
+    readings = plain.topic_readings(plant.rows("plc_messages"))
+    expected = [(r.message_id, r.item_no, r.machine_id, *r.vector) for r in readings]
     for _ in range(2):
         assert_same_rows(streams.stream_plc_land_restart(spark, plant.dir, output_dir=str(tmp_path)), expected)
         assert sorted(path.name for path in (tmp_path / "plc_landed").iterdir()) == ["batch_id=0", "batch_id=1"]
 
 
-def test_model_switch(spark, plant):
+def test_model_switch(spark, plant, tmp_path):
     expected = [
         (r.message_id, r.item_no, r.machine_id, name, r.cluster_no, r.distance)
         for name in ("plc_live", "plc_candidate")
@@ -230,7 +237,9 @@ def test_model_switch(spark, plant):
         if r.is_anomaly and (r.arrived_at < datetime(2025, 4, 3, 12)) == (name == "plc_live")
     ]
     assert {row[3] for row in expected} == {"plc_live", "plc_candidate"}
-    assert_same_rows(streams.stream_model_reload(spark, plant.dir), expected)
+    assert_same_rows(streams.stream_model_reload(spark, plant.dir, output_dir=str(tmp_path)), expected)
+    forget_second_batch(tmp_path)
+    assert_same_rows(streams.stream_model_reload(spark, plant.dir, output_dir=str(tmp_path)), expected)
 
 
 def test_training_then_scoring(spark, plant):
@@ -238,8 +247,9 @@ def test_training_then_scoring(spark, plant):
     trained, streamed = plain.document_vectors(plant.rows("plc_documents")), plain.matrix(scored(plant))
     centers = [row.center for row in rows]
     clusters = plain.clusters(trained, centers)
+    limit = 3 * clusters[0][3]
     expected = [
-        (no, center, threshold, len(distances), int((distances > 3 * clusters[0][3]).sum()), len(trained), len(streamed))
+        (no, center, threshold, len(distances), int((distances > limit).sum()), len(trained), len(streamed))
         for (no, center, _, threshold), distances in zip(clusters, plain.cluster_distances(streamed, centers))
     ]
     assert len(rows) == 6

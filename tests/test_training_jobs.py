@@ -86,7 +86,7 @@ def test_farthest_first(spark, plant):
         _, distances = plain.nearest(points, [points[place] for place, _ in picks])
         picks.append((distances.argmax(), float(distances.max())))
     clusters = plain.clusters(points, [points[place] for place, _ in picks])
-    expected = [(no, rows[place].reading_id, center, gap, n) for (place, gap), (no, center, n, _) in zip(picks, clusters)]
+    expected = [(no, rows[at].reading_id, center, gap, n) for (at, gap), (no, center, n, _) in zip(picks, clusters)]
     assert_same_rows(training.farthest_first_centers(spark, plant.dir), expected)
 
 
@@ -104,13 +104,14 @@ def test_trimmed_retraining(spark, plant):
     labels, distances, kept = trim()
     expected = []
     for no, center in enumerate(centers.tolist()):
-        kept_distances = distances[(labels == no) & kept]
-        expected.append((no, center, int((labels == no).sum()), len(kept_distances), plain.mean_or_none(kept_distances)))
+        within = distances[(labels == no) & kept]
+        expected.append((no, center, int((labels == no).sum()), len(within), plain.mean_or_none(within)))
     assert_same_rows(training.trimmed_retrain(spark, plant.dir), expected)
 
 
 def machine_models(plant, n_rounds):
-    once = {row.reading_id: row for row in plain.landed_vectors(plant.rows("plc_readings")) if row.machine_id is not None}
+    usable = plain.landed_vectors(plant.rows("plc_readings"))
+    once = {row.reading_id: row for row in usable if row.machine_id is not None}
     for machine_id, rows in plain.grouped(once.values(), lambda row: row.machine_id).items():
         points = plain.matrix(rows)
         centers, _ = plain.lloyd(points, plain.first_distinct(points, 3), n_rounds, tolerance=-1)
@@ -175,13 +176,15 @@ def test_standardized_model_scores_as_it_was_trained(spark, plant, tmp_path):
     assert np.allclose([rows[0].feature_means, rows[0].feature_stddevs], [raw.mean(axis=0), raw.std(axis=0)])
     assert [row.n_anomalies for row in rows] == anomaly_counts(points, centers, rows[0].threshold)
 
-    scored = score(read_table(spark, plant.dir, "plc_readings"), saved(spark, tmp_path, "plc_standardized"), PLC.features)
+    model = saved(spark, tmp_path, "plc_standardized")
+    scored = score(read_table(spark, plant.dir, "plc_readings"), model, PLC.features)
     assert scored.where("is_anomaly").count() == sum(row.n_anomalies for row in rows)
 
 
 def test_pi_model(spark, plant, tmp_path):
     points = plain.matrix(plain.landed_vectors(plant.rows("pi_readings"), PI.features))
-    centers = assert_sound_model(training.train_pi_model(spark, plant.dir, output_dir=str(tmp_path)).collect(), points, 4)
+    rows = training.train_pi_model(spark, plant.dir, output_dir=str(tmp_path)).collect()
+    centers = assert_sound_model(rows, points, 4)
     assert saved(spark, tmp_path, "pi_live").centers == centers
 
 
@@ -200,7 +203,8 @@ def test_holdout_validation(spark, plant):
     train, test = (plain.matrix(row for row in timed if (row.read_at < split) == early) for early in (True, False))
     rows = training.holdout_validation(spark, plant.dir, test_from=split).collect()
     centers = assert_sound_model(rows, train, 6, ("cluster_no", "center", "n_train", "threshold"))
-    assert_same_rows([(r.cluster_no, r.center, r.n_test, r.test_mean_distance) for r in rows], plain.clusters(test, centers))
+    tested = [(row.cluster_no, row.center, row.n_test, row.test_mean_distance) for row in rows]
+    assert_same_rows(tested, plain.clusters(test, centers))
     assert [row.n_train_anomalies for row in rows] == anomaly_counts(train, centers, rows[0].threshold)
     assert [row.n_test_anomalies for row in rows] == anomaly_counts(test, centers, rows[0].threshold)
     assert {(row.total_train, row.total_test) for row in rows} == {(len(train), len(test))}
