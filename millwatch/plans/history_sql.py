@@ -26,17 +26,24 @@ def distance(center: str = "center", sensor: Sensor = PLC) -> str:
     return f"sqrt({' + '.join(f'{gap} * {gap}' for gap in gaps)})"
 
 
+def nearest(sensor: Sensor = PLC) -> str:
+    """An aggregate over a reading's centres: the least ``distance`` and its ``cluster_no``, the lowest on ties."""
+    return f"min(struct_pack(distance := {distance(sensor=sensor)}, cluster_no := cluster_no))"
+
+
 def scored(model_name: str = "plc_live", once: bool = False, sensor: Sensor = PLC) -> str:
     """The usable readings with cluster, distance, thresholds and flag; with ``once``, without replayed rows."""
     is_usable = " AND ".join(f"isfinite({name})" for name in sensor.features)
     return f"""(
         WITH usable AS (SELECT {"DISTINCT" if once else ""} * FROM {sensor.name}_readings WHERE {is_usable}),
+        centers AS (SELECT * FROM {CENTERS} WHERE model_name = '{model_name}'),
         nearest AS (
-            SELECT reading_id, cluster_no, center, threshold0, own_threshold, {distance(sensor=sensor)} AS distance
-            FROM usable JOIN {CENTERS} ON model_name = '{model_name}'
-            QUALIFY row_number() OVER (PARTITION BY reading_id ORDER BY distance, cluster_no) = 1
+            SELECT reading_id, unnest({nearest(sensor)})
+            FROM usable JOIN model_centers ON model_name = '{model_name}'
+            GROUP BY reading_id
         )
-        SELECT *, distance > 3 * threshold0 AS is_anomaly FROM usable JOIN nearest USING (reading_id)
+        SELECT *, distance > 3 * threshold0 AS is_anomaly
+        FROM usable JOIN nearest USING (reading_id) JOIN centers USING (cluster_no)
     )"""
 
 

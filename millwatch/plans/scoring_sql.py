@@ -10,6 +10,7 @@ from millwatch.plans.history_sql import (
     SCORED_ONCE,
     by_feature,
     distance,
+    nearest,
     scored,
 )
 from millwatch.sensors import PI
@@ -50,9 +51,9 @@ SCORE_ALL_MODELS = f"""
 WITH centers AS (SELECT * FROM {CENTERS} WHERE len(center) = 6),
 usable AS (SELECT *, count(*) AS copies FROM plc_readings WHERE {IS_USABLE} GROUP BY ALL),
 nearest AS (
-    SELECT model_name, cluster_no, copies, {distance()} AS distance
-    FROM usable JOIN centers ON true
-    QUALIFY row_number() OVER (PARTITION BY reading_id, model_name ORDER BY distance, cluster_no) = 1
+    SELECT model_name, copies, unnest({nearest()})
+    FROM usable JOIN model_centers ON len(center) = 6
+    GROUP BY reading_id, copies, model_name
 )
 SELECT model_name, cluster_no,
     coalesce(sum(copies), 0)::BIGINT AS n_points,

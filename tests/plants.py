@@ -120,7 +120,8 @@ _ODD_IDS = ['"3"', "3.0", "3e0", "null", "true", "-0", str(2**63 - 1), str(2**63
 ODD_PLC_TEXTS = [
     *(plc_with(speed=value) for value in _ODD_VALUES),
     *(plc_with(machine_id=value) for value in _ODD_IDS),
-    *(None, "", " \t\r\n", "\x0b", "\N{BYTE ORDER MARK}" + _GOOD, "boot ok", "null", "7", "NaN", '"text"', json.dumps(_GOOD)),
+    *(None, "", " \t\r\n", "\x0b", "\N{BYTE ORDER MARK}" + _GOOD),
+    *("boot ok", "null", "7", "NaN", '"text"', json.dumps(_GOOD)),
     *("[]", " [ ] trailing", "{}", "{,}", "}", "[", f"[{_GOOD},]", _GOOD[:-1], _GOOD[:40], f"[{_GOOD}, {_GOOD[:50]}"),
     *(_GOOD + _GOOD, f"{_GOOD}\r\n\n{_GOOD},\n[{_GOOD}, {_GOOD}]", f"[{_GOOD}] [{_GOOD}, 1] {{", f"\n {_GOOD} ]junk"),
     f'[{_GOOD}, null, 5, "x", [{_GOOD}], {{}}, {plc_with("NaN")}, {_GOOD}]',
