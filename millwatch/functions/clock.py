@@ -6,7 +6,7 @@ daylight-saving changes. These expressions use plain intervals and do not.
 
 from __future__ import annotations
 
-from datetime import datetime, timedelta
+from datetime import date, datetime, timedelta
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -19,6 +19,10 @@ def timestamp(moment: datetime) -> Column:
     return F.expr(f"TIMESTAMP_NTZ '{moment.isoformat(sep=' ')}'")
 
 
+def calendar_date(day: date) -> Column:
+    return F.expr(f"DATE '{day.isoformat()}'")
+
+
 def duration(span: timedelta) -> str:
     """``span`` in the form that windows and watermarks take."""
     return f"{span // _MICROSECOND} microseconds"

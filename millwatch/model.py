@@ -2,8 +2,10 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
+from itertools import chain
 
 Vector = Sequence[float]
 
@@ -40,6 +42,9 @@ class Model:
             raise ModelError(f"model {self.name!r} has no centres")
         if len({len(center) for center in self.centers}) > 1:
             raise ModelError(f"the centres of model {self.name!r} differ in length")
+        # An infinite threshold would silence every alert.
+        if not all(map(math.isfinite, chain(*self.centers, self.thresholds.values()))):
+            raise ModelError(f"model {self.name!r} is not finite: some training readings are too large to square")
 
     @property
     def n_features(self) -> int:
@@ -47,9 +52,7 @@ class Model:
 
     def require_features(self, features: Sequence[str]) -> None:
         if len(features) != self.n_features:
-            raise ModelError(
-                f"model {self.name!r} has {self.n_features} features, the readings have {len(features)}"
-            )
+            raise ModelError(f"model {self.name!r} has {self.n_features} features, the readings have {len(features)}")
 
 
 @dataclass(frozen=True)

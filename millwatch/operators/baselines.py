@@ -34,6 +34,8 @@ def beyond_machine_baseline(assigned: DataFrame, multiplier: float = DEFAULT_RUL
     return (
         join_group_values(rows, baselines, group, "n_rows")
         .where(F.col("distance") > multiplier * F.col("baseline"))
+        # In a group this small, only rounding could lift a reading over the limit.
+        .where(F.col("n_baseline") > multiplier)
         .select(*rows.columns, "baseline", "n_baseline")
         .distinct()
     )

@@ -6,6 +6,7 @@ size, which makes that the main operating mode and never a handful of outliers.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 
 import numpy as np
@@ -16,7 +17,7 @@ from pyspark.sql import functions as F
 
 from millwatch.functions.numbers import NOISE, population_variance
 from millwatch.functions.vectors import standardized
-from millwatch.model import Scaling
+from millwatch.model import ModelError, Scaling
 from millwatch.operators.kmeans import TOLERANCE, Clustering, measure, settle_all
 from millwatch.operators.scoring import scorable
 from millwatch.operators.seeding import farthest_row, random_start
@@ -71,7 +72,10 @@ def fit_scaling(points: DataFrame) -> Scaling:
     """The mean and population standard deviation of each feature."""
     means = F.array(*map(F.avg, points.columns))
     stddevs = F.array(*(F.sqrt(population_variance(name)) for name in points.columns))
-    return Scaling(*points.agg(means, stddevs).first())
+    scaling = Scaling(*points.agg(means, stddevs).first())
+    if not all(math.isfinite(stddev or 0) for stddev in scaling.stddevs):
+        raise ModelError("cannot standardize: some training readings are too large to square")
+    return scaling
 
 
 def fit_on_sample(

@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from millwatch.functions.clock import calendar_date
 from millwatch.functions.vectors import standardized
 from millwatch.model import Model
 from millwatch.operators.kmeans import measure
@@ -116,7 +117,8 @@ class DailyCenters:
         rows = []
         for day in sorted(new_dates | set(stored)):
             source = self._vectors.read() if day in stored and day > first_date else batch
-            totals = measure(source.where(F.col("arrival_date") == day).drop("arrival_date"), state.center)
+            points = source.where(F.col("arrival_date") == calendar_date(day)).drop("arrival_date")
+            totals = measure(points, state.center)
             counts, sums = np.array(totals.counts()), totals.coordinate_sums
             if day in stored and day == first_date:
                 counts, sums = counts + stored[day].day_count, sums + stored[day].day_sum
@@ -126,10 +128,10 @@ class DailyCenters:
 
     def _days_from(self, first_date: date) -> tuple[dict[date, _Day], _Day]:
         """The stored dates from ``first_date`` on, and the state just before it."""
-        history = self.history.read()
-        eve = history.where(F.col("arrival_date") < first_date).agg(F.max("arrival_date")).scalar()
+        history, first = self.history.read(), calendar_date(first_date)
+        eve = history.where(F.col("arrival_date") < first).agg(F.max("arrival_date")).scalar()
         by_date = defaultdict(list)
-        for row in sorted(history.where(F.col("arrival_date") >= F.coalesce(eve, F.lit(first_date))).collect()):
+        for row in sorted(history.where(F.col("arrival_date") >= F.coalesce(eve, first)).collect()):
             by_date[row.arrival_date].append(row[2:])
         days = {day: _Day(*map(np.array, zip(*rows))) for day, rows in by_date.items()}
         has_eve = bool(days) and min(days) < first_date

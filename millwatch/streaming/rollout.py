@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import logging
 import math
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
@@ -25,6 +26,8 @@ from millwatch.sources.sinks import KeyedTable
 from millwatch.streaming.ingest import TopicTables
 from millwatch.streaming.runner import StreamRun
 
+_log = logging.getLogger(__name__)
+
 _DRIFT_LOG_SCHEMA = (
     "batch_no bigint, first_arrival timestamp_ntz, last_arrival timestamp_ntz, model_version int, "
     "n_scored bigint, n_anomalies bigint, drift_ratio double, n_retrained bigint, next_version int, "
@@ -148,9 +151,9 @@ class SelfRetrainingScorer:
         self._features = tables.sensor.features
         self._policy = policy
         self._rule = rule
-        self._log = KeyedTable(spark, log_path, _DRIFT_LOG_SCHEMA, key=["batch_no"])
+        self._drift_log = KeyedTable(spark, log_path, _DRIFT_LOG_SCHEMA, key=["batch_no"])
 
-        last = self._log.read().orderBy(F.desc("batch_no")).first()
+        last = self._drift_log.read().orderBy(F.desc("batch_no")).first()
         self._model = registry.load(model_name, last.next_version if last else None)
         self._model.require_features(self._features)
         self._version = last.next_version if last else registry.versions(model_name)[-1]
@@ -158,16 +161,16 @@ class SelfRetrainingScorer:
 
     def start(self, messages: DataFrame, run: StreamRun) -> StreamingQuery:
         # Pins the starting version, in case the first batch publishes a model and then fails.
-        self._log.seed(self._as_table(_LogEntry(batch_no=-1, next_version=self._version)))
+        self._drift_log.seed(self._as_table(_LogEntry(batch_no=-1, next_version=self._version)))
         parsed = parse_readings(messages, self._tables.sensor)
-        return run.start(parsed, self._handle_batch, [*self._tables.all, self._log])
+        return run.start(parsed, self._handle_batch, [*self._tables.all, self._drift_log])
 
     def log(self) -> DataFrame:
         """Per batch: the version that scored it, its alerts, the drift if judged, and any retraining."""
-        return self._log.read().where("batch_no >= 0").drop("pending")
+        return self._drift_log.read().where("batch_no >= 0").drop("pending")
 
     def _handle_batch(self, parsed: DataFrame, batch_id: int) -> None:
-        if self._log.last_batch_id() == batch_id:
+        if self._drift_log.last_batch_id() == batch_id:
             return
         batch = self._land_and_score(parsed, batch_id)
         evidence = _Evidence(*batch.evidence)
@@ -176,8 +179,11 @@ class SelfRetrainingScorer:
         if evidence.n_readings and pending.n_readings >= self._policy.min_readings:
             drift_ratio, pending = pending.drift_ratio, _Evidence()
             if drift_ratio > self._policy.max_ratio:
-                model, n_retrained = self._retrain(batch.last_arrival, batch_id)
-                version = self._registry.publish(model)
+                try:
+                    model, n_retrained = self._retrain(batch.last_arrival, batch_id)
+                    version = self._registry.publish(model)
+                except ModelError as error:
+                    _log.warning("retraining failed, so version %d goes on scoring: %s", version, error)
 
         entry = _LogEntry(
             batch_no=batch_id,
@@ -191,7 +197,7 @@ class SelfRetrainingScorer:
             next_version=version,
             pending=pending,
         )
-        self._log.write(self._as_table(entry), batch_id)
+        self._drift_log.write(self._as_table(entry), batch_id)
         self._model, self._version, self._pending = model, version, pending
 
     def _land_and_score(self, parsed: DataFrame, batch_id: int) -> Row:

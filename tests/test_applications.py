@@ -224,18 +224,18 @@ def test_a_stream_job_takes_its_own_locations(spark, live_plant, tmp_path):
     assert (tmp_path / "checkpoint_dir" / "commits" / "0").exists()
 
 
-def test_drift_brings_a_new_model_that_outlives_a_restart(spark, live_plant, tmp_path):
+def test_drift_brings_a_new_model_that_outlives_restarts_and_failed_retraining(spark, live_plant, tmp_path):
     registry = seeded_registry(spark, live_plant.dir, str(tmp_path / "models"))
     history, tables = landed_readings(spark, live_plant.dir, PLC), TopicTables(spark, str(tmp_path), PLC)
     policy = DriftPolicy(min_readings=10, lookback=timedelta(hours=1))
-    for day, level in enumerate([10.0, 14.0, 14.0]):
+    for day, level in enumerate([10.0, 14.0, 14.0, 1e200]):
         payloads = [plc_json(1, [level + noise] * 6) for noise in (-0.5, 0.5)] * 5
         send(live_plant, *payloads, sent_at=NOON + timedelta(days=day))
         scorer = SelfRetrainingScorer(spark, registry, "plc_live", history, tables, str(tmp_path / "log"), policy)
         scorer.start(topic(live_plant).read(spark), catching_up(tmp_path)).awaitTermination()
 
     log = scorer.log().select("batch_no", "model_version", "n_anomalies", "n_retrained", "next_version")
-    assert_same_rows(log, [(0, 1, 0, 0, 1), (1, 1, 10, 10, 2), (2, 2, 0, 0, 2)])
+    assert_same_rows(log, [(0, 1, 0, 0, 1), (1, 1, 10, 10, 2), (2, 2, 0, 0, 2), (3, 2, 10, 0, 2)])
     assert registry.load("plc_live").centers[0] == [14.0] * 6
 
 

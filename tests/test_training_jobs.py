@@ -7,7 +7,7 @@ from datetime import datetime
 import numpy as np
 import pytest
 
-from millwatch import PI, PLC
+from millwatch import PI, PLC, ModelError
 from millwatch.operators.machine_models import fit_per_machine
 from millwatch.operators.scoring import score
 from millwatch.plans import scoring, training
@@ -15,6 +15,7 @@ from millwatch.sources.registry import Registry
 from millwatch.sources.tables import read_table
 from tests import brute_force as plain
 from tests.compare import assert_same_rows
+from tests.plants import Plant, plc_json
 
 
 def history(plant) -> np.ndarray:
@@ -61,6 +62,14 @@ def test_retraining_replaces_one_model_only(spark, plant):
     assert_same_rows(training.retrain_and_replace_model(spark, plant.dir), others.fetchall() + retrained)
 
 
+def test_a_retraining_that_overflows_leaves_the_earlier_model(spark, tmp_path):
+    files = [(no, f"{no}.json", plc_json(1, [value] * 6)) for no, value in enumerate([1e200, -1e200, 3e200])]
+    plant = Plant.build(tmp_path / "plant", plc_documents=files)
+    with pytest.raises(ModelError, match="too large"), np.errstate(over="ignore"):
+        training.retrain_and_replace_model(spark, plant.dir, output_dir=str(tmp_path))
+    assert saved(spark, tmp_path, "plc_live") == plant.model("plc_live")
+
+
 def test_fixed_start(spark, plant, tmp_path):
     points = history(plant)
     centers, n_rounds = plain.lloyd(points, plain.first_distinct(points, 6), 20)
