@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from millwatch.functions.numbers import denoised, is_finite, population_variance
-from millwatch.functions.records import record
+from millwatch.functions.records import evaluated_once, record
 from millwatch.functions.vectors import squared_norm
 from millwatch.model import DEFAULT_RULE, Vector
 from millwatch.operators.nearest import nearest_in_each
@@ -62,7 +62,7 @@ def beyond_cluster_spread(
     scaled = (
         rows.join(F.broadcast(spreads), "cluster_no")
         .withColumns(scores)
-        .select(*identity, F.sqrt(squared_norm(map(F.col, scores))).alias("scaled_distance"))
+        .select(*identity, evaluated_once(scaled_distance=F.sqrt(squared_norm(map(F.col, scores)))))
     )
     thresholds = scaled.groupBy("cluster_no").agg(F.avg("scaled_distance").alias("scaled_threshold"))
     return (

@@ -26,8 +26,8 @@ from millwatch.runtime import cached, checkpointed
 
 MACHINE_MODEL_SCHEMA = f"machine_id bigint, {CLUSTER_SCHEMA}"
 
-# The most readings of one machine that a task holds in memory: 32 MB.
-MAX_TASK_ROWS = 500_000
+# The most readings of one machine that a task holds in memory: about 13 MB.
+MAX_TASK_ROWS = 200_000
 
 # The most large machines whose centres are broadcast: about 20 MB. Beyond it they are joined by shuffle.
 MAX_BROADCAST_MACHINES = 100_000

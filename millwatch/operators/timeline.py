@@ -15,9 +15,9 @@ from pyspark.sql.types import ArrayType
 
 from millwatch.runtime import cached, checkpointed, n_work_shares
 
-# Session setting: machines with fewer rows than this are never cut.
+# Session setting: slices are not planned to be smaller than this.
 MIN_SLICE_ROWS_SETTING = "spark.millwatch.minSliceRows"
-DEFAULT_MIN_SLICE_ROWS = 250_000
+DEFAULT_MIN_SLICE_ROWS = 50_000
 
 _SAMPLES_PER_SLICE = 200
 _EXACT_TIMES = {
@@ -96,8 +96,8 @@ class Timeline:
         stride = max(min(_SAMPLES_PER_SLICE, min_slice_rows), 2 * lookback, 2)
         in_order = Window.partitionBy("machine_id").orderBy(*self._order)
         with cached(self._rows.select(*self._sort_keys).sample(min(1.0, stride / min_slice_rows), seed=0)) as sample:
-            n_samples = sample.count()
-            if n_samples < stride:
+            n_samples, n_of_busiest = sample.groupBy("machine_id").count().agg(F.sum("count"), F.max("count")).first()
+            if not n_samples or n_of_busiest < stride:
                 return []
             marks = (
                 sample.sample(min(1.0, stride * n_work_shares(spark) / n_samples), seed=1)

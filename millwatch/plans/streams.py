@@ -2,6 +2,8 @@
 
 Each works off the messages that are there and stops. Progress is kept in ``output_dir``, so running
 a job again with the same folder takes up only the files that were added to the archive since.
+The two replays copy the archive at their first start, and a later run finishes that copy.
+
 For streams that keep running, with a batch every 2 seconds, see :mod:`millwatch.streaming.application`.
 """
 

@@ -9,6 +9,7 @@ import numpy as np
 import pytest
 
 from millwatch.plans import streams
+from millwatch.sources import topics
 from tests import brute_force as plain
 from tests.compare import assert_same_rows
 from tests.plants import Plant, awkward_tables
@@ -198,6 +199,16 @@ def test_job_resumed_and_then_replayed(spark, tmp_path, job):
     assert_same_rows(job(spark, plant.dir, output_dir=str(tmp_path / "out")), expected)
 
 
+@pytest.mark.parametrize(
+    "job", [streams.stream_anomaly_windows, streams.stream_anomaly_incidents, streams.stream_latest_reading_upsert]
+)
+def test_job_in_so_many_batches_that_its_table_is_folded(spark, tmp_path, monkeypatch, job):
+    monkeypatch.setattr(topics, "BATCH_BYTES_PER_CORE", 1)
+    plant = Plant.build(tmp_path / "plant", n_files=9, **awkward_tables())
+    assert_same_rows(job(spark, plant.dir, output_dir=str(tmp_path / "out")), RESUMABLE_JOBS[job](plant))
+    assert list((tmp_path / "out").glob("*/versions-0-7"))
+
+
 def test_daily_centers_with_dates_that_span_batches(spark, tmp_path):
     plant, result = run_in_parts(spark, streams.stream_center_updates, tmp_path, n_parts=3, in_arrival_order=True)
     assert_same_rows(result, daily_centers(plant))
