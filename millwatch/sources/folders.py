@@ -31,6 +31,12 @@ class Folder:
         """The path for Spark's readers, which would take brackets and stars in it for a pattern."""
         return re.sub(r"([\\*?\[\]{}])", r"\\\1", self.path)
 
+    @property
+    def uri(self) -> str:
+        """The absolute path with its file system, which means the same on every machine."""
+        file_system, path = self._resolve()
+        return file_system.makeQualified(path).toString()
+
     def exists(self) -> bool:
         file_system, path = self._resolve()
         return file_system.exists(path)
