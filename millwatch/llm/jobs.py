@@ -61,14 +61,15 @@ def language_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
     return labelled.select("doc_id", "held_out", F.col("found.lang").alias("lang_pred"), "found.score", "found.spans")
 
 
-def toxicity_scores(spark: SparkSession, data_dir: str, threshold: float = 0.5) -> DataFrame:
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score every document with a chain over the two labelled categories: first low quality, then toxic."""
     docs = read_corpus_table(spark, data_dir)
     labels = read_corpus_table(spark, data_dir, "labels").withColumn("low_quality", F.col("quality") == 0)
-    found = category_probabilities(spark, "text", fit_chain(docs, labels, ["low_quality", "toxic"]))
-    return spread(docs).select("doc_id", found.alias("found")).select(
+    chain = fit_chain(docs, labels, ["low_quality", "toxic"])
+    scored = spread(docs).select("doc_id", category_probabilities(spark, "text", chain).alias("found"))
+    return scored.select(
         "doc_id",
-        (F.col("found.toxic") >= threshold).alias("toxic"),
+        (F.col("found.toxic") > chain.thresholds["toxic"]).alias("toxic"),
         F.col("found.toxic").alias("toxic_probability"),
         F.col("found.low_quality").alias("low_quality_probability"),
     )

@@ -32,7 +32,6 @@ MAX_LANGUAGES = 256
 
 _TRIGRAM_BITS = 17
 _N_TRIGRAMS = 1 << _TRIGRAM_BITS
-_HASH_FACTOR = np.uint32(0x9E3779B1)
 
 # The part of a language's trigram distribution that is borrowed from the mean of all languages.
 _SMOOTHING = 0.02
@@ -104,12 +103,9 @@ def _shares(counts: np.ndarray) -> np.ndarray:
     return counts / np.maximum(counts.sum(axis=1, keepdims=True), 1)
 
 
-def _trigrams(letters: np.ndarray) -> np.ndarray:
+def _trigrams(words: Words) -> np.ndarray:
     """The bucket of the trigram around each letter. Other positions get bucket 0, which is never counted."""
-    mixed = ((letters[:-2] * _HASH_FACTOR + letters[1:-1]) * _HASH_FACTOR + letters[2:]) * _HASH_FACTOR
-    buckets = np.zeros(len(letters), np.intp)
-    buckets[1:-1] = (mixed >> (32 - _TRIGRAM_BITS)) * (letters[1:-1] != 0)
-    return buckets
+    return (words.trigram_hashes >> (32 - _TRIGRAM_BITS)).astype(np.intp)
 
 
 def _count_features(batches: Iterator[pa.RecordBatch], alphabet: Broadcast) -> Iterator[pa.RecordBatch]:
@@ -121,7 +117,7 @@ def _count_features(batches: Iterator[pa.RecordBatch], alphabet: Broadcast) -> I
             counts = np.zeros(_N_TRIGRAMS + N_SCRIPTS, np.int64)
             for block in block_slices(texts):
                 words = alphabet.value.words(texts[block])
-                counts += np.bincount(_trigrams(words.letters), minlength=len(counts))
+                counts += np.bincount(_trigrams(words), minlength=len(counts))
                 np.add.at(counts[_N_TRIGRAMS:], words.scripts, words.ends - words.starts)
             seen = np.flatnonzero(counts[1:]) + 1
             yield pa.record_batch({"language": np.full(len(seen), language), "feature": seen, "n": counts[seen]})
@@ -131,7 +127,7 @@ def _word_scores(words: Words, model: LanguageModel) -> tuple[np.ndarray, np.nda
     """The languages that the words' scripts leave as candidates, and each one's score for each word."""
     allowed = model.uses_script | ~model.uses_script.any(axis=0)
     candidates = np.flatnonzero(allowed[:, np.bincount(words.scripts, minlength=N_SCRIPTS) > 0].any(axis=1))
-    trigrams = _trigrams(words.letters)
+    trigrams = _trigrams(words)
     scores = np.where(allowed[candidates], np.float32(0), np.float32(-np.inf)).take(words.scripts, axis=1)
     for row, language in zip(scores, candidates):
         row += np.add.reduceat(model.weights[language].take(trigrams), words.starts)

@@ -41,19 +41,28 @@ SCRIPT_RANGES = {
     "Han": [(0x3005, 0x3006), (0x3400, 0x4DBF), (0x4E00, 0x9FFF), (0xF900, 0xFAFF), (0x20000, 0x323AF)],
 }
 
+HASH_FACTOR = np.uint32(0x9E3779B1)
+
 _NO_LETTER, _OTHER_SCRIPT = 0, 1
 N_SCRIPTS = len(SCRIPT_RANGES) + 2
 
 
 class Words(NamedTuple):
-    """A block of texts as one row of code points, in which all but letters are 0, and the words in it."""
+    """A block of texts as one row of ``codes``, the same with lower-case ``letters`` and else 0, and its words."""
 
+    codes: np.ndarray
     letters: np.ndarray
     starts: np.ndarray
     ends: np.ndarray
     scripts: np.ndarray
     text_starts: np.ndarray
 
+    @property
+    def trigram_hashes(self) -> np.ndarray:
+        """At each letter, a 32-bit hash of it between its neighbours. Elsewhere 0."""
+        before, letters, after = self.letters[:-2], self.letters[1:-1], self.letters[2:]
+        return np.pad(((before * HASH_FACTOR + letters) * HASH_FACTOR + after) * HASH_FACTOR * (letters != 0), 1)
+
     @property
     def text_numbers(self) -> np.ndarray:
         """The text that each word is in."""
@@ -72,7 +81,7 @@ class Alphabet:
         opening = np.flatnonzero(scripts[changes] != _NO_LETTER)
         starts = changes[opening]
         text_starts = offsets_of([len(string) + 1 for string in strings])[:-1] + 1
-        return Words(self._lower_case.take(codes), starts, changes[opening + 1], scripts[starts], text_starts)
+        return Words(codes, self._lower_case.take(codes), starts, changes[opening + 1], scripts[starts], text_starts)
 
     @cached_property
     def _scripts(self) -> np.ndarray:

@@ -10,7 +10,7 @@ import numpy as np
 
 from millwatch.llm.blocks import offsets_of, spanned
 
-_PRIOR_COUNT = 0.5
+_PRIOR_COUNT = 1.0
 _MEMORY = 8
 _MAX_STEPS = 100
 _SETTLED = 1e-4

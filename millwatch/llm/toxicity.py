@@ -17,19 +17,24 @@ from pyspark.sql import functions as F
 
 from millwatch.llm.blocks import map_texts, run_bounds
 from millwatch.llm.frames import shared, stored
-from millwatch.llm.letters import Alphabet
+from millwatch.llm.letters import HASH_FACTOR, Alphabet
 from millwatch.llm.linear import LinearModel, WordSets, fit_logistic
 
 # A link's weights take 4 MB, whatever the corpus.
 _FEATURE_BITS = 20
 _N_FEATURES = 1 << _FEATURE_BITS
-_HASH_FACTOR = np.uint32(0x9E3779B1)
+
+# Forms of a word that training has not seen are known by their first letters.
+_STEM_LETTERS = 5
 
 
 @dataclass(frozen=True, eq=False)
 class ClassifierChain:
+    """Per category: its model, and the probability above which flagging had the best F1 out of fold."""
+
     categories: tuple[str, ...]
     links: tuple[LinearModel, ...]
+    thresholds: dict[str, float]
 
     def probabilities(self, words: WordSets) -> np.ndarray:
         """A row per text and a column per category."""
@@ -46,7 +51,7 @@ def fit_chain(
     max_rows: int = 20_000,
     max_words: int = 5_000_000,
     n_folds: int = 3,
-    l2: float = 0.03,
+    l2: float = 0.01,
 ) -> ClassifierChain:
     """Learn the 0/1 or boolean columns ``categories`` of ``labels``, in that order, from the ``text`` of ``docs``.
 
@@ -59,8 +64,9 @@ def fit_chain(
     """
     sample = _training_sample(docs, labels, categories, max_rows, max_words)
     word_lists = sample["words"].combine_chunks()
-    vocabulary, features = np.unique(word_lists.values.to_numpy(), return_inverse=True)
-    words = WordSets(features, word_lists.offsets.to_numpy())
+    is_used = np.bincount(word_lists.values.to_numpy(), minlength=_N_FEATURES) > 0
+    vocabulary = np.flatnonzero(is_used)
+    words = WordSets((np.cumsum(is_used) - 1)[word_lists.values.to_numpy()], word_lists.offsets.to_numpy())
     truth = sample["truth"].combine_chunks().values.to_numpy(zero_copy_only=False).reshape(-1, len(categories))
     # Copies share their draw, and so their fold.
     folds = sample["draw"].to_numpy() % n_folds
@@ -70,13 +76,14 @@ def fit_chain(
         rows = np.flatnonzero(usable & ~np.isnan(truth[:, position]))
         return fit_logistic(words.take(rows), out_of_fold[rows, :position], truth[rows, position], len(vocabulary), l2)
 
-    for position in range(len(categories) - 1):
+    for position in range(len(categories)):
         for fold in range(n_folds):
             rows = np.flatnonzero(folds == fold)
             link = fit_link(position, folds != fold)
             out_of_fold[rows, position] = link.probabilities(words.take(rows), out_of_fold[rows, :position])
     links = [_over_all_features(fit_link(position, True), vocabulary) for position in range(len(categories))]
-    return ClassifierChain(tuple(categories), tuple(links))
+    thresholds = dict(zip(categories, map(_best_threshold, out_of_fold.T, truth.T)))
+    return ClassifierChain(tuple(categories), tuple(links), thresholds)
 
 
 def category_probabilities(spark: SparkSession, text: Column | str, chain: ClassifierChain) -> Column:
@@ -112,6 +119,17 @@ def _training_sample(
     return texts.toArrow().sort_by("draw")
 
 
+def _best_threshold(probabilities: np.ndarray, truth: np.ndarray) -> float:
+    labelled = np.flatnonzero(~np.isnan(truth))
+    ranked = labelled[np.argsort(-probabilities[labelled], kind="stable")]
+    ends = run_bounds(probabilities[ranked])[1:-1]
+    if not len(ends) or not truth[ranked].any():
+        return 0.5
+    n_caught = np.cumsum(truth[ranked])
+    n_flagged = ends[np.argmax(n_caught[ends - 1] / (ends + n_caught[-1]))]
+    return float(probabilities[ranked[n_flagged - 1 : n_flagged + 1]].mean())
+
+
 def _over_all_features(link: LinearModel, vocabulary: np.ndarray) -> LinearModel:
     weights = np.zeros(_N_FEATURES, np.float32)
     weights[vocabulary] = link.word_weights
@@ -119,12 +137,20 @@ def _over_all_features(link: LinearModel, vocabulary: np.ndarray) -> LinearModel
 
 
 def _word_sets(texts: pa.Array, alphabet: Alphabet) -> WordSets:
-    """The distinct words of each text. A word's hash is the sum of those of its letters between their neighbours."""
+    """The distinct features of each text: its words, their stems, and the marks that follow them."""
     words = alphabet.words(texts)
-    letters = words.letters
-    mixed = ((letters[:-2] * _HASH_FACTOR + letters[1:-1]) * _HASH_FACTOR + letters[2:]) * _HASH_FACTOR
-    mixed = (mixed ^ (mixed >> 15)) * (letters[1:-1] != 0)
-    hashes = np.add.reduceat(mixed, words.starts - 1, dtype=np.uint32) * _HASH_FACTOR
-    pairs = np.sort(words.text_numbers << _FEATURE_BITS | hashes >> (32 - _FEATURE_BITS))
+    trigrams, text_numbers = words.trigram_hashes, words.text_numbers
+    sums = np.cumsum(trigrams ^ (trigrams >> 15), dtype=np.uint32)
+    at_start = sums[words.starts - 1]
+    inflected = np.flatnonzero(words.ends - words.starts > _STEM_LETTERS)
+    marked = np.flatnonzero(words.codes[words.ends] > ord(" "))
+    marks = words.ends[marked]
+    kinds = [
+        (text_numbers, sums[words.ends] - at_start),
+        (text_numbers[inflected], sums[words.starts[inflected] + _STEM_LETTERS - 2] - at_start[inflected]),
+        (text_numbers[marked], (words.codes[marks] << 16 ^ words.codes[marks + 1]).astype(np.uint32)),
+    ]
+    pairs = [numbers << _FEATURE_BITS | hashes * HASH_FACTOR >> (32 - _FEATURE_BITS) for numbers, hashes in kinds]
+    pairs = np.sort(np.concatenate(pairs))
     pairs = pairs[run_bounds(pairs)[:-1]]
     return WordSets(pairs & (_N_FEATURES - 1), np.searchsorted(pairs, np.arange(len(texts) + 1) << _FEATURE_BITS))
