@@ -94,6 +94,15 @@ def collect_at_most(rows: DataFrame, max_rows: int, what: str) -> list[Row]:
     return collected
 
 
+def hash_sample(rows: DataFrame, key: str, max_rows: int) -> DataFrame:
+    """Up to ``max_rows`` rows, drawn by a hash of their unique ``key``, in the order of that hash.
+
+    A filter thins them out first. A limit alone would have every task send that many rows to a single one.
+    """
+    draw = F.pmod(F.xxhash64(key), F.lit(max(rows.count(), 1)))
+    return rows.where(draw < 2 * max_rows + 64).orderBy(draw, key).limit(max_rows)
+
+
 def small_table(spark: SparkSession, rows: Iterable[Sequence], schema: StructType | str) -> DataFrame:
     """A DataFrame of model-sized ``rows``. It travels as Arrow, so no Python worker is started."""
     struct = StructType.fromDDL(schema) if isinstance(schema, str) else schema
