@@ -36,7 +36,7 @@ _IS_LETTER = np.isin(np.arange(256), list(string.ascii_letters.encode()))
 _STOPS = b".,\n"
 
 # Made-up text with every kind of place at which words are cut.
-_PROBE = "A word, two  Words.\n\nIt's 12 345.. a.b,c\n d\t e  f ' s é ́x ΟΣ. 語 (ok).\n"
+_PROBE = "A word, two  Words.\n\nIt's 12 345.. a.b,c\n d\t e \xa0f ' s é ́x ΟΣ. 語 (ok).\n"
 
 
 def tokenizer_path(name: str, folder: str | None = None) -> str:
@@ -63,8 +63,8 @@ class Encoder:
     """A tokenizer that is asked about each distinct word only once.
 
     Texts are cut where byte-pair tokenizers never merge: before a space that opens a word, and between
-    a letter and a full stop, comma or line feed. A tokenizer for which those cuts change the ids of a
-    probe text, or of its own added tokens, is given whole texts instead.
+    a letter and a full stop, comma or line feed. A tokenizer that does not split a probe text at
+    those places itself, or whose added tokens span them, is given whole texts instead.
     """
 
     def __init__(self, definition: str, end_id: int) -> None:
@@ -79,6 +79,16 @@ class Encoder:
 
     @cached_property
     def splits_at_words(self) -> bool:
+        normalizer, splitter = self._tokenizer.normalizer, self._tokenizer.pre_tokenizer
+
+        def pieces(*texts: str) -> list[str]:
+            normalized = map(normalizer.normalize_str, texts) if normalizer is not None else texts
+            return [piece for text in normalized for piece, _ in splitter.pre_tokenize_str(text)]
+
+        data, bounds = raw_bytes(pa.array([_PROBE]))
+        words = binary_array(data, _word_cuts(data, bounds)).cast(pa.string()).to_pylist()
+        if splitter is None or pieces(*words) != pieces(_PROBE):
+            return False
         added = self._tokenizer.get_added_tokens_decoder().values()
         probes = [probe.encode() for probe in (_PROBE, *(f"a  {token.content} b" for token in added))]
         return np.array_equal(self._by_word(pa.array(probes))[0], self._whole(probes)[0])
