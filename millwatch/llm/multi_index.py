@@ -31,7 +31,7 @@ from millwatch.llm.blocks import run_bounds, spanned, whole_groups
 from millwatch.llm.frames import shared, stored
 from millwatch.llm.quantizer import Quantizer
 from millwatch.llm.reranking import Matches, Vectors, best_matches, best_of_each
-from millwatch.runtime import small_table
+from millwatch.runtime import hash_sample, small_table
 
 # Bounds the table of cell sizes, which is collected and broadcast, at 8 MB.
 MAX_CENTROIDS = 1024
@@ -129,9 +129,7 @@ def build_index(vectors: DataFrame, n_centroids: int | None = None, max_sample_c
 
     n_centroids = min(n_centroids or max(math.isqrt(n_rows // _ENTRIES_PER_CELL), 16), MAX_CENTROIDS)
     n_sampled = max(min(max_sample_components // dimension, 256 * n_centroids), 1)
-    drawn = usable.where(F.pmod(F.xxhash64("vec_id"), F.lit(usable.count())) < 2 * n_sampled + 64)
-    sample = drawn.groupBy("vector").agg(F.min("vec_id").alias("vec_id")).orderBy(F.hash("vec_id"), "vec_id")
-    quantizer = Quantizer.fit(Vectors.of(sample.limit(n_sampled).toArrow()).values, n_centroids)
+    quantizer = Quantizer.fit(Vectors.of(hash_sample(usable, "vec_id", n_sampled).toArrow()).values, n_centroids)
 
     @F.arrow_udf("long")
     def cell_of(vec_id: pa.Array, vector: pa.Array) -> pa.Array:

@@ -20,7 +20,7 @@ class Quantizer(NamedTuple):
 
     @classmethod
     def fit(cls, sample: np.ndarray, n_centroids: int) -> Quantizer:
-        """K-means on each half of the ``sample``, which is in random order."""
+        """K-means on each half of the ``sample``, which is in random order, from its first distinct halves."""
         return cls(*(_kmeans(half, n_centroids) for half in _halves(sample)))
 
     @property
@@ -65,7 +65,8 @@ def _nearest(points: np.ndarray, centroids: np.ndarray) -> np.ndarray:
 
 
 def _kmeans(points: np.ndarray, n_centroids: int) -> np.ndarray:
-    centroids = points[:n_centroids].copy()
+    _, first_places = np.unique(points, axis=0, return_index=True)
+    centroids = points[np.sort(first_places)[:n_centroids]]
     for _ in range(_KMEANS_ROUNDS):
         assigned = _nearest(points, centroids)
         sums, sizes = np.zeros_like(centroids), np.bincount(assigned, minlength=len(centroids))[:, None]

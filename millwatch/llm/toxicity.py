@@ -19,6 +19,7 @@ from millwatch.llm.blocks import map_texts, run_bounds
 from millwatch.llm.frames import shared, stored
 from millwatch.llm.letters import HASH_FACTOR, Alphabet
 from millwatch.llm.linear import LinearModel, WordSets, fit_logistic
+from millwatch.runtime import hash_sample
 
 # A link's weights take 4 MB, whatever the corpus.
 _FEATURE_BITS = 20
@@ -108,7 +109,7 @@ def _training_sample(
 
     truth = F.array([F.max(F.col(name).cast("double") > 0).cast("double") for name in categories])
     known = labels.groupBy("doc_id").agg(truth.alias("truth")).join(docs.select("doc_id"), "doc_id", "semi")
-    chosen = F.broadcast(known.orderBy(F.xxhash64("doc_id")).limit(max_rows))
+    chosen = F.broadcast(hash_sample(stored(known, "labels"), "doc_id", max_rows))
     rows = docs.select("doc_id", "text").join(chosen, "doc_id")
     words = map_texts(word_lists, "text", "array<int>")
     rows = stored(rows.select(F.xxhash64("text").alias("draw"), "truth", words.alias("words")), "training-sample")
