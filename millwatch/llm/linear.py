@@ -78,13 +78,18 @@ def fit_logistic(words: WordSets, inputs: np.ndarray, labels: np.ndarray, n_feat
         model = model_at(point)
         margins = words.times(model.word_weights) + inputs @ model.input_weights + model.bias
         errors = _logistic(margins) - labels
-        loss = (np.logaddexp(0, margins) - labels * margins).sum() + penalties @ point**2 / 2
+        loss = (np.logaddexp(0, margins) - labels * margins).sum() + _dot(penalties, point**2) / 2
         gradient = np.concatenate([words.gradient(errors, n_features) * ratios, errors @ inputs, [errors.sum()]])
         return loss, gradient + penalties * point
 
     return model_at(_minimize(loss_and_gradient, np.zeros(len(penalties))))
 
 
+def _dot(left: np.ndarray, right: np.ndarray) -> float:
+    """Without BLAS, whose threads stall on a machine that Spark keeps busy."""
+    return np.einsum("i,i", left, right)
+
+
 def _logistic(margins: np.ndarray) -> np.ndarray:
     return np.exp(-np.logaddexp(0, -margins))
 
@@ -95,11 +100,11 @@ def _minimize(loss_and_gradient: Callable[[np.ndarray], tuple[float, np.ndarray]
     history: deque[tuple[np.ndarray, np.ndarray]] = deque(maxlen=_MEMORY)
     for _ in range(_MAX_STEPS):
         step = -_inverse_curvature(gradient, history)
-        while (tried := loss_and_gradient(point + step))[0] > loss + 1e-4 * (gradient @ step):
+        while (tried := loss_and_gradient(point + step))[0] > loss + 1e-4 * _dot(gradient, step):
             step /= 2
         point, gain, change = point + step, loss - tried[0], tried[1] - gradient
         loss, gradient = tried
-        if step @ change <= 0 or (len(history) == _MEMORY and gain <= _SETTLED * loss):
+        if _dot(step, change) <= 0 or (len(history) == _MEMORY and gain <= _SETTLED * loss):
             break
         history.append((step, change))
     return point
@@ -107,13 +112,13 @@ def _minimize(loss_and_gradient: Callable[[np.ndarray], tuple[float, np.ndarray]
 
 def _inverse_curvature(gradient: np.ndarray, history: deque[tuple[np.ndarray, np.ndarray]]) -> np.ndarray:
     if not history:
-        return gradient / max(np.linalg.norm(gradient), 1)
+        return gradient / max(_dot(gradient, gradient) ** 0.5, 1)
     direction, factors = gradient.copy(), []
     for step, change in reversed(history):
-        factors.append((step @ direction) / (step @ change))
+        factors.append(_dot(step, direction) / _dot(step, change))
         direction -= factors[-1] * change
     step, change = history[-1]
-    direction *= (step @ change) / (change @ change)
+    direction *= _dot(step, change) / _dot(change, change)
     for (step, change), factor in zip(history, reversed(factors)):
-        direction += (factor - (change @ direction) / (step @ change)) * step
+        direction += (factor - _dot(change, direction) / _dot(step, change)) * step
     return direction
