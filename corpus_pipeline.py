@@ -1,4 +1,4 @@
-"""From raw documents to packed training sequences, in five stages.
+"""From raw documents to a clean, mixed corpus and its layout in training sequences, in five stages.
 
 A stage takes ``(spark, docs, sf_dir)`` and works on all that the one before it kept. All but the last
 return the columns that they were given, whatever those are named, and no rows give no rows.
@@ -9,12 +9,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from millwatch.llm.frames import stored
 from millwatch.llm.jobs import MIX_BUDGET, packing_layout, production_mix, read_corpus_table
 from millwatch.llm.language import fit_languages, keep_identified
 from millwatch.llm.line_dedup import dedup_lines
 from millwatch.llm.simhash import drop_near_duplicates
-from millwatch.runtime import spread
+from millwatch.runtime import new_run_folder, spread
+from millwatch.sources.folders import Folder
 
 
 def identify_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -59,9 +59,16 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to the folder's documents. Each stage's result is written as Parquet and read again."""
+def run(spark: SparkSession, sf_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Apply the stages to the folder's documents. Each result is written to ``output_dir`` and read again.
+
+    A stage's table appears whole, under the stage's name. A second run into the same folder goes on
+    after the last table that is there.
+    """
+    folder = Folder(spark, output_dir or new_run_folder(spark, "corpus-pipeline"))
     docs = read_corpus_table(spark, sf_dir)
     for name, stage in STAGES:
-        docs = stored(stage(spark, docs, sf_dir), name)
+        if not (folder / name).exists():
+            folder.publish(name, stage(spark, docs, sf_dir))
+        docs = spark.read.parquet((folder / name).literal_path)
     return docs
