@@ -16,6 +16,7 @@ from millwatch.plans.catalog import JOBS
 from millwatch.settings import SettingsError, StreamSettings, TrainingSettings
 from millwatch.sources.mllib_models import read_mllib_models
 from millwatch.sources.registry import Registry
+from millwatch.sources.tables import PlantData
 from millwatch.streaming.application import Application
 from millwatch.trainer import train_from_folder
 
@@ -49,7 +50,8 @@ def _stream(options: argparse.Namespace) -> None:
 def _run(options: argparse.Namespace) -> None:
     job = JOBS[options.job]
     values = {parameter.name: getattr(options, parameter.name) for parameter in _job_parameters(job)}
-    result = job(_session(options.job), options.data_dir, **values)
+    data = PlantData(options.data_dir, options.models_from, options.history_from)
+    result = job(_session(options.job), data, **values)
     if options.save:
         result.write.parquet(options.save)
     else:
@@ -95,6 +97,8 @@ def _parser() -> argparse.ArgumentParser:
 def _add_job_arguments(parser: argparse.ArgumentParser, job: Callable[..., DataFrame]) -> None:
     """One option per keyword parameter of ``job``, of the type of its default."""
     parser.add_argument("data_dir", help="folder with the plant's Parquet tables")
+    parser.add_argument("--models-from", metavar="REGISTRY", help="prefer the models published in this registry")
+    parser.add_argument("--history-from", metavar="TABLE", help="read the landed PLC readings from this table")
     parser.add_argument("--save", metavar="PATH", help="write the result to a new Parquet folder, not to the console")
     for parameter in _job_parameters(job):
         default = parameter.default
@@ -104,8 +108,10 @@ def _add_job_arguments(parser: argparse.ArgumentParser, job: Callable[..., DataF
             kind = {"type": float, "nargs": "+"}
         elif isinstance(default, datetime):
             kind = {"type": datetime.fromisoformat}
+        elif default is None:
+            kind = {"type": int if parameter.annotation == "int | None" else str}
         else:
-            kind = {"type": str if default is None else type(default)}
+            kind = {"type": type(default)}
         flag = "--" + parameter.name.replace("_", "-")
         parser.add_argument(flag, default=default, help="default: %(default)s", **kind)
 

@@ -7,15 +7,15 @@ from pyspark.sql import DataFrame, SparkSession
 from millwatch.model import DEFAULT_RULE, Model, Rule
 from millwatch.operators.scoring import scorable, score
 from millwatch.sensors import PLC
-from millwatch.sources.tables import landed_readings, read_model
+from millwatch.sources.tables import Data, landed_readings, read_model
 
 
-def usable_history(spark: SparkSession, data_dir: str) -> DataFrame:
+def usable_history(spark: SparkSession, data_dir: Data) -> DataFrame:
     """The landed PLC readings whose six features are finite."""
     return scorable(landed_readings(spark, data_dir, PLC), PLC.features)
 
 
-def scored_history(spark: SparkSession, data_dir: str, model: Model | str, rule: Rule = DEFAULT_RULE) -> DataFrame:
+def scored_history(spark: SparkSession, data_dir: Data, model: Model | str, rule: Rule = DEFAULT_RULE) -> DataFrame:
     """Those readings scored under ``model``, which may be given by name."""
     if isinstance(model, str):
         model = read_model(spark, data_dir, model)

@@ -14,47 +14,47 @@ from millwatch.runtime import new_run_folder
 from millwatch.sensors import PLC
 from millwatch.settings import CANDIDATE_MODEL, LIVE_MODEL
 from millwatch.sources.sinks import write_result
-from millwatch.sources.tables import model_tables, read_model, read_models, seeded_registry
+from millwatch.sources.tables import Data, model_tables, read_model, read_models, seeded_registry
 
 
-def registry_load(spark: SparkSession, data_dir: str, *, output_dir: str | None = None) -> DataFrame:
+def registry_load(spark: SparkSession, data_dir: Data, *, output_dir: str | None = None) -> DataFrame:
     """Save all models under one root and load them back, with the thresholds that scoring will apply."""
     registry = seeded_registry(spark, data_dir, f"{output_dir or new_run_folder(spark, 'registry')}/models")
     return diagnostics.effective_limits(registry.table())
 
 
-def registry_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+def registry_audit(spark: SparkSession, data_dir: Data) -> DataFrame:
     """Check that saved centres and thresholds agree, since an interrupted training can leave them apart."""
     return diagnostics.audit_models(*model_tables(spark, data_dir))
 
 
 def cluster_thresholds(
-    spark: SparkSession, data_dir: str, *, model_name: str = LIVE_MODEL, output_dir: str | None = None
+    spark: SparkSession, data_dir: Data, *, model_name: str = LIVE_MODEL, output_dir: str | None = None
 ) -> DataFrame:
     """Recompute a model's mean distances from landed readings, and save them as one Parquet file."""
     means = thresholds.mean_distances(scored_history(spark, data_dir, model_name))
     return write_result(means.coalesce(1), output_dir or new_run_folder(spark, "thresholds"), "thresholds")
 
 
-def percentile_thresholds(spark: SparkSession, data_dir: str, *, model_name: str = LIVE_MODEL) -> DataFrame:
+def percentile_thresholds(spark: SparkSession, data_dir: Data, *, model_name: str = LIVE_MODEL) -> DataFrame:
     """Derive exact per-cluster distance percentiles, limits that outliers cannot inflate as they do a mean."""
     percentiles = thresholds.exact_percentiles(scored_history(spark, data_dir, model_name), [50, 95, 99, 100])
     return percentiles.withColumnRenamed("p100_distance", "max_distance")
 
 
-def threshold_clipping(spark: SparkSession, data_dir: str, *, model_name: str = LIVE_MODEL) -> DataFrame:
+def threshold_clipping(spark: SparkSession, data_dir: Data, *, model_name: str = LIVE_MODEL) -> DataFrame:
     """Clean a model's thresholds of outliers, recomputing each mean without its anomalies until it is stable."""
     return thresholds.clipped_mean_distances(scored_history(spark, data_dir, model_name))
 
 
-def approx_distance_quantiles(spark: SparkSession, data_dir: str, *, model_name: str = LIVE_MODEL) -> DataFrame:
+def approx_distance_quantiles(spark: SparkSession, data_dir: Data, *, model_name: str = LIVE_MODEL) -> DataFrame:
     """Estimate each day's distance quantiles per cluster, to watch the tail that triggers alerts."""
     return thresholds.daily_quantile_estimates(scored_history(spark, data_dir, model_name), [500, 900, 990])
 
 
 def multiplier_sweep(
     spark: SparkSession,
-    data_dir: str,
+    data_dir: Data,
     *,
     model_name: str = LIVE_MODEL,
     multipliers: Sequence[float] = (1, 1.5, 2, 2.5, 3, 4, 5, 8),
@@ -66,26 +66,26 @@ def multiplier_sweep(
 
 
 def model_comparison(
-    spark: SparkSession, data_dir: str, *, live_name: str = LIVE_MODEL, candidate_name: str = CANDIDATE_MODEL
+    spark: SparkSession, data_dir: Data, *, live_name: str = LIVE_MODEL, candidate_name: str = CANDIDATE_MODEL
 ) -> DataFrame:
     """Compare a candidate with the deployed model: how their clusters correspond and where their alerts differ."""
     models = read_models(spark, data_dir, live_name, candidate_name)
     return diagnostics.cluster_correspondence(score_under_both(usable_history(spark, data_dir), *models, PLC.features))
 
 
-def cluster_drift_daily(spark: SparkSession, data_dir: str, *, model_name: str = LIVE_MODEL) -> DataFrame:
+def cluster_drift_daily(spark: SparkSession, data_dir: Data, *, model_name: str = LIVE_MODEL) -> DataFrame:
     """Track each cluster's daily size, mean distance and alerts, to tell when retraining is due."""
     model = read_model(spark, data_dir, model_name)
     return diagnostics.daily_drift(scored_history(spark, data_dir, model), model)
 
 
-def cluster_feature_profiles(spark: SparkSession, data_dir: str, *, model_name: str = LIVE_MODEL) -> DataFrame:
+def cluster_feature_profiles(spark: SparkSession, data_dir: Data, *, model_name: str = LIVE_MODEL) -> DataFrame:
     """Describe each cluster by the range and spread of every sensor, next to its stored centre."""
     model = read_model(spark, data_dir, model_name)
     return diagnostics.cluster_profiles(scored_history(spark, data_dir, model), model, PLC.features)
 
 
-def cluster_silhouette(spark: SparkSession, data_dir: str, *, model_name: str = LIVE_MODEL) -> DataFrame:
+def cluster_silhouette(spark: SparkSession, data_dir: Data, *, model_name: str = LIVE_MODEL) -> DataFrame:
     """Measure how tight and how well separated a model's clusters are over the whole history."""
     model = read_model(spark, data_dir, model_name)
     return diagnostics.silhouettes(scored_history(spark, data_dir, model), model, PLC.features)

@@ -150,8 +150,8 @@ def _build_model(name: str, rows: list[Row]) -> Model:
     if [cluster_no for cluster_no, _ in centers] != list(range(len(centers))):
         raise ModelError(f"the centres of model {name!r} are not numbered 0 to {len(centers) - 1}")
     thresholds = {row.cluster_no: row.threshold for row in rows if row.threshold is not None}
-    is_scaled = rows[0].asDict().get("feature_means") is not None
-    scaling = Scaling(rows[0].feature_means, rows[0].feature_stddevs) if is_scaled else None
+    scaled = (row for row in rows if "feature_means" in row and row.feature_means is not None)
+    scaling = next((Scaling(row.feature_means, row.feature_stddevs) for row in scaled), None)
     return Model(name, [center for _, center in centers], thresholds, scaling)
 
 

@@ -2,13 +2,17 @@
 
 from __future__ import annotations
 
+from dataclasses import dataclass
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from millwatch.model import Model
+from millwatch.model import Model, ModelError
 from millwatch.runtime import spread
 from millwatch.sensors import PI, PLC, Sensor
 from millwatch.sources.documents import read_documents
+from millwatch.sources.folders import Folder
 from millwatch.sources.registry import Registry, collect_models, pick_model
 from millwatch.sources.sinks import KeyedTable
 from millwatch.sources.topics import MESSAGE_SCHEMA
@@ -25,19 +29,43 @@ SCHEMAS = {
 }
 
 
-def table_path(data_dir: str, name: str) -> str:
-    return f"{str(data_dir).rstrip('/')}/{name}.parquet"
+@dataclass(frozen=True)
+class PlantData:
+    """A data folder of which some parts come from elsewhere. Every job takes one in place of a path.
+
+    The models in ``registry_dir``, such as those a training job published, take precedence over the
+    folder's model tables. ``history_dir``, such as the history a stream fills, replaces ``plc_readings``.
+    """
+
+    folder: str
+    registry_dir: str | None = None
+    history_dir: str | None = None
+
+    @classmethod
+    def of(cls, data: Data) -> PlantData:
+        return data if isinstance(data, cls) else cls(str(data))
+
+
+type Data = str | PlantData
 
 
-def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    return spark.read.schema(SCHEMAS[name]).parquet(table_path(data_dir, name))
+def table_path(data_dir: Data, name: str) -> str:
+    data = PlantData.of(data_dir)
+    if name == "plc_readings" and data.history_dir:
+        return data.history_dir
+    return f"{data.folder.rstrip('/')}/{name}.parquet"
 
 
-def landed_readings(spark: SparkSession, data_dir: str, sensor: Sensor) -> DataFrame:
+def read_table(spark: SparkSession, data_dir: Data, name: str) -> DataFrame:
+    schema = StructType.fromDDL(SCHEMAS[name])
+    return spark.read.schema(schema).parquet(table_path(data_dir, name)).select(*schema.names)
+
+
+def landed_readings(spark: SparkSession, data_dir: Data, sensor: Sensor) -> DataFrame:
     return read_table(spark, data_dir, f"{sensor.name}_readings")
 
 
-def training_files(spark: SparkSession, data_dir: str, input_dir: str | None = None) -> DataFrame:
+def training_files(spark: SparkSession, data_dir: Data, input_dir: str | None = None) -> DataFrame:
     """One row per training file: from the folder ``input_dir``, or else from the documents table."""
     if input_dir:
         return read_documents(spark, input_dir)
@@ -45,27 +73,29 @@ def training_files(spark: SparkSession, data_dir: str, input_dir: str | None = N
     return spread(read_table(spark, data_dir, "plc_documents"), splits_per_core=2)
 
 
-def model_tables(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
+def model_tables(spark: SparkSession, data_dir: Data) -> tuple[DataFrame, DataFrame]:
     """The saved centres and the saved thresholds."""
-    return read_table(spark, data_dir, "model_centers"), read_table(spark, data_dir, "model_thresholds")
+    data = PlantData.of(data_dir)
+    centers = _model_table(spark, data, "model_centers", "center", "feature_means", "feature_stddevs")
+    return centers, _model_table(spark, data, "model_thresholds", "threshold")
 
 
-def read_all_models(spark: SparkSession, data_dir: str) -> dict[str, Model]:
+def read_all_models(spark: SparkSession, data_dir: Data) -> dict[str, Model]:
     """Every model of the two model tables that has centres."""
     return collect_models(_model_rows(spark, data_dir))
 
 
-def read_models(spark: SparkSession, data_dir: str, *names: str) -> list[Model]:
+def read_models(spark: SparkSession, data_dir: Data, *names: str) -> list[Model]:
     """The named models, or a :class:`ModelError` if one of them has no centres."""
     models = collect_models(_model_rows(spark, data_dir).where(F.col("model_name").isin(*names)))
     return [pick_model(models, name) for name in names]
 
 
-def read_model(spark: SparkSession, data_dir: str, name: str) -> Model:
+def read_model(spark: SparkSession, data_dir: Data, name: str) -> Model:
     return read_models(spark, data_dir, name)[0]
 
 
-def seeded_registry(spark: SparkSession, data_dir: str, registry_dir: str) -> Registry:
+def seeded_registry(spark: SparkSession, data_dir: Data, registry_dir: str) -> Registry:
     """The registry at ``registry_dir``. If it is empty, it is first filled from the two model tables."""
     registry = Registry(spark, registry_dir)
     if not registry.names():
@@ -79,6 +109,19 @@ def stored_anomaly_table(spark: SparkSession, path: str) -> KeyedTable:
     return KeyedTable(spark, path, schema, key=["reading_id"])
 
 
-def _model_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+def _model_rows(spark: SparkSession, data_dir: Data) -> DataFrame:
     centers, thresholds = model_tables(spark, data_dir)
     return centers.unionByName(thresholds, allowMissingColumns=True)
+
+
+def _model_table(spark: SparkSession, data: PlantData, name: str, value: str, *extras: str) -> DataFrame:
+    if data.registry_dir is None:
+        return read_table(spark, data, name)
+    registry = Registry(spark, data.registry_dir)
+    if not registry.names():
+        raise ModelError(f"the registry {data.registry_dir} holds no models")
+    published = registry.table().where(F.isnotnull(value)).select("model_name", "cluster_no", value, *extras)
+    if not Folder(spark, table_path(data, name)).exists():
+        return published
+    others = read_table(spark, data, name).where(~F.col("model_name").isin(registry.names()))
+    return published.unionByName(others, allowMissingColumns=True)
