@@ -60,6 +60,22 @@ def items(text: Column, item_type: DataType) -> Column:
     return F.when(opening != "", _named(_first_value(text), of_value)).otherwise(F.array())
 
 
+def n_items_if_alone(text: Column) -> Column:
+    """The number of :func:`items` of a text that is one object or array and nothing else, and otherwise null.
+
+    The parser ignores what follows a value. So the text is put into an array, followed by its own hash,
+    which it cannot contain: that is the array's second element only if nothing lay between.
+    """
+    seal = F.md5(text)
+    sealed = _first_value(F.concat(F.lit("["), text, F.lit(',"'), seal, F.lit('"]'))).try_cast("array<variant>")
+
+    def count(values: Column) -> Column:
+        n_items = F.coalesce(F.array_size(F.get(values, 0).try_cast("array<variant>")), F.lit(1))
+        return F.when(F.get(values, 1).try_cast("string") == seal, n_items)
+
+    return F.when(F.regexp_extract(text, _OPENING, 1).isin("{", "["), _named(sealed, count))
+
+
 def untyped(schema: StructType) -> StructType:
     """The members of ``schema``, with its scalars left as variants."""
     members = (

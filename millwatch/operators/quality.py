@@ -13,7 +13,7 @@ from pyspark.sql.types import MapType, StringType, StructType, VariantType
 
 from millwatch.functions import json_values
 from millwatch.functions.numbers import finite_or_null, population_variance, total
-from millwatch.functions.records import first_match, one_row_each, record
+from millwatch.functions.records import evaluated_once, first_match, one_row_each, record
 from millwatch.operators.parsing import is_reading, is_usable, parse_readings
 from millwatch.sensors import Sensor
 
@@ -81,7 +81,9 @@ def infer_fields(documents: DataFrame, sensor: Sensor) -> DataFrame:
 def audit_whole_file_reads(documents: DataFrame) -> DataFrame:
     """Per file: how many JSON documents it holds, and how many readings lie beyond the first one.
 
-    Spark's JSON functions do not tell where a value ends, so this walks each text in Python.
+    Blank files and those of exactly one document are settled in the JVM, and one that could not be read
+    has the status ``hidden``. Spark's JSON functions do not tell where a value ends, so the irregular
+    rest is walked in Python.
     """
 
     def walk(content: str) -> tuple[str, int, int, int]:
@@ -103,9 +105,27 @@ def audit_whole_file_reads(documents: DataFrame) -> DataFrame:
     @F.arrow_udf("struct<status: string, n_documents: bigint, n_first: bigint, n_lost: bigint>")
     def audit(contents: pa.Array) -> pa.Array:
         fields = {"status": pa.string(), "n_documents": pa.int64(), "n_first": pa.int64(), "n_lost": pa.int64()}
-        return pa.array([walk(content.as_py() or "") for content in contents], pa.struct(fields))
-
-    return documents.withColumn("audit", audit("content")).select("file_id", "file_path", "audit.*")
+        walked = pa.array(list(map(walk, contents.drop_null().to_pylist())), pa.struct(fields))
+        is_settled = contents.is_null().to_numpy(zero_copy_only=False)
+        return walked.take(pa.array((~is_settled).cumsum() - 1, mask=is_settled))
+
+    def finding(status: str, n_documents: int = 0, n_first: Column | int = 0) -> Column:
+        return record(status=status, n_documents=n_documents, n_first=n_first, n_lost=0)
+
+    json_values.allow_repeated_names(documents.sparkSession)
+    content, settled = F.col("content"), F.col("settled")
+    by_jvm = (
+        F.when(content.isNull(), finding("hidden"))
+        .when(F.isnotnull("n_items"), finding("complete", 1, F.col("n_items")))
+        .when(~content.rlike(r"[^ \t\r\n]"), finding("empty"))
+    )
+    return (
+        documents.select("*", evaluated_once(n_items=json_values.n_items_if_alone(content)))
+        .withColumn("settled", by_jvm)
+        .select("file_id", "file_path", evaluated_once(settled=settled, rest=F.when(settled.isNull(), content)))
+        .withColumn("audit", F.coalesce(settled, audit("rest")))
+        .select("file_id", "file_path", "audit.*")
+    )
 
 
 def profile_features(readings: DataFrame, features: Sequence[str]) -> DataFrame:

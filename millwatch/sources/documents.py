@@ -5,17 +5,19 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from millwatch.runtime import small_table
+from millwatch.sources.folders import Folder
+
 
 def read_documents(spark: SparkSession, folder: str, by_line: bool = False) -> DataFrame:
     """``file_id``, ``file_path`` and ``content`` of every file under ``folder``, which may be a pattern.
 
     Each file is one row. With ``by_line`` each line is one, and files of any size are split among
-    tasks. ``file_id`` is a hash of the path.
+    tasks. ``file_id`` is a hash of the path. Spark cannot read what is hidden by a name that starts
+    with a dot or an underscore; such a file or folder is one row with null content.
     """
     texts = spark.read.text(str(folder), wholetext=not by_line, recursiveFileLookup=True)
-    uri = F.col("_metadata.file_path")
-    return texts.select(
-        F.xxhash64(uri).alias("file_id"),
-        F.url_decode(F.replace(uri, F.lit("+"), F.lit("%2B"))).alias("file_path"),
-        F.col("value").alias("content"),
-    )
+    path = F.url_decode(F.replace(F.col("_metadata.file_path"), F.lit("+"), F.lit("%2B")))
+    skipped = [(name, None if is_hidden else "") for name, is_hidden in Folder(spark, folder).skipped_by_readers()]
+    rows = texts.select(path, "value").union(small_table(spark, skipped, "file_path string, content string"))
+    return rows.toDF("file_path", "content").select(F.xxhash64("file_path").alias("file_id"), "*")

@@ -8,13 +8,15 @@ from __future__ import annotations
 
 import re
 import uuid
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from millwatch.runtime import small_table
 
+_HIDING_PREFIXES = ("_", ".")
+
 
 class Folder:
     """A folder on the cluster's file system. It need not exist yet."""
@@ -51,13 +53,29 @@ class Folder:
         if not file_system.exists(path):
             return []
         names = (status.getPath().getName() for status in file_system.listStatus(path))
-        return sorted(name for name in names if not name.startswith(("_", ".")))
+        return sorted(name for name in names if not name.startswith(_HIDING_PREFIXES))
 
     def numbers(self, label: str) -> list[int]:
         """The ascending numbers N of the entries named ``label=N``."""
         matches = (re.fullmatch(rf"{label}=(\d+)", name) for name in self.names())
         return sorted(int(match[1]) for match in matches if match)
 
+    def skipped_by_readers(self) -> Iterator[tuple[str, bool]]:
+        """The empty files and hidden entries below this path or pattern, each with whether it is hidden."""
+        file_system, path = self._resolve()
+        waiting = list(file_system.globStatus(path) or [])
+        while waiting:
+            status = waiting.pop()
+            if status.isDirectory():
+                for entry in file_system.listStatus(status.getPath()):
+                    name = entry.getPath().toString()
+                    if name.rpartition("/")[2].startswith(_HIDING_PREFIXES):
+                        yield name, True
+                    else:
+                        waiting.append(entry)
+            elif status.getLen() == 0:
+                yield status.getPath().toString(), False
+
     def new_staging_folder(self) -> Folder:
         """An unused hidden path inside this folder."""
         return self / f"_staging-{uuid.uuid4().hex}"

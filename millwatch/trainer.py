@@ -6,9 +6,10 @@ from collections.abc import Iterator
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from millwatch.operators.kmeans import CLUSTER_SCHEMA
-from millwatch.operators.parsing import is_reject, is_usable, parse_readings, require_no_rejects
+from millwatch.operators.parsing import is_usable, parse_readings, require_no_rejects
 from millwatch.operators.thresholds import THRESHOLD_SCHEMA
 from millwatch.operators.training import fit
 from millwatch.runtime import cached, small_table
@@ -27,11 +28,16 @@ def document_readings(
 ) -> Iterator[DataFrame]:
     """The usable readings of training files, parsed once and cached for a ``with`` block.
 
-    Numbers may be quoted. Unusable files and readings are listed, with path and reason, in the
-    table ``rejected_documents`` of ``output_dir``. With ``strict`` they also fail the job.
+    Numbers may be quoted. Every file without readings and every unusable reading is listed, with path
+    and reason, in the table ``rejected_documents`` of ``output_dir``. With ``strict`` they also fail the
+    job, unless the reason is that a file is ``empty`` or ``hidden``.
     """
-    with cached(parse_readings(documents, sensor, "content", quoted_numbers=True).drop("content")) as parsed:
-        set_aside = parsed.where(is_reject()).select("file_id", "file_path", "item_no", "reason", "bad_field")
+    marked = documents.withColumn("is_hidden", F.isnull("content"))
+    rows = parse_readings(marked, sensor, "content", quoted_numbers=True).drop("content")
+    # Only what is set aside needs its path, which would be most of the cache.
+    with cached(rows.withColumn("file_path", F.when(~is_usable(), F.col("file_path")))) as parsed:
+        reason = F.when(F.col("is_hidden"), "hidden").otherwise(F.col("reason")).alias("reason")
+        set_aside = parsed.where(~is_usable()).select("file_id", "file_path", "item_no", reason, "bad_field")
         write_result(set_aside, output_dir, "rejected_documents")
         if strict:
             require_no_rejects(parsed, "file_path")

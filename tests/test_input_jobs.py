@@ -58,9 +58,10 @@ def test_document_vectors_and_what_is_set_aside(spark, plant, tmp_path):
     assert_same_rows(result, [(f.file_id, r.item_no, r.machine_id, r.vector) for f, r in readings if r.is_usable])
 
     unusable = [(file.file_path, reading.item_no) for file, reading in readings if not reading.is_usable]
-    unreadable = [(file.file_path, 0) for file in files if plain.items_of(file.content) is None]
+    without_readings = [(file.file_path, 0) for file in files if not plain.items_of(file.content)]
     set_aside = spark.read.parquet(str(tmp_path / "rejected_documents"))
-    assert_same_rows(set_aside.select("file_path", "item_no"), unusable + unreadable)
+    assert_same_rows(set_aside.select("file_path", "item_no"), unusable + without_readings)
+    assert {row.file_id for row in result.collect() + set_aside.collect()} == {file.file_id for file in files}
 
 
 def test_document_vectors_from_a_folder(spark, idle_plant, tmp_path):
@@ -69,12 +70,18 @@ def test_document_vectors_from_a_folder(spark, idle_plant, tmp_path):
     (nested / "a+b 100%.json").write_text("plain text, made up for the test")
     (nested / "array.json").write_text(f"[\n{plc_with('1')},\n{plc_with('2')}\n]")
     (nested.parent / "lines.json").write_text(f"{plc_with('3')}\n{plc_with('4')}\n")
+    for name, text in {"blank.json": " \n", "none.json": "[]", "zero bytes.json": "", "_hidden": plc_with()}.items():
+        (nested / name).write_text(text)
 
     folders = {"input_dir": str(nested.parent), "output_dir": str(tmp_path)}
     result = inputs.document_feature_vectors(spark, idle_plant.dir, **folders)
     assert sorted(row.features[1] for row in result.collect()) == [1, 2, 3]
-    (reject,) = spark.read.parquet(str(tmp_path / "rejected_documents")).collect()
-    assert reject.file_path.endswith("line [2]/a+b 100%.json") and reject.reason == "malformed"
+    reasons = {"a+b 100%.json": "malformed", "_hidden": "hidden"}
+    reasons |= dict.fromkeys(["blank.json", "none.json", "zero bytes.json"], "empty")
+    rejects = spark.read.parquet(str(tmp_path / "rejected_documents")).collect()
+    assert_same_rows([(row.file_path.partition("line [2]/")[2], row.reason) for row in rejects], reasons.items())
+    audit = inputs.document_loss_audit(spark, idle_plant.dir, input_dir=folders["input_dir"]).groupBy("status").count()
+    assert dict(audit.collect()) == {"complete": 2, "partial": 1, "empty": 2, "malformed": 1, "hidden": 1}
 
 
 def test_lines_scan(spark, plant):
