@@ -23,21 +23,15 @@ MAX_PAGE_VALUES = 1 << 20
 def beyond_machine_baseline(assigned: DataFrame, multiplier: float = DEFAULT_RULE.multiplier) -> DataFrame:
     """The readings beyond ``multiplier`` times ``baseline``, their machine's mean distance in that cluster."""
     group = ["machine_id", "cluster_no"]
-    rows = assigned.select("reading_id", *group, "distance").dropna()
-    baselines = (
-        rows.groupBy(*rows.columns)
-        .agg(F.count("*").alias("n_copies"))
-        .groupBy(*group)
-        .agg(F.avg("distance").alias("baseline"), F.count("*").alias("n_baseline"), F.sum("n_copies").alias("n_rows"))
-    )
-    # Replayed rows go through the join and are dropped after the filter, when few rows are left to shuffle.
+    # The narrow rows are stored, so that the readings are scanned and scored only once.
+    rows = checkpointed(assigned.select("reading_id", *group, "distance").dropna().distinct())
+    baselines = rows.groupBy(*group).agg(F.avg("distance").alias("baseline"), F.count("*").alias("n_baseline"))
     return (
-        join_group_values(rows, baselines, group, "n_rows")
+        join_group_values(rows, baselines, group, "n_baseline")
         .where(F.col("distance") > multiplier * F.col("baseline"))
         # In a group this small, only rounding could lift a reading over the limit.
         .where(F.col("n_baseline") > multiplier)
         .select(*rows.columns, "baseline", "n_baseline")
-        .distinct()
     )
 
 

@@ -109,3 +109,24 @@ def cluster_means(totals: np.ndarray, centers: np.ndarray) -> np.ndarray:
     """The centres after a k-means update with :func:`cluster_totals`. Empty ones stay."""
     n_kept = totals[:, [TOTALS.index("n_kept")]]
     return np.where(n_kept > 0, totals[:, len(TOTALS) :] / np.maximum(n_kept, 1), centers)
+
+
+def distinct_readings(rows: pa.Table, features: Iterable[str]) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct values of ``reading_id`` in ascending order, and the point of each."""
+    reading_ids, places = np.unique(rows["reading_id"].to_numpy(), return_index=True)
+    return reading_ids, as_matrix([rows[name] for name in features])[places]
+
+
+def fit_from_first(points: np.ndarray, k: int, n_rounds: int, noise: float) -> tuple[np.ndarray, ...]:
+    """K-means from the first ``k`` distinct points: the centres, their numbers of points and their mean distances."""
+    centers, unused = points[:0], points
+    while len(centers) < k and len(unused):
+        centers, unused = np.vstack([centers, unused[0]]), unused[(unused != unused[0]).any(axis=1)]
+    totals = cluster_totals(points, centers, noise=noise)
+    for _ in range(n_rounds):
+        centers, earlier = cluster_means(totals, centers), centers
+        if np.array_equal(centers, earlier):
+            break
+        totals = cluster_totals(points, centers, noise=noise)
+    n_points, distance_sum = (totals[:, TOTALS.index(name)] for name in ("n_points", "distance_sum"))
+    return centers, n_points.astype(np.int64), distance_sum / np.maximum(n_points, 1)

@@ -25,6 +25,7 @@ from millwatch.operators.skew import join_group_values
 from millwatch.runtime import cached, checkpointed
 
 MACHINE_MODEL_SCHEMA = f"machine_id bigint, {CLUSTER_SCHEMA}"
+_FLAGGED_SCHEMA = "reading_id bigint, machine_id bigint, cluster_no int, distance double, threshold double"
 
 # The most readings of one machine that a task holds in memory: about 13 MB.
 MAX_TASK_ROWS = 200_000
@@ -45,72 +46,98 @@ def fit_per_machine(
 
     Each machine starts from its ``k`` distinct vectors with the lowest ``reading_id``.
     """
-    rows = scorable(readings, features).where("machine_id IS NOT NULL").select("machine_id", "reading_id", *features)
-    is_large = F.col("n_rows") > max_task_rows
-    sizes = checkpointed(rows.groupBy("machine_id").agg(F.count("*").alias("n_rows")))
-    n_large = sizes.where(is_large).count()
-    if n_large == 0:
-        return _fit_in_tasks(rows, features, k, n_rounds)
+    small, large, can_broadcast = _by_size(readings, features, max_task_rows, max_broadcast_machines)
 
-    can_broadcast = n_large <= max_broadcast_machines
-    if can_broadcast:
-        sized = rows.join(F.broadcast(sizes.where(is_large)), "machine_id", "left").fillna({"n_rows": 0})
-    else:
-        sized = join_group_values(rows, sizes, ["machine_id"], "n_rows")
-    in_tasks = _fit_in_tasks(sized.where(~is_large).drop("n_rows"), features, k, n_rounds)
-    with cached(without_replays(sized.where(is_large))) as points:
-        return in_tasks.unionByName(_fit_across_tasks(points, features, k, n_rounds, can_broadcast))
+    def fit_machine(machine: pa.Table) -> pa.Table:
+        _, points = kernels.distinct_readings(machine, features)
+        centers, n_points, thresholds = kernels.fit_from_first(points, k, n_rounds, NOISE)
+        return pa.table(
+            {
+                "machine_id": pa.repeat(machine["machine_id"][0], len(centers)),
+                "cluster_no": np.arange(len(centers), dtype=np.int32),
+                "center": centers.tolist(),
+                "n_points": n_points,
+                "threshold": pa.array(thresholds, mask=n_points == 0),
+            }
+        )
+
+    in_tasks = small.groupBy("machine_id").applyInArrow(fit_machine, MACHINE_MODEL_SCHEMA)
+    if large is None:
+        return in_tasks
+    with cached(without_replays(large)) as points:
+        return in_tasks.unionByName(_fit_across_tasks(points, features, k, n_rounds, can_broadcast).drop("n_rows"))
 
 
 def beyond_own_model(
-    readings: DataFrame, models: DataFrame, features: Sequence[str], k: int, multiplier: float = DEFAULT_RULE.multiplier
+    readings: DataFrame,
+    features: Sequence[str],
+    k: int = 3,
+    n_rounds: int = 10,
+    multiplier: float = DEFAULT_RULE.multiplier,
+    max_task_rows: int = MAX_TASK_ROWS,
+    max_broadcast_machines: int = MAX_BROADCAST_MACHINES,
 ) -> DataFrame:
     """The readings beyond ``multiplier`` times the threshold of the nearest centre of their own machine.
 
-    ``models`` comes from :func:`fit_per_machine` with the same ``k``. Machines without a model give
-    no rows, and replayed rows count once.
+    The models are those of :func:`fit_per_machine`. A small machine is flagged by the task that fits
+    it, and never leaves that task. Replayed rows count once.
     """
-    rows = scorable(readings, features).where("machine_id IS NOT NULL").select("machine_id", "reading_id", *features)
-    by_machine = models.groupBy("machine_id").agg(
+    small, large, can_broadcast = _by_size(readings, features, max_task_rows, max_broadcast_machines)
+
+    def flag_machine(machine: pa.Table) -> pa.Table:
+        reading_ids, points = kernels.distinct_readings(machine, features)
+        centers, _, thresholds = kernels.fit_from_first(points, k, n_rounds, NOISE)
+        labels, squares = kernels.nearest(points, centers)
+        distances = np.sqrt(squares)
+        columns = {
+            "reading_id": reading_ids,
+            "machine_id": pa.repeat(machine["machine_id"][0], len(points)),
+            "cluster_no": labels,
+            "distance": distances,
+            "threshold": thresholds[labels],
+        }
+        return pa.table(columns).filter((distances >= NOISE) & (distances > multiplier * thresholds[labels]))
+
+    in_tasks = small.groupBy("machine_id").applyInArrow(flag_machine, _FLAGGED_SCHEMA)
+    if large is None:
+        return in_tasks
+    with cached(without_replays(large)) as points:
+        centers = _fit_across_tasks(points, features, k, n_rounds, can_broadcast)
+    models = centers.groupBy("machine_id", "n_rows").agg(
         _by_cluster_no("center").alias("centers"), _by_cluster_no("threshold").alias("thresholds")
     )
-    sized = rows.groupBy("machine_id").agg(F.count("*").alias("n_rows")).join(by_machine, "machine_id", "left")
-    return (
-        _with_nearest_own_center(join_group_values(rows, sized, ["machine_id"], "n_rows"), features, k)
+    across_tasks = (
+        _with_nearest_own_center(_paired(large.drop("n_rows"), models, can_broadcast), features, k)
         .withColumn("threshold", F.zeroifnull(F.get("thresholds", "cluster_no")))
         .where(F.col("distance") > multiplier * F.col("threshold"))
-        .select("reading_id", "machine_id", "cluster_no", "distance", "threshold")
-        .distinct()
     )
+    return in_tasks.unionByName(across_tasks.select(*in_tasks.columns).distinct())
 
 
-def _fit_in_tasks(rows: DataFrame, features: Sequence[str], k: int, n_rounds: int) -> DataFrame:
-    def fit_machine(machine: pa.Table) -> pa.Table:
-        _, by_reading_id = np.unique(machine["reading_id"].to_numpy(), return_index=True)
-        points = kernels.as_matrix([machine[name] for name in features])[by_reading_id]
-        centers, unused = points[:0], points
-        while len(centers) < k and len(unused):
-            centers, unused = np.vstack([centers, unused[0]]), unused[(unused != unused[0]).any(axis=1)]
-
-        totals = kernels.cluster_totals(points, centers, noise=NOISE)
-        for _ in range(n_rounds):
-            centers, earlier = kernels.cluster_means(totals, centers), centers
-            if np.array_equal(centers, earlier):
-                break
-            totals = kernels.cluster_totals(points, centers, noise=NOISE)
-
-        n_points, distance_sum = (totals[:, kernels.TOTALS.index(name)] for name in ("n_points", "distance_sum"))
-        return pa.table(
-            {
-                "machine_id": pa.repeat(machine["machine_id"][0], len(centers)),
-                "cluster_no": np.arange(len(centers), dtype=np.int32),
-                "center": centers.tolist(),
-                "n_points": n_points.astype(np.int64),
-                "threshold": pa.array(distance_sum / np.maximum(n_points, 1), mask=n_points == 0),
-            }
-        )
+def _by_size(
+    readings: DataFrame, features: Sequence[str], max_task_rows: int, max_broadcast_machines: int
+) -> tuple[DataFrame, DataFrame | None, bool]:
+    """The usable rows of small machines, those of any large ones with ``n_rows``, and whether the large are few."""
+    rows = scorable(readings, features).where("machine_id IS NOT NULL").select("machine_id", "reading_id", *features)
+    is_large = F.col("n_rows") > max_task_rows
+    # Counting unusable rows too errs on the safe side, and reads a single column.
+    sizes = readings.where("machine_id IS NOT NULL").groupBy("machine_id").agg(F.count("*").alias("n_rows"))
+    sizes = checkpointed(sizes)
+    n_large = sizes.where(is_large).count()
+    if n_large == 0:
+        return rows, None, True
+    can_broadcast = n_large <= max_broadcast_machines
+    if can_broadcast:
+        sized = rows.join(F.broadcast(sizes.where(is_large)), "machine_id", "left").fillna({"n_rows": 0})
+    else:
+        sized = join_group_values(rows, sizes, ["machine_id"], "n_rows")
+    return sized.where(~is_large).drop("n_rows"), sized.where(is_large), can_broadcast
+
 
-    return rows.groupBy("machine_id").applyInArrow(fit_machine, MACHINE_MODEL_SCHEMA)
+def _paired(points: DataFrame, models: DataFrame, can_broadcast: bool) -> DataFrame:
+    if can_broadcast:
+        return points.join(F.broadcast(models), "machine_id")
+    return join_group_values(points, models, ["machine_id"], "n_rows")
 
 
 def _fit_across_tasks(
@@ -129,18 +156,14 @@ def _fit_across_tasks(
         measured = _measured(points, centers, features, k, can_broadcast)
         centers = measured.withColumn("center", F.coalesce("mean", "center"))
     final = _measured(points, centers, features, k, can_broadcast).fillna({"n_points": 0})
-    return checkpointed(final.select("machine_id", "cluster_no", "center", "n_points", "threshold"))
+    return checkpointed(final.select("machine_id", "n_rows", "cluster_no", "center", "n_points", "threshold"))
 
 
 def _measured(points: DataFrame, centers: DataFrame, features: Sequence[str], k: int, can_broadcast: bool) -> DataFrame:
     """``centers`` with the ``n_points``, ``threshold`` and ``mean`` of the points nearest to each."""
     models = checkpointed(centers.groupBy("machine_id", "n_rows").agg(_by_cluster_no("center").alias("centers")))
-    if can_broadcast:
-        paired = points.join(F.broadcast(models), "machine_id")
-    else:
-        paired = join_group_values(points, models, ["machine_id"], "n_rows")
     totals = (
-        _with_nearest_own_center(paired, features, k)
+        _with_nearest_own_center(_paired(points, models, can_broadcast), features, k)
         .groupBy("machine_id", "cluster_no")
         .agg(
             F.count("*").alias("n_points"),

@@ -1,6 +1,7 @@
 """What a machine's readings show when taken in order of ``read_at``, then ``reading_id``.
 
 Rows without machine or time have no place in that order and are skipped. Replayed rows count once.
+Functions of scored readings can also be given the ``unscored`` ones, from which they plan their work.
 """
 
 from __future__ import annotations
@@ -25,9 +26,9 @@ def placed(readings: DataFrame) -> DataFrame:
     return readings.where("machine_id IS NOT NULL AND read_at IS NOT NULL")
 
 
-def episodes(scored: DataFrame) -> DataFrame:
+def episodes(scored: DataFrame, unscored: DataFrame | None = None) -> DataFrame:
     """One row per run of consecutive anomalies; ``recovered_at`` is the time of the reading after it."""
-    timeline = Timeline(placed(scored).select(*_IDENTITY, "distance", "is_anomaly"), lookback=1)
+    timeline = _timeline(scored, ["distance", "is_anomaly"], 1, unscored)
     is_anomaly, read_at = F.col("is_anomaly"), F.col("read_at")
     members = (
         timeline.look_back({"follows_anomaly": F.lag(is_anomaly, default=False).over(timeline.window)})
@@ -47,9 +48,9 @@ def episodes(scored: DataFrame) -> DataFrame:
     )
 
 
-def transitions(assigned: DataFrame) -> DataFrame:
+def transitions(assigned: DataFrame, unscored: DataFrame | None = None) -> DataFrame:
     """How often, and on how many machines, a reading in one cluster is followed by one in another."""
-    timeline = Timeline(placed(assigned).select(*_IDENTITY, F.col("cluster_no").alias("to_cluster")), lookback=1)
+    timeline = _timeline(assigned, [F.col("cluster_no").alias("to_cluster")], 1, unscored)
     n_departures = F.sum("n_transitions").over(Window.partitionBy("from_cluster"))
     return (
         timeline.look_back({"from_cluster": F.lag("to_cluster").over(timeline.window)})
@@ -61,10 +62,13 @@ def transitions(assigned: DataFrame) -> DataFrame:
 
 
 def departures_from_recent(
-    assigned: DataFrame, n_recent: int = 20, multiplier: float = DEFAULT_RULE.multiplier
+    assigned: DataFrame,
+    n_recent: int = 20,
+    multiplier: float = DEFAULT_RULE.multiplier,
+    unscored: DataFrame | None = None,
 ) -> DataFrame:
     """The readings beyond ``multiplier`` times ``baseline``, the mean distance of the ``n_recent`` before them."""
-    timeline = Timeline(placed(assigned).select(*_IDENTITY, "distance"), lookback=n_recent)
+    timeline = _timeline(assigned, ["distance"], n_recent, unscored)
     baseline = F.avg("distance").over(timeline.window.rowsBetween(-n_recent, -1))
     return (
         timeline.look_back({"baseline": baseline, "place": F.row_number().over(timeline.window)})
@@ -142,3 +146,8 @@ def with_latest_context(events: DataFrame, context: DataFrame, max_age: timedelt
     is_fresh = F.col("read_at") - F.col("context.read_at") <= interval(max_age)
     matched = timeline.fill_forward(timeline.look_back({}), ["context"], keep=F.col("is_event"))
     return matched.select(*events.columns, F.when(is_fresh, F.col("context")).alias("context"))
+
+
+def _timeline(scored: DataFrame, columns: Sequence[Column | str], lookback: int, unscored: DataFrame | None) -> Timeline:
+    keys = placed(scored if unscored is None else unscored)
+    return Timeline(placed(scored).select(*_IDENTITY, *columns), lookback=lookback, sample_from=keys)

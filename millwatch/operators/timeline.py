@@ -34,14 +34,21 @@ class Timeline:
 
     The cuts come from a sample of the sort keys, as in a range partitioning. They decide only how
     the work is shared, never a result, and there are a few per shuffle task whatever the data size.
+    ``sample_from`` has the same keys as ``rows`` and is cheaper to read, like readings before scoring.
     """
 
-    def __init__(self, rows: DataFrame, order: Sequence[str] = ("read_at", "reading_id"), lookback: int = 0) -> None:
+    def __init__(
+        self,
+        rows: DataFrame,
+        order: Sequence[str] = ("read_at", "reading_id"),
+        lookback: int = 0,
+        sample_from: DataFrame | None = None,
+    ) -> None:
         self._rows = rows
         self._order = list(order)
         self._sort_keys = ["machine_id", *order]
         self.window = Window.partitionBy("machine_id", "slice_no").orderBy(*order)
-        marks = self._sample_marks(lookback)
+        marks = self._sample_marks(rows if sample_from is None else sample_from, lookback)
         self._cuts = [mark for mark in marks if mark.is_cut]
         self._has_mass_copies = any(mark.is_mass_copy for mark in marks)
 
@@ -88,14 +95,14 @@ class Timeline:
             .select(*sliced.columns)
         )
 
-    def _sample_marks(self, lookback: int) -> list[Row]:
+    def _sample_marks(self, rows: DataFrame, lookback: int) -> list[Row]:
         """The sampled positions that start a slice, or whose copies alone would fill one. One scan."""
-        spark = self._rows.sparkSession
+        spark = rows.sparkSession
         min_slice_rows = int(spark.conf.get(MIN_SLICE_ROWS_SETTING, str(DEFAULT_MIN_SLICE_ROWS)))
         # Sampled rows are real rows: going back `lookback` samples goes back at least as many rows.
         stride = max(min(_SAMPLES_PER_SLICE, min_slice_rows), 2 * lookback, 2)
         in_order = Window.partitionBy("machine_id").orderBy(*self._order)
-        with cached(self._rows.select(*self._sort_keys).sample(min(1.0, stride / min_slice_rows), seed=0)) as sample:
+        with cached(rows.select(*self._sort_keys).sample(min(1.0, stride / min_slice_rows), seed=0)) as sample:
             n_samples, n_of_busiest = sample.groupBy("machine_id").count().agg(F.sum("count"), F.max("count")).first()
             if not n_samples or n_of_busiest < stride:
                 return []

@@ -17,25 +17,26 @@ from millwatch.operators.parsing import (
     split_lines,
 )
 from millwatch.operators.scoring import without_replays
+from millwatch.operators.shift import distribution_shift
 from millwatch.runtime import labelled_union, new_run_folder, spread
 from millwatch.sensors import PI, PLC, SENSORS, Sensor
 from millwatch.sources.sinks import write_result
-from millwatch.sources.tables import landed_readings, read_table, training_files
+from millwatch.sources.tables import Data, landed_readings, read_table, training_files
 from millwatch.trainer import document_readings
 
 
-def plc_flatten(spark: SparkSession, data_dir: str) -> DataFrame:
+def plc_flatten(spark: SparkSession, data_dir: Data) -> DataFrame:
     """Flatten the archived PLC messages into readings in batch, as the stream lands them, for backfills."""
     return _parsed_topic(spark, data_dir, PLC).where(is_reading()).select("message_id", "item_no", *PLC.columns)
 
 
-def pi_rename(spark: SparkSession, data_dir: str) -> DataFrame:
+def pi_rename(spark: SparkSession, data_dir: Data) -> DataFrame:
     """Turn the archived sensor-board messages into readings with plain column names in batch, for backfills."""
     return _parsed_topic(spark, data_dir, PI).where(is_reading()).select("message_id", "item_no", *PI.columns)
 
 
 def plc_rejected_readings(
-    spark: SparkSession, data_dir: str, *, strict: bool = False, output_dir: str | None = None
+    spark: SparkSession, data_dir: Data, *, strict: bool = False, output_dir: str | None = None
 ) -> DataFrame:
     """Quarantine every PLC payload and reading that cannot be scored, with its reason and raw text.
 
@@ -48,7 +49,7 @@ def plc_rejected_readings(
     return write_result(quarantined, output_dir or new_run_folder(spark, "rejects"), "quarantine")
 
 
-def plc_quoted_number_recovery(spark: SparkSession, data_dir: str) -> DataFrame:
+def plc_quoted_number_recovery(spark: SparkSession, data_dir: Data) -> DataFrame:
     """Recover the PLC topic's readings that fail only because numbers were sent as text."""
     # Only a payload in which some value is a string can hold such a reading, and few do.
     with_strings = read_table(spark, data_dir, "plc_messages").where(F.col("payload").rlike(r':\s*"'))
@@ -58,7 +59,7 @@ def plc_quoted_number_recovery(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def document_feature_vectors(
-    spark: SparkSession, data_dir: str, *, input_dir: str | None = None, output_dir: str | None = None
+    spark: SparkSession, data_dir: Data, *, input_dir: str | None = None, output_dir: str | None = None
 ) -> DataFrame:
     """Turn whole-file JSON documents into feature vectors, and set the unusable ones aside.
 
@@ -70,7 +71,7 @@ def document_feature_vectors(
         return write_result(vectors, output_dir, "vectors")
 
 
-def document_lines_scan(spark: SparkSession, data_dir: str, *, input_dir: str | None = None) -> DataFrame:
+def document_lines_scan(spark: SparkSession, data_dir: Data, *, input_dir: str | None = None) -> DataFrame:
     """Read the training files line by line, so that files with one document per line lose no readings."""
     lines = split_lines(training_files(spark, data_dir, input_dir).drop("file_path"), "content")
     # A line that does not both open and close an object holds no reading, and indented files consist of such.
@@ -79,36 +80,43 @@ def document_lines_scan(spark: SparkSession, data_dir: str, *, input_dir: str |
     return parsed.where(is_usable()).select("file_id", "line_no", "item_no", *PLC.columns)
 
 
-def document_loss_audit(spark: SparkSession, data_dir: str, *, input_dir: str | None = None) -> DataFrame:
+def document_loss_audit(spark: SparkSession, data_dir: Data, *, input_dir: str | None = None) -> DataFrame:
     """Show for each training file whether a whole-file read takes all of it, and what it drops."""
     return quality.audit_whole_file_reads(training_files(spark, data_dir, input_dir))
 
 
-def document_schema_inference(spark: SparkSession, data_dir: str, *, input_dir: str | None = None) -> DataFrame:
+def document_schema_inference(spark: SparkSession, data_dir: Data, *, input_dir: str | None = None) -> DataFrame:
     """Infer the fields and types of the training files from all of their content."""
     return quality.infer_fields(training_files(spark, data_dir, input_dir), PLC)
 
 
-def topic_unknown_fields(spark: SparkSession, data_dir: str) -> DataFrame:
+def topic_unknown_fields(spark: SparkSession, data_dir: Data) -> DataFrame:
     """Find the fields that senders put in messages and the fixed schemas drop."""
     return _per_sensor(
         "topic", lambda sensor: quality.unknown_fields(read_table(spark, data_dir, f"{sensor.name}_messages"), sensor)
     )
 
 
-def sender_message_quality(spark: SparkSession, data_dir: str) -> DataFrame:
+def sender_message_quality(spark: SparkSession, data_dir: Data) -> DataFrame:
     """Account for every message of both topics by sender, to find faulty devices."""
     return _per_sensor("topic", lambda sensor: quality.sender_quality(_messages(spark, data_dir, sensor), sensor))
 
 
-def feature_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+def feature_profile(spark: SparkSession, data_dir: Data) -> DataFrame:
     """Profile every landed feature: gaps, range, spread and its weight in unscaled distances."""
     return _per_sensor(
         "source", lambda sensor: quality.profile_features(landed_readings(spark, data_dir, sensor), sensor.features)
     )
 
 
-def landed_table_compaction(spark: SparkSession, data_dir: str, *, output_dir: str | None = None) -> DataFrame:
+def feature_shift_since_training(spark: SparkSession, data_dir: Data, *, input_dir: str | None = None) -> DataFrame:
+    """Compare each sensor's values in the training files with those on the PLC topic, to see if the files still fit."""
+    files = training_files(spark, data_dir, input_dir).select("content")
+    trained = parse_readings(files, PLC, "content", quoted_numbers=True).where(is_usable())
+    return distribution_shift(trained, _parsed_topic(spark, data_dir, PLC).where(is_usable()), PLC.features)
+
+
+def landed_table_compaction(spark: SparkSession, data_dir: Data, *, output_dir: str | None = None) -> DataFrame:
     """Rewrite both landed tables by day without replayed rows, and count each day before and after."""
     output_dir = output_dir or new_run_folder(spark, "compaction")
 
@@ -131,11 +139,11 @@ def landed_table_compaction(spark: SparkSession, data_dir: str, *, output_dir: s
     )
 
 
-def _messages(spark: SparkSession, data_dir: str, sensor: Sensor) -> DataFrame:
+def _messages(spark: SparkSession, data_dir: Data, sensor: Sensor) -> DataFrame:
     return spread(read_table(spark, data_dir, f"{sensor.name}_messages"))
 
 
-def _parsed_topic(spark: SparkSession, data_dir: str, sensor: Sensor) -> DataFrame:
+def _parsed_topic(spark: SparkSession, data_dir: Data, sensor: Sensor) -> DataFrame:
     return parse_readings(_messages(spark, data_dir, sensor).select("message_id", "payload"), sensor)
 
 

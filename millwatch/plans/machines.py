@@ -9,32 +9,32 @@ from pyspark.sql import functions as F
 
 from millwatch.operators import machines, sequences
 from millwatch.operators.scoring import scorable, score
-from millwatch.plans.history import scored_history
+from millwatch.plans.history import scored_history, usable_history
 from millwatch.sensors import PI, PLC
 from millwatch.settings import LIVE_MODEL
-from millwatch.sources.tables import landed_readings, read_model
+from millwatch.sources.tables import Data, landed_readings, read_model
 
 
-def machine_anomaly_rates(spark: SparkSession, data_dir: str, *, model_name: str = LIVE_MODEL) -> DataFrame:
+def machine_anomaly_rates(spark: SparkSession, data_dir: Data, *, model_name: str = LIVE_MODEL) -> DataFrame:
     """Report for each machine how often and how badly its readings are anomalous."""
     model = read_model(spark, data_dir, model_name)
     return machines.anomaly_rates(score(landed_readings(spark, data_dir, PLC), model, PLC.features))
 
 
 def top_anomalies_per_machine(
-    spark: SparkSession, data_dir: str, *, model_name: str = LIVE_MODEL, n: int = 5
+    spark: SparkSession, data_dir: Data, *, model_name: str = LIVE_MODEL, n: int = 5
 ) -> DataFrame:
     """Give each machine's ``n`` worst anomalies for inspection."""
     worst = machines.worst_per_machine(scored_history(spark, data_dir, model_name).where("is_anomaly"), n)
     return worst.select("machine_id", "anomaly_rank", "reading_id", "read_at", "cluster_no", "distance")
 
 
-def anomaly_episodes(spark: SparkSession, data_dir: str, *, model_name: str = LIVE_MODEL) -> DataFrame:
+def anomaly_episodes(spark: SparkSession, data_dir: Data, *, model_name: str = LIVE_MODEL) -> DataFrame:
     """Collapse each machine's consecutive anomalies into episodes, with their length, peak and recovery."""
-    return sequences.episodes(scored_history(spark, data_dir, model_name))
+    return sequences.episodes(scored_history(spark, data_dir, model_name), usable_history(spark, data_dir))
 
 
-def anomalies_with_pi_context(spark: SparkSession, data_dir: str, *, model_name: str = LIVE_MODEL) -> DataFrame:
+def anomalies_with_pi_context(spark: SparkSession, data_dir: Data, *, model_name: str = LIVE_MODEL) -> DataFrame:
     """Attach to each PLC anomaly what the machine's sensor board last measured, within ten minutes before."""
     anomaly_columns = ["reading_id", "machine_id", "read_at", "distance"]
     flagged = scored_history(spark, data_dir, model_name).where("is_anomaly").select(*anomaly_columns)
@@ -50,36 +50,36 @@ def anomalies_with_pi_context(spark: SparkSession, data_dir: str, *, model_name:
     )
 
 
-def machine_wear_trend(spark: SparkSession, data_dir: str, *, model_name: str = LIVE_MODEL) -> DataFrame:
+def machine_wear_trend(spark: SparkSession, data_dir: Data, *, model_name: str = LIVE_MODEL) -> DataFrame:
     """Spot machines that slowly move away from normal behaviour, before their readings cross the limit."""
     return machines.wear_trends(scored_history(spark, data_dir, model_name))
 
 
-def cluster_transitions(spark: SparkSession, data_dir: str, *, model_name: str = LIVE_MODEL) -> DataFrame:
+def cluster_transitions(spark: SparkSession, data_dir: Data, *, model_name: str = LIVE_MODEL) -> DataFrame:
     """Count how machines move between clusters, to reveal unusual changes of operating mode."""
-    return sequences.transitions(scored_history(spark, data_dir, model_name))
+    return sequences.transitions(scored_history(spark, data_dir, model_name), usable_history(spark, data_dir))
 
 
-def stuck_sensor_runs(spark: SparkSession, data_dir: str, *, min_length: int = 5) -> DataFrame:
+def stuck_sensor_runs(spark: SparkSession, data_dir: Data, *, min_length: int = 5) -> DataFrame:
     """Find sensors frozen at one value, which distance scoring misses while that value looks normal."""
     return sequences.stuck_runs(landed_readings(spark, data_dir, PLC), PLC.features, min_length)
 
 
-def machine_silence_gaps(spark: SparkSession, data_dir: str, *, hours: float = 24.0) -> DataFrame:
+def machine_silence_gaps(spark: SparkSession, data_dir: Data, *, hours: float = 24.0) -> DataFrame:
     """Find the periods of over ``hours`` in which a machine sent nothing, so that no anomaly could show."""
     return sequences.silences(landed_readings(spark, data_dir, PLC), timedelta(hours=hours))
 
 
-def pi_hourly_conditions(spark: SparkSession, data_dir: str) -> DataFrame:
+def pi_hourly_conditions(spark: SparkSession, data_dir: Data) -> DataFrame:
     """Summarize landed sensor-board readings by machine and hour."""
     return machines.hourly_conditions(landed_readings(spark, data_dir, PI))
 
 
-def approx_machine_sensor_ranges(spark: SparkSession, data_dir: str) -> DataFrame:
+def approx_machine_sensor_ranges(spark: SparkSession, data_dir: Data) -> DataFrame:
     """Estimate the normal operating range of every sensor on every machine."""
     return machines.sensor_range_estimates(landed_readings(spark, data_dir, PLC), PLC.features)
 
 
-def approx_affected_machines(spark: SparkSession, data_dir: str, *, model_name: str = LIVE_MODEL) -> DataFrame:
+def approx_affected_machines(spark: SparkSession, data_dir: Data, *, model_name: str = LIVE_MODEL) -> DataFrame:
     """Estimate how many machines report and how many raise anomalies, per day and over the trailing week."""
     return machines.affected_machine_estimates(scored_history(spark, data_dir, model_name))

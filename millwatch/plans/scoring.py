@@ -9,16 +9,20 @@ from millwatch.functions.vectors import standardized
 from millwatch.model import DEFAULT_RULE, Rule
 from millwatch.operators import baselines, scoring
 from millwatch.operators.changes import changes_towards
-from millwatch.operators.machine_models import beyond_own_model, fit_per_machine
+from millwatch.operators.faults import fault_types
+from millwatch.operators.machine_models import beyond_own_model
 from millwatch.operators.machines import worst_overall
 from millwatch.operators.nearest import ranked_center_distances
+from millwatch.operators.neighbours import nearest_readings
+from millwatch.operators.parsing import is_usable, parse_readings
 from millwatch.operators.sequences import departures_from_recent
 from millwatch.plans.history import scored_history, usable_history
-from millwatch.runtime import new_run_folder
+from millwatch.runtime import new_run_folder, spread
 from millwatch.sensors import PI, PLC, Sensor
 from millwatch.settings import CANDIDATE_MODEL, FINE_MODEL, LIVE_MODEL, PI_MODEL
 from millwatch.sources.sinks import write_result
 from millwatch.sources.tables import (
+    Data,
     landed_readings,
     read_all_models,
     read_model,
@@ -30,7 +34,7 @@ from millwatch.sources.tables import (
 
 def score_readings(
     spark: SparkSession,
-    data_dir: str,
+    data_dir: Data,
     *,
     model_name: str = LIVE_MODEL,
     multiplier: float = DEFAULT_RULE.multiplier,
@@ -45,7 +49,7 @@ def score_readings(
 
 def score_pi_readings(
     spark: SparkSession,
-    data_dir: str,
+    data_dir: Data,
     *,
     model_name: str = PI_MODEL,
     multiplier: float = DEFAULT_RULE.multiplier,
@@ -55,7 +59,7 @@ def score_pi_readings(
     return _score_landed(spark, data_dir, PI, model_name, Rule(multiplier), output_dir)
 
 
-def center_distances(spark: SparkSession, data_dir: str, *, model_name: str = LIVE_MODEL) -> DataFrame:
+def center_distances(spark: SparkSession, data_dir: Data, *, model_name: str = LIVE_MODEL) -> DataFrame:
     """Give the distance from every reading to every centre of a model, ranked nearest first."""
     model = read_model(spark, data_dir, model_name)
     model.require_features(PLC.features)
@@ -64,14 +68,14 @@ def center_distances(spark: SparkSession, data_dir: str, *, model_name: str = LI
     return ranked.select("reading_id", "cluster_no", "distance", "nearness_rank")
 
 
-def nearest_center(spark: SparkSession, data_dir: str, *, model_name: str = FINE_MODEL) -> DataFrame:
+def nearest_center(spark: SparkSession, data_dir: Data, *, model_name: str = FINE_MODEL) -> DataFrame:
     """Predict each landed reading's cluster and distance; both are null for unscorable readings."""
     model = read_model(spark, data_dir, model_name)
     assigned = scoring.assign(landed_readings(spark, data_dir, PLC), model, PLC.features)
     return assigned.select("reading_id", "machine_id", "cluster_no", "distance")
 
 
-def score_own_cluster(spark: SparkSession, data_dir: str, *, model_name: str = LIVE_MODEL) -> DataFrame:
+def score_own_cluster(spark: SparkSession, data_dir: Data, *, model_name: str = LIVE_MODEL) -> DataFrame:
     """Find anomalies against each reading's own cluster threshold, and tell whether cluster 0's agrees."""
     model = read_model(spark, data_dir, model_name)
     flagged = scored_history(spark, data_dir, model, Rule(scope="assigned")).where("is_anomaly")
@@ -79,20 +83,20 @@ def score_own_cluster(spark: SparkSession, data_dir: str, *, model_name: str = L
     return flagged.select("reading_id", "machine_id", "cluster_no", "distance", "threshold", also_by_cluster0)
 
 
-def score_all_models(spark: SparkSession, data_dir: str) -> DataFrame:
+def score_all_models(spark: SparkSession, data_dir: Data) -> DataFrame:
     """Count readings and anomalies per centre of every saved PLC model, in one scan of the history."""
     models = [model for model in read_all_models(spark, data_dir).values() if model.n_features == len(PLC.features)]
     return scoring.tally_models(landed_readings(spark, data_dir, PLC), models, PLC.features)
 
 
-def anomaly_preview(spark: SparkSession, data_dir: str, *, model_name: str = LIVE_MODEL, n: int = 20) -> DataFrame:
+def anomaly_preview(spark: SparkSession, data_dir: Data, *, model_name: str = LIVE_MODEL, n: int = 20) -> DataFrame:
     """Show an operator the ``n`` most distant anomalies of the history."""
     worst = worst_overall(scored_history(spark, data_dir, model_name).where("is_anomaly"), n)
     features = F.array(*PLC.features).alias("features")
     return worst.select("anomaly_rank", "reading_id", "machine_id", "read_at", features, "cluster_no", "distance")
 
 
-def anomaly_feature_attribution(spark: SparkSession, data_dir: str, *, model_name: str = LIVE_MODEL) -> DataFrame:
+def anomaly_feature_attribution(spark: SparkSession, data_dir: Data, *, model_name: str = LIVE_MODEL) -> DataFrame:
     """Explain each anomaly by the sensor that contributes most to its distance."""
     model = read_model(spark, data_dir, model_name)
     flagged = scoring.without_replays(scored_history(spark, data_dir, model).where("is_anomaly"))
@@ -101,35 +105,57 @@ def anomaly_feature_attribution(spark: SparkSession, data_dir: str, *, model_nam
     )
 
 
-def machine_baseline_anomalies(spark: SparkSession, data_dir: str, *, model_name: str = LIVE_MODEL) -> DataFrame:
+def anomaly_fault_types(spark: SparkSession, data_dir: Data, *, model_name: str = LIVE_MODEL, k: int = 6) -> DataFrame:
+    """Sort the history's anomalies into recurring fault types, by the direction in which they leave their centre."""
+    model = read_model(spark, data_dir, model_name)
+    flagged = scoring.without_replays(scored_history(spark, data_dir, model).where("is_anomaly"))
+    return fault_types(scoring.with_attribution(flagged, model, PLC.features), len(PLC.features), k)
+
+
+def similar_past_anomalies(
+    spark: SparkSession, data_dir: Data, *, model_name: str = LIVE_MODEL, n: int = 3
+) -> DataFrame:
+    """Show for each anomaly on the PLC topic the ``n`` most similar ones of the history, with machine and time."""
+    model = read_model(spark, data_dir, model_name)
+    messages = spread(read_table(spark, data_dir, "plc_messages")).select("message_id", "payload")
+    new = scoring.score(parse_readings(messages, PLC).where(is_usable()), model, PLC.features).where("is_anomaly")
+    past = scoring.without_replays(scored_history(spark, data_dir, model).where("is_anomaly"))
+    return nearest_readings(
+        new.select("message_id", "item_no", *PLC.features),
+        past.select("reading_id", "machine_id", "read_at", *PLC.features),
+        PLC.features,
+        n,
+    )
+
+
+def machine_baseline_anomalies(spark: SparkSession, data_dir: Data, *, model_name: str = LIVE_MODEL) -> DataFrame:
     """Flag readings against their own machine's mean distance, a limit that suits steady and noisy machines."""
     return baselines.beyond_machine_baseline(scored_history(spark, data_dir, model_name))
 
 
-def machine_model_anomalies(spark: SparkSession, data_dir: str, *, k: int = 3) -> DataFrame:
+def machine_model_anomalies(spark: SparkSession, data_dir: Data, *, k: int = 3) -> DataFrame:
     """Flag readings under a model of their own machine, which notices a mode that is normal only for others."""
-    readings = landed_readings(spark, data_dir, PLC)
-    return beyond_own_model(readings, fit_per_machine(readings, PLC.features, k), PLC.features, k)
+    return beyond_own_model(landed_readings(spark, data_dir, PLC), PLC.features, k)
 
 
-def rolling_baseline_anomalies(spark: SparkSession, data_dir: str, *, model_name: str = LIVE_MODEL) -> DataFrame:
+def rolling_baseline_anomalies(spark: SparkSession, data_dir: Data, *, model_name: str = LIVE_MODEL) -> DataFrame:
     """Flag sudden departures from a machine's last 20 readings, a limit that follows slow drift."""
-    return departures_from_recent(scored_history(spark, data_dir, model_name))
+    return departures_from_recent(scored_history(spark, data_dir, model_name), unscored=usable_history(spark, data_dir))
 
 
-def score_spread_scaled(spark: SparkSession, data_dir: str, *, model_name: str = LIVE_MODEL) -> DataFrame:
+def score_spread_scaled(spark: SparkSession, data_dir: Data, *, model_name: str = LIVE_MODEL) -> DataFrame:
     """Catch faults in small-range sensors, which unscaled distances hide, by scaling with each cluster's spread."""
     return baselines.beyond_cluster_spread(scored_history(spark, data_dir, model_name), PLC.features)
 
 
-def wide_vector_nearest_center(spark: SparkSession, data_dir: str, *, width: int = 64) -> DataFrame:
+def wide_vector_nearest_center(spark: SparkSession, data_dir: Data, *, width: int = 64) -> DataFrame:
     """Apply nearest-centre scoring to wide vectors held in one array column, with one centre per label."""
     return baselines.nearest_label_center(read_table(spark, data_dir, "embeddings"), width)
 
 
 def rescore_history_merge(
     spark: SparkSession,
-    data_dir: str,
+    data_dir: Data,
     *,
     live_name: str = LIVE_MODEL,
     candidate_name: str = CANDIDATE_MODEL,
@@ -161,7 +187,7 @@ def rescore_history_merge(
 
 
 def _score_landed(
-    spark: SparkSession, data_dir: str, sensor: Sensor, model_name: str, rule: Rule, output_dir: str | None
+    spark: SparkSession, data_dir: Data, sensor: Sensor, model_name: str, rule: Rule, output_dir: str | None
 ) -> DataFrame:
     readings, features = landed_readings(spark, data_dir, sensor), sensor.features
     model = read_model(spark, data_dir, model_name)
