@@ -25,6 +25,9 @@ from millwatch.runtime import cached
 # Training has converged once no centre moves farther than this.
 TOLERANCE = 1e-4
 
+# A model has settled once an update would save less than this share of its cost.
+MIN_GAIN = 0.002
+
 CLUSTER_SCHEMA = "cluster_no int, center array<double>, n_points bigint, threshold double"
 
 
@@ -174,20 +177,16 @@ def trace(points: DataFrame, start: Sequence[Vector], n_rounds: int) -> list[Clu
         return list(islice(_assignments(blocks, start, count_moves=True), n_rounds))
 
 
-def settle_all(
-    points: DataFrame, starts: Sequence[Sequence[Vector]], min_gain: float = 0.002, max_rounds: int = 100
-) -> list[Clustering]:
+def settle_all(points: DataFrame, starts: Sequence[Sequence[Vector]], min_gain: float = MIN_GAIN) -> list[Clustering]:
     """Refine several models in shared passes, each until an update would save under ``min_gain`` of its cost."""
     with _packed(points) as blocks:
         results = measure_all(blocks, [Probe(start) for start in starts])
         active = list(range(len(results)))
-        for _ in range(max_rounds):
+        while active:
             updates = measure_all(blocks, [Probe(results[no].next_centers) for no in active])
             improved = {no: new for no, new in zip(active, updates) if new.cost < (1 - min_gain) * results[no].cost}
             results = [improved.get(no, old) for no, old in enumerate(results)]
             active = list(improved)
-            if not active:
-                break
     return results
 
 

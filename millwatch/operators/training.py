@@ -6,6 +6,7 @@ size, which makes that the main operating mode and never a handful of outliers.
 
 from __future__ import annotations
 
+import logging
 import math
 from collections.abc import Sequence
 
@@ -18,19 +19,24 @@ from pyspark.sql import functions as F
 from millwatch.functions.numbers import NOISE, population_variance
 from millwatch.functions.vectors import standardized
 from millwatch.model import ModelError, Scaling
-from millwatch.operators.kmeans import TOLERANCE, Clustering, measure, settle_all
+from millwatch.operators.kmeans import MIN_GAIN, TOLERANCE, Clustering, measure, settle_all
 from millwatch.operators.scoring import scorable
 from millwatch.operators.seeding import farthest_row, random_start
 from millwatch.runtime import cached
 
+_log = logging.getLogger(__name__)
+
 DEFAULT_SEED = 17
-DEFAULT_MAX_ROUNDS = 30
+
+# Without a limit on rounds, MLlib makes this many before the model's cost decides whether to go on.
+_FIRST_ROUNDS = 30
 
 # Cells in the summary from which `fit_many` draws its starts, per centre of the largest model.
 _CELLS_PER_CENTER = 8
 
 # A sample misrepresents the data if one update over all points saves more than this share of the cost.
-_MAX_SAMPLE_LOSS = 0.02
+_MAX_SAMPLE_LOSS = 0.05
+_MAX_DRAWS = 5
 
 
 def training_points(readings: DataFrame, features: Sequence[str], scaling: Scaling | None = None) -> DataFrame:
@@ -38,15 +44,26 @@ def training_points(readings: DataFrame, features: Sequence[str], scaling: Scali
     return scorable(readings, features).select(*standardized(features, scaling)).toDF(*features)
 
 
-def fit(points: DataFrame, k: int, max_rounds: int = DEFAULT_MAX_ROUNDS, seed: int = DEFAULT_SEED) -> Clustering:
-    """Euclidean k-means from a k-means|| start. It has fewer than ``k`` centres only with fewer distinct points."""
+def fit(points: DataFrame, k: int, max_rounds: int | None = None, seed: int = DEFAULT_SEED) -> Clustering:
+    """Euclidean k-means from a k-means|| start. It has fewer than ``k`` centres only with fewer distinct points.
+
+    It goes on until the model has settled. If ``max_rounds`` ends it before that, a warning says so.
+    """
     if k < 1:
         raise ValueError(f"k must be at least 1, not {k}")
     first = points.first()
     if first is None:
         return Clustering.of_nothing(len(points.columns))
-    centers = _mllib_centers(points, k, max_rounds, seed) if k > 1 else measure(points, [first]).next_centers
-    return _filled_up(points, measure(points, centers), k)
+    n_rounds = _FIRST_ROUNDS if max_rounds is None else max_rounds
+    centers = _mllib_centers(points, k, n_rounds, seed) if k > 1 else measure(points, [first]).next_centers
+    fitted = measure(points, centers)
+    if fitted.sure_saving > MIN_GAIN * fitted.cost and fitted.max_shift:
+        if max_rounds is None:
+            (fitted,) = settle_all(points, [fitted.next_centers])
+        else:
+            saving = 100 * fitted.sure_saving / fitted.cost
+            _log.warning("training ended after %d rounds, though another would save %.1f%%", max_rounds, saving)
+    return _filled_up(points, fitted, k)
 
 
 def fit_many(points: DataFrame, sizes: Sequence[int], seed: int = DEFAULT_SEED) -> list[Clustering]:
@@ -84,16 +101,20 @@ def fit_on_sample(
     """Centres from a random sample, measured against all points. Also returns the sample's size.
 
     Each point is drawn with chance ``fraction``, raised where that would give under ``min_rows``.
-    If the measurement shows that the sample missed something that matters, such as a few far
-    readings, the centres are corrected on all points.
+    A sample that misrepresents the points, say by missing a few far readings, is drawn again. If
+    several in a row do, a :class:`ModelError` asks for a larger ``fraction``.
     """
-    chance = min(1.0, max(fraction, min_rows / max(points.count(), 1)))
-    with cached(points.sample(chance, seed)) as sample:
-        on_sample = fit(sample, k, seed=seed)
-    overall = measure(points, on_sample.centers)
-    if overall.sure_saving > _MAX_SAMPLE_LOSS * overall.cost:
-        (overall,) = settle_all(points, [overall.next_centers], _MAX_SAMPLE_LOSS)
-    return overall, on_sample.n_points
+    n_points = points.count()
+    chance = min(1.0, max(fraction, min_rows / max(n_points, 1)))
+    for draw_seed in np.random.default_rng(seed).integers(2**31, size=_MAX_DRAWS).tolist():
+        with cached(points.sample(chance, draw_seed)) as sample:
+            on_sample = fit(sample, k, seed=seed)
+        overall = measure(points, on_sample.centers)
+        updated = measure(points, overall.next_centers) if overall.max_shift else overall
+        if overall.n_points == n_points and updated.cost >= (1 - _MAX_SAMPLE_LOSS) * overall.cost:
+            return overall, on_sample.n_points
+        _log.warning("a sample of %d readings misrepresents the rest", on_sample.n_points)
+    raise ModelError(f"{_MAX_DRAWS} samples of {chance:.1%} all misrepresent the readings: train on a larger fraction")
 
 
 def _mllib_centers(points: DataFrame, k: int, max_rounds: int, seed: int) -> list[np.ndarray]:

@@ -12,23 +12,25 @@ from millwatch.model import Model, Scaling
 from millwatch.operators import kmeans, seeding, training
 from millwatch.operators.kmeans import CLUSTER_SCHEMA, Clustering, Probe
 from millwatch.operators.machine_models import fit_per_machine
+from millwatch.operators.scoring import scorable, score
 from millwatch.plans.history import usable_history
-from millwatch.runtime import new_run_folder, small_table
+from millwatch.release import TRIAL_SCHEMA, retrain_and_release
+from millwatch.runtime import cached, new_run_folder, small_table
 from millwatch.sensors import PI, PLC, Sensor
 from millwatch.settings import FINE_MODEL, LIVE_MODEL, PI_MODEL, TrainingSettings
 from millwatch.sources.registry import Registry
 from millwatch.sources.sinks import write_result
-from millwatch.sources.tables import landed_readings, read_model, seeded_registry, training_files
+from millwatch.sources.tables import Data, landed_readings, read_model, seeded_registry, training_files
 from millwatch.trainer import TRAINED_SCHEMA, document_readings, train_from_documents
 
 
 def train_plc_model(
     spark: SparkSession,
-    data_dir: str,
+    data_dir: Data,
     *,
     input_dir: str | None = None,
     k: int = 6,
-    max_rounds: int = training.DEFAULT_MAX_ROUNDS,
+    max_rounds: int | None = None,
     registry_dir: str | None = None,
     output_dir: str | None = None,
 ) -> DataFrame:
@@ -40,7 +42,7 @@ def train_plc_model(
 
 def retrain_and_replace_model(
     spark: SparkSession,
-    data_dir: str,
+    data_dir: Data,
     *,
     model_name: str = LIVE_MODEL,
     input_dir: str | None = None,
@@ -58,7 +60,7 @@ def retrain_and_replace_model(
 
 
 def kmeans_from_fixed_start(
-    spark: SparkSession, data_dir: str, *, k: int = 6, output_dir: str | None = None
+    spark: SparkSession, data_dir: Data, *, k: int = 6, output_dir: str | None = None
 ) -> DataFrame:
     """Train on the history from its first distinct vectors, so that every run gives the same model."""
     start = seeding.first_distinct_vectors(usable_history(spark, data_dir), PLC.features, k)
@@ -68,7 +70,7 @@ def kmeans_from_fixed_start(
 
 
 def kmeans_convergence_trace(
-    spark: SparkSession, data_dir: str, *, model_name: str = FINE_MODEL, n_rounds: int = 10
+    spark: SparkSession, data_dir: Data, *, model_name: str = FINE_MODEL, n_rounds: int = 10
 ) -> DataFrame:
     """Show update by update how retraining a model settles, to choose the number of iterations."""
     model = read_model(spark, data_dir, model_name)
@@ -77,10 +79,11 @@ def kmeans_convergence_trace(
     return small_table(spark, rows, "round_no int, cost double, n_reassigned bigint, max_shift double")
 
 
-def farthest_first_centers(spark: SparkSession, data_dir: str, *, k: int = 8) -> DataFrame:
+def farthest_first_centers(spark: SparkSession, data_dir: Data, *, k: int = 8) -> DataFrame:
     """Pick well-spread readings as starting centres without chance, and show how they cover the history."""
-    seeds = seeding.farthest_first(usable_history(spark, data_dir), PLC.features, k)
-    counts = kmeans.measure(_landed_points(spark, data_dir), [seed.center for seed in seeds]).counts()
+    with cached(usable_history(spark, data_dir).select("reading_id", *PLC.features)) as readings:
+        seeds = seeding.farthest_first(readings, PLC.features, k)
+        counts = kmeans.measure(readings.drop("reading_id"), [seed.center for seed in seeds]).counts()
     return small_table(
         spark,
         [(no, *seed, counts[no]) for no, seed in enumerate(seeds)],
@@ -90,7 +93,7 @@ def farthest_first_centers(spark: SparkSession, data_dir: str, *, k: int = 8) ->
 
 def trimmed_retrain(
     spark: SparkSession,
-    data_dir: str,
+    data_dir: Data,
     *,
     model_name: str = LIVE_MODEL,
     n_rounds: int = 5,
@@ -108,14 +111,14 @@ def trimmed_retrain(
     return small_table(spark, rows, schema)
 
 
-def per_machine_kmeans(spark: SparkSession, data_dir: str, *, k: int = 3, output_dir: str | None = None) -> DataFrame:
+def per_machine_kmeans(spark: SparkSession, data_dir: Data, *, k: int = 3, output_dir: str | None = None) -> DataFrame:
     """Train a small model with its own thresholds for every machine, and save them as one table."""
     models = fit_per_machine(landed_readings(spark, data_dir, PLC), PLC.features, k)
     return write_result(models, output_dir or new_run_folder(spark, "training"), "machine_models")
 
 
 def choose_cluster_count(
-    spark: SparkSession, data_dir: str, *, min_k: int = 2, max_k: int = 10, output_dir: str | None = None
+    spark: SparkSession, data_dir: Data, *, min_k: int = 2, max_k: int = 10, output_dir: str | None = None
 ) -> DataFrame:
     """Fit a model for each cluster count, and save the smallest that costs at most 25% more than the best."""
     sizes = range(min_k, max_k + 1)
@@ -135,7 +138,7 @@ def choose_cluster_count(
 
 
 def train_best_of_starts(
-    spark: SparkSession, data_dir: str, *, k: int = 6, n_starts: int = 5, output_dir: str | None = None
+    spark: SparkSession, data_dir: Data, *, k: int = 6, n_starts: int = 5, output_dir: str | None = None
 ) -> DataFrame:
     """Train from several random starts, save the best model, and show how much the alerts depend on chance."""
     points = _landed_points(spark, data_dir)
@@ -155,7 +158,7 @@ def train_best_of_starts(
 
 
 def train_standardized_model(
-    spark: SparkSession, data_dir: str, *, k: int = 6, output_dir: str | None = None
+    spark: SparkSession, data_dir: Data, *, k: int = 6, output_dir: str | None = None
 ) -> DataFrame:
     """Train on standardized features, so that speed and viscosity do not drown out the small-range sensors."""
     scaling = training.fit_scaling(_landed_points(spark, data_dir))
@@ -171,7 +174,7 @@ def train_standardized_model(
     )
 
 
-def train_pi_model(spark: SparkSession, data_dir: str, *, k: int = 4, output_dir: str | None = None) -> DataFrame:
+def train_pi_model(spark: SparkSession, data_dir: Data, *, k: int = 4, output_dir: str | None = None) -> DataFrame:
     """Train an anomaly model for the sensor boards' landed readings."""
     fitted = training.fit(_landed_points(spark, data_dir, PI), k)
     _save(spark, output_dir, PI_MODEL, fitted)
@@ -179,7 +182,7 @@ def train_pi_model(spark: SparkSession, data_dir: str, *, k: int = 4, output_dir
 
 
 def train_on_sample(
-    spark: SparkSession, data_dir: str, *, k: int = 6, fraction: float = 0.1, output_dir: str | None = None
+    spark: SparkSession, data_dir: Data, *, k: int = 6, fraction: float = 0.1, output_dir: str | None = None
 ) -> DataFrame:
     """Save time on a long history: fit the centres on a random sample, and take the thresholds from all readings."""
     fitted, n_sampled = training.fit_on_sample(_landed_points(spark, data_dir), k, fraction)
@@ -189,7 +192,7 @@ def train_on_sample(
 
 
 def holdout_validation(
-    spark: SparkSession, data_dir: str, *, k: int = 6, test_from: datetime = datetime(2025, 3, 24)
+    spark: SparkSession, data_dir: Data, *, k: int = 6, test_from: datetime = datetime(2025, 3, 24)
 ) -> DataFrame:
     """Train on the readings before ``test_from`` and score the rest, to see whether alert rates hold."""
     history, is_early = usable_history(spark, data_dir), F.col("read_at") < timestamp(test_from)
@@ -209,13 +212,29 @@ def holdout_validation(
     )
 
 
+def retrain_validate_release(
+    spark: SparkSession, data_dir: Data, *, test_from: datetime = datetime(2025, 3, 24), output_dir: str | None = None
+) -> DataFrame:
+    """Retrain both live models, deploy each candidate only if it wins on unseen readings, and rescore the history."""
+    output_dir = output_dir or new_run_folder(spark, "release")
+    registry = seeded_registry(spark, data_dir, f"{output_dir}/models")
+    stored = [(sensor, registry.load(name)) for sensor, name in ((PLC, LIVE_MODEL), (PI, PI_MODEL))]
+    trials = []
+    for sensor, model in stored:
+        timed = scorable(landed_readings(spark, data_dir, sensor), sensor.features).where("read_at IS NOT NULL")
+        trials += retrain_and_release(registry, model, timed, sensor.features, F.col("read_at") >= timestamp(test_from))
+        flagged = score(timed, registry.load(model.name), sensor.features).where("is_anomaly")
+        write_result(flagged.drop("is_anomaly"), output_dir, f"{sensor.name}_anomalies")
+    return small_table(spark, trials, TRIAL_SCHEMA)
+
+
 def _landed_points(
-    spark: SparkSession, data_dir: str, sensor: Sensor = PLC, scaling: Scaling | None = None
+    spark: SparkSession, data_dir: Data, sensor: Sensor = PLC, scaling: Scaling | None = None
 ) -> DataFrame:
     return training.training_points(landed_readings(spark, data_dir, sensor), sensor.features, scaling)
 
 
-def _points_for(spark: SparkSession, data_dir: str, model: Model) -> DataFrame:
+def _points_for(spark: SparkSession, data_dir: Data, model: Model) -> DataFrame:
     """The landed PLC vectors in the units of ``model``."""
     model.require_features(PLC.features)
     return _landed_points(spark, data_dir, scaling=model.scaling)

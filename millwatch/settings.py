@@ -9,7 +9,7 @@ from dataclasses import dataclass, replace
 from typing import Any
 
 from millwatch.model import DEFAULT_RULE, Rule
-from millwatch.operators.training import DEFAULT_MAX_ROUNDS, DEFAULT_SEED
+from millwatch.operators.training import DEFAULT_SEED
 from millwatch.sensors import PLC, SENSORS, Sensor
 from millwatch.sources.sinks import ConnectorTable, Sink
 from millwatch.sources.topics import FileTopic, KafkaTopic, Topic
@@ -35,7 +35,7 @@ class TrainingSettings:
     model_name: str = LIVE_MODEL
     sensor: Sensor = PLC
     k: int = 6
-    max_rounds: int = DEFAULT_MAX_ROUNDS
+    max_rounds: int | None = None
     seed: int = DEFAULT_SEED
     strict: bool = False
 

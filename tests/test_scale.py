@@ -7,9 +7,15 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
+from millwatch import PLC
+from millwatch.operators import seeding
+from millwatch.operators.machine_models import beyond_own_model
 from millwatch.operators.skew import join_group_values
 from millwatch.operators.timeline import MIN_SLICE_ROWS_SETTING, Timeline
-from millwatch.plans import machines, scoring
+from millwatch.plans import machines, scoring, training
+from millwatch.runtime import cached
+from millwatch.sources.tables import landed_readings
+from tests.compare import assert_same_rows
 
 N_ROWS = 60_000
 
@@ -75,3 +81,39 @@ def test_a_large_group_is_joined_by_many_tasks(cluster):
     joined = join_group_values(rows, rows.groupBy("machine_id").agg(F.count("*").alias("n")), ["machine_id"], "n")
     assert largest(joined.select(F.spark_partition_id().alias("task")), "task") < N_ROWS / 8
     assert dict(joined.groupBy("n").count().collect()) == {N_ROWS / 2: N_ROWS / 2, N_ROWS / 1000: N_ROWS / 2}
+
+
+@pytest.mark.parametrize(
+    "job", [machines.anomaly_episodes, machines.cluster_transitions, scoring.rolling_baseline_anomalies]
+)
+def test_timelines_are_planned_without_scoring(spark, sample_plant, plan_of, monkeypatch, job):
+    plans = []
+    monkeypatch.setattr("millwatch.operators.timeline.cached", lambda rows: plans.append(plan_of(rows)) or cached(rows))
+    job(spark, sample_plant.dir)
+    (plan,) = plans
+    assert "Sample" in plan and not re.search("Generate|SQRT", plan)
+
+
+def test_small_machines_are_fitted_and_flagged_after_one_scan_and_one_shuffle(spark, sample_plant, plan_of):
+    plan = plan_of(scoring.machine_model_anomalies(spark, sample_plant.dir))
+    assert re.findall(r"\(\d+\) (Scan|Exchange|\w*Join)", plan) == ["Scan", "Exchange"]
+
+
+@pytest.mark.parametrize("max_broadcast_machines", [0, 10])
+def test_large_machines_are_flagged_like_small_ones(spark, awkward_plant, max_broadcast_machines):
+    readings = landed_readings(spark, awkward_plant.dir, PLC)
+    limits = {"max_task_rows": 200, "max_broadcast_machines": max_broadcast_machines}
+    expected = beyond_own_model(readings, PLC.features, n_rounds=1).where("machine_id = 7").collect()
+    assert expected
+    assert_same_rows(beyond_own_model(readings, PLC.features, n_rounds=1, **limits).where("machine_id = 7"), expected)
+
+
+def test_machine_baselines_do_not_score_the_history_again(spark, sample_plant, plan_of):
+    assert not re.search("Scan parquet|SQRT", plan_of(scoring.machine_baseline_anomalies(spark, sample_plant.dir)))
+
+
+def test_farthest_first_passes_read_a_cache(spark, sample_plant, plan_of, monkeypatch):
+    plans, search = [], seeding.farthest_row
+    monkeypatch.setattr(seeding, "farthest_row", lambda rows, *rest: plans.append(plan_of(rows)) or search(rows, *rest))
+    training.farthest_first_centers(spark, sample_plant.dir, k=3)
+    assert ["InMemoryTableScan" in plan for plan in plans] == [True, True]

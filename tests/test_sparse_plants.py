@@ -6,7 +6,7 @@ from datetime import datetime
 
 import pytest
 
-from millwatch.plans import scoring, streams, training
+from millwatch.plans import inputs, scoring, streams, training
 from millwatch.plans.catalog import JOBS
 from tests.compare import assert_same_rows
 from tests.plants import CENTERS, Plant, plc_json
@@ -15,8 +15,10 @@ from tests.test_sql_statements import STATED_JOBS
 COMMON, RARE = [0.1] * 6, [0.1] * 5 + [0.7]
 N_COMMON = 2999
 
-# Without data, these jobs still describe the saved models. All others give no rows.
+# Without data, these jobs still describe the saved models or the features. All others give no rows.
 ROWS_FROM_MODELS = {
+    inputs.feature_shift_since_training: 6,
+    training.retrain_validate_release: 4,
     training.retrain_and_replace_model: sum(map(len, CENTERS.values())) + 1,
     training.kmeans_convergence_trace: 10,
     training.trimmed_retrain: len(CENTERS["plc_live"]),

@@ -10,6 +10,7 @@ import pytest
 from millwatch import PI, PLC, ModelError
 from millwatch.operators.machine_models import fit_per_machine
 from millwatch.operators.scoring import score
+from millwatch.operators.training import fit, fit_on_sample
 from millwatch.plans import scoring, training
 from millwatch.sources.registry import Registry
 from millwatch.sources.tables import read_table
@@ -206,11 +207,63 @@ def test_training_on_a_sample(spark, plant):
     assert abs(rows[0].n_sampled - chance * len(points)) <= 5 * (len(points) * chance * (1 - chance)) ** 0.5
 
 
+def few_far_points(spark, n_far: int):
+    return spark.range(0, 4000, 1, 2).selectExpr(f"IF(id < {n_far}, 1e6D, double(id % 2 * 100 + id % 97 / 10)) AS x")
+
+
+def test_centres_come_from_a_sample_even_if_a_few_readings_are_far(spark):
+    fitted, n_sampled = fit_on_sample(few_far_points(spark, 12), 3, min_rows=0)
+    assert n_sampled < 500 and sorted(fitted.counts()) == [12, 1994, 1994]
+    assert fitted.max_shift > 0.01
+
+
+def test_samples_that_all_misrepresent_the_readings_are_an_error(spark):
+    wide = spark.range(0, 2000, 1, 2).selectExpr(*(f"randn({axis}) AS x{axis}" for axis in range(20)))
+    with pytest.raises(ModelError, match="larger fraction"):
+        fit_on_sample(wide, 1, fraction=0.002, min_rows=0)
+
+
+def test_training_goes_on_until_it_has_settled_or_says_that_it_has_not(spark, monkeypatch, caplog):
+    points = spark.range(0, 1000, 1, 2).selectExpr("double(id) AS x")
+    assert fit(points, 5, max_rounds=0).sure_saving > 0 and "another would save" in caplog.text
+    monkeypatch.setattr("millwatch.operators.training._FIRST_ROUNDS", 0)
+    fitted = fit(points, 5)
+    assert fitted.sure_saving <= 0.002 * fitted.cost
+
+
+def test_a_candidate_is_released_only_if_it_wins_on_unseen_readings(spark, plant, tmp_path):
+    rows = training.retrain_validate_release(spark, plant.dir, output_dir=str(tmp_path)).collect()
+    for sensor, found in ((PLC, rows[:2]), (PI, rows[2:])):
+        stored = plant.model(f"{sensor.name}_live")
+        timed = [r for r in plain.landed_vectors(plant.rows(f"{sensor.name}_readings"), sensor.features) if r.read_at]
+        points, is_test = plain.matrix(timed), np.array([row.read_at >= datetime(2025, 3, 24) for row in timed])
+        centers, _ = plain.lloyd(points[~is_test], stored.centers, 20)
+        models = [(stored.centers, stored.thresholds[0]), (centers, plain.clusters(points[~is_test], centers)[0][3])]
+        outcomes = []
+        for model_centers, threshold in models:
+            distances = plain.nearest(points, model_centers)[1]
+            flags, mean = distances > 3 * threshold, plain.mean_or_none(distances[is_test])
+            outcomes.append((threshold, int(is_test.sum()), mean, int(flags[is_test].sum()), int(flags.sum())))
+        before, after = outcomes
+        wins = bool(is_test.any() and after[2] < before[2] and after[3] <= before[3])
+        assert_same_rows(found, [(stored.name, "stored", *before, not wins), (stored.name, "candidate", *after, wins)])
+        assert np.allclose(saved(spark, tmp_path, stored.name).centers, models[wins][0])
+        assert spark.read.parquet(str(tmp_path / f"{sensor.name}_anomalies")).count() == outcomes[wins][4]
+    assert saved(spark, tmp_path, "plc_candidate") == plant.model("plc_candidate")
+
+
+def test_holdout_validation_by_default_tests_from_24_march(spark, sample_plant):
+    check_holdout(training.holdout_validation(spark, sample_plant.dir).collect(), sample_plant, datetime(2025, 3, 24))
+
+
 def test_holdout_validation(spark, plant):
-    timed = [row for row in plain.landed_vectors(plant.rows("plc_readings")) if row.read_at]
     split = datetime(2025, 3, 15)
+    check_holdout(training.holdout_validation(spark, plant.dir, test_from=split).collect(), plant, split)
+
+
+def check_holdout(rows, plant, split):
+    timed = [row for row in plain.landed_vectors(plant.rows("plc_readings")) if row.read_at]
     train, test = (plain.matrix(row for row in timed if (row.read_at < split) == early) for early in (True, False))
-    rows = training.holdout_validation(spark, plant.dir, test_from=split).collect()
     centers = assert_sound_model(rows, train, 6, ("cluster_no", "center", "n_train", "threshold"))
     tested = [(row.cluster_no, row.center, row.n_test, row.test_mean_distance) for row in rows]
     assert_same_rows(tested, plain.clusters(test, centers))
