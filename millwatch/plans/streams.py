@@ -1,81 +1,76 @@
 """Jobs that run the streams over a plant's archived topics, and return the tables they leave.
 
 Each works off the messages that are there and stops. Progress is kept in ``output_dir``, so running
-a job again with the same folder takes up only the files that were added to the archive since.
-The two replays copy the archive at their first start, and a later run finishes that copy.
-
-For streams that keep running, with a batch every 2 seconds, see :mod:`millwatch.streaming.application`.
+a job again with the same folder takes up only the files that were added to the archive since,
+whatever their dates. Given an ``interval``, such as "2 seconds", a job keeps running until it is stopped.
 """
 
 from __future__ import annotations
 
 from collections import Counter
-from dataclasses import replace
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from millwatch.functions.clock import timestamp
 from millwatch.model import Model
 from millwatch.operators.scoring import assign, scorable
 from millwatch.runtime import new_run_folder, small_table
 from millwatch.sensors import PI, PLC, SENSORS, Sensor
 from millwatch.settings import CANDIDATE_MODEL, LIVE_MODEL, PI_MODEL, Feed, StreamSettings, TrainingSettings
+from millwatch.sources.history import History
 from millwatch.sources.registry import Registry
-from millwatch.sources.tables import landed_readings, read_model, seeded_registry, table_path, training_files
-from millwatch.sources.topics import FileTopic, Replay
-from millwatch.streaming import alerts, deliveries, learning, monitors, rollout
+from millwatch.sources.tables import Data, landed_readings, read_model, seeded_registry, table_path, training_files
+from millwatch.sources.topics import FileTopic
+from millwatch.streaming import alerts, deliveries, learning, monitors, recovery, rollout
 from millwatch.streaming.application import Application, daily_volumes
 from millwatch.streaming.ingest import TopicTables, start_ingest
-from millwatch.streaming.runner import StreamRun, running, stop_after_first_batch
+from millwatch.streaming.runner import StreamRun, running
 from millwatch.trainer import train_from_documents
 
-# A stream that is fed by a replay looks for its next delivery this often.
-_REPLAY_INTERVAL = "50 milliseconds"
-
 
 def stream_plc_land_and_score(
     spark: SparkSession,
-    data_dir: str,
+    data_dir: Data,
     *,
     topic_dir: str | None = None,
     model_name: str = LIVE_MODEL,
     registry_dir: str | None = None,
     output_dir: str | None = None,
     checkpoint_dir: str | None = None,
+    interval: str | None = None,
 ) -> DataFrame:
     """Land the PLC topic, score it with a saved model and return the anomaly table.
 
     ``topic_dir`` and ``registry_dir`` take the place of the data folder's messages and models.
     """
     model = Registry(spark, registry_dir).load(model_name) if registry_dir else read_model(spark, data_dir, model_name)
-    tables = _ingest(_messages(spark, data_dir, PLC, topic_dir), PLC, model, output_dir, checkpoint_dir)
+    tables = _ingest(_messages(spark, data_dir, PLC, topic_dir), PLC, model, output_dir, checkpoint_dir, interval)
     return tables.anomalies.read().select("message_id", "item_no", "machine_id", "features", "cluster_no", "distance")
 
 
 def stream_pi_land(
     spark: SparkSession,
-    data_dir: str,
+    data_dir: Data,
     *,
     topic_dir: str | None = None,
     output_dir: str | None = None,
     checkpoint_dir: str | None = None,
+    interval: str | None = None,
 ) -> DataFrame:
     """Land the sensor boards' topic under plain column names and return its table."""
-    tables = _ingest(_messages(spark, data_dir, PI, topic_dir), PI, None, output_dir, checkpoint_dir)
+    tables = _ingest(_messages(spark, data_dir, PI, topic_dir), PI, None, output_dir, checkpoint_dir, interval)
     return tables.landed.read().select("message_id", "item_no", *PI.columns)
 
 
 def stream_pi_score(
-    spark: SparkSession, data_dir: str, *, model_name: str = PI_MODEL, output_dir: str | None = None
+    spark: SparkSession, data_dir: Data, *, model_name: str = PI_MODEL, output_dir: str | None = None
 ) -> DataFrame:
     """Land the sensor boards' topic, score it with its own model and return the anomaly table."""
     tables = _ingest(_messages(spark, data_dir, PI), PI, read_model(spark, data_dir, model_name), output_dir)
     return tables.anomalies.read().select("message_id", "item_no", "message_key", "features", "cluster_no", "distance")
 
 
-def stream_both_topics(spark: SparkSession, data_dir: str, *, output_dir: str | None = None) -> DataFrame:
+def stream_both_topics(spark: SparkSession, data_dir: Data, *, output_dir: str | None = None) -> DataFrame:
     """Run the whole application on both topics, and count what each of its tables holds per day."""
     output_dir = output_dir or new_run_folder(spark, "application")
     seeded_registry(spark, data_dir, f"{output_dir}/models")
@@ -88,7 +83,7 @@ def stream_both_topics(spark: SparkSession, data_dir: str, *, output_dir: str |
 
 
 def train_then_score_stream(
-    spark: SparkSession, data_dir: str, *, k: int = 6, input_dir: str | None = None, output_dir: str | None = None
+    spark: SparkSession, data_dir: Data, *, k: int = 6, input_dir: str | None = None, output_dir: str | None = None
 ) -> DataFrame:
     """Train on the files, load the saved model by name, score the PLC topic with it, and sum up per centre."""
     output_dir = output_dir or new_run_folder(spark, "train-and-score")
@@ -111,20 +106,41 @@ def train_then_score_stream(
     )
 
 
-def stream_plc_land_restart(spark: SparkSession, data_dir: str, *, output_dir: str | None = None) -> DataFrame:
-    """Land the PLC topic with a stop after the first batch and a restart, and return the table.
+def stream_plc_land_restart(spark: SparkSession, data_dir: Data, *, output_dir: str | None = None) -> DataFrame:
+    """Land the PLC topic across a stop in the middle of its first batch and one after it, and return the table.
 
     This is the recovery drill: the table must equal that of an uninterrupted run.
     """
     output_dir, run = _workspace(spark, "restart", output_dir)
-    topic = _archive(spark, data_dir, PLC).in_two_batches(spark, f"{output_dir}/topic")
-    messages, tables = topic.read(spark), TopicTables(spark, output_dir, PLC)
-    stop_after_first_batch(start_ingest(messages, tables, replace(run, interval="1 day")))
-    start_ingest(messages, tables, run).awaitTermination()
+    tables = TopicTables(spark, output_dir, PLC)
+    recovery.land_with_stops(_messages(spark, data_dir, PLC), tables, run)
     return tables.landed.read().select("message_id", "item_no", *PLC.columns)
 
 
-def stream_latest_reading_upsert(spark: SparkSession, data_dir: str, *, output_dir: str | None = None) -> DataFrame:
+def stream_into_history(
+    spark: SparkSession,
+    data_dir: Data,
+    *,
+    topic_dir: str | None = None,
+    output_dir: str | None = None,
+    interval: str | None = None,
+    compaction_seconds: float = 600.0,
+) -> DataFrame:
+    """Land the PLC topic, fold it into one history by date with the readings landed earlier, and return that.
+
+    The history is the table ``history`` of the output folder. Batch jobs read it as their ``history_dir``.
+    """
+    output_dir, run = _workspace(spark, "history", output_dir, interval=interval)
+    tables, history = TopicTables(spark, output_dir, PLC), History(spark, f"{output_dir}/history")
+    with running(start_ingest(_messages(spark, data_dir, PLC, topic_dir), tables, run)) as query:
+        history.seed(landed_readings(spark, data_dir, PLC))
+        while not query.awaitTermination(compaction_seconds):
+            history.take_in(tables.landed)
+    history.take_in(tables.landed)
+    return history.read()
+
+
+def stream_latest_reading_upsert(spark: SparkSession, data_dir: Data, *, output_dir: str | None = None) -> DataFrame:
     """Keep a table at each machine's latest usable reading: first from the history, then from the topic."""
     output_dir, run = _workspace(spark, "latest", output_dir)
     table = deliveries.latest_reading_table(spark, f"{output_dir}/latest_readings")
@@ -133,7 +149,7 @@ def stream_latest_reading_upsert(spark: SparkSession, data_dir: str, *, output_d
     return table.read()
 
 
-def stream_retry_dedup(spark: SparkSession, data_dir: str, *, output_dir: str | None = None) -> DataFrame:
+def stream_retry_dedup(spark: SparkSession, data_dir: Data, *, output_dir: str | None = None) -> DataFrame:
     """Drop senders' retries from the PLC topic, so that a reading is landed and alerted once."""
     output_dir, run = _workspace(spark, "retries", output_dir)
     table = deliveries.passed_message_table(spark, f"{output_dir}/passed_messages")
@@ -141,7 +157,7 @@ def stream_retry_dedup(spark: SparkSession, data_dir: str, *, output_dir: str |
     return table.read().drop("arrived_at")
 
 
-def stream_batch_counts(spark: SparkSession, data_dir: str, *, output_dir: str | None = None) -> DataFrame:
+def stream_batch_counts(spark: SparkSession, data_dir: Data, *, output_dir: str | None = None) -> DataFrame:
     """Count messages, readings and unusable input per 2-second interval of the PLC topic."""
     output_dir, run = _workspace(spark, "traffic", output_dir)
     table = monitors.traffic_table(spark, f"{output_dir}/traffic")
@@ -149,7 +165,7 @@ def stream_batch_counts(spark: SparkSession, data_dir: str, *, output_dir: str |
     return table.read()
 
 
-def stream_delivery_lag(spark: SparkSession, data_dir: str, *, output_dir: str | None = None) -> DataFrame:
+def stream_delivery_lag(spark: SparkSession, data_dir: Data, *, output_dir: str | None = None) -> DataFrame:
     """Watch both topics for late deliveries and wrong sender clocks, hour by hour."""
     output_dir, run = _workspace(spark, "lag", output_dir)
     table = monitors.lag_table(spark, f"{output_dir}/lag")
@@ -159,7 +175,7 @@ def stream_delivery_lag(spark: SparkSession, data_dir: str, *, output_dir: str |
 
 
 def stream_anomaly_windows(
-    spark: SparkSession, data_dir: str, *, model_name: str = LIVE_MODEL, output_dir: str | None = None
+    spark: SparkSession, data_dir: Data, *, model_name: str = LIVE_MODEL, output_dir: str | None = None
 ) -> DataFrame:
     """Keep each machine's anomaly counts over sliding ten-minute windows of sender time."""
     output_dir, run = _workspace(spark, "windows", output_dir)
@@ -170,7 +186,7 @@ def stream_anomaly_windows(
 
 
 def stream_confirmed_anomalies(
-    spark: SparkSession, data_dir: str, *, model_name: str = LIVE_MODEL, output_dir: str | None = None
+    spark: SparkSession, data_dir: Data, *, model_name: str = LIVE_MODEL, output_dir: str | None = None
 ) -> DataFrame:
     """Find the five-minute windows in which a machine's sensor board confirms PLC anomalies with vibration."""
     output_dir, run = _workspace(spark, "confirmations", output_dir)
@@ -182,7 +198,7 @@ def stream_confirmed_anomalies(
 
 
 def stream_anomaly_incidents(
-    spark: SparkSession, data_dir: str, *, model_name: str = LIVE_MODEL, output_dir: str | None = None
+    spark: SparkSession, data_dir: Data, *, model_name: str = LIVE_MODEL, output_dir: str | None = None
 ) -> DataFrame:
     """Group each machine's anomalies into incidents that end after five quiet minutes."""
     output_dir, run = _workspace(spark, "incidents", output_dir)
@@ -193,19 +209,18 @@ def stream_anomaly_incidents(
 
 
 def stream_consecutive_alerts(
-    spark: SparkSession, data_dir: str, *, model_name: str = LIVE_MODEL, output_dir: str | None = None
+    spark: SparkSession, data_dir: Data, *, model_name: str = LIVE_MODEL, output_dir: str | None = None
 ) -> DataFrame:
     """Alert only once a machine sends three anomalous readings in a row, so that single spikes wake nobody."""
     output_dir, run = _workspace(spark, "alerts", output_dir)
-    table = alerts.alert_table(spark, f"{output_dir}/alerts")
-    open_runs = alerts.open_run_table(spark, f"{output_dir}/runs")
-    messages = _archive(spark, data_dir, PLC).in_one_batch().read(spark)
-    alerts.start_run_alerts(messages, read_model(spark, data_dir, model_name), table, open_runs, run).awaitTermination()
-    return table.read()
+    runs = alerts.RunAlerts(spark, output_dir)
+    runs.start(_messages(spark, data_dir, PLC), read_model(spark, data_dir, model_name), run).awaitTermination()
+    runs.settle()
+    return runs.alerts.read()
 
 
 def stream_threshold_refresh(
-    spark: SparkSession, data_dir: str, *, model_name: str = LIVE_MODEL, output_dir: str | None = None
+    spark: SparkSession, data_dir: Data, *, model_name: str = LIVE_MODEL, output_dir: str | None = None
 ) -> DataFrame:
     """Keep a copy of a model's mean distances current from the PLC topic."""
     output_dir, run = _workspace(spark, "thresholds", output_dir)
@@ -216,50 +231,45 @@ def stream_threshold_refresh(
 
 
 def stream_center_updates(
-    spark: SparkSession, data_dir: str, *, model_name: str = LIVE_MODEL, output_dir: str | None = None
+    spark: SparkSession, data_dir: Data, *, model_name: str = LIVE_MODEL, output_dir: str | None = None
 ) -> DataFrame:
     """Let a model's centres follow the PLC topic with one k-means update per day, older days fading."""
     output_dir, run = _workspace(spark, "centers", output_dir)
     centers = learning.DailyCenters(spark, output_dir, PLC, read_model(spark, data_dir, model_name))
-    centers.start(_archive(spark, data_dir, PLC).in_one_batch().read(spark), run).awaitTermination()
+    centers.start(_messages(spark, data_dir, PLC), run).awaitTermination()
+    centers.settle()
     return centers.current()
 
 
 def stream_model_reload(
     spark: SparkSession,
-    data_dir: str,
+    data_dir: Data,
     *,
     live_name: str = LIVE_MODEL,
     candidate_name: str = CANDIDATE_MODEL,
     switch_at: datetime = datetime(2025, 4, 3, 12),
     output_dir: str | None = None,
 ) -> DataFrame:
-    """Replay the PLC topic into a running scorer, and deploy the candidate to it from ``switch_at`` on."""
-    output_dir, run = _workspace(spark, "reload", output_dir, interval=_REPLAY_INTERVAL)
+    """Score the PLC topic with the live model, and have the stream take up the candidate at ``switch_at``."""
+    output_dir, run = _workspace(spark, "reload", output_dir)
     registry, tables = seeded_registry(spark, data_dir, f"{output_dir}/models"), TopicTables(spark, output_dir, PLC)
     if not registry.deployments(PLC.name):
         registry.deploy(PLC.name, live_name)
-    before_and_after = F.when(F.col("arrived_at") < timestamp(switch_at), "before").otherwise("from")
-    replay = Replay(spark, _archive(spark, data_dir, PLC), before_and_after, f"{output_dir}/topic")
-    with running(rollout.start_deployed_scoring(replay.topic.read(spark), registry, tables, run)) as query:
-        replay.deliver("before")
-        query.processAllAvailable()
-        registry.deploy(PLC.name, candidate_name, switch_at)
-        replay.deliver("from")
-        query.processAllAvailable()
+    messages, releases = _messages(spark, data_dir, PLC), [(candidate_name, switch_at)]
+    rollout.start_deployed_scoring(messages, registry, tables, run, releases=releases).awaitTermination()
     return tables.anomalies.read().select("message_id", "item_no", "machine_id", "model_name", "cluster_no", "distance")
 
 
 def stream_drift_retraining(
     spark: SparkSession,
-    data_dir: str,
+    data_dir: Data,
     *,
     model_name: str = LIVE_MODEL,
     max_ratio: float = rollout.DEFAULT_POLICY.max_ratio,
     output_dir: str | None = None,
 ) -> DataFrame:
-    """Replay the PLC topic day by day into a scorer that retrains on drift, and return its log."""
-    output_dir, run = _workspace(spark, "drift", output_dir, interval=_REPLAY_INTERVAL)
+    """Land and score the PLC topic with a model that is retrained after each day of drift, and return the log."""
+    output_dir, run = _workspace(spark, "drift", output_dir)
     scorer = rollout.SelfRetrainingScorer(
         spark,
         seeded_registry(spark, data_dir, f"{output_dir}/models"),
@@ -269,12 +279,7 @@ def stream_drift_retraining(
         f"{output_dir}/drift_log",
         rollout.DriftPolicy(max_ratio),
     )
-    replay = Replay(spark, _archive(spark, data_dir, PLC), F.to_date("arrived_at"), f"{output_dir}/topic")
-    with running(scorer.start(replay.topic.read(spark), run)) as query:
-        query.processAllAvailable()
-        for day in replay.periods:
-            replay.deliver(day)
-            query.processAllAvailable()
+    scorer.start(_messages(spark, data_dir, PLC), run).awaitTermination()
     return scorer.log()
 
 
@@ -289,20 +294,26 @@ def _workspace(
     return output_dir, StreamRun(checkpoint_dir or f"{output_dir}/progress/{job}", interval)
 
 
-def _archive(spark: SparkSession, data_dir: str, sensor: Sensor, topic_dir: str | None = None) -> FileTopic:
+def _archive(spark: SparkSession, data_dir: Data, sensor: Sensor, topic_dir: str | None = None) -> FileTopic:
     return FileTopic.of_archive(spark, topic_dir or table_path(data_dir, f"{sensor.name}_messages"))
 
 
-def _messages(spark: SparkSession, data_dir: str, sensor: Sensor, topic_dir: str | None = None) -> DataFrame:
+def _messages(spark: SparkSession, data_dir: Data, sensor: Sensor, topic_dir: str | None = None) -> DataFrame:
     return _archive(spark, data_dir, sensor, topic_dir).read(spark)
 
 
 def _ingest(
-    messages: DataFrame, sensor: Sensor, model: Model | None, output_dir: str | None, checkpoint_dir: str | None = None
+    messages: DataFrame,
+    sensor: Sensor,
+    model: Model | None,
+    output_dir: str | None,
+    checkpoint_dir: str | None = None,
+    interval: str | None = None,
 ) -> TopicTables:
-    output_dir, run = _workspace(messages.sparkSession, sensor.name, output_dir, checkpoint_dir)
+    output_dir, run = _workspace(messages.sparkSession, sensor.name, output_dir, checkpoint_dir, interval)
     tables = TopicTables(messages.sparkSession, output_dir, sensor)
-    start_ingest(messages, tables, run, model).awaitTermination()
+    with running(start_ingest(messages, tables, run, model)) as query:
+        query.awaitTermination()
     return tables
 
 

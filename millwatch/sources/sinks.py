@@ -35,18 +35,23 @@ class AppendTable:
         _publish_batch(self._folder, f"batch_id={batch_id}", rows.select(*self.columns), self._partition_by)
 
     def last_batch_id(self) -> int | None:
-        return max(self._folder.numbers("batch_id"), default=None)
+        return max(self.batch_ids(), default=None)
 
-    def read(self, from_batch: int = 0) -> DataFrame:
-        """The stored rows. Batches before ``from_batch`` are not opened."""
-        return self._rows_in(self._folder).where(F.col("batch_id") >= from_batch).select(*self.columns)
+    def batch_ids(self) -> list[int]:
+        return self._folder.numbers("batch_id")
 
-    def read_batch(self, batch_id: int) -> DataFrame:
-        """The rows of one batch, without listing the others."""
-        return self._rows_in(self._folder / f"batch_id={batch_id}").select(*self.columns)
+    def read(self) -> DataFrame:
+        """All stored rows."""
+        return self.read_with_batch_ids().select(*self.columns)
 
-    def _rows_in(self, folder: Folder) -> DataFrame:
-        return read_folders(folder.spark, [folder] if folder.exists() else [], self._stored_schema)
+    def read_with_batch_ids(self) -> DataFrame:
+        return read_folders(self._folder.spark, [self._folder] if self._folder.exists() else [], self._stored_schema)
+
+    def read_batches(self, batch_ids: Sequence[int]) -> DataFrame:
+        """The rows of at least one stored batch, without listing the files of the others."""
+        reader = self._folder.spark.read.schema(self._stored_schema).option("basePath", self._folder.path)
+        paths = ((self._folder / f"batch_id={batch_id}").literal_path for batch_id in batch_ids)
+        return reader.parquet(*paths).select(*self.columns)
 
 
 class _Span(NamedTuple):

@@ -2,17 +2,15 @@
 
 from __future__ import annotations
 
-import math
 from collections.abc import Mapping
-from dataclasses import dataclass, field, replace
+from dataclasses import dataclass, field
 from typing import Protocol
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from millwatch.functions.clock import to_utc_time
 from millwatch.runtime import leaves_cores_idle
-from millwatch.sources.folders import Folder
 
 MESSAGE_SCHEMA = (
     "message_id bigint, message_key string, sent_at timestamp_ntz, arrived_at timestamp_ntz, payload string"
@@ -30,7 +28,8 @@ BATCH_BYTES_PER_CORE = 256 << 20
 # A broker record's message_id holds its offset in this many low bits, and its partition above them.
 _OFFSET_BITS = 48
 
-_ALL_FILES = 2**31 - 1
+# By default Spark ignores a new file that is dated a week before the newest, as restored or moved ones are.
+_ANY_FILE_AGE = "3650000d"
 
 
 class Topic(Protocol):
@@ -44,56 +43,33 @@ class FileTopic:
 
     A batch takes ``files_per_batch`` files or, by default, as many bytes as suit the cluster.
     ``spread`` shuffles each batch to all cores, which pays when batches are a few small files.
-    With ``holds_records`` the files are a dump of raw Kafka records, and are decoded like live ones.
     """
 
     path: str
     files_per_batch: int | None = None
     spread: bool = False
-    holds_records: bool = False
 
     @classmethod
     def of_archive(cls, spark: SparkSession, path: str) -> FileTopic:
         """A table of messages that were received earlier, spread if it is small."""
         return cls(path, spread=leaves_cores_idle(cls(path).snapshot(spark)))
 
-    def in_one_batch(self) -> FileTopic:
-        """For jobs that depend on the order of arrival, when the files are in no such order."""
-        return replace(self, files_per_batch=_ALL_FILES)
-
-    def in_two_batches(self, spark: SparkSession, copy_dir: str) -> FileTopic:
-        """Half of the files at a time. A topic that is a single file is first copied to ``copy_dir`` as several."""
-        topic = self
-        if Folder(spark, self.path).is_file():
-            messages = self.snapshot(spark)
-            halves = messages.write.option("maxRecordsPerFile", math.ceil(messages.count() / 2))
-            halves.mode("ignore").parquet(copy_dir)
-            topic = FileTopic(copy_dir, spread=True)
-        return replace(topic, files_per_batch=math.ceil(len(topic.snapshot(spark).inputFiles()) / 2))
-
     def snapshot(self, spark: SparkSession) -> DataFrame:
         """The messages that are there now, as a batch DataFrame."""
-        return self._decoded(spark.read.schema(self._schema).parquet(str(self.path), recursiveFileLookup=True))
+        return spark.read.schema(MESSAGE_SCHEMA).parquet(str(self.path), recursiveFileLookup=True)
 
     def read(self, spark: SparkSession) -> DataFrame:
         cores = spark.sparkContext.defaultParallelism
-        reader = spark.readStream.schema(self._schema)
+        reader = spark.readStream.schema(MESSAGE_SCHEMA).option("maxFileAge", _ANY_FILE_AGE)
         if self.files_per_batch:
             reader = reader.option("maxFilesPerTrigger", self.files_per_batch)
         else:
             reader = reader.option("maxBytesPerTrigger", cores * BATCH_BYTES_PER_CORE)
         # The file source accepts a single file only as a pattern, hence the braces.
         parent, slash, name = str(self.path).rstrip("/").rpartition("/")
-        messages = self._decoded(reader.parquet(f"{parent}{slash}{{{name}}}", recursiveFileLookup=True))
+        messages = reader.parquet(f"{parent}{slash}{{{name}}}", recursiveFileLookup=True)
         return messages.repartition(cores, "message_id") if self.spread else messages
 
-    @property
-    def _schema(self) -> str:
-        return RECORD_SCHEMA if self.holds_records else MESSAGE_SCHEMA
-
-    def _decoded(self, rows: DataFrame) -> DataFrame:
-        return messages_from_records(rows) if self.holds_records else rows
-
 
 @dataclass(frozen=True)
 class KafkaTopic:
@@ -137,23 +113,3 @@ def messages_from_records(records: DataFrame) -> DataFrame:
         record_time.alias("arrived_at"),
         F.make_valid_utf8(F.col("value").cast("string")).alias("payload"),
     )
-
-
-class Replay:
-    """Feeds an archive to a new topic one period at a time, to rehearse a stream on past traffic.
-
-    ``period`` labels each message, for instance with its date of arrival. The archive is copied
-    once, and each delivery is a rename. ``periods`` are those that no earlier run has delivered.
-    """
-
-    def __init__(self, spark: SparkSession, archive: FileTopic, period: Column, topic_dir: str) -> None:
-        self.topic = FileTopic(topic_dir, spread=archive.spread)
-        self._folder = Folder(spark, topic_dir)
-        self._folder.publish("_waiting", archive.snapshot(spark).withColumn("period", period), partition_by=["period"])
-        self._waiting = self._folder / "_waiting"
-        self.periods = [name.removeprefix("period=") for name in self._waiting.names()]
-
-    def deliver(self, period: str) -> None:
-        """Add the period's messages, if it has any, to the topic."""
-        if period in self.periods:
-            (self._waiting / f"period={period}").move_to(self._folder / f"period={period}")

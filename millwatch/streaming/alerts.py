@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import logging
 from datetime import timedelta
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
@@ -14,13 +15,19 @@ from millwatch.operators.changes import changes_towards
 from millwatch.operators.timeline import Timeline
 from millwatch.runtime import cached
 from millwatch.sensors import PLC
-from millwatch.sources.sinks import AppendTable, KeyedTable, Sink
+from millwatch.sources.sinks import AppendTable, KeyedTable
 from millwatch.streaming.ingest import scored_readings
 from millwatch.streaming.runner import StreamRun
 
+_log = logging.getLogger(__name__)
+
 _INCIDENT_KEY = ("machine_id", "started_at")
 _ARRIVAL_ORDER = ("arrived_at", "message_id", "item_no")
-_ALERT_COLUMNS = ("message_id", "item_no", "machine_id", "arrived_at", "distance")
+_ALERT_KEY = ("message_id", "item_no")
+_ALERT_SCHEMA = "message_id bigint, item_no int, machine_id bigint, arrived_at timestamp_ntz, distance double"
+_RUN_SCHEMA = (
+    "machine_id bigint, run_length int, position struct<arrived_at: timestamp_ntz, message_id: bigint, item_no: int>"
+)
 
 
 def incident_table(spark: SparkSession, path: str) -> KeyedTable:
@@ -94,51 +101,72 @@ def _chained(pieces: DataFrame, quiet: timedelta) -> DataFrame:
     return _combined(marked.withColumn("incident_no", F.count_if("is_break").over(in_order)), F.col("incident_no"))
 
 
-def alert_table(spark: SparkSession, path: str) -> AppendTable:
-    schema = "message_id bigint, item_no int, machine_id bigint, arrived_at timestamp_ntz, distance double"
-    return AppendTable(spark, path, schema)
-
-
-def open_run_table(spark: SparkSession, path: str) -> KeyedTable:
-    return KeyedTable(spark, path, "machine_id bigint, run_length int", key=["machine_id"])
+class RunAlerts:
+    """One alert per run of anomalies, at a machine's ``in_a_row``-th anomalous PLC reading in a row.
 
+    The stream lands narrow scored rows, and :meth:`settle` turns the new ones into alerts in order of
+    arrival. ``runs`` holds each machine's last position and the length of its run there, so only new
+    rows are read. A machine that gets a reading from before that position is worked out again from all
+    its rows, and an alert that no longer holds is withdrawn. Batch boundaries therefore never matter.
 
-def start_run_alerts(
-    messages: DataFrame,
-    model: Model,
-    alerts: Sink,
-    open_runs: KeyedTable,
-    run: StreamRun,
-    rule: Rule = DEFAULT_RULE,
-    in_a_row: int = 3,
-) -> StreamingQuery:
-    """Alert once per run of anomalies, at a machine's ``in_a_row``-th anomalous PLC reading in a row.
-
-    A machine's messages must reach the batches in order of arrival, as a broker ensures; within a
-    batch they may be in any order. ``open_runs`` carries the runs that have not ended to the next
-    batch. State kept per key by Spark would have one task sort all of a busy machine's readings.
+    State kept per key by Spark would have one task sort all of a busy machine's readings.
     """
-    is_alert = F.isnotnull("message_id") & (F.col("run_length") == in_a_row)
-    last_length = F.least(F.max_by("run_length", F.struct(*_ARRIVAL_ORDER)), F.lit(in_a_row))
 
-    def handle_batch(readings: DataFrame, batch_id: int) -> None:
-        with cached(readings):
-            if readings.count() == 0:
-                return
+    def __init__(self, spark: SparkSession, output_dir: str, in_a_row: int = 3) -> None:
+        self._in_a_row = in_a_row
+        self._scored = AppendTable(spark, f"{output_dir}/scored", f"{_ALERT_SCHEMA}, weight int")
+        self.runs = KeyedTable(spark, f"{output_dir}/runs", _RUN_SCHEMA, key=["machine_id"])
+        self.alerts = KeyedTable(spark, f"{output_dir}/alerts", _ALERT_SCHEMA, _ALERT_KEY)
+
+    def start(self, messages: DataFrame, model: Model, run: StreamRun, rule: Rule = DEFAULT_RULE) -> StreamingQuery:
+        """A stream with an interval settles every batch. A backlog is in no order: settle when it has landed."""
+
+        def handle_batch(readings: DataFrame, batch_id: int) -> None:
+            self._scored.write(readings, batch_id)
+            if run.interval:
+                self.settle()
+
+        scored = scored_readings(messages, PLC, model, rule).where("machine_id IS NOT NULL")
+        weighted = scored.select(*self.alerts.columns, F.col("is_anomaly").cast("int").alias("weight"))
+        return run.start(weighted, handle_batch, [self._scored])
+
+    def settle(self) -> None:
+        """Bring the alerts, and then the runs, up to the last landed batch. It can be stopped and called again."""
+        settled = self.runs.last_batch_id()
+        batch_ids = [batch_id for batch_id in self._scored.batch_ids() if settled is None or batch_id > settled]
+        if not batch_ids:
+            return
+        new_rows = self._scored.read_batches(batch_ids)
+        earliest = new_rows.groupBy("machine_id").agg(F.min(F.struct(*_ARRIVAL_ORDER)).alias("earliest"))
+        their_runs = self.runs.read(lambda rows: rows.join(earliest, "machine_id", "semi"))
+        is_late = F.coalesce(F.col("earliest") < F.col("position"), F.lit(False))
+        with cached(earliest.join(their_runs, "machine_id", "left")) as machines:
             # An open run enters as a row without arrival time, which sorts first and weighs its length.
-            open_before = open_runs.read()
-            carried = open_before.withColumnRenamed("run_length", "weight")
-            timeline = Timeline(readings.unionByName(carried, allowMissingColumns=True), _ARRIVAL_ORDER, in_a_row)
-            ends_slice = F.lead("weight").over(timeline.window).isNull()
-            rows = timeline.look_back({"run_length": _run_length(timeline.window, in_a_row), "ends_slice": ends_slice})
-            with cached(rows.where(is_alert | F.col("ends_slice"))) as notable:
-                alerts.write(notable.where(is_alert).select(*_ALERT_COLUMNS), batch_id)
-                open_now = notable.groupBy("machine_id").agg(last_length.alias("run_length")).where("run_length > 0")
-                open_runs.write(changes_towards(open_before, open_now, ["machine_id"]), batch_id)
-
-    scored = scored_readings(messages, PLC, model, rule).where("machine_id IS NOT NULL")
-    weighted = scored.select(*_ALERT_COLUMNS, F.col("is_anomaly").cast("int").alias("weight"))
-    return run.start(weighted, handle_batch, [alerts, open_runs])
+            rows = machines.where(~is_late & (F.col("run_length") > 0)).selectExpr("machine_id", "run_length AS weight")
+            late = machines.where(is_late)
+            if n_late := late.count():
+                _log.warning("%d machines got readings out of order, so their alerts are worked out again", n_late)
+                of_late = self._scored.read().join(late, "machine_id", "semi")
+                new_rows = new_rows.join(late, "machine_id", "anti").unionByName(of_late)
+            in_doubt = machines if n_late or self.alerts.last_batch_id() != settled else None
+            self._derive(new_rows.unionByName(rows, allowMissingColumns=True), in_doubt, is_late, batch_ids[-1])
+
+    def _derive(self, rows: DataFrame, in_doubt: DataFrame | None, is_late: Column, batch_id: int) -> None:
+        position = F.struct(*_ARRIVAL_ORDER)
+        timeline = Timeline(rows, _ARRIVAL_ORDER, self._in_a_row)
+        ends_slice = F.lead("weight").over(timeline.window).isNull()
+        run_length = _run_length(timeline.window, self._in_a_row)
+        measured = timeline.look_back({"run_length": run_length, "ends_slice": ends_slice})
+        is_alert = F.isnotnull("message_id") & (F.col("run_length") == self._in_a_row)
+        with cached(measured.where(is_alert | F.col("ends_slice"))) as notable:
+            changes = notable.where(is_alert).select(*self.alerts.columns)
+            if in_doubt is not None:
+                is_unsettled = is_late | F.isnull("position") | (position > F.col("position"))
+                earlier = self.alerts.read().join(in_doubt, "machine_id").where(is_unsettled)
+                changes = changes_towards(earlier.select(*self.alerts.columns), changes, _ALERT_KEY)
+            self.alerts.write(changes, batch_id)
+            last_length = F.least(F.max_by("run_length", position), F.lit(self._in_a_row)).alias("run_length")
+            self.runs.write(notable.groupBy("machine_id").agg(last_length, F.max(position).alias("position")), batch_id)
 
 
 def _run_length(in_order: WindowSpec, reach: int) -> Column:

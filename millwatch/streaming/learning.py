@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-from collections import defaultdict
 from datetime import date
 from typing import NamedTuple
 
@@ -26,7 +25,7 @@ from millwatch.streaming.runner import StreamRun
 _LIVE_THRESHOLD_SCHEMA = "cluster_no int, n_points bigint, stored_threshold double, threshold double"
 _DAY_SCHEMA = (
     "arrival_date date, cluster_no int, center array<double>, mass double, n_points bigint, "
-    "day_count bigint, day_sum array<double>"
+    "day_count bigint, day_sum array<double>, through_batch bigint"
 )
 
 
@@ -69,17 +68,18 @@ class _Day(NamedTuple):
         centers = np.where(counts[:, None] > 0, moved, self.center)
         return _Day(centers, mass + counts, self.n_points + counts, counts, sums)
 
-    def rows(self, arrival_date: date | None) -> list[tuple]:
+    def rows(self, arrival_date: date | None, through_batch: int | None) -> list[tuple]:
         columns = (column.tolist() for column in self)
-        return [(arrival_date, cluster_no, *row) for cluster_no, row in enumerate(zip(*columns))]
+        return [(arrival_date, cluster_no, *row, through_batch) for cluster_no, row in enumerate(zip(*columns))]
 
 
 class DailyCenters:
     """Centres that get one k-means update per date of arrival, with the mass of earlier dates fading.
 
-    ``history`` holds the centres after each date. More readings for the newest date are added to its
-    totals. Readings for an earlier date also change where the later ones start, so those are worked
-    out again from the kept vectors. The result thus never depends on how messages fall into batches.
+    The stream lands vectors by date, and :meth:`settle` commits the centres after each date to
+    ``history``, with the last batch that they take in. More readings for a date are added to its totals.
+    They also change where later dates start, so those are worked out again from the landed vectors. The
+    result thus never depends on how messages fall into batches.
     """
 
     def __init__(self, spark: SparkSession, output_dir: str, sensor: Sensor, model: Model, decay: float = 0.5) -> None:
@@ -93,47 +93,53 @@ class DailyCenters:
         self.history = KeyedTable(spark, f"{output_dir}/centers", _DAY_SCHEMA, key=["arrival_date", "cluster_no"])
 
     def start(self, messages: DataFrame, run: StreamRun) -> StreamingQuery:
+        """A stream with an interval settles every batch. A backlog is in no order: settle when it has landed."""
+
+        def handle_batch(batch: DataFrame, batch_id: int) -> None:
+            self._vectors.write(batch, batch_id)
+            if run.interval:
+                self.settle()
+
         readings = usable_readings(messages.select("arrived_at", "payload"), self._sensor)
         coordinates = standardized(self._sensor.features, self._model.scaling)
         vectors = readings.select(F.to_date("arrived_at"), *coordinates).toDF(*self._vectors.columns)
-        return run.start(vectors, self._handle_batch, [self._vectors, self.history])
+        return run.start(vectors, handle_batch, [self._vectors, self.history])
+
+    def settle(self) -> None:
+        """Update and commit each date that lags behind what has landed. It can be stopped and called again."""
+        batches = self._vectors.read_with_batch_ids().groupBy("arrival_date").agg(F.max("batch_id"))
+        committed = dict(self.history.read().where("cluster_no = 0").select("arrival_date", "through_batch").collect())
+        eve, before, last_before = None, None, -1
+        for day, last_batch in sorted(batches.collect()):
+            through_batch, after = max(last_before, last_batch), None
+            if committed.get(day, -1) < through_batch:
+                has_same_start = day in committed and committed[day] >= last_before
+                after = self._updated(before or self._after(eve), day, committed[day] if has_same_start else None)
+                last_commit = self.history.last_batch_id()
+                rows = small_table(self._spark, after.rows(day, through_batch), _DAY_SCHEMA).coalesce(1)
+                self.history.write(rows, 0 if last_commit is None else last_commit + 1)
+            eve, before, last_before = day, after, through_batch
 
     def current(self) -> DataFrame:
         """Each centre after the newest date, with its ``mass`` and ``n_points``, all readings ever assigned."""
-        _, newest = self._days_from(date.max)
-        centers = small_table(self._spark, newest.rows(None), _DAY_SCHEMA)
+        newest = self._after(self.history.read().agg(F.max("arrival_date")).first()[0])
+        centers = small_table(self._spark, newest.rows(None, None), _DAY_SCHEMA)
         return centers.select("cluster_no", "center", "mass", "n_points")
 
-    def _handle_batch(self, vectors: DataFrame, batch_id: int) -> None:
-        if self.history.last_batch_id() == batch_id:
-            return
-        self._vectors.write(vectors, batch_id)
-        batch = self._vectors.read_batch(batch_id)
-        new_dates = {row.arrival_date for row in batch.select("arrival_date").distinct().collect()}
-        if not new_dates:
-            return
-        first_date = min(new_dates)
-        stored, state = self._days_from(first_date)
-        rows = []
-        for day in sorted(new_dates | set(stored)):
-            source = self._vectors.read() if day in stored and day > first_date else batch
-            points = source.where(F.col("arrival_date") == calendar_date(day)).drop("arrival_date")
-            totals = measure(points, state.center)
-            counts, sums = np.array(totals.counts()), totals.coordinate_sums
-            if day in stored and day == first_date:
-                counts, sums = counts + stored[day].day_count, sums + stored[day].day_sum
-            state = state.followed_by(counts, sums, self._decay)
-            rows += state.rows(day)
-        self.history.write(small_table(self._spark, rows, _DAY_SCHEMA).coalesce(1), batch_id)
-
-    def _days_from(self, first_date: date) -> tuple[dict[date, _Day], _Day]:
-        """The stored dates from ``first_date`` on, and the state just before it."""
-        history, first = self.history.read(), calendar_date(first_date)
-        eve = history.where(F.col("arrival_date") < first).agg(F.max("arrival_date")).scalar()
-        by_date = defaultdict(list)
-        for row in sorted(history.where(F.col("arrival_date") >= F.coalesce(eve, first)).collect()):
-            by_date[row.arrival_date].append(row[2:])
-        days = {day: _Day(*map(np.array, zip(*rows))) for day, rows in by_date.items()}
-        has_eve = bool(days) and min(days) < first_date
-        before = days.pop(min(days)) if has_eve else _Day.before_any(self._model)
-        return days, before
+    def _updated(self, before: _Day, day: date, counted_batch: int | None) -> _Day:
+        """The state after ``day``, whose committed totals still hold for the batches up to ``counted_batch``."""
+        points = self._vectors.read_with_batch_ids().where(F.col("arrival_date") == calendar_date(day))
+        counted = self._after(None)
+        if counted_batch is not None:
+            points, counted = points.where(F.col("batch_id") > counted_batch), self._after(day)
+        totals = measure(points.select(*self._sensor.features), before.center)
+        counts, sums = counted.day_count + totals.counts(), counted.day_sum + totals.coordinate_sums
+        return before.followed_by(counts, sums, self._decay)
+
+    def _after(self, day: date | None) -> _Day:
+        """The committed state after ``day``, or the starting state for None."""
+        if day is None:
+            return _Day.before_any(self._model)
+        rows = self.history.read(lambda stored: stored.where(F.col("arrival_date") == calendar_date(day)))
+        _, *columns = zip(*sorted(rows.select("cluster_no", *_Day._fields).collect()))
+        return _Day(*map(np.array, columns))

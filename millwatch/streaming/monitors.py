@@ -3,7 +3,7 @@
 Every aggregation combines within a task before it shuffles, so a busy sender is no burden. By
 default a message counts however late it comes, and state that grows with the data is kept on disk.
 Given a ``horizon``, windows older than that are forgotten, which bounds the state of an endless
-stream. Counts by sender time then ignore messages whose sender clock is off by more than it.
+stream. Counts by sender time then quarantine the messages whose sender clock is off by more than it.
 """
 
 from __future__ import annotations
@@ -20,13 +20,21 @@ from millwatch.functions.clock import duration, interval, to_instant, to_utc_tim
 from millwatch.functions.numbers import finite_or_null
 from millwatch.model import DEFAULT_RULE, Model, Rule
 from millwatch.operators.parsing import is_reading, is_usable, parse_readings
-from millwatch.runtime import labelled_union
+from millwatch.runtime import cached, labelled_union
 from millwatch.sensors import PI, PLC, Sensor
-from millwatch.sources.sinks import KeyedTable, Sink
+from millwatch.sources.sinks import AppendTable, KeyedTable, Sink
 from millwatch.streaming.ingest import scored_readings
 from millwatch.streaming.runner import StreamRun
 
 
+@dataclass(frozen=True)
+class ClockHorizon:
+    """A message that would count, but was sent more than ``length`` from its arrival, goes to ``quarantine``."""
+
+    length: timedelta
+    quarantine: Sink
+
+
 @dataclass(frozen=True)
 class _Windows:
     """Windows over a column of UTC times, which are forgotten once they are ``keep_for`` old."""
@@ -107,6 +115,10 @@ def start_lag_watch(
     return run.upsert(counts, table)
 
 
+def off_clock_table(spark: SparkSession, path: str) -> AppendTable:
+    return AppendTable(spark, path, "message_id bigint, sent_at timestamp_ntz, arrived_at timestamp_ntz")
+
+
 def window_table(spark: SparkSession, path: str) -> KeyedTable:
     schema = "machine_id bigint, window_start timestamp_ntz, n_scored bigint, n_anomalies bigint, max_distance double"
     return KeyedTable(spark, path, schema, key=["machine_id", "window_start"])
@@ -120,18 +132,18 @@ def start_anomaly_windows(
     rule: Rule = DEFAULT_RULE,
     length: timedelta = timedelta(minutes=10),
     slide: timedelta = timedelta(minutes=5),
-    horizon: timedelta | None = None,
+    horizon: ClockHorizon | None = None,
 ) -> StreamingQuery:
     """Count each machine's PLC readings and anomalies over sliding windows of sender time."""
     counts = _sender_windows(length, slide, horizon).aggregate(
         scored_readings(_stamped(messages, horizon), PLC, model, rule).where("machine_id IS NOT NULL"),
-        key=["machine_id"],
+        key=["machine_id", "off_clock"],
         start_name="window_start",
         n_scored=F.count("*"),
         n_anomalies=F.count_if("is_anomaly"),
         max_distance=F.max("distance"),
     )
-    return run.upsert(counts, table, large_state=True)
+    return _start_sender_counts(counts, F.lit(True), table, run, horizon)
 
 
 def confirmation_table(spark: SparkSession, path: str) -> KeyedTable:
@@ -147,7 +159,7 @@ def start_confirmations(
     run: StreamRun,
     rule: Rule = DEFAULT_RULE,
     length: timedelta = timedelta(minutes=5),
-    horizon: timedelta | None = None,
+    horizon: ClockHorizon | None = None,
 ) -> StreamingQuery:
     """Find the windows in which a sender has both PLC anomalies and vibration on its sensor board.
 
@@ -159,22 +171,42 @@ def start_confirmations(
         "anomaly": scored_readings(plc, PLC, model, rule).where("is_anomaly"),
         "detection": parse_readings(pi, PI).where(finite_or_null("vibration_detected") > 0),
     }
+    events = {kind: rows.select("message_key", "sent_at", "off_clock") for kind, rows in events.items()}
     counts = _sender_windows(length, length, horizon).aggregate(
-        labelled_union({kind: rows.select("message_key", "sent_at") for kind, rows in events.items()}, "kind"),
-        key=["message_key"],
+        labelled_union(events, "kind"),
+        key=["message_key", "off_clock"],
         start_name="window_start",
         n_anomalies=F.count_if(F.col("kind") == "anomaly"),
         n_detections=F.count_if(F.col("kind") == "detection"),
     )
-    return run.upsert(counts.where("n_anomalies > 0 AND n_detections > 0"), table, large_state=True)
+    return _start_sender_counts(counts, F.expr("n_anomalies > 0 AND n_detections > 0"), table, run, horizon)
 
 
-def _stamped(messages: DataFrame, horizon: timedelta | None) -> DataFrame:
-    if horizon is None:
-        return messages.where("sent_at IS NOT NULL")
-    return messages.where(F.abs(F.col("arrived_at") - F.col("sent_at")) <= interval(horizon))
+def _stamped(messages: DataFrame, horizon: ClockHorizon | None) -> DataFrame:
+    """The messages with a sender time. One beyond the horizon is named in ``off_clock``, and timed by its arrival."""
+    is_off = F.abs(F.col("arrived_at") - F.col("sent_at")) > interval(horizon.length) if horizon else F.lit(False)
+    return messages.where("sent_at IS NOT NULL").withColumns(
+        {
+            "off_clock": F.when(is_off, F.struct("message_id", "sent_at", "arrived_at")),
+            "sent_at": F.when(is_off, F.col("arrived_at")).otherwise(F.col("sent_at")),
+        }
+    )
 
 
-def _sender_windows(length: timedelta, slide: timedelta, horizon: timedelta | None) -> _Windows:
+def _sender_windows(length: timedelta, slide: timedelta, horizon: ClockHorizon | None) -> _Windows:
     # Twice the horizon, so that the fastest accepted clock cannot shut out the slowest.
-    return _Windows("sent_at", length, slide, None if horizon is None else 2 * horizon)
+    return _Windows("sent_at", length, slide, 2 * horizon.length if horizon else None)
+
+
+def _start_sender_counts(
+    counts: DataFrame, is_reported: Column, table: Sink, run: StreamRun, horizon: ClockHorizon | None
+) -> StreamingQuery:
+    if horizon is None:
+        return run.upsert(counts.where(is_reported).drop("off_clock"), table, large_state=True)
+
+    def handle_batch(changed: DataFrame, batch_id: int) -> None:
+        with cached(changed):
+            horizon.quarantine.write(changed.where("off_clock IS NOT NULL").select("off_clock.*").distinct(), batch_id)
+            table.write(changed.where(F.isnull("off_clock") & is_reported).drop("off_clock"), batch_id)
+
+    return run.start(counts, handle_batch, [table, horizon.quarantine], "update", large_state=True)

@@ -6,15 +6,16 @@ import logging
 import math
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
-from datetime import datetime, timedelta
+from datetime import date, datetime, timedelta
 from functools import reduce
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, Row, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from millwatch.functions.clock import timestamp
+from millwatch.functions.clock import calendar_date, timestamp
+from millwatch.functions.numbers import NOISE
 from millwatch.model import DEFAULT_RULE, Model, ModelError, Rule
 from millwatch.operators.kmeans import settle_all
 from millwatch.operators.parsing import is_reading, is_reject, is_usable, parse_readings
@@ -29,29 +30,42 @@ from millwatch.streaming.runner import StreamRun
 _log = logging.getLogger(__name__)
 
 _DRIFT_LOG_SCHEMA = (
-    "batch_no bigint, first_arrival timestamp_ntz, last_arrival timestamp_ntz, model_version int, "
+    "batch_no bigint, arrival_date date, first_arrival timestamp_ntz, last_arrival timestamp_ntz, model_version int, "
     "n_scored bigint, n_anomalies bigint, drift_ratio double, n_retrained bigint, next_version int, "
-    "pending struct<n_readings: bigint, distance: double, expected: double>"
+    "pending struct<n_readings: bigint, distance: double, expected: double>, newest_date date"
 )
 
 
 def start_deployed_scoring(
-    messages: DataFrame, registry: Registry, tables: TopicTables, run: StreamRun, rule: Rule = DEFAULT_RULE
+    messages: DataFrame,
+    registry: Registry,
+    tables: TopicTables,
+    run: StreamRun,
+    rule: Rule = DEFAULT_RULE,
+    releases: Sequence[tuple[str, datetime]] = (),
 ) -> StreamingQuery:
     """Score each message under the model that is deployed for its time of arrival.
 
     The registry is consulted before every batch, so a deployment takes effect without a restart,
-    and exactly at its time even in the middle of a batch.
+    and exactly at its time even in the middle of a batch. ``releases`` are deployments to come, as
+    model name and time. The stream makes each, once, when it meets the first message of that time.
     """
     sensor = tables.sensor
     if not any(deployment.effective_from is None for deployment in registry.deployments(sensor.name)):
         raise ModelError(f"no model is deployed for all {sensor.name} messages")
+    for model_name, _ in releases:
+        if not registry.versions(model_name):
+            raise ModelError(f"model {model_name!r} is to be released, but has not been published")
 
     def handle_batch(parsed: DataFrame, batch_id: int) -> None:
         with cached(parsed):
             first, last = parsed.agg(F.min("arrived_at"), F.max("arrived_at")).first()
             if first is None:
                 return
+            deployed = {(entry.model.name, entry.effective_from) for entry in registry.deployments(sensor.name)}
+            for model_name, effective_from in releases:
+                if effective_from <= last and (model_name, effective_from) not in deployed:
+                    registry.deploy(sensor.name, model_name, effective_from)
             flagged = (
                 tables.anomaly_rows(score(parsed.where(is_usable() & applies), model, sensor.features, rule), model)
                 for model, applies in _models_in_force(registry.deployments(sensor.name), first, last)
@@ -78,15 +92,17 @@ def _models_in_force(
 class DriftPolicy:
     """When to retrain, and on what.
 
-    Drift is judged whenever ``min_readings`` have been scored since it was last judged. It is the
-    readings' summed distance over what their clusters' thresholds lead one to expect, so 1 means
-    that the model fits as well as in training. Above ``max_ratio`` the model is retrained on the
-    readings of the last ``lookback``.
+    Drift is judged after each date of arrival in a batch, if ``min_readings`` have been scored since
+    it was last judged. It is the readings' summed distance over what their clusters' thresholds lead
+    one to expect, so 1 means that the model fits as well as in training. Above ``max_ratio`` the
+    model is retrained on the readings of the last ``lookback``. A cluster that has fewer than
+    ``min_cluster_readings`` of those, or only equal ones, keeps its centre and its threshold.
     """
 
     max_ratio: float = 1.2
     min_readings: int = 100
     lookback: timedelta = timedelta(days=3)
+    min_cluster_readings: int = 10
 
 
 DEFAULT_POLICY = DriftPolicy()
@@ -113,6 +129,7 @@ class _LogEntry(NamedTuple):
     """A row of the drift log. ``pending`` is the evidence that has not been judged yet."""
 
     batch_no: int
+    arrival_date: date | None = None
     first_arrival: datetime | None = None
     last_arrival: datetime | None = None
     model_version: int | None = None
@@ -122,14 +139,18 @@ class _LogEntry(NamedTuple):
     n_retrained: int = 0
     next_version: int | None = None
     pending: _Evidence = _Evidence()
+    newest_date: date | None = None
 
 
 class SelfRetrainingScorer:
     """Lands and scores a topic, and publishes a retrained model when the readings drift away from it.
 
-    Retraining starts from the current centres, so clusters keep their numbers. ``log`` gets one row
-    per batch, written last, which names the model version for the next batch. A restart therefore
-    goes on with the right model, and a replayed batch meets the model it met before.
+    Retraining starts from the current centres, so clusters keep their numbers. A batch is taken date by
+    date of arrival, so a backlog meets the models that it would have met live. Readings for a date that
+    the stream has passed are scored by the current model, and do not count towards drift.
+
+    ``log`` gets one row per batch and date, written last, which names the model version to go on with.
+    A restart therefore has the right model, and a replayed batch meets the model it met before.
     """
 
     def __init__(
@@ -151,81 +172,91 @@ class SelfRetrainingScorer:
         self._features = tables.sensor.features
         self._policy = policy
         self._rule = rule
-        self._drift_log = KeyedTable(spark, log_path, _DRIFT_LOG_SCHEMA, key=["batch_no"])
+        self._drift_log = KeyedTable(spark, log_path, _DRIFT_LOG_SCHEMA, key=["batch_no", "arrival_date"])
 
-        last = self._drift_log.read().orderBy(F.desc("batch_no")).first()
+        last = self._drift_log.read().orderBy(F.desc("batch_no"), F.desc("arrival_date")).first()
         self._model = registry.load(model_name, last.next_version if last else None)
         self._model.require_features(self._features)
-        self._version = last.next_version if last else registry.versions(model_name)[-1]
-        self._pending = _Evidence(*last.pending) if last else _Evidence()
+        self._last = _LogEntry(*last) if last else _LogEntry(-1, next_version=registry.versions(model_name)[-1])
 
     def start(self, messages: DataFrame, run: StreamRun) -> StreamingQuery:
         # Pins the starting version, in case the first batch publishes a model and then fails.
-        self._drift_log.seed(self._as_table(_LogEntry(batch_no=-1, next_version=self._version)))
-        parsed = parse_readings(messages, self._tables.sensor)
+        self._drift_log.seed(self._as_table([self._last]))
+        parsed = parse_readings(messages, self._tables.sensor).withColumn("arrival_date", F.to_date("arrived_at"))
         return run.start(parsed, self._handle_batch, [*self._tables.all, self._drift_log])
 
     def log(self) -> DataFrame:
-        """Per batch: the version that scored it, its alerts, the drift if judged, and any retraining."""
-        return self._drift_log.read().where("batch_no >= 0").drop("pending")
+        """Per batch and date: the version that scored it, its alerts, the drift if judged, and any retraining."""
+        return self._drift_log.read().where("batch_no >= 0").drop("pending", "newest_date")
 
     def _handle_batch(self, parsed: DataFrame, batch_id: int) -> None:
-        if self._drift_log.last_batch_id() == batch_id:
+        if self._last.batch_no == batch_id:
             return
-        batch = self._land_and_score(parsed, batch_id)
-        evidence = _Evidence(*batch.evidence)
-        model, version, pending = self._model, self._version, self._pending.plus(evidence)
-        drift_ratio, n_retrained = None, 0
-        if evidence.n_readings and pending.n_readings >= self._policy.min_readings:
-            drift_ratio, pending = pending.drift_ratio, _Evidence()
-            if drift_ratio > self._policy.max_ratio:
-                try:
-                    model, n_retrained = self._retrain(batch.last_arrival, batch_id)
-                    version = self._registry.publish(model)
-                except ModelError as error:
-                    _log.warning("retraining failed, so version %d goes on scoring: %s", version, error)
-
-        entry = _LogEntry(
-            batch_no=batch_id,
-            first_arrival=batch.first_arrival,
-            last_arrival=batch.last_arrival,
-            model_version=self._version,
-            n_scored=evidence.n_readings,
-            n_anomalies=batch.n_anomalies,
-            drift_ratio=drift_ratio,
-            n_retrained=n_retrained,
+        model, entries, flagged = self._model, [self._last], []
+        with cached(parsed):
+            self._tables.landed.write(parsed.where(is_reading()), batch_id)
+            self._tables.quarantine.write(parsed.where(is_reject()), batch_id)
+            usable = parsed.where(is_usable())
+            for (day,) in sorted(usable.select("arrival_date").distinct().collect()):
+                readings = usable.where(F.col("arrival_date") == calendar_date(day))
+                scored = score(readings, model, self._features, self._rule)
+                flagged.append(self._tables.anomaly_rows(scored, model))
+                model, entry = self._judged(model, self._summary(scored, model, entries[-1], batch_id, day))
+                entries.append(entry)
+            if not flagged:
+                return
+            self._tables.anomalies.write(reduce(DataFrame.unionByName, flagged), batch_id)
+        self._drift_log.write(self._as_table(entries[1:]), batch_id)
+        self._model, self._last = model, entries[-1]
+
+    def _summary(self, scored: DataFrame, model: Model, previous: _LogEntry, batch_id: int, day: date) -> _LogEntry:
+        expected = applied_threshold(model, Rule(scope="assigned"))
+        first, last, n_anomalies, *sums = scored.agg(
+            *(F.min("arrived_at"), F.max("arrived_at"), F.count_if("is_anomaly")),
+            *(F.count("*"), F.sum("distance"), F.sum(expected)),
+        ).first()
+        evidence, version = _Evidence(*sums), previous.next_version
+        newest_date = max(day, previous.newest_date or day)
+        return _LogEntry(
+            *(batch_id, day, first, last, version, evidence.n_readings, n_anomalies),
             next_version=version,
-            pending=pending,
+            pending=evidence.plus(previous.pending) if day == newest_date else _Evidence(*previous.pending),
+            newest_date=newest_date,
         )
-        self._drift_log.write(self._as_table(entry), batch_id)
-        self._model, self._version, self._pending = model, version, pending
-
-    def _land_and_score(self, parsed: DataFrame, batch_id: int) -> Row:
-        """Write the batch to the topic's tables, and sum up its usable readings."""
-        expected = applied_threshold(self._model, Rule(scope="assigned"))
-        evidence = F.struct(F.count("*"), F.zeroifnull(F.sum("distance")), F.zeroifnull(F.sum(expected)))
-        with cached(score(parsed, self._model, self._features, self._rule)) as scored:
-            self._tables.anomalies.write(self._tables.anomaly_rows(scored, self._model), batch_id)
-            self._tables.landed.write(scored.where(is_reading()), batch_id)
-            self._tables.quarantine.write(scored.where(is_reject()), batch_id)
-            summary = scored.where(is_usable()).agg(
-                F.min("arrived_at").alias("first_arrival"),
-                F.max("arrived_at").alias("last_arrival"),
-                F.count_if("is_anomaly").alias("n_anomalies"),
-                evidence.alias("evidence"),
-            )
-            return summary.first()
 
-    def _retrain(self, now: datetime, batch_id: int) -> tuple[Model, int]:
-        since, until = timestamp(now - self._policy.lookback), timestamp(now)
+    def _judged(self, model: Model, entry: _LogEntry) -> tuple[Model, _LogEntry]:
+        """The model to go on with, and the entry with the outcome."""
+        if entry.pending.n_readings < max(self._policy.min_readings, 1):
+            return model, entry
+        entry = entry._replace(drift_ratio=entry.pending.drift_ratio, pending=_Evidence())
+        if entry.drift_ratio <= self._policy.max_ratio:
+            return model, entry
+        try:
+            retrained, n_retrained = self._retrained(model, entry)
+        except ModelError as error:
+            _log.warning("retraining failed, so version %d goes on scoring: %s", entry.model_version, error)
+            return model, entry
+        return retrained, entry._replace(n_retrained=n_retrained, next_version=self._registry.publish(retrained))
+
+    def _retrained(self, model: Model, entry: _LogEntry) -> tuple[Model, int]:
+        points = training_points(self._recent_readings(entry), self._features, model.scaling)
+        (fitted,) = settle_all(points, [model.centers])
+        centers, thresholds = list(model.centers), dict(model.thresholds)
+        for no, center, n_points, threshold in fitted.clusters:
+            if n_points >= max(self._policy.min_cluster_readings, 1) and threshold > NOISE:
+                centers[no], thresholds[no] = center, threshold
+        if not thresholds.get(0):
+            raise ModelError("cluster 0 would have no threshold, which would flag every reading")
+        return Model(model.name, centers, thresholds, model.scaling), fitted.n_points
+
+    def _recent_readings(self, entry: _LogEntry) -> DataFrame:
+        since, until = timestamp(entry.last_arrival - self._policy.lookback), timestamp(entry.last_arrival)
         recent_batches = self.log().where(F.col("last_arrival") >= since)
-        first_batch = recent_batches.agg(F.coalesce(F.min("batch_no"), F.lit(batch_id))).first()[0]
-        streamed = self._tables.landed.read(first_batch).where(F.col("arrived_at").between(since, until))
-        earlier = self._history.where(F.col("read_at").between(since, until))
-        readings = earlier.select(*self._features).unionByName(streamed.select(*self._features))
-        points = training_points(readings, self._features, self._model.scaling)
-        (fitted,) = settle_all(points, [self._model.centers])
-        return fitted.to_model(self._model.name, self._model.scaling), fitted.n_points
-
-    def _as_table(self, entry: _LogEntry) -> DataFrame:
-        return small_table(self._spark, [entry], _DRIFT_LOG_SCHEMA)
+        first_batch = recent_batches.agg(F.coalesce(F.min("batch_no"), F.lit(entry.batch_no))).first()[0]
+        landed = self._tables.landed
+        streamed = landed.read_batches([batch_id for batch_id in landed.batch_ids() if batch_id >= first_batch])
+        streamed = streamed.where(F.col("arrived_at").between(since, until)).select(*self._features)
+        return self._history.where(F.col("read_at").between(since, until)).select(*self._features).unionByName(streamed)
+
+    def _as_table(self, entries: Sequence[_LogEntry]) -> DataFrame:
+        return small_table(self._spark, entries, _DRIFT_LOG_SCHEMA).coalesce(1)

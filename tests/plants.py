@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import json
 import math
+import os
 import random
 from dataclasses import dataclass
 from datetime import datetime, timedelta
@@ -70,12 +71,17 @@ class Plant:
     def dir(self) -> str:
         return str(self.path)
 
-    def add_file(self, name: str, rows: list[tuple]) -> None:
+    def add_file(self, name: str, rows: list[tuple], age: timedelta = timedelta(0)) -> None:
+        """The file appears at once and whole, with a modification time that lies ``age`` back."""
         folder = self.path / f"{name}.parquet"
         folder.mkdir(parents=True, exist_ok=True)
         schema = pa.schema(list(_COLUMNS[name].items()))
         table = pa.Table.from_pylist([dict(zip(schema.names, row, strict=True)) for row in rows], schema)
-        pq.write_table(table, folder / f"part-{len(list(folder.iterdir())):03}.parquet")
+        path = folder / f"part-{len(list(folder.iterdir())):03}.parquet"
+        unfinished = self.path / "unfinished"
+        pq.write_table(table, unfinished)
+        os.utime(unfinished, ((datetime.now() - age).timestamp(),) * 2)
+        unfinished.rename(path)
 
     def rows(self, name: str) -> list[SimpleNamespace]:
         return [SimpleNamespace(**row) for row in pq.read_table(self.path / f"{name}.parquet").to_pylist()]

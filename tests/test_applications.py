@@ -2,8 +2,10 @@
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
 from datetime import UTC, datetime, timedelta
 from pathlib import Path
+from time import monotonic, sleep
 
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -19,11 +21,11 @@ from millwatch.sources.registry import Registry
 from millwatch.sources.sinks import ConnectorTable
 from millwatch.sources.tables import landed_readings, seeded_registry, table_path
 from millwatch.sources.topics import RECORD_SCHEMA, FileTopic, messages_from_records
-from millwatch.streaming import deliveries, monitors
+from millwatch.streaming import alerts, deliveries, monitors
 from millwatch.streaming.application import Application
 from millwatch.streaming.ingest import TopicTables, start_ingest
 from millwatch.streaming.rollout import DriftPolicy, SelfRetrainingScorer, start_deployed_scoring
-from millwatch.streaming.runner import StreamRun
+from millwatch.streaming.runner import StreamRun, running
 from tests import brute_force as plain
 from tests.compare import assert_same_rows
 from tests.plants import Plant, plc_json
@@ -37,10 +39,10 @@ def live_plant(tmp_path) -> Plant:
     return Plant.build(tmp_path / "plant")
 
 
-def send(plant, *payloads, sent_at=NOON, arrived_at=None):
+def send(plant, *payloads, sent_at=NOON, arrived_at=None, age=timedelta(0)):
     first_id = len(plant.rows("plc_messages"))
     rows = [(first_id + no, "machine-1", sent_at, arrived_at or sent_at, text) for no, text in enumerate(payloads)]
-    plant.add_file("plc_messages", rows)
+    plant.add_file("plc_messages", rows, age)
 
 
 def topic(plant, sensor=PLC) -> FileTopic:
@@ -181,15 +183,17 @@ def test_a_strict_stream_stops_before_a_bad_batch_and_loses_nothing(spark, live_
 def test_a_horizon_bounds_the_state_of_windows(spark, live_plant, tmp_path):
     table, model = monitors.window_table(spark, str(tmp_path / "windows")), live_plant.model("plc_live")
     send(live_plant, FAULTY, sent_at=NOON + timedelta(days=400), arrived_at=NOON)
+    horizon = monitors.ClockHorizon(timedelta(hours=1), monitors.off_clock_table(spark, str(tmp_path / "off clock")))
     times = [NOON + timedelta(days=day) for day in range(3)]
     for time in times:
         send(live_plant, NORMAL, FAULTY, sent_at=time)
         messages, run = topic(live_plant).read(spark), catching_up(tmp_path)
-        query = monitors.start_anomaly_windows(messages, model, table, run, horizon=timedelta(hours=1))
+        query = monitors.start_anomaly_windows(messages, model, table, run, horizon=horizon)
         query.awaitTermination()
     expected = [(1, time - timedelta(minutes=back), 2, 1) for time in times for back in (0, 5)]
     assert_same_rows(table.read().drop("max_distance"), expected)
     assert query.lastProgress.stateOperators[0].numRowsTotal == 2
+    assert_same_rows(horizon.quarantine.read(), [(0, NOON + timedelta(days=400), NOON)])
 
 
 def test_a_horizon_bounds_the_memory_of_retries(spark, live_plant, tmp_path):
@@ -239,10 +243,77 @@ def test_drift_brings_a_new_model_that_outlives_restarts_and_failed_retraining(s
     assert registry.load("plc_live").centers[0] == [14.0] * 6
 
 
+@pytest.mark.parametrize("n_in_cluster_0", [0, 1, 20])
+def test_retraining_keeps_the_limit_if_cluster_0_has_no_varied_readings(spark, live_plant, tmp_path, n_in_cluster_0):
+    payloads = [plc_json(1, [20.0 + noise] * 6) for noise in (-1, 1)] * 100 + [NORMAL] * n_in_cluster_0
+    for day in range(3):
+        send(live_plant, *payloads, sent_at=NOON + timedelta(days=day), age=timedelta(days=30 * day))
+        log = streams.stream_drift_retraining(spark, live_plant.dir, output_dir=str(tmp_path / "out"))
+    expected = [(batch_no, len(payloads), 0, 2) for batch_no in range(3)]
+    assert_same_rows(log.select("batch_no", "n_scored", "n_anomalies", "next_version"), expected)
+    assert Registry(spark, str(tmp_path / "out" / "models")).load("plc_live").thresholds[0] == 2.0
+
+
+def wait_until(condition) -> None:
+    deadline = monotonic() + 120
+    while not condition():
+        assert monotonic() < deadline
+        sleep(0.5)
+
+
+def test_the_application_takes_up_new_files_every_two_seconds_until_stopped(spark, live_plant, tmp_path):
+    seeded_registry(spark, live_plant.dir, str(tmp_path / "models"))
+    feeds = [Feed(PLC, topic(live_plant), "plc_live"), Feed(PI, topic(live_plant, PI))]
+    settings = StreamSettings(feeds, *(str(tmp_path / name) for name in ("out", "progress", "models")))
+    application = Application(spark, settings)
+    application.start()
+    try:
+        wait_until(lambda: all(query.lastProgress for query in application.queries))
+        send(live_plant, NORMAL, FAULTY)
+        live_plant.add_file("pi_messages", [(0, "machine-1", NOON, NOON, '{"humidity": 40}')])
+        wait_until(lambda: [tables.landed.read().count() for tables in application.tables.values()] == [2, 1])
+        assert settings.interval == "2 seconds" and len(spark.streams.active) == 2
+    finally:
+        application.stop()
+    assert application.tables["plc"].anomalies.read().count() == 1
+    assert not spark.streams.active
+
+
+@pytest.mark.parametrize(
+    "job, options, sign_of_rows",
+    [
+        (streams.stream_plc_land_and_score, {}, "plc_landed/batch_id=1"),
+        (streams.stream_pi_land, {}, "pi_landed/batch_id=1"),
+        (streams.stream_into_history, {"compaction_seconds": 1.0}, "history/read_date=2025-04-01"),
+    ],
+)
+def test_a_job_with_an_interval_runs_until_stopped(spark, live_plant, tmp_path, job, options, sign_of_rows):
+    folders = {"topic_dir": topic(live_plant).path, "output_dir": str(tmp_path)}
+    with ThreadPoolExecutor() as threads:
+        result = threads.submit(job, spark, live_plant.dir, interval="2 seconds", **folders, **options)
+        wait_until(lambda: result.done() or spark.streams.active)
+        with running(spark.streams.active[0]) as query:
+            query.processAllAvailable()
+            send(live_plant, FAULTY)
+            wait_until((tmp_path / sign_of_rows).exists)
+            query.processAllAvailable()
+            assert not result.done()
+    assert result.result().count() == 1
+
+
+def test_a_running_stream_alerts_at_once_and_withdraws_what_a_late_reading_disproves(spark, live_plant, tmp_path):
+    runs, run = alerts.RunAlerts(spark, str(tmp_path)), StreamRun(str(tmp_path / "progress"), "100 milliseconds")
+    with running(runs.start(topic(live_plant).read(spark), live_plant.model("plc_live"), run)) as query:
+        for minute, payloads, alerted in [(0, [FAULTY] * 2, []), (2, [FAULTY] * 3, [2]), (1, [NORMAL], [4])]:
+            send(live_plant, *payloads, sent_at=NOON + timedelta(minutes=minute))
+            wait_until(lambda: sum(p.numInputRows for p in query.recentProgress) >= len(live_plant.rows("plc_messages")))
+            assert [row.message_id for row in runs.alerts.read().collect()] == alerted
+
+
 def test_the_drift_log_accounts_for_every_reading(spark, plant):
     readings = plain.scored(plain.topic_readings(plant.rows("plc_messages")), plant.model("plc_live"))
     days = [rows for _, rows in sorted(plain.grouped(readings, lambda reading: reading.arrived_at.date()).items())]
-    log = streams.stream_drift_retraining(spark, plant.dir).where("n_scored > 0").orderBy("batch_no").collect()
+    log = streams.stream_drift_retraining(spark, plant.dir).orderBy("batch_no", "arrival_date").collect()
     assert [entry.n_scored for entry in log] == list(map(len, days))
     assert log[0].n_anomalies == sum(reading.is_anomaly for reading in days[0])
     assert [entry.model_version for entry in log] == [1, *(entry.next_version for entry in log[:-1])]

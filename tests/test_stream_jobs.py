@@ -10,6 +10,9 @@ import pytest
 
 from millwatch.plans import streams
 from millwatch.sources import topics
+from millwatch.sources.registry import Registry
+from millwatch.sources.sinks import KeyedTable
+from millwatch.streaming import recovery
 from tests import brute_force as plain
 from tests.compare import assert_same_rows
 from tests.plants import Plant, awkward_tables
@@ -142,7 +145,22 @@ def daily_centers(plant):
     return zip(range(len(centers)), centers.tolist(), masses, counts)
 
 
+def plc_table(plant):
+    return [(r.message_id, r.item_no, r.machine_id, *r.vector) for r in plain.topic_readings(plant.rows("plc_messages"))]
+
+
+def anomalies_across_the_switch(plant):
+    return [
+        (r.message_id, r.item_no, r.machine_id, name, r.cluster_no, r.distance)
+        for name in ("plc_live", "plc_candidate")
+        for r in scored(plant, model_name=name)
+        if r.is_anomaly and (r.arrived_at < datetime(2025, 4, 3, 12)) == (name == "plc_live")
+    ]
+
+
 RESUMABLE_JOBS = {
+    streams.stream_plc_land_restart: plc_table,
+    streams.stream_model_reload: anomalies_across_the_switch,
     streams.stream_plc_land_and_score: plc_anomalies,
     streams.stream_pi_score: pi_anomalies,
     streams.stream_pi_land: pi_table,
@@ -161,14 +179,18 @@ each_resumable_job = pytest.mark.parametrize("job", RESUMABLE_JOBS, ids=lambda j
 
 
 def run_in_parts(spark, job, folder, n_parts=2, in_arrival_order=False):
-    """Deliver the awkward topics in parts, and run ``job`` on the same output after each. Returns the last result."""
+    """Deliver the awkward topics in parts, and run ``job`` on the same output after each. Returns the last result.
+
+    Each file is dated 30 days before the one delivered before it, like one that was restored from a backup.
+    """
     tables = awkward_tables()
     topics = {name: tables.pop(name) for name in ("plc_messages", "pi_messages")}
     plant = Plant.build(folder / "plant", **tables)
     for part in range(n_parts):
         for name, messages in topics.items():
             messages = sorted(messages, key=lambda row: (row[3], row[0])) if in_arrival_order else messages
-            plant.add_file(name, messages[len(messages) * part // n_parts : len(messages) * (part + 1) // n_parts])
+            some = messages[len(messages) * part // n_parts : len(messages) * (part + 1) // n_parts]
+            plant.add_file(name, some, age=timedelta(days=30 * part))
         result = job(spark, plant.dir, output_dir=str(folder / "out"))
     return plant, result
 
@@ -190,7 +212,7 @@ def test_job_in_one_go(spark, sample_plant, job):
 
 @each_resumable_job
 def test_job_resumed_and_then_replayed(spark, tmp_path, job):
-    plant, result = run_in_parts(spark, job, tmp_path, in_arrival_order=job is streams.stream_consecutive_alerts)
+    plant, result = run_in_parts(spark, job, tmp_path)
     expected = list(RESUMABLE_JOBS[job](plant))
     assert expected
     assert_same_rows(result, expected)
@@ -209,9 +231,43 @@ def test_job_in_so_many_batches_that_its_table_is_folded(spark, tmp_path, monkey
     assert list((tmp_path / "out").glob("*/versions-0-7"))
 
 
-def test_daily_centers_with_dates_that_span_batches(spark, tmp_path):
-    plant, result = run_in_parts(spark, streams.stream_center_updates, tmp_path, n_parts=3, in_arrival_order=True)
-    assert_same_rows(result, daily_centers(plant))
+ORDERED_JOBS = [streams.stream_consecutive_alerts, streams.stream_center_updates]
+
+
+@pytest.mark.parametrize("job", ORDERED_JOBS)
+def test_dates_and_runs_that_span_batches(spark, tmp_path, caplog, job):
+    plant, result = run_in_parts(spark, job, tmp_path, n_parts=3, in_arrival_order=True)
+    assert_same_rows(result, RESUMABLE_JOBS[job](plant))
+    assert "out of order" not in caplog.text
+
+
+class Stop(Exception):
+    """A crash, made up for the test."""
+
+
+@pytest.mark.parametrize("job", ORDERED_JOBS)
+def test_shuffled_files_one_per_batch_with_a_stop_between_two_commits(spark, tmp_path, monkeypatch, job):
+    monkeypatch.setattr(topics, "BATCH_BYTES_PER_CORE", 1)
+    plant, messages = Plant.build(tmp_path / "plant"), awkward_tables()["plc_messages"]
+    write, written = KeyedTable.write, []
+
+    def write_only_once(table, rows, batch_id):
+        if written:
+            raise Stop
+        write(table, rows, batch_id)
+        written.append(table)
+
+    for part in range(9):
+        plant.add_file("plc_messages", messages[part::9])
+        if part == 4:
+            with monkeypatch.context() as patches, pytest.raises(Stop):
+                patches.setattr(KeyedTable, "write", write_only_once)
+                job(spark, plant.dir, output_dir=str(tmp_path / "out"))
+            committed = written[0].read()
+            assert committed.count() > 0
+            assert "arrival_date" not in committed.columns or committed.select("arrival_date").distinct().count() == 1
+    assert_same_rows(job(spark, plant.dir, output_dir=str(tmp_path / "out")), RESUMABLE_JOBS[job](plant))
+    assert list((tmp_path / "out").glob("progress/*/commits/9"))
 
 
 def assert_one_message_per_delivery(plant, result):
@@ -232,25 +288,31 @@ def test_retries_are_recognized_across_restarts(spark, tmp_path):
     assert_one_message_per_delivery(*run_in_parts(spark, streams.stream_retry_dedup, tmp_path))
 
 
-def test_landing_across_a_restart(spark, plant, tmp_path):
-    readings = plain.topic_readings(plant.rows("plc_messages"))
-    expected = [(r.message_id, r.item_no, r.machine_id, *r.vector) for r in readings]
-    for _ in range(2):
-        assert_same_rows(streams.stream_plc_land_restart(spark, plant.dir, output_dir=str(tmp_path)), expected)
-        assert sorted(path.name for path in (tmp_path / "plc_landed").iterdir()) == ["batch_id=0", "batch_id=1"]
-
-
-def test_model_switch(spark, plant, tmp_path):
-    expected = [
-        (r.message_id, r.item_no, r.machine_id, name, r.cluster_no, r.distance)
-        for name in ("plc_live", "plc_candidate")
-        for r in scored(plant, model_name=name)
-        if r.is_anomaly and (r.arrived_at < datetime(2025, 4, 3, 12)) == (name == "plc_live")
-    ]
-    assert {row[3] for row in expected} == {"plc_live", "plc_candidate"}
-    assert_same_rows(streams.stream_model_reload(spark, plant.dir, output_dir=str(tmp_path)), expected)
-    forget_second_batch(tmp_path)
-    assert_same_rows(streams.stream_model_reload(spark, plant.dir, output_dir=str(tmp_path)), expected)
+@pytest.mark.parametrize("n_files", [None, 1, 4], ids=["a file", "a folder with one file", "a file per batch"])
+def test_the_recovery_drill_stops_partway_in_any_layout(spark, sample_plant, tmp_path, monkeypatch, n_files):
+    monkeypatch.setattr(topics, "BATCH_BYTES_PER_CORE", 1)
+    plant = Plant.build(tmp_path / "plant", n_files, **awkward_tables()) if n_files else sample_plant
+    start, landed_at_starts = recovery.start_ingest, []
+
+    def watched_start(messages, tables, run, store):
+        landed_at_starts.append(tables.landed.read().count())
+        return start(messages, tables, run, store=store)
+
+    monkeypatch.setattr(recovery, "start_ingest", watched_start)
+    assert_same_rows(streams.stream_plc_land_restart(spark, plant.dir), plc_table(plant))
+    assert 0 == landed_at_starts[0] < landed_at_starts[1] < landed_at_starts[2]
+
+
+def test_the_candidate_is_deployed_once_and_only_when_its_time_is_reached(spark, tmp_path):
+    plant, messages = Plant.build(tmp_path / "plant"), awkward_tables()["plc_messages"]
+    registry, deployed = Registry(spark, str(tmp_path / "models")), []
+    for is_early in (True, False, None):
+        plant.add_file("plc_messages", [row for row in messages if (row[3] < datetime(2025, 4, 3, 12)) == is_early])
+        result = streams.stream_model_reload(spark, plant.dir, output_dir=str(tmp_path))
+        deployed.append([entry.model.name for entry in registry.deployments("plc")])
+    assert deployed == [["plc_live"], ["plc_live", "plc_candidate"], ["plc_live", "plc_candidate"]]
+    assert {row.model_name for row in result.collect()} == {"plc_live", "plc_candidate"}
+    assert_same_rows(result, anomalies_across_the_switch(plant))
 
 
 def test_training_then_scoring(spark, plant):
