@@ -5,14 +5,14 @@ from __future__ import annotations
 import argparse
 import inspect
 import logging
-from collections.abc import Callable, Sequence
+from collections.abc import Mapping, Sequence
 from datetime import datetime
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import SparkSession
 
 from millwatch.model import ModelError
 from millwatch.operators.parsing import InputError
-from millwatch.plans.catalog import JOBS
+from millwatch.plans.catalog import JOBS, Job
 from millwatch.settings import SettingsError, StreamSettings, TrainingSettings
 from millwatch.sources.mllib_models import read_mllib_models
 from millwatch.sources.registry import Registry
@@ -22,7 +22,17 @@ from millwatch.trainer import train_from_folder
 
 
 def main(arguments: Sequence[str] | None = None) -> None:
-    options = _parser().parse_args(arguments)
+    _execute(_parser().parse_args(arguments))
+
+
+def run_one_of(jobs: Mapping[str, Job], program: str, arguments: Sequence[str] | None = None) -> None:
+    """A command like ``millwatch run`` for other ``jobs``."""
+    parser = argparse.ArgumentParser(prog=program)
+    _add_jobs(parser, jobs)
+    _execute(parser.parse_args(arguments))
+
+
+def _execute(options: argparse.Namespace) -> None:
     logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
     logging.getLogger("millwatch").setLevel(logging.INFO)
     try:
@@ -48,7 +58,7 @@ def _stream(options: argparse.Namespace) -> None:
 
 
 def _run(options: argparse.Namespace) -> None:
-    job = JOBS[options.job]
+    job = options.jobs[options.job]
     values = {parameter.name: getattr(options, parameter.name) for parameter in _job_parameters(job)}
     data = PlantData(options.data_dir, options.models_from, options.history_from)
     result = job(_session(options.job), data, **values)
@@ -84,19 +94,22 @@ def _parser() -> argparse.ArgumentParser:
     stream.add_argument("--once", action="store_true", help="work off the messages that are there, then stop")
     stream.set_defaults(command=_stream)
 
-    run = commands.add_parser("run", help="run a ready-made job on a data folder")
-    run.set_defaults(command=_run)
-    jobs = run.add_subparsers(required=True, dest="job", metavar="JOB")
-    for name, job in JOBS.items():
+    _add_jobs(commands.add_parser("run", help="run a ready-made job on a data folder"), JOBS)
+    return parser
+
+
+def _add_jobs(parser: argparse.ArgumentParser, jobs: Mapping[str, Job]) -> None:
+    parser.set_defaults(command=_run, jobs=jobs)
+    choices = parser.add_subparsers(required=True, dest="job", metavar="JOB")
+    for name, job in jobs.items():
         description = inspect.getdoc(job).replace("``", "")
         summary = description.splitlines()[0].replace("%", "%%")
-        _add_job_arguments(jobs.add_parser(name, help=summary, description=description), job)
-    return parser
+        _add_job_arguments(choices.add_parser(name, help=summary, description=description), job)
 
 
-def _add_job_arguments(parser: argparse.ArgumentParser, job: Callable[..., DataFrame]) -> None:
+def _add_job_arguments(parser: argparse.ArgumentParser, job: Job) -> None:
     """One option per keyword parameter of ``job``, of the type of its default."""
-    parser.add_argument("data_dir", help="folder with the plant's Parquet tables")
+    parser.add_argument("data_dir", help="folder with the Parquet tables")
     parser.add_argument("--models-from", metavar="REGISTRY", help="prefer the models published in this registry")
     parser.add_argument("--history-from", metavar="TABLE", help="read the landed PLC readings from this table")
     parser.add_argument("--save", metavar="PATH", help="write the result to a new Parquet folder, not to the console")
@@ -116,6 +129,6 @@ def _add_job_arguments(parser: argparse.ArgumentParser, job: Callable[..., DataF
         parser.add_argument(flag, default=default, help="default: %(default)s", **kind)
 
 
-def _job_parameters(job: Callable[..., DataFrame]) -> list[inspect.Parameter]:
+def _job_parameters(job: Job) -> list[inspect.Parameter]:
     parameters = inspect.signature(job).parameters.values()
     return [parameter for parameter in parameters if parameter.kind is parameter.KEYWORD_ONLY]

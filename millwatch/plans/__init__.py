@@ -1,5 +1,6 @@
 """Ready-made jobs over a plant's data folder.
 
 Each is a function of ``(spark, data_dir)`` that returns a DataFrame. Jobs that write tables take an
-``output_dir``, and by default use a new folder under ``spark.checkpoint.dir``.
+``output_dir``, and by default use a new folder under ``spark.checkpoint.dir``. ``data_dir`` is a path,
+or a :class:`~millwatch.sources.tables.PlantData` that takes models or history from what other jobs wrote.
 """

@@ -9,7 +9,9 @@ from pyspark.sql import DataFrame
 
 from millwatch.plans import inputs, machines, models, scoring, streams, training
 
-JOBS: dict[str, Callable[..., DataFrame]] = {
+type Job = Callable[..., DataFrame]
+
+JOBS: dict[str, Job] = {
     name: function
     for module in (inputs, scoring, machines, models, training, streams)
     for name, function in vars(module).items()
