@@ -70,7 +70,7 @@ class MultiIndex:
     dimension: int
 
     def search(self, queries: DataFrame, k: int, n_candidates: int) -> DataFrame:
-        """Each query's ``k`` best among at least ``n_candidates`` entries: ``query_id``, ``rank``, ``vec_id``, ``score``.
+        """``query_id``, ``rank``, ``vec_id`` and ``score`` of each query's ``k`` best among ``n_candidates`` or more.
 
         Ranks start at 1, ties go to the smaller id, and the entry with the query's own id is left out.
         Scores are the inner products of the original vectors, in double precision.
@@ -78,19 +78,19 @@ class MultiIndex:
         if self.layout is None:
             return small_table(queries.sparkSession, [], _RESULT_SCHEMA)
         queries = stored(_usable(queries, self.dimension), "queries")
-        n_queries = queries.count()
-        n_blocks = n_queries * self.dimension // BLOCK_COMPONENTS + 1
-        n_tasks = max(n_blocks, queries.sparkSession.sparkContext.defaultParallelism)
+        n_blocks = queries.count() * self.dimension // BLOCK_COMPONENTS + 1
+        queries = queries.repartition(max(n_blocks, queries.sparkSession.sparkContext.defaultParallelism))
         route = partial(_route, layout=self.layout, n_candidates=max(n_candidates, k + 1))
-        vector_type = dict(queries.dtypes)["vector"]
-        probes = queries.repartition(n_tasks).mapInArrow(
-            route, f"vec_id long, vector {vector_type}, shard long, cells array<int>"
-        )
-        probes = probes.withColumn("block", F.pmod(F.hash("vec_id"), F.lit(n_blocks))).groupBy("shard", "block")
-        entries = self.entries.withColumn("block", F.explode(F.sequence(F.lit(0), F.lit(n_blocks - 1))))
-        found = probes.cogroup(entries.groupBy("shard", "block")).applyInArrow(
-            lambda asking, held: _search_shard(asking, held, k), _PARTIAL_SCHEMA
-        )
+        schema = f"vec_id long, vector {dict(queries.dtypes)['vector']}, shard long, cells array<int>"
+        probes = stored(queries.mapInArrow(route, schema), "probes")
+
+        # A shard is copied once for each block of the queries that visit it.
+        n_copies = F.ceil(F.sum(F.size("cells") + self.dimension) / BLOCK_COMPONENTS)
+        loads = stored(probes.groupBy("shard").agg(n_copies.alias("n_copies")), "shard-loads")
+        asking = probes.join(loads, "shard").withColumn("copy", F.pmod(F.xxhash64("vec_id"), "n_copies"))
+        held = self.entries.join(loads, "shard").withColumn("copy", F.expr("explode(sequence(0, n_copies - 1))"))
+        asking, held = (side.drop("n_copies").groupBy("shard", "copy") for side in (asking, held))
+        found = asking.cogroup(held).applyInArrow(lambda left, right: _search_shard(left, right, k), _PARTIAL_SCHEMA)
         return _merged(found, k)
 
     def candidates_for_recall(self, queries: DataFrame, k: int, recall: float, n_trial_queries: int = 200) -> int:
@@ -99,7 +99,7 @@ class MultiIndex:
         It is measured against brute force on up to ``n_trial_queries`` of the queries, drawn by hash.
         How much of an index must be read depends on how clustered it is, so no fixed share would do.
         """
-        trial = _usable(queries, self.dimension).orderBy(F.xxhash64("vec_id")).limit(n_trial_queries).toArrow()
+        trial = hash_sample(_usable(queries, self.dimension), "vec_id", n_trial_queries).toArrow()
         if self.layout is None or not len(trial):
             return 0
         trial = Vectors.of(trial)
