@@ -79,7 +79,7 @@ def capture_index(captures: DataFrame, captures_per_range: int = CAPTURES_PER_RA
 
 
 def capture_histories(index: DataFrame) -> DataFrame:
-    """Per URL key: where its history starts in the index, its numbers of captures and of versions, and its time span."""
+    """Per URL key: where its history starts in the index, its numbers of captures and versions, and its time span."""
     return index.groupBy("url_key").agg(
         F.min("capture_no").alias("first_capture_no"),
         F.count("*").alias("n_captures"),

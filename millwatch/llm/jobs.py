@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from millwatch.llm.blocks import utf8
 from millwatch.llm.capture_index import capture_index
+from millwatch.llm.fingerprints import piecewise_hash
 from millwatch.llm.language import fit_languages, language_of
 from millwatch.llm.line_dedup import dedup_lines
 from millwatch.llm.mixing import Mix, cyclic_weights, plan_mix
@@ -85,6 +86,11 @@ def production_mix(docs: DataFrame) -> Mix:
     return plan_mix(docs, cyclic_weights(MIX_WEIGHTS), [MIX_BUDGET], MIX_MAX_EPOCHS)
 
 
+def document_fingerprints(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Give each document the piecewise hash by which a later, edited version of it can be recognized."""
+    return spread(read_corpus_table(spark, data_dir)).select("doc_id", piecewise_hash("text").alias("fingerprint"))
+
+
 def packed_pieces(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
     """Pack all documents into sequences of 2048 tokens, and give the place and checksum of each piece."""
     return packing_layout(read_corpus_table(spark, data_dir), tokenizer_dir)
@@ -123,3 +129,20 @@ def nearest_embeddings(spark: SparkSession, data_dir: str, k: int = 20, recall:
     queries = embeddings.where(F.col("vec_id") % 20 == 0)
     index = build_index(embeddings)
     return index.search(queries, k, index.candidates_for_recall(queries, k, recall))
+
+
+JOBS = {
+    job.__name__: job
+    for job in (
+        simhash_groups,
+        repeated_line_removal,
+        language_predictions,
+        toxicity_scores,
+        source_mix,
+        document_fingerprints,
+        packed_pieces,
+        archived_pages,
+        token_file_contents,
+        nearest_embeddings,
+    )
+}

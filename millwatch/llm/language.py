@@ -63,7 +63,7 @@ def fit_languages(labelled: DataFrame, texts_per_language: int = 5000) -> Langua
     if sizes:
         number = F.array_position(F.lit(list(sizes)), F.col("lang")).cast("int") - 1
         drawn = F.pmod(F.xxhash64("text"), F.get(F.lit(list(sizes.values())), number)) < texts_per_language
-        sample = labelled.where(drawn & F.isnotnull("text")).select(number.alias("language"), utf8("text").alias("text"))
+        sample = labelled.where(drawn).select(number.alias("language"), utf8("text").alias("text"))
         count = partial(_count_features, alphabet=shared(labelled.sparkSession, Alphabet()))
         partial_counts = sample.distinct().mapInArrow(count, "language long, feature long, n long")
         totals = partial_counts.groupBy("language", "feature").agg(F.sum("n").alias("n")).toArrow()

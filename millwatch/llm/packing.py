@@ -72,7 +72,8 @@ def pack(pieces: DataFrame, capacity: int = CAPACITY) -> DataFrame:
     histogram = dict(rows.groupBy(F.when(F.col("length").between(1, capacity), F.col("length"))).count().collect())
     if None in histogram:
         raise ValueError(f"{histogram[None]:,} pieces have no length from 1 to {capacity}")
-    plan = small_table(spark, plan_packing(histogram, capacity), ", ".join(f"{name} long" for name in Placement._fields))
+    schema = ", ".join(f"{name} long" for name in Placement._fields)
+    plan = small_table(spark, plan_packing(histogram, capacity), schema)
     nth = F.col("rank") - F.col("first_rank")
     placed = _ranked(rows, histogram).join(F.broadcast(plan), "length").where((nth >= 0) & (nth < F.col("n_pieces")))
     row = (

@@ -49,7 +49,9 @@ class Frame(NamedTuple):
         return struct.pack(_HEADER, _MAGIC, len(self.doc_ids), len(body), zlib.crc32(body)) + body
 
 
-def write_token_files(docs: DataFrame, path: str, tokenizer_file: str, end_id: int, file_bytes: int = FILE_BYTES) -> None:
+def write_token_files(
+    docs: DataFrame, path: str, tokenizer_file: str, end_id: int, file_bytes: int = FILE_BYTES
+) -> None:
     """Write the ids of each row's whole ``text``, followed by ``end_id``, to a new folder.
 
     A null text is empty. Rows without ``doc_id`` come last, rows that share one are all written, in an

@@ -116,8 +116,8 @@ def _training_sample(
     sizes = rows.groupBy("draw").agg(F.max(F.size("words")).alias("n")).orderBy("draw").limit(max_rows).toArrow()
     affordable = sizes["draw"].to_numpy()[np.cumsum(sizes["n"].to_numpy(), dtype=np.int64) <= max_words]
     within_bounds = F.col("draw") <= int(affordable[-1]) if len(affordable) else F.lit(False)
-    texts = rows.where(within_bounds).groupBy("draw").agg(F.max("truth").alias("truth"), F.first("words").alias("words"))
-    return texts.toArrow().sort_by("draw")
+    by_text = rows.where(within_bounds).groupBy("draw")
+    return by_text.agg(F.max("truth").alias("truth"), F.first("words").alias("words")).toArrow().sort_by("draw")
 
 
 def _best_threshold(probabilities: np.ndarray, truth: np.ndarray) -> float:

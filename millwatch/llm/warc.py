@@ -42,6 +42,7 @@ CAPTURE_SCHEMA = pa.schema(
     }
 )
 
+_HTTP_HEAD = b"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: %d\r\n\r\n"
 _CAPTURES_PER_BATCH = 2000
 
 
@@ -104,8 +105,8 @@ def _with_originals(rows: DataFrame, min_revisit_bytes: int) -> DataFrame:
     payloads = rows.where(is_large).groupBy("digest").agg(F.max("capture").alias("original"), F.count("*").alias("n"))
     repeated = stored(payloads.where("n > 1"), "repeated-payloads")
     share = repeated.agg(F.zeroifnull(F.sum("n"))).first()[0] / n_work_shares(rows.sparkSession)
-    frequent = repeated.where(F.col("n") > share).select("digest", F.col("original").alias("of_frequent"))
-    rare = repeated.where(F.col("n") <= share).select(F.col("digest").alias("lookup"), F.col("original").alias("of_rare"))
+    frequent = repeated.where(F.col("n") > share).selectExpr("digest", "original AS of_frequent")
+    rare = repeated.where(F.col("n") <= share).selectExpr("digest AS lookup", "original AS of_rare")
     lookup = F.when(is_large & F.isnull("of_frequent"), F.col("digest")).otherwise(F.hex(F.xxhash64("capture")))
     return (
         rows.join(F.broadcast(frequent), "digest", "left")
@@ -123,7 +124,7 @@ def _records(batches: Iterator[pa.RecordBatch], compression_level: int) -> Itera
 
 
 def _record(capture: dict, payload: bytes, digest: str, original: dict | None) -> tuple[dict, bytes]:
-    http_head = b"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: %d\r\n\r\n" % len(payload)
+    http_head = _HTTP_HEAD % len(payload)
     fields = {
         "WARC-Type": "response",
         "WARC-Record-ID": _record_id(capture, digest),

@@ -82,7 +82,8 @@ def awkward_tables() -> dict[str, list[tuple]]:
     texts += [(original, "xx")] * 20 + [(f"{original} {prose(rng, n)}", "xx") for n in range(1, 25)]
     texts += [(prose(rng, 70_000, "yy"), "yy"), ("a repeated line\n" * 3000, None), ("A REPEATED LINE", None)]
     odd = [None, None, "", "", " \t\r\n", "123 456 !?", "one", "One  TWO\x0bthree", "🙂 🙂", "ไทยเป็นภาษา", "x" * 9000]
-    odd += [f" {footer.upper()}\r\n{footer}\n\nshort\nshort", "ééééééééé\nÉÉÉÉÉÉÉÉÉÉ", "ééééééééé\néééééééééé\nÉÉÉÉÉÉÉÉÉÉ"]
+    odd += [f" {footer.upper()}\r\n{footer}\n\nshort\nshort"]
+    odd += ["ééééééééé\nÉÉÉÉÉÉÉÉÉÉ", "ééééééééé\néééééééééé\nÉÉÉÉÉÉÉÉÉÉ"]
     odd += ["no\u00a0break \u2003wide <|endoftext|> it's\x00 e\u0301 .", "one two three"]
     texts += [(text, None) for text in odd]
     ids = rng.sample(range(-50, 10_000), len(texts) - 1) + [2**62 + 1]

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import random
 
+from millwatch.cli import run_one_of
 from millwatch.llm import jobs
 from millwatch.llm.fingerprints import likeness, piecewise_hash
 from millwatch.runtime import small_table
@@ -25,6 +26,11 @@ def test_equal_texts_have_equal_and_short_fingerprints(spark, corpus):
     assert all(len(value) < 280 for _, value in rows)
 
 
+def test_a_corpus_job_runs_from_the_command_line(spark, awkward_corpus, tmp_path):
+    run_one_of(jobs.JOBS, "corpus", ["document_fingerprints", awkward_corpus.dir, "--save", str(tmp_path / "out")])
+    assert spark.read.parquet(str(tmp_path / "out")).count() == len(awkward_corpus.rows())
+
+
 def test_an_edit_anywhere_leaves_a_text_near_and_other_texts_far(spark):
     rng = random.Random(1)
     edited, unrelated = [], []

@@ -76,8 +76,8 @@ def test_the_plan_for_a_trillion_pieces_is_small_and_tight():
 
 
 def test_sequences_hold_the_ids_of_their_pieces(spark):
-    docs = [(1, range(10, 21)), (2, range(30, 35)), (3, [])]
-    tokenized = small_table(spark, [(no, np.array(ids, "<u4").tobytes()) for no, ids in docs], "doc_id long, ids binary")
+    docs = [np.array(ids, "<u4").tobytes() for ids in (range(10, 21), range(30, 35), [])]
+    tokenized = small_table(spark, enumerate(docs, 1), "doc_id long, ids binary")
     rows = assemble_sequences(pack(cut_into_pieces(tokenized, 8), 8)).orderBy("sequence_id").collect()
     assert [(np.frombuffer(row.ids, "<u4").tolist(), row.doc_ids, row.offsets) for row in rows] == [
         (list(range(13, 21)), [1], [0]),

@@ -60,7 +60,8 @@ def test_any_ids_come_back_whole_or_in_part(stretches, seed):
 
 def test_words_take_as_many_ids_as_fit_and_a_rare_wide_id_escapes():
     assert simple8b.encode(np.zeros(360, np.uint32)).words.tolist() == [0, 1 << 60]
-    assert simple8b.encode(np.array([1, 2, 20_000], np.uint32)).words.tolist() == [13 << 60 | 20_001 << 40 | 3 << 20 | 2]
+    three = simple8b.encode(np.array([1, 2, 20_000], np.uint32))
+    assert three.words.tolist() == [13 << 60 | 20_001 << 40 | 3 << 20 | 2]
     packed = simple8b.encode(np.array([2] * 14 + [2**32 - 1] + [2] * 15, np.uint32))
     assert (len(packed.words), packed.escaped.tolist()) == (1, [2**32 - 1])
 
