@@ -148,6 +148,6 @@ def with_latest_context(events: DataFrame, context: DataFrame, max_age: timedelt
     return matched.select(*events.columns, F.when(is_fresh, F.col("context")).alias("context"))
 
 
-def _timeline(scored: DataFrame, columns: Sequence[Column | str], lookback: int, unscored: DataFrame | None) -> Timeline:
+def _timeline(scored: DataFrame, columns: list[Column | str], lookback: int, unscored: DataFrame | None) -> Timeline:
     keys = placed(scored if unscored is None else unscored)
     return Timeline(placed(scored).select(*_IDENTITY, *columns), lookback=lookback, sample_from=keys)

@@ -43,10 +43,6 @@ class Folder:
         file_system, path = self._resolve()
         return file_system.exists(path)
 
-    def is_file(self) -> bool:
-        file_system, path = self._resolve()
-        return file_system.getFileStatus(path).isFile()
-
     def names(self) -> list[str]:
         """The sorted names of the entries that are not hidden; none if the folder is absent."""
         file_system, path = self._resolve()

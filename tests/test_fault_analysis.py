@@ -59,7 +59,7 @@ def test_small_cells_and_tiles_lose_no_neighbour(spark, n_known):
     known, queries = (rng.integers(-6, 7, (n, 3)).astype(float) for n in (n_known, 150))
     known[::3], queries[::3], queries[1] = known[0], queries[0], 1e4
     frames = (
-        small_table(spark, [(no, *point) for no, point in enumerate(points)], f"{key} long, x double, y double, z double")
+        small_table(spark, [(no, *xyz) for no, xyz in enumerate(points)], f"{key} long, x double, y double, z double")
         for key, points in (("query_id", queries), ("reading_id", known))
     )
     expected = [(no, *match) for no, query in enumerate(queries) for match in three_nearest(query, known)]
@@ -72,7 +72,8 @@ def test_feature_shift(spark, plant):
     for name, old, new in zip(plain.PLC_NAMES, np.sort(plain.document_vectors(plant.rows("plc_documents")).T), live.T):
         old_shares, new_shares = (np.sort(side).searchsorted([*old, *new], "right") / len(side) for side in (old, new))
         n_outside = int(((new < old[0]) | (new > old[-1])).sum())
-        expected.append((name, len(old), len(new), old.mean(), new.mean(), n_outside, abs(old_shares - new_shares).max()))
+        widest_gap = abs(old_shares - new_shares).max()
+        expected.append((name, len(old), len(new), old.mean(), new.mean(), n_outside, widest_gap))
     in_many_ranges = spark.newSession()
     in_many_ranges.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
     assert_same_rows(inputs.feature_shift_since_training(in_many_ranges, plant.dir), expected)

@@ -146,7 +146,8 @@ def daily_centers(plant):
 
 
 def plc_table(plant):
-    return [(r.message_id, r.item_no, r.machine_id, *r.vector) for r in plain.topic_readings(plant.rows("plc_messages"))]
+    readings = plain.topic_readings(plant.rows("plc_messages"))
+    return [(r.message_id, r.item_no, r.machine_id, *r.vector) for r in readings]
 
 
 def anomalies_across_the_switch(plant):

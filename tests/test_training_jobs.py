@@ -207,14 +207,19 @@ def test_training_on_a_sample(spark, plant):
     assert abs(rows[0].n_sampled - chance * len(points)) <= 5 * (len(points) * chance * (1 - chance)) ** 0.5
 
 
-def few_far_points(spark, n_far: int):
-    return spark.range(0, 4000, 1, 2).selectExpr(f"IF(id < {n_far}, 1e6D, double(id % 2 * 100 + id % 97 / 10)) AS x")
-
-
-def test_centres_come_from_a_sample_even_if_a_few_readings_are_far(spark):
-    fitted, n_sampled = fit_on_sample(few_far_points(spark, 12), 3, min_rows=0)
-    assert n_sampled < 500 and sorted(fitted.counts()) == [12, 1994, 1994]
-    assert fitted.max_shift > 0.01
+def test_centres_come_from_a_sample_even_if_a_few_readings_are_far(spark, monkeypatch):
+    points = spark.range(0, 4000, 1, 2).selectExpr("IF(id < 12, 1e6D, double(id % 2 * 100 + id % 97 / 10)) AS x")
+    fits = []
+
+    def watched_fit(*arguments, **options):
+        fits.append(fit(*arguments, **options))
+        return fits[-1]
+
+    monkeypatch.setattr("millwatch.operators.training.fit", watched_fit)
+    fitted, n_sampled = fit_on_sample(points, 3, min_rows=0)
+    assert n_sampled == fits[-1].n_points < 500 and fitted.n_points == 4000
+    assert np.array_equal(fitted.centers, fits[-1].centers) and fitted.max_shift > 0.01
+    assert plain.cost(points.collect(), fitted.next_centers) >= 0.95 * fitted.cost
 
 
 def test_samples_that_all_misrepresent_the_readings_are_an_error(spark):
