@@ -5,17 +5,17 @@ text around has moved to. Each piece gives one character of a signature, so an e
 characters of the pieces it touches. A fingerprint reads ``block size:signature:signature at twice that
 size``, after Kornblum (2006); its hashes are this module's own.
 
-Both functions are column expressions, so they shuffle nothing and leave other columns and repeated
-rows as they are.
+Everything here works row by row, so nothing is shuffled, and repeated rows give repeated results.
 """
 
 from __future__ import annotations
 
 import string
+from collections.abc import Sequence
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from millwatch.llm.blocks import map_texts
@@ -57,6 +57,16 @@ def likeness(left: Column | str, right: Column | str) -> Column:
     )
 
 
+def compare_versions(rows: DataFrame, versions: Sequence[str]) -> DataFrame:
+    """Compare each row's ``text`` with the texts in its columns ``versions``.
+
+    Adds or replaces ``fingerprint`` and, for each version V, ``V_fingerprint`` and the likeness ``near_V``.
+    """
+    prints = {f"{name}_fingerprint": piecewise_hash(name) for name in versions}
+    nearness = {f"near_{name}": likeness("fingerprint", f"{name}_fingerprint") for name in versions}
+    return rows.withColumns({"fingerprint": piecewise_hash("text"), **prints}).withColumns(nearness)
+
+
 def _parts(fingerprint: Column | str) -> tuple[Column, Column, Column]:
     size, fine, coarse = (F.split_part(fingerprint, F.lit(":"), F.lit(number)) for number in (1, 2, 3))
     return size.cast("long"), fine, coarse
