@@ -132,11 +132,9 @@ def stream_into_history(
     """
     output_dir, run = _workspace(spark, "history", output_dir, interval=interval)
     tables, history = TopicTables(spark, output_dir, PLC), History(spark, f"{output_dir}/history")
-    with running(start_ingest(_messages(spark, data_dir, PLC, topic_dir), tables, run)) as query:
-        history.seed(landed_readings(spark, data_dir, PLC))
-        while not query.awaitTermination(compaction_seconds):
-            history.take_in(tables.landed)
-    history.take_in(tables.landed)
+    history.seed(landed_readings(spark, data_dir, PLC))
+    landing = start_ingest(_messages(spark, data_dir, PLC, topic_dir), tables, run)
+    run.follow(landing, lambda: history.take_in(tables.landed), compaction_seconds)
     return history.read()
 
 
@@ -209,13 +207,17 @@ def stream_anomaly_incidents(
 
 
 def stream_consecutive_alerts(
-    spark: SparkSession, data_dir: Data, *, model_name: str = LIVE_MODEL, output_dir: str | None = None
+    spark: SparkSession,
+    data_dir: Data,
+    *,
+    model_name: str = LIVE_MODEL,
+    output_dir: str | None = None,
+    interval: str | None = None,
 ) -> DataFrame:
     """Alert only once a machine sends three anomalous readings in a row, so that single spikes wake nobody."""
-    output_dir, run = _workspace(spark, "alerts", output_dir)
-    runs = alerts.RunAlerts(spark, output_dir)
-    runs.start(_messages(spark, data_dir, PLC), read_model(spark, data_dir, model_name), run).awaitTermination()
-    runs.settle()
+    output_dir, run = _workspace(spark, "alerts", output_dir, interval=interval)
+    model, runs = read_model(spark, data_dir, model_name), alerts.RunAlerts(spark, output_dir)
+    run.follow(runs.start(_messages(spark, data_dir, PLC), model, run), runs.settle)
     return runs.alerts.read()
 
 
@@ -231,13 +233,17 @@ def stream_threshold_refresh(
 
 
 def stream_center_updates(
-    spark: SparkSession, data_dir: Data, *, model_name: str = LIVE_MODEL, output_dir: str | None = None
+    spark: SparkSession,
+    data_dir: Data,
+    *,
+    model_name: str = LIVE_MODEL,
+    output_dir: str | None = None,
+    interval: str | None = None,
 ) -> DataFrame:
     """Let a model's centres follow the PLC topic with one k-means update per day, older days fading."""
-    output_dir, run = _workspace(spark, "centers", output_dir)
+    output_dir, run = _workspace(spark, "centers", output_dir, interval=interval)
     centers = learning.DailyCenters(spark, output_dir, PLC, read_model(spark, data_dir, model_name))
-    centers.start(_messages(spark, data_dir, PLC), run).awaitTermination()
-    centers.settle()
+    run.follow(centers.start(_messages(spark, data_dir, PLC), run), centers.settle)
     return centers.current()
 
 

@@ -119,16 +119,9 @@ class RunAlerts:
         self.alerts = KeyedTable(spark, f"{output_dir}/alerts", _ALERT_SCHEMA, _ALERT_KEY)
 
     def start(self, messages: DataFrame, model: Model, run: StreamRun, rule: Rule = DEFAULT_RULE) -> StreamingQuery:
-        """A stream with an interval settles every batch. A backlog is in no order: settle when it has landed."""
-
-        def handle_batch(readings: DataFrame, batch_id: int) -> None:
-            self._scored.write(readings, batch_id)
-            if run.interval:
-                self.settle()
-
         scored = scored_readings(messages, PLC, model, rule).where("machine_id IS NOT NULL")
         weighted = scored.select(*self.alerts.columns, F.col("is_anomaly").cast("int").alias("weight"))
-        return run.start(weighted, handle_batch, [self._scored])
+        return run.start(weighted, self._scored.write, [self._scored])
 
     def settle(self) -> None:
         """Bring the alerts, and then the runs, up to the last landed batch. It can be stopped and called again."""
@@ -146,7 +139,8 @@ class RunAlerts:
             late = machines.where(is_late)
             if n_late := late.count():
                 _log.warning("%d machines got readings out of order, so their alerts are worked out again", n_late)
-                of_late = self._scored.read().join(late, "machine_id", "semi")
+                so_far = self._scored.read_with_batch_ids().where(F.col("batch_id") <= batch_ids[-1])
+                of_late = so_far.drop("batch_id").join(late, "machine_id", "semi")
                 new_rows = new_rows.join(late, "machine_id", "anti").unionByName(of_late)
             in_doubt = machines if n_late or self.alerts.last_batch_id() != settled else None
             self._derive(new_rows.unionByName(rows, allowMissingColumns=True), in_doubt, is_late, batch_ids[-1])

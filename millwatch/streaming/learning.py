@@ -93,28 +93,22 @@ class DailyCenters:
         self.history = KeyedTable(spark, f"{output_dir}/centers", _DAY_SCHEMA, key=["arrival_date", "cluster_no"])
 
     def start(self, messages: DataFrame, run: StreamRun) -> StreamingQuery:
-        """A stream with an interval settles every batch. A backlog is in no order: settle when it has landed."""
-
-        def handle_batch(batch: DataFrame, batch_id: int) -> None:
-            self._vectors.write(batch, batch_id)
-            if run.interval:
-                self.settle()
-
         readings = usable_readings(messages.select("arrived_at", "payload"), self._sensor)
         coordinates = standardized(self._sensor.features, self._model.scaling)
         vectors = readings.select(F.to_date("arrived_at"), *coordinates).toDF(*self._vectors.columns)
-        return run.start(vectors, handle_batch, [self._vectors, self.history])
+        return run.start(vectors, self._vectors.write, [self._vectors, self.history])
 
     def settle(self) -> None:
         """Update and commit each date that lags behind what has landed. It can be stopped and called again."""
-        batches = self._vectors.read_with_batch_ids().groupBy("arrival_date").agg(F.max("batch_id"))
+        landed = self._vectors.read_with_batch_ids()
+        batches = landed.groupBy("arrival_date").agg(F.max("batch_id"))
         committed = dict(self.history.read().where("cluster_no = 0").select("arrival_date", "through_batch").collect())
         eve, before, last_before = None, None, -1
         for day, last_batch in sorted(batches.collect()):
             through_batch, after = max(last_before, last_batch), None
             if committed.get(day, -1) < through_batch:
-                has_same_start = day in committed and committed[day] >= last_before
-                after = self._updated(before or self._after(eve), day, committed[day] if has_same_start else None)
+                counted_batch = committed[day] if day in committed and committed[day] >= last_before else None
+                after = self._updated(landed, before or self._after(eve), day, counted_batch)
                 last_commit = self.history.last_batch_id()
                 rows = small_table(self._spark, after.rows(day, through_batch), _DAY_SCHEMA).coalesce(1)
                 self.history.write(rows, 0 if last_commit is None else last_commit + 1)
@@ -126,9 +120,9 @@ class DailyCenters:
         centers = small_table(self._spark, newest.rows(None, None), _DAY_SCHEMA)
         return centers.select("cluster_no", "center", "mass", "n_points")
 
-    def _updated(self, before: _Day, day: date, counted_batch: int | None) -> _Day:
+    def _updated(self, landed: DataFrame, before: _Day, day: date, counted_batch: int | None) -> _Day:
         """The state after ``day``, whose committed totals still hold for the batches up to ``counted_batch``."""
-        points = self._vectors.read_with_batch_ids().where(F.col("arrival_date") == calendar_date(day))
+        points = landed.where(F.col("arrival_date") == calendar_date(day))
         counted = self._after(None)
         if counted_batch is not None:
             points, counted = points.where(F.col("batch_id") > counted_batch), self._after(day)

@@ -56,6 +56,18 @@ class StreamRun:
         """Write the groups of a streaming aggregation to a keyed table whenever they change."""
         return self.start(aggregate, table.write, [table], "update", large_state)
 
+    def follow(self, query: StreamingQuery, take_up: Callable[[], None], pause_seconds: float = 1.0) -> None:
+        """Wait for ``query`` to end, and ``take_up`` what it has landed.
+
+        Beside a stream with an interval, that happens after every pause, so it never holds up a batch.
+        A backlog is in no order, and is taken up once, when all of it has landed.
+        """
+        with running(query):
+            while self.interval and not query.awaitTermination(pause_seconds):
+                take_up()
+            query.awaitTermination()
+        take_up()
+
     def _require_matching_progress(self, spark: SparkSession, sinks: Iterable[Sink]) -> None:
         """A new checkpoint counts from batch 0 again, and a used table would take its batches for replays."""
         is_new = not (Folder(spark, self.checkpoint_dir) / "offsets").names()

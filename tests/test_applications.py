@@ -302,12 +302,18 @@ def test_a_job_with_an_interval_runs_until_stopped(spark, live_plant, tmp_path,
 
 
 def test_a_running_stream_alerts_at_once_and_withdraws_what_a_late_reading_disproves(spark, live_plant, tmp_path):
-    runs, run = alerts.RunAlerts(spark, str(tmp_path)), StreamRun(str(tmp_path / "progress"), "100 milliseconds")
-    with running(runs.start(topic(live_plant).read(spark), live_plant.model("plc_live"), run)) as query:
-        for minute, payloads, alerted in [(0, [FAULTY] * 2, []), (2, [FAULTY] * 3, [2]), (1, [NORMAL], [4])]:
-            send(live_plant, *payloads, sent_at=NOON + timedelta(minutes=minute))
+    tables, options = alerts.RunAlerts(spark, str(tmp_path)), {"output_dir": str(tmp_path), "interval": "1 second"}
+    steps = [(0, [FAULTY] * 2, []), (2, [FAULTY] * 3, [2]), (1, [NORMAL], [4])]
+    with ThreadPoolExecutor() as threads:
+        result = threads.submit(streams.stream_consecutive_alerts, spark, live_plant.dir, **options)
+        wait_until(lambda: result.done() or spark.streams.active)
+        with running(spark.streams.active[0]) as query:
             query.processAllAvailable()
-            assert [row.message_id for row in runs.alerts.read().collect()] == alerted
+            for batch_id, (minute, payloads, alerted) in enumerate(steps, start=1):
+                send(live_plant, *payloads, sent_at=NOON + timedelta(minutes=minute))
+                wait_until(lambda: tables.runs.last_batch_id() == batch_id)
+                assert [row.message_id for row in tables.alerts.read().collect()] == alerted
+    assert result.result().count() == 1
 
 
 def test_the_drift_log_accounts_for_every_reading(spark, plant):
