@@ -20,8 +20,8 @@ def spark(tmp_path_factory):
         .config("spark.sql.session.timeZone", "America/New_York")
         .config("spark.sql.warehouse.dir", str(tmp_path_factory.mktemp("warehouse")))
         .config("spark.driver.memory", "4g")
-        # The tests run thousands of tiny jobs, so these favour quick starts over peak speed.
-        .config("spark.driver.extraJavaOptions", "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m")
+        # The tests run thousands of tiny jobs and streams, which these settings let share their compiled code.
+        .config("spark.driver.extraJavaOptions", "-XX:+UseParallelGC -XX:ReservedCodeCacheSize=512m")
         .config("spark.sql.artifact.isolation.enabled", "false")
         .config("spark.sql.codegen.cache.maxEntries", "2000")
         .config("spark.python.sql.dataFrameDebugging.enabled", "false")
