@@ -9,7 +9,7 @@ from __future__ import annotations
 import os
 import string
 from functools import cached_property
-from itertools import chain
+from itertools import chain, islice
 from pathlib import Path
 
 import numpy as np
@@ -33,10 +33,13 @@ _WORDS_PER_CALL = 4096
 # Bytes that open a character which is not white space: visible ASCII, and UTF-8 lead bytes but for C2 and E1 to E3.
 _OPENS_VISIBLE = np.isin(np.arange(256), [*range(0x21, 0x7F), *range(0xC3, 0xE1), *range(0xE4, 0xF5)])
 _IS_LETTER = np.isin(np.arange(256), list(string.ascii_letters.encode()))
-_STOPS = b".,\n"
+
+# Marks that end a word. Left out are those that can stand inside words, or in the names of special tokens.
+_STOPS = '\n.,;:!?"()#$%&*+=@'
+_IS_STOP = np.isin(np.arange(256), list(_STOPS.encode()))
 
 # Made-up text with every kind of place at which words are cut.
-_PROBE = "A word, two  Words.\n\nIt's 12 345.. a.b,c\n d\t e \xa0f ' s é ́x ΟΣ. 語 (ok).\n"
+_PROBE = "A word, two  Words.\n\nIt's 12 345.. a.b,c\n d\t e \xa0f ' s é ́x ΟΣ. 語 (ok).\n" + "x".join(_STOPS)
 
 
 def tokenizer_path(name: str, folder: str | None = None) -> str:
@@ -63,7 +66,7 @@ class Encoder:
     """A tokenizer that is asked about each distinct word only once.
 
     Texts are cut where byte-pair tokenizers never merge: before a space that opens a word, and between
-    a letter and a full stop, comma or line feed. A tokenizer that does not split a probe text at
+    a letter and a punctuation mark or line feed. A tokenizer that does not split a probe text at
     those places itself, or whose added tokens span them, is given whole texts instead.
     """
 
@@ -126,7 +129,8 @@ class Encoder:
             some = unknown[start : start + _WORDS_PER_CALL]
             encoded[some] = binary_array(*self._whole(words[some].tolist())).to_numpy(zero_copy_only=False)
             if len(self._remembered) >= _MAX_REMEMBERED_WORDS:
-                self._remembered.clear()
+                # Frequent words are met early, so the later half makes room.
+                self._remembered = dict(islice(self._remembered.items(), _MAX_REMEMBERED_WORDS // 2))
             pairs = zip(words[some], encoded[some])
             self._remembered.update(pair for pair in pairs if len(pair[0]) <= _MAX_REMEMBERED_WORD_BYTES)
         return pa.array(encoded, pa.large_binary())
@@ -136,7 +140,7 @@ def _word_cuts(data: np.ndarray, text_offsets: np.ndarray) -> np.ndarray:
     is_cut = np.zeros(len(data) + 1, bool)
     spaces = np.flatnonzero(data[:-1] == ord(" "))
     is_cut[spaces] = _OPENS_VISIBLE[data[spaces + 1]]
-    stops = np.flatnonzero(np.logical_or.reduce([data[1:] == stop for stop in _STOPS])) + 1
+    stops = np.flatnonzero(_IS_STOP.take(data[1:])) + 1
     is_cut[stops] = _IS_LETTER[data[stops - 1]]
     is_cut[text_offsets] = True
     return np.flatnonzero(is_cut)

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import random
 from functools import cache
 from itertools import accumulate
 from pathlib import Path
@@ -18,10 +19,10 @@ from millwatch.llm import jobs, simple8b
 from millwatch.llm.token_files import read_frames, read_token_files, write_token_files
 from millwatch.llm.tokens import Encoder, tokenizer_path
 from tests.compare import assert_same_rows
-from tests.llm.corpora import checksum, ids_of
+from tests.llm.corpora import checksum, ids_of, prose
 
 # Made-up scraps of text that meet in every way at which a cut could matter.
-SCRAPS = [*"aZ9é語Σ🙂.,'!<|\n\t\r\x0b\x1c\x85\xa0\u2003\u3000\u0301", " ", " ", " ", "'s", "the", "<|endoftext|>"]
+SCRAPS = [*"aZ9é語Σ🙂.,'!$(<|\n\t\r\x0b\x1c\x85\xa0\u2003\u3000\u0301", " ", " ", " ", "'s", "the", "<|endoftext|>"]
 
 
 @cache
@@ -42,6 +43,13 @@ def test_words_give_the_ids_of_whole_texts(name, texts):
     assert encoded(encoder(name), texts) == [ids_of(text, name, 7) for text in texts]
 
 
+def test_a_full_memory_changes_no_id(monkeypatch):
+    monkeypatch.setattr("millwatch.llm.tokens._MAX_REMEMBERED_WORDS", 10)
+    for seed in range(3):
+        text = prose(random.Random(seed), 200)
+        assert encoded(encoder(jobs.PACKING_TOKENIZER), [text]) == [ids_of(text, jobs.PACKING_TOKENIZER, 7)]
+
+
 def test_a_tokenizer_that_merges_across_words_gets_whole_texts():
     merging = Tokenizer(models.BPE({"q": 0, " ": 1, "z": 2, "q ": 3}, [("q", " ")]))
     assert encoded(Encoder(merging.to_str(), 7), ["q z"]) == [[3, 2, 7]]
