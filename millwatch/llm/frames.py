@@ -12,7 +12,9 @@ from pyspark.sql.types import ArrayType
 from millwatch.runtime import new_run_folder
 from millwatch.sources.folders import Folder, read_folders
 
-_SAMPLES_PER_RANGE = 20
+# A hundred keys per range make ranges even to about a tenth. One task sorts the sample.
+_SAMPLES_PER_RANGE = 100
+_MAX_SAMPLES = 2_000_000
 
 
 def stored(rows: DataFrame, name: str) -> DataFrame:
@@ -58,7 +60,8 @@ def range_number(rows: DataFrame, key: Column, n_ranges: int) -> Column:
     shuffle. The sample that places the cuts affects only how even the ranges are.
     """
     keys = rows.select(key.alias("key"))
-    sample = keys.sample(min(n_ranges * _SAMPLES_PER_RANGE / max(rows.count(), 1), 1.0), seed=0)
+    n_samples = min(n_ranges * _SAMPLES_PER_RANGE, _MAX_SAMPLES)
+    sample = keys.sample(min(n_samples / max(rows.count(), 1), 1.0), seed=0)
     ordered = sample.agg(F.sort_array(F.collect_list("key")).alias("keys"))
     step = F.ceil(F.size("keys") / n_ranges)
     cuts_json = ordered.select(F.to_json(F.filter("keys", lambda _, i: (i > 0) & (i % step == 0)))).first()[0]
