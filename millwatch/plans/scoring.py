@@ -178,8 +178,7 @@ def rescore_history_merge(
     table = stored_anomaly_table(spark, f"{output_dir}/anomalies")
     table.seed(seen_by("live").where("live_anomaly"))
     changes = changes_towards(table.read(), seen_by("candidate").where("candidate_anomaly"), ["reading_id"])
-    last_merge = table.last_batch_id()
-    table.write(changes, 0 if last_merge is None else last_merge + 1)
+    table.write(changes, table.next_batch_id())
 
     kind = F.when(~F.col("live_anomaly"), "insert").when(~F.col("candidate_anomaly"), "delete").otherwise("update")
     report = seen_by("candidate").withColumns({"change_kind": kind, "old_distance": F.col("live_distance")})

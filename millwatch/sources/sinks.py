@@ -123,6 +123,11 @@ class KeyedTable:
     def last_batch_id(self) -> int | None:
         return max((span.last - 1 for span in self._spans() if span.last > 0), default=None)
 
+    def next_batch_id(self) -> int:
+        """For writers that number their own batches."""
+        last = self.last_batch_id()
+        return 0 if last is None else last + 1
+
     def read(self, narrow: Callable[[DataFrame], DataFrame] | None = None) -> DataFrame:
         """The current rows.
 

@@ -26,7 +26,8 @@ _ARRIVAL_ORDER = ("arrived_at", "message_id", "item_no")
 _ALERT_KEY = ("message_id", "item_no")
 _ALERT_SCHEMA = "message_id bigint, item_no int, machine_id bigint, arrived_at timestamp_ntz, distance double"
 _RUN_SCHEMA = (
-    "machine_id bigint, run_length int, position struct<arrived_at: timestamp_ntz, message_id: bigint, item_no: int>"
+    "machine_id bigint, run_length int, position struct<arrived_at: timestamp_ntz, message_id: bigint, item_no: int>, "
+    "through_batch bigint"
 )
 
 
@@ -117,6 +118,7 @@ class RunAlerts:
         self._scored = AppendTable(spark, f"{output_dir}/scored", f"{_ALERT_SCHEMA}, weight int")
         self.runs = KeyedTable(spark, f"{output_dir}/runs", _RUN_SCHEMA, key=["machine_id"])
         self.alerts = KeyedTable(spark, f"{output_dir}/alerts", _ALERT_SCHEMA, _ALERT_KEY)
+        self._settled_batch = self.runs.read().agg(F.coalesce(F.max("through_batch"), F.lit(-1))).first()[0]
 
     def start(self, messages: DataFrame, model: Model, run: StreamRun, rule: Rule = DEFAULT_RULE) -> StreamingQuery:
         scored = scored_readings(messages, PLC, model, rule).where("machine_id IS NOT NULL")
@@ -125,8 +127,7 @@ class RunAlerts:
 
     def settle(self) -> None:
         """Bring the alerts, and then the runs, up to the last landed batch. It can be stopped and called again."""
-        settled = self.runs.last_batch_id()
-        batch_ids = [batch_id for batch_id in self._scored.batch_ids() if settled is None or batch_id > settled]
+        batch_ids = [batch_id for batch_id in self._scored.batch_ids() if batch_id > self._settled_batch]
         if not batch_ids:
             return
         new_rows = self._scored.read_batches(batch_ids)
@@ -142,8 +143,10 @@ class RunAlerts:
                 so_far = self._scored.read_with_batch_ids().where(F.col("batch_id") <= batch_ids[-1])
                 of_late = so_far.drop("batch_id").join(late, "machine_id", "semi")
                 new_rows = new_rows.join(late, "machine_id", "anti").unionByName(of_late)
-            in_doubt = machines if n_late or self.alerts.last_batch_id() != settled else None
+            was_stopped = self.alerts.last_batch_id() != self.runs.last_batch_id()
+            in_doubt = machines if n_late or was_stopped else None
             self._derive(new_rows.unionByName(rows, allowMissingColumns=True), in_doubt, is_late, batch_ids[-1])
+        self._settled_batch = batch_ids[-1]
 
     def _derive(self, rows: DataFrame, in_doubt: DataFrame | None, is_late: Column, batch_id: int) -> None:
         position = F.struct(*_ARRIVAL_ORDER)
@@ -158,9 +161,11 @@ class RunAlerts:
                 is_unsettled = is_late | F.isnull("position") | (position > F.col("position"))
                 earlier = self.alerts.read().join(in_doubt, "machine_id").where(is_unsettled)
                 changes = changes_towards(earlier.select(*self.alerts.columns), changes, _ALERT_KEY)
-            self.alerts.write(changes, batch_id)
+            commit_no = self.alerts.next_batch_id()
+            self.alerts.write(changes, commit_no)
             last_length = F.least(F.max_by("run_length", position), F.lit(self._in_a_row)).alias("run_length")
-            self.runs.write(notable.groupBy("machine_id").agg(last_length, F.max(position).alias("position")), batch_id)
+            ends = notable.groupBy("machine_id").agg(last_length, F.max(position).alias("position"))
+            self.runs.write(ends.withColumn("through_batch", F.lit(batch_id).cast("bigint")), commit_no)
 
 
 def _run_length(in_order: WindowSpec, reach: int) -> Column:

@@ -109,9 +109,8 @@ class DailyCenters:
             if committed.get(day, -1) < through_batch:
                 counted_batch = committed[day] if day in committed and committed[day] >= last_before else None
                 after = self._updated(landed, before or self._after(eve), day, counted_batch)
-                last_commit = self.history.last_batch_id()
                 rows = small_table(self._spark, after.rows(day, through_batch), _DAY_SCHEMA).coalesce(1)
-                self.history.write(rows, 0 if last_commit is None else last_commit + 1)
+                self.history.write(rows, self.history.next_batch_id())
             eve, before, last_before = day, after, through_batch
 
     def current(self) -> DataFrame:

@@ -311,7 +311,7 @@ def test_a_running_stream_alerts_at_once_and_withdraws_what_a_late_reading_dispr
             query.processAllAvailable()
             for batch_id, (minute, payloads, alerted) in enumerate(steps, start=1):
                 send(live_plant, *payloads, sent_at=NOON + timedelta(minutes=minute))
-                wait_until(lambda: tables.runs.last_batch_id() == batch_id)
+                wait_until(lambda: tables.runs.read().where(f"through_batch = {batch_id}").count())
                 assert [row.message_id for row in tables.alerts.read().collect()] == alerted
     assert result.result().count() == 1
 
