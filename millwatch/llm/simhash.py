@@ -34,6 +34,9 @@ _SHINGLES_AT_ONCE = 60_000
 _CHANCE_BUCKET_SIZE = 256
 _MAX_AGREEING_BLOCKS = 4
 
+# The sizes of more crowded buckets than this are joined by shuffle, in which adaptive execution splits the largest.
+_MAX_BROADCAST_BUCKETS = 2_000_000
+
 
 def simhash(text: Column | str, shingle_words: int = SHINGLE_WORDS) -> Column:
     """The 64-bit fingerprint of a whole text, as a signed long.
@@ -90,9 +93,11 @@ def spanning_links(prints: DataFrame, max_distance: int = MAX_DISTANCE, slice_si
     masks = block_masks(prints.count(), max_distance)
     keys = [F.xxhash64(F.lit(mask), F.col("fingerprint").bitwiseAND(mask)) for mask in masks]
     entries = prints.select("fingerprint", F.explode(F.array(keys)).alias("bucket"))
-    buckets = entries.groupBy("bucket").agg(F.count("*").alias("size")).where("size > 1")
-    n_slices = F.ceil(F.col("size") / slice_size)
-    sliced = join_group_values(entries, buckets, ["bucket"], "size").select(
+    crowded = stored(entries.groupBy("bucket").count().where(F.col("count") > slice_size), "crowded-buckets")
+    if crowded.count() <= _MAX_BROADCAST_BUCKETS:
+        crowded = F.broadcast(crowded)
+    n_slices = F.coalesce(F.ceil(F.col("count") / slice_size), F.lit(1))
+    sliced = entries.join(crowded, "bucket", "left").select(
         "fingerprint",
         "bucket",
         F.pmod(F.xxhash64("fingerprint"), n_slices).alias("own"),
