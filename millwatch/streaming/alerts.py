@@ -149,6 +149,7 @@ class RunAlerts:
         self._settled_batch = batch_ids[-1]
 
     def _derive(self, rows: DataFrame, in_doubt: DataFrame | None, is_late: Column, batch_id: int) -> None:
+        """Write the alerts and runs of ``rows``, and correct the stored alerts of the machines ``in_doubt``."""
         position = F.struct(*_ARRIVAL_ORDER)
         timeline = Timeline(rows, _ARRIVAL_ORDER, self._in_a_row)
         ends_slice = F.lead("weight").over(timeline.window).isNull()

@@ -211,14 +211,22 @@ class SelfRetrainingScorer:
 
     def _summary(self, scored: DataFrame, model: Model, previous: _LogEntry, batch_id: int, day: date) -> _LogEntry:
         expected = applied_threshold(model, Rule(scope="assigned"))
-        first, last, n_anomalies, *sums = scored.agg(
-            *(F.min("arrived_at"), F.max("arrived_at"), F.count_if("is_anomaly")),
-            *(F.count("*"), F.sum("distance"), F.sum(expected)),
+        first, last, n_anomalies, sums = scored.agg(
+            F.min("arrived_at"),
+            F.max("arrived_at"),
+            F.count_if("is_anomaly"),
+            F.struct(F.count("*"), F.sum("distance"), F.sum(expected)),
         ).first()
         evidence, version = _Evidence(*sums), previous.next_version
         newest_date = max(day, previous.newest_date or day)
         return _LogEntry(
-            *(batch_id, day, first, last, version, evidence.n_readings, n_anomalies),
+            batch_no=batch_id,
+            arrival_date=day,
+            first_arrival=first,
+            last_arrival=last,
+            model_version=version,
+            n_scored=evidence.n_readings,
+            n_anomalies=n_anomalies,
             next_version=version,
             pending=evidence.plus(previous.pending) if day == newest_date else _Evidence(*previous.pending),
             newest_date=newest_date,
