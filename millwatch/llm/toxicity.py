@@ -57,11 +57,12 @@ def fit_chain(
     """Learn the 0/1 or boolean columns ``categories`` of ``labels``, in that order, from the ``text`` of ``docs``.
 
     The tables are matched by ``doc_id``. Training takes a sample, drawn by hash, of at most ``max_rows``
-    labelled documents, and of fewer if their distinct words add up to more than ``max_words``. Only
-    those word sets reach the machine that fits the models.
+    labelled documents, and of fewer if their distinct words, stems and marks exceed ``max_words``.
+    Only those hashed sets reach the machine that fits the models.
 
     A null label leaves a row out of that category alone, and a null id out of all. Of repeated labels
-    the highest counts. A category that was never seen as 1 is never predicted.
+    the highest counts, and equal texts count once. A category that was never seen as 1 is never
+    predicted, so empty tables give a chain that flags nothing. Other columns are ignored.
     """
     sample = _training_sample(docs, labels, categories, max_rows, max_words)
     word_lists = sample["words"].combine_chunks()
