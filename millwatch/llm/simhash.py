@@ -79,7 +79,9 @@ def drop_near_duplicates(
     """
     members = _members(_fingerprinted(docs, shingle_words), max_distance)
     keepers = members.groupBy("root").agg(F.min("first").alias("key")).select("key")
-    rows = docs.select(document_key().alias("key"), F.struct("*").alias("row"))
+    # With the very type of the stored keys, the join reuses the partitioning of the aggregation.
+    key = document_key().cast(keepers.schema["key"].dataType)
+    rows = docs.select(key.alias("key"), F.struct("*").alias("row"))
     unrepeated = rows.groupBy("key").agg(F.min_by("row", F.to_json(F.col("row").dropFields("text"))).alias("row"))
     return unrepeated.join(keepers, "key", "semi").select("row.*")
 
