@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from millwatch.llm.frames import stored
+from millwatch.llm.lookup import look_up
 
 
 def component_roots(links: DataFrame) -> DataFrame:
@@ -13,10 +14,8 @@ def component_roots(links: DataFrame) -> DataFrame:
 
     ``links`` has the two ends of each link as its columns. In a round every node keeps its smallest
     parent, links its other parents to that one, and moves up to its grandparent, which halves long
-    paths. Rounds go on until only stars are left.
-
-    Both sides of each join are stored tables. That is the form in which adaptive execution splits the
-    partition of a root that has a large share of all nodes.
+    paths. Rounds go on until only stars are left. The links of a node that has a large share of them all
+    stay spread over the tasks.
     """
     ends = links.columns
     links = links.select(F.greatest(*ends).alias("node"), F.least(*ends).alias("parent"))
@@ -25,13 +24,13 @@ def component_roots(links: DataFrame) -> DataFrame:
         spans = links.groupBy("node").agg(F.min("parent").alias("best"), F.max("parent").alias("worst"))
         parents = stored(spans, "parents")
         handed_over = (
-            links.join(parents.where("best != worst"), "node")
+            look_up(links, parents.where("best != worst").select("node", "best"), "node")
             .where("parent != best")
             .select(F.col("parent").alias("node"), F.col("best").alias("parent"), F.lit(True).alias("is_new"))
             .distinct()
         )
         above = parents.select(F.col("node").alias("best"), F.col("best").alias("grandparent"))
-        moved_up = parents.join(above, "best", "left").select(
+        moved_up = look_up(parents, above, "best").select(
             "node", F.coalesce("grandparent", "best").alias("parent"), F.isnotnull("grandparent").alias("is_new")
         )
         links = stored(moved_up.unionByName(handed_over), "links")

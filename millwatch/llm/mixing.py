@@ -2,8 +2,9 @@
 
 Every document has a fixed random *draw*. A source that is to give 1.3 times its size gives all its
 documents once, and once more those whose draw is below a threshold. The threshold comes from a
-histogram of sizes over draws, of which only the bucket that holds it is refined. Documents are neither
-sorted nor shuffled, and since draws do not depend on the budget, a smaller mix is part of every larger one.
+histogram of sizes over draws, of which only the bucket that holds it is refined. Since draws do not
+depend on the budget, a smaller mix is part of every larger one. Documents are not shuffled, unless there
+are too many sources to broadcast their quotas, and those of a large source not even then.
 
 Sizes count words between ASCII white space; a null text has none. Null is a source like any other. Rows
 with the same id and text share their draw, and are taken together. No rows give no rows.
@@ -18,13 +19,11 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from millwatch.llm.frames import stored
+from millwatch.llm.lookup import look_up
 
 _DRAW_BITS = 60
 _BUCKET_BITS = 10
 
-# Quotas are broadcast up to this many rows, and joined by shuffle beyond.
-_MAX_BROADCAST_QUOTAS = 200_000
-
 _QUOTA = ["source", "budget", "source_size", "target", "epochs"]
 
 
@@ -65,7 +64,7 @@ class Mix:
     def _with_copies(self, rows: DataFrame, budget: float) -> DataFrame:
         if budget not in self.budgets:
             raise ValueError(f"the mix was planned for the budgets {self.budgets}, not for {budget}")
-        joined = _join_by_source(rows, self.quotas.where(F.col("budget") == budget))
+        joined = look_up(rows, self.quotas.where(F.col("budget") == budget), "source")
         return joined.withColumn("copies", F.col("epochs") + (F.col("draw") < F.col("threshold")).cast("long"))
 
 
@@ -85,19 +84,13 @@ def plan_mix(docs: DataFrame, weight: Column, budgets: Sequence[float], max_epoc
     sources = sizes.groupBy("source").agg(F.sum("size").alias("source_size"))
     weighted = sources.withColumn("weight", F.greatest(weight.cast("double"), F.lit(0.0)))
     targets = stored(_targets(weighted, budgets, max_epochs), "mix-targets")
-    join_hint = "broadcast" if targets.count() <= _MAX_BROADCAST_QUOTAS else "merge"
-    return Mix(sizes, _with_thresholds(targets, sizes, join_hint).hint(join_hint), budgets, seed)
+    return Mix(sizes, _with_thresholds(targets, sizes), budgets, seed)
 
 
 def _draw(seed: int) -> Column:
     return F.shiftrightunsigned(F.xxhash64(F.lit(seed), "doc_id", "text"), 64 - _DRAW_BITS)
 
 
-def _join_by_source(rows: DataFrame, quotas: DataFrame) -> DataFrame:
-    quotas = quotas.withColumnRenamed("source", "quota_source")
-    return rows.join(quotas, F.col("source").eqNullSafe(F.col("quota_source"))).drop("quota_source")
-
-
 def _targets(sources: DataFrame, budgets: Sequence[float], max_epochs: float) -> DataFrame:
     """Each source's target, as whole ``epochs`` and the words still ``missing`` after them.
 
@@ -119,12 +112,12 @@ def _targets(sources: DataFrame, budgets: Sequence[float], max_epochs: float) ->
     )
 
 
-def _with_thresholds(targets: DataFrame, sizes: DataFrame, join_hint: str) -> DataFrame:
+def _with_thresholds(targets: DataFrame, sizes: DataFrame) -> DataFrame:
     """Narrow the range of draws in which each quota's last missing word lies down to one draw."""
     bounds = targets.where("missing > 0").withColumns({"low": F.lit(0), "high": F.lit(1 << _DRAW_BITS)})
     running_total = F.sum("words").over(Window.partitionBy("source", "budget").orderBy("bucket"))
     for shift in range(_DRAW_BITS - _BUCKET_BITS, -1, -_BUCKET_BITS):
-        inside = _join_by_source(sizes, bounds.hint(join_hint)).where("draw BETWEEN low AND high")
+        inside = look_up(sizes, bounds, "source").where("draw BETWEEN low AND high")
         histogram = inside.groupBy(*_QUOTA, "missing", F.shiftright("draw", shift).alias("bucket")).agg(
             F.sum("size").alias("words"), F.min("draw").alias("low"), F.max("draw").alias("high")
         )

@@ -29,6 +29,7 @@ from pyspark.sql import functions as F
 
 from millwatch.llm.blocks import run_bounds, spanned, whole_groups
 from millwatch.llm.frames import shared, stored
+from millwatch.llm.lookup import look_up
 from millwatch.llm.quantizer import Quantizer
 from millwatch.llm.reranking import Matches, Vectors, best_matches, best_of_each
 from millwatch.runtime import hash_sample, small_table
@@ -87,7 +88,7 @@ class MultiIndex:
         # A shard is copied once for each block of the queries that visit it.
         n_copies = F.ceil(F.sum(F.size("cells") + self.dimension) / BLOCK_COMPONENTS)
         loads = stored(probes.groupBy("shard").agg(n_copies.alias("n_copies")), "shard-loads")
-        asking = probes.join(loads, "shard").withColumn("copy", F.pmod(F.xxhash64("vec_id"), "n_copies"))
+        asking = look_up(probes, loads, "shard").withColumn("copy", F.pmod(F.xxhash64("vec_id"), "n_copies"))
         held = self.entries.join(loads, "shard").withColumn("copy", F.expr("explode(sequence(0, n_copies - 1))"))
         asking, held = (side.drop("n_copies").groupBy("shard", "copy") for side in (asking, held))
         found = asking.cogroup(held).applyInArrow(lambda left, right: _search_shard(left, right, k), _PARTIAL_SCHEMA)

@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 from millwatch.llm.blocks import map_texts, run_bounds, whole_groups
 from millwatch.llm.components import component_roots
 from millwatch.llm.frames import document_key, stored
+from millwatch.llm.lookup import look_up
 from millwatch.operators.skew import join_group_values
 
 SHINGLE_WORDS = 4
@@ -34,9 +35,6 @@ _SHINGLES_AT_ONCE = 60_000
 _CHANCE_BUCKET_SIZE = 256
 _MAX_AGREEING_BLOCKS = 4
 
-# The sizes of more crowded buckets than this are joined by shuffle, in which adaptive execution splits the largest.
-_MAX_BROADCAST_BUCKETS = 2_000_000
-
 
 def simhash(text: Column | str, shingle_words: int = SHINGLE_WORDS) -> Column:
     """The 64-bit fingerprint of a whole text, as a signed long.
@@ -96,10 +94,8 @@ def spanning_links(prints: DataFrame, max_distance: int = MAX_DISTANCE, slice_si
     keys = [F.xxhash64(F.lit(mask), F.col("fingerprint").bitwiseAND(mask)) for mask in masks]
     entries = prints.select("fingerprint", F.explode(F.array(keys)).alias("bucket"))
     crowded = stored(entries.groupBy("bucket").count().where(F.col("count") > slice_size), "crowded-buckets")
-    if crowded.count() <= _MAX_BROADCAST_BUCKETS:
-        crowded = F.broadcast(crowded)
     n_slices = F.coalesce(F.ceil(F.col("count") / slice_size), F.lit(1))
-    sliced = entries.join(crowded, "bucket", "left").select(
+    sliced = look_up(entries, crowded, "bucket").select(
         "fingerprint",
         "bucket",
         F.pmod(F.xxhash64("fingerprint"), n_slices).alias("own"),
