@@ -7,17 +7,12 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from millwatch.functions.numbers import denoised, is_finite, population_variance
-from millwatch.functions.records import evaluated_once, record
+from millwatch.functions.numbers import population_variance
+from millwatch.functions.records import evaluated_once
 from millwatch.functions.vectors import squared_norm
-from millwatch.model import DEFAULT_RULE, Vector
-from millwatch.operators.nearest import nearest_in_each
-from millwatch.operators.scoring import of_own_cluster
+from millwatch.model import DEFAULT_RULE
 from millwatch.operators.skew import join_group_values
-from millwatch.runtime import cached, checkpointed
-
-# The most coordinates of label centres that are sent to the tasks at once: 8 MB.
-MAX_PAGE_VALUES = 1 << 20
+from millwatch.runtime import checkpointed
 
 
 def beyond_machine_baseline(assigned: DataFrame, multiplier: float = DEFAULT_RULE.multiplier) -> DataFrame:
@@ -64,50 +59,3 @@ def beyond_cluster_spread(
         .where(F.col("scaled_distance") > multiplier * F.col("scaled_threshold"))
         .select(*scaled.columns, "scaled_threshold")
     )
-
-
-def nearest_label_center(embeddings: DataFrame, width: int, max_page_values: int = MAX_PAGE_VALUES) -> DataFrame:
-    """Match each finite ``embedding`` of ``width`` elements with the nearest mean of a ``label``.
-
-    Gives ``vec_id``, ``nearest_label``, ``distance`` and ``mean_distance``, the mean over all rows
-    with that nearest label. The number of labels is not bounded, so the centres are taken in pages
-    of ascending label, and each page is one pass that keeps the best match so far.
-    """
-    vectors = embeddings.where((F.array_size("embedding") == width) & F.forall("embedding", is_finite))
-    vectors = vectors.select("vec_id", "label", F.col("embedding").cast("array<double>").alias("point"))
-    page_size = max(1, max_page_values // width)
-
-    matches = vectors.select("vec_id", "point", F.lit(None).cast("struct<distance: double, label: int>").alias("best"))
-    with cached(_label_centers(vectors)) as centers:
-        n_labels, remaining = 0, centers
-        while page := remaining.orderBy("label").take(page_size):
-            matches = _improved_by(checkpointed(matches) if n_labels else matches, *zip(*page))
-            n_labels += len(page)
-            if len(page) < page_size:
-                break
-            remaining = centers.where(F.col("label") > page[-1].label)
-
-    nearest = checkpointed(matches.select("vec_id", F.col("best.label").alias("nearest_label"), "best.distance"))
-    means = nearest.groupBy("nearest_label").agg(F.avg("distance").alias("mean_distance"), F.count("*").alias("n_rows"))
-    if n_labels <= page_size:
-        with_means = nearest.join(F.broadcast(means), "nearest_label")
-    else:
-        with_means = join_group_values(nearest, means, ["nearest_label"], "n_rows")
-    return with_means.select(*nearest.columns, "mean_distance")
-
-
-def _label_centers(vectors: DataFrame) -> DataFrame:
-    return (
-        vectors.where("label IS NOT NULL")
-        .select("label", F.posexplode("point").alias("axis", "value"))
-        .groupBy("label", "axis")
-        .agg(F.avg("value").alias("mean"))
-        .groupBy("label")
-        .agg(F.sort_array(F.collect_list(F.struct("axis", "mean")))["mean"].alias("center"))
-    )
-
-
-def _improved_by(matches: DataFrame, labels: Sequence[int], centers: Sequence[Vector]) -> DataFrame:
-    found = record(distance=denoised(F.col("distance")), label=of_own_cluster(labels).cast("int"))
-    searched = matches.select("*", F.inline(nearest_in_each([centers], F.col("point"))))
-    return searched.select("vec_id", "point", F.least("best", found).alias("best"))

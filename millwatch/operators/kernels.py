@@ -8,9 +8,11 @@ from __future__ import annotations
 
 import sys
 from collections.abc import Iterable, Iterator
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import cloudpickle
 
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
@@ -79,6 +81,31 @@ def nearest(points: np.ndarray, centers: np.ndarray) -> tuple[np.ndarray, np.nda
         return labels, squared_distances(points, centers.T.take(labels, axis=1).T)
 
 
+def nearest_in_passing(batches: Iterator[pa.RecordBatch], noise: float) -> Iterator[pa.RecordBatch]:
+    """Hold the leading rows, which have no ``label``, and match each ``point`` of theirs with the nearest later one.
+
+    At least one such centre follows, in ascending order of label. Distances under ``noise`` count as 0.
+    """
+
+    def points_of(rows: pa.RecordBatch | pa.Table) -> np.ndarray:
+        return np.asarray(pc.list_flatten(rows["point"])).reshape(len(rows), -1)
+
+    held = []
+    while (batch := next(batches))["label"].null_count == len(batch):
+        held.append(batch)
+    n_unlabelled = batch["label"].null_count
+    block = pa.Table.from_batches([*held, batch[:n_unlabelled]])
+    if not len(block):
+        return
+    points, labels, distances = points_of(block), np.zeros(len(block), np.int32), np.full(len(block), np.nan)
+    for centers in chain([batch[n_unlabelled:]], batches):
+        found, squared = nearest(points, points_of(centers))
+        gaps = np.where(squared < noise * noise, 0.0, np.sqrt(squared))
+        is_nearer = np.isnan(distances) | (gaps < distances)
+        labels[is_nearer], distances[is_nearer] = centers["label"].to_numpy()[found[is_nearer]], gaps[is_nearer]
+    yield pa.record_batch({"vec_id": block["vec_id"].combine_chunks(), "nearest_label": labels, "distance": distances})
+
+
 def cluster_totals(
     points: np.ndarray,
     centers: np.ndarray,

@@ -10,6 +10,7 @@ from millwatch.model import DEFAULT_RULE, Rule
 from millwatch.operators import baselines, scoring
 from millwatch.operators.changes import changes_towards
 from millwatch.operators.faults import fault_types
+from millwatch.operators.label_centers import nearest_label_center
 from millwatch.operators.machine_models import beyond_own_model
 from millwatch.operators.machines import worst_overall
 from millwatch.operators.nearest import ranked_center_distances
@@ -150,7 +151,7 @@ def score_spread_scaled(spark: SparkSession, data_dir: Data, *, model_name: str
 
 def wide_vector_nearest_center(spark: SparkSession, data_dir: Data, *, width: int = 64) -> DataFrame:
     """Apply nearest-centre scoring to wide vectors held in one array column, with one centre per label."""
-    return baselines.nearest_label_center(read_table(spark, data_dir, "embeddings"), width)
+    return nearest_label_center(read_table(spark, data_dir, "embeddings"), width)
 
 
 def rescore_history_merge(

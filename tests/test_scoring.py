@@ -12,7 +12,7 @@ from hypothesis.extra.numpy import arrays
 
 from millwatch import Model, ModelError, Rule, Scaling
 from millwatch.operators import kernels
-from millwatch.operators.baselines import nearest_label_center
+from millwatch.operators.label_centers import nearest_label_center
 from millwatch.operators.nearest import ranked_center_distances, with_nearest_center
 from millwatch.operators.scoring import score, tally_models, unscorable
 from millwatch.operators.thresholds import exact_percentiles
@@ -106,11 +106,23 @@ def test_percentiles_of_crowded_and_scattered_distances(spark):
     assert list(map(tuple, result.collect())) == expected
 
 
-def test_more_labels_than_fit_a_page(spark, awkward_plant):
-    result = nearest_label_center(read_table(spark, awkward_plant.dir, "embeddings"), 64, max_page_values=3 * 64)
+@pytest.mark.parametrize("rows_per_batch", [1, 3, 10_000])
+def test_more_labels_than_can_travel_with_the_tasks(spark, awkward_plant, rows_per_batch):
+    session = spark.newSession()
+    session.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", rows_per_batch)
+    result = nearest_label_center(read_table(session, awkward_plant.dir, "embeddings"), 64, max_sent_values=3 * 64)
     assert_same_rows(result, awkward_plant.sql(scoring_sql.WIDE_VECTOR_NEAREST_CENTER).fetchall())
 
 
+@pytest.mark.parametrize("max_sent_values", [0, 100])
+def test_the_lowest_label_wins_a_tie_and_no_labels_give_no_rows(spark, max_sent_values):
+    rows = [(1, 9, [0.0, 0.0]), (2, 4, [6.0, 8.0]), (3, None, [3.0, 4.0])]
+    embeddings = small_table(spark, rows, "vec_id bigint, label int, embedding array<float>")
+    expected = [(1, 9, 0.0, 0.0), (2, 4, 0.0, 2.5), (3, 4, 5.0, 2.5)]
+    assert_same_rows(nearest_label_center(embeddings, 2, max_sent_values), expected)
+    assert nearest_label_center(embeddings.where("label IS NULL"), 2, max_sent_values).isEmpty()
+
+
 def test_every_landed_row_is_scored_or_set_aside(spark, awkward_plant, tmp_path):
     scored = scoring.score_readings(spark, awkward_plant.dir, output_dir=str(tmp_path)).select("reading_id")
     set_aside = spark.read.parquet(str(tmp_path / "unscorable_readings")).select("reading_id")
