@@ -12,6 +12,7 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -20,7 +21,8 @@ from millwatch.llm.blocks import block_slices, map_texts, utf8
 from millwatch.llm.frames import shared
 from millwatch.llm.letters import N_SCRIPTS, Alphabet, Words
 from millwatch.llm.viterbi import best_spans
-from millwatch.runtime import collect_at_most
+from millwatch.runtime import collect_at_most, small_table
+from millwatch.sources.folders import Folder
 
 UNDETERMINED = "und"
 
@@ -50,6 +52,17 @@ class LanguageModel:
     weights: np.ndarray
     uses_script: np.ndarray
 
+    def save(self, spark: SparkSession, path: str) -> None:
+        """Write a new Parquet table with a row per language."""
+        rows = zip(self.languages, self.weights, self.uses_script)
+        small_table(spark, rows, "lang string, weights array<float>, uses_script array<boolean>").write.parquet(path)
+
+    @classmethod
+    def load(cls, spark: SparkSession, path: str) -> LanguageModel:
+        table = spark.read.parquet(Folder(spark, path).literal_path).toArrow().sort_by("lang")
+        weights, scripts = (np.asarray(pc.list_flatten(table[name])) for name in ("weights", "uses_script"))
+        return cls(tuple(table["lang"].to_pylist()), weights.reshape(-1, _N_TRIGRAMS), scripts.reshape(-1, N_SCRIPTS))
+
 
 def fit_languages(labelled: DataFrame, texts_per_language: int = 5000) -> LanguageModel:
     """Learn from the columns ``text`` and ``lang``, leaving out rows in which either is null.

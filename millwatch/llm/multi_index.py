@@ -24,7 +24,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark import Broadcast
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from millwatch.llm.blocks import run_bounds, spanned, whole_groups
@@ -33,6 +33,7 @@ from millwatch.llm.lookup import look_up
 from millwatch.llm.quantizer import Quantizer
 from millwatch.llm.reranking import Matches, Vectors, best_matches, best_of_each
 from millwatch.runtime import hash_sample, small_table
+from millwatch.sources.folders import Folder
 
 # Bounds the table of cell sizes, which is collected and broadcast, at 8 MB.
 MAX_CENTROIDS = 1024
@@ -44,6 +45,7 @@ _ENTRIES_PER_CELL = 16
 _VISITS_PER_BATCH = 1 << 20
 _RESULT_SCHEMA = "query_id long, rank int, vec_id long, score double"
 _PARTIAL_SCHEMA = "query_id long, vec_ids array<long>, scores array<double>"
+_LAYOUT_SCHEMA = "first array<array<double>>, second array<array<double>>, cell_starts array<long>, shard_size long"
 
 
 class Layout(NamedTuple):
@@ -114,6 +116,25 @@ class MultiIndex:
         ]
         return int(np.quantile(depths, recall, method="higher")) + 1 if depths else 0
 
+    def save(self, spark: SparkSession, path: str) -> None:
+        """Write the tables ``entries`` and ``layout`` to a new folder. Without the latter, it does not load."""
+        layouts = []
+        if self.layout is not None:
+            (first, second), cell_starts, shard_size = self.layout.value
+            layouts.append((first.tolist(), second.tolist(), cell_starts, shard_size))
+        self.entries.write.parquet(f"{path}/entries")
+        small_table(spark, layouts, _LAYOUT_SCHEMA).write.parquet(f"{path}/layout")
+
+    @classmethod
+    def load(cls, spark: SparkSession, path: str) -> MultiIndex:
+        folder = Folder(spark, path)
+        entries, layouts = (spark.read.parquet((folder / name).literal_path) for name in ("entries", "layout"))
+        if (saved := layouts.first()) is None:
+            return cls(entries, None, 0)
+        quantizer = Quantizer(np.array(saved.first), np.array(saved.second))
+        layout = Layout(quantizer, np.array(saved.cell_starts, np.int64), saved.shard_size)
+        return cls(entries, shared(spark, layout), sum(half.shape[1] for half in quantizer))
+
 
 def build_index(vectors: DataFrame, n_centroids: int | None = None, max_sample_components: int = 1 << 22) -> MultiIndex:
     """Index every usable row. The codebooks are fitted on a sample of at most ``max_sample_components`` numbers.

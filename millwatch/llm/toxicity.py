@@ -19,7 +19,8 @@ from millwatch.llm.blocks import map_texts, run_bounds
 from millwatch.llm.frames import shared, stored
 from millwatch.llm.letters import HASH_FACTOR, Alphabet
 from millwatch.llm.linear import LinearModel, WordSets, fit_logistic
-from millwatch.runtime import hash_sample
+from millwatch.runtime import hash_sample, small_table
+from millwatch.sources.folders import Folder
 
 # A link's weights take 4 MB, whatever the corpus.
 _FEATURE_BITS = 20
@@ -28,6 +29,11 @@ _N_FEATURES = 1 << _FEATURE_BITS
 # Forms of a word that training has not seen are known by their first letters.
 _STEM_LETTERS = 5
 
+_LINK_SCHEMA = (
+    "position int, category string, threshold double, "
+    "word_weights array<float>, input_weights array<double>, bias double"
+)
+
 
 @dataclass(frozen=True, eq=False)
 class ClassifierChain:
@@ -44,6 +50,18 @@ class ClassifierChain:
             found[:, position] = link.probabilities(words, found[:, :position])
         return found
 
+    def save(self, spark: SparkSession, path: str) -> None:
+        """Write a new Parquet table with a row per link."""
+        rows = [(no, name, self.thresholds[name], *self.links[no]) for no, name in enumerate(self.categories)]
+        small_table(spark, rows, _LINK_SCHEMA).write.parquet(path)
+
+    @classmethod
+    def load(cls, spark: SparkSession, path: str) -> ClassifierChain:
+        table = spark.read.parquet(Folder(spark, path).literal_path).toArrow().sort_by("position")
+        categories = tuple(table["category"].to_pylist())
+        links = map(LinearModel, *(table[name].to_numpy() for name in LinearModel._fields))
+        return cls(categories, tuple(links), dict(zip(categories, table["threshold"].to_pylist())))
+
 
 def fit_chain(
     docs: DataFrame,
