@@ -9,7 +9,7 @@ from __future__ import annotations
 import os
 import string
 from functools import cached_property
-from itertools import chain, islice
+from itertools import batched, chain
 from pathlib import Path
 
 import numpy as np
@@ -21,14 +21,13 @@ from tokenizers import Tokenizer
 
 from millwatch.llm.blocks import binary_array, map_texts, offsets_of, raw_bytes, spanned
 from millwatch.llm.frames import shared
+from millwatch.llm.word_memory import WordMemory
 
 ID_TYPE = np.dtype("<u4")
 
-# Bounds on what a worker remembers, which come to about 200 MB.
-_MAX_REMEMBERED_WORDS = 1_000_000
-_MAX_REMEMBERED_WORD_BYTES = 32
-
-_WORDS_PER_CALL = 4096
+# Few enough for the tokenizer's work to stay in the processor's cache.
+_WORDS_PER_CALL = 512
+_WORDS_PER_TEXT = 32
 
 # Bytes that open a character which is not white space: visible ASCII, and UTF-8 lead bytes but for C2 and E1 to E3.
 _OPENS_VISIBLE = np.isin(np.arange(256), [*range(0x21, 0x7F), *range(0xC3, 0xE1), *range(0xE4, 0xF5)])
@@ -73,7 +72,6 @@ class Encoder:
     def __init__(self, definition: str, end_id: int) -> None:
         self._definition = definition
         self._end_id = end_id
-        self._remembered: dict[bytes, bytes] = {}
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of a block of UTF-8 texts, each with its end id, and the offsets that bound the texts."""
@@ -105,6 +103,19 @@ class Encoder:
         tokenizer.no_padding()
         return tokenizer
 
+    @cached_property
+    def _separator(self) -> tuple[int, bytes] | None:
+        """The id and text of a special token that is found wherever it stands, and leaves its neighbours alone."""
+        for token_id, token in self._tokenizer.get_added_tokens_decoder().items():
+            is_normalized = token.normalized and self._tokenizer.normalizer is not None
+            if token.special and not (is_normalized or token.single_word or token.lstrip or token.rstrip):
+                return token_id, token.content.encode()
+        return None
+
+    @cached_property
+    def _memory(self) -> WordMemory:
+        return WordMemory()
+
     def _whole(self, texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
         strings = [text.decode(errors="replace") for text in texts]
         ids = [encoding.ids for encoding in self._tokenizer.encode_batch_fast(strings, add_special_tokens=False)]
@@ -114,26 +125,25 @@ class Encoder:
         data, text_offsets = raw_bytes(texts)
         cuts = _word_cuts(data, text_offsets)
         words = binary_array(data, cuts).dictionary_encode()
-        encoded, bounds = raw_bytes(self._recall(words.dictionary.to_numpy(zero_copy_only=False)))
-        bounds = bounds // ID_TYPE.itemsize
+        ids, starts, lengths = self._memory.recall(words.dictionary, self._new_words)
         order = words.indices.to_numpy().astype(np.intp)
-        lengths = np.diff(bounds)[order]
-        ids = encoded.view(ID_TYPE)[spanned(bounds[order], lengths)]
-        return ids, offsets_of(lengths)[np.searchsorted(cuts, text_offsets)]
-
-    def _recall(self, words: np.ndarray) -> pa.Array:
-        """The ids of distinct words, from memory or else from the tokenizer."""
-        encoded = np.fromiter(map(self._remembered.get, words), object, len(words))
-        unknown = np.flatnonzero(np.equal(encoded, None))
-        for start in range(0, len(unknown), _WORDS_PER_CALL):
-            some = unknown[start : start + _WORDS_PER_CALL]
-            encoded[some] = binary_array(*self._whole(words[some].tolist())).to_numpy(zero_copy_only=False)
-            if len(self._remembered) >= _MAX_REMEMBERED_WORDS:
-                # Frequent words are met early, so the later half makes room.
-                self._remembered = dict(islice(self._remembered.items(), _MAX_REMEMBERED_WORDS // 2))
-            pairs = zip(words[some], encoded[some])
-            self._remembered.update(pair for pair in pairs if len(pair[0]) <= _MAX_REMEMBERED_WORD_BYTES)
-        return pa.array(encoded, pa.large_binary())
+        lengths = lengths[order]
+        return ids[spanned(starts[order], lengths)], offsets_of(lengths)[np.searchsorted(cuts, text_offsets)]
+
+    def _new_words(self, words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        starts = range(0, len(words) + 1, _WORDS_PER_CALL)
+        ids, offsets = zip(*(self._joined(words[start : start + _WORDS_PER_CALL].to_pylist()) for start in starts))
+        return np.concatenate(ids), offsets_of(np.concatenate(list(map(np.diff, offsets))))
+
+    def _joined(self, words: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
+        """Each text has a fixed cost, so words share texts, unless the separator's id turns up among their own."""
+        if self._separator:
+            separator_id, separator = self._separator
+            ids, _ = self._whole([separator.join([*some, b""]) for some in batched(words, _WORDS_PER_TEXT)])
+            ends = np.flatnonzero(ids == separator_id)
+            if len(ends) == len(words):
+                return np.delete(ids, ends), np.append(0, ends - np.arange(len(ends)))
+        return self._whole(words)
 
 
 def _word_cuts(data: np.ndarray, text_offsets: np.ndarray) -> np.ndarray:

@@ -18,6 +18,7 @@ from tokenizers import Tokenizer, models
 from millwatch.llm import jobs, simple8b
 from millwatch.llm.token_files import read_frames, read_token_files, write_token_files
 from millwatch.llm.tokens import Encoder, tokenizer_path
+from millwatch.llm.word_memory import WordMemory
 from tests.compare import assert_same_rows
 from tests.llm.corpora import checksum, ids_of, prose
 
@@ -44,7 +45,7 @@ def test_words_give_the_ids_of_whole_texts(name, texts):
 
 
 def test_a_full_memory_changes_no_id(monkeypatch):
-    monkeypatch.setattr("millwatch.llm.tokens._MAX_REMEMBERED_WORDS", 10)
+    monkeypatch.setattr("millwatch.llm.tokens.WordMemory", lambda: WordMemory(max_words=10))
     for seed in range(3):
         text = prose(random.Random(seed), 200)
         assert encoded(encoder(jobs.PACKING_TOKENIZER), [text]) == [ids_of(text, jobs.PACKING_TOKENIZER, 7)]
