@@ -2,14 +2,15 @@
 
 Fingerprints that differ in at most d bits agree on all but d of the blocks that they are split into.
 They are brought together on every choice of that many blocks, and their Hamming distance is verified
-there. Copies are collapsed first, crowded buckets are cut into tiles, and a tile emits a spanning
-forest in place of its pairs, so no task or table grows with the square of a group.
+there. Copies are collapsed first, and an oversized bucket is split by the same principle on the bits
+that vary in it. What is left is compared in tiles, each of which emits a spanning forest in place of
+its pairs, so no task or table grows with the square of a group.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
-from functools import partial
+from functools import partial, reduce
 from itertools import combinations, islice, repeat
 
 import numpy as np
@@ -29,12 +30,16 @@ MAX_DISTANCE = 4
 
 _SEED = 42
 _BITS = 64
+_SIGNED_BITS = [1 << bit for bit in range(_BITS - 1)] + [-(1 << (_BITS - 1))]
 _SHINGLES_AT_ONCE = 60_000
 
 # Comparing a fingerprint with this many others costs about as much as shuffling it a few more times.
 _CHANCE_BUCKET_SIZE = 256
 _MAX_AGREEING_BLOCKS = 4
 
+# Tiles copy a fingerprint once per slice of its bucket. Beyond this many, splitting the bucket is cheaper.
+_MAX_SLICES = 16
+
 
 def simhash(text: Column | str, shingle_words: int = SHINGLE_WORDS) -> Column:
     """The 64-bit fingerprint of a whole text, as a signed long.
@@ -85,25 +90,25 @@ def drop_near_duplicates(
 
 
 def spanning_links(prints: DataFrame, max_distance: int = MAX_DISTANCE, slice_size: int = 1024) -> DataFrame:
-    """Links ``(node, parent)`` that connect the distinct values of ``fingerprint`` just as all close pairs do.
+    """Links ``(node, parent)`` that connect the distinct values of ``fingerprint`` just as all close pairs do."""
+    tiles = candidate_tiles(prints, max_distance, slice_size).repartition("tile").sortWithinPartitions("tile")
+    return tiles.mapInArrow(partial(_verified_forests, max_distance=max_distance), "node long, parent long")
+
+
+def candidate_tiles(prints: DataFrame, max_distance: int, slice_size: int) -> DataFrame:
+    """Rows ``(tile, fingerprint)``, such that any two close fingerprints share a tile.
 
     A bucket of more than ``slice_size`` fingerprints is hashed into slices of that size, and each pair
     of slices is a tile of its own.
     """
-    masks = block_masks(prints.count(), max_distance)
-    keys = [F.xxhash64(F.lit(mask), F.col("fingerprint").bitwiseAND(mask)) for mask in masks]
-    entries = prints.select("fingerprint", F.explode(F.array(keys)).alias("bucket"))
-    crowded = stored(entries.groupBy("bucket").count().where(F.col("count") > slice_size), "crowded-buckets")
-    n_slices = F.coalesce(F.ceil(F.col("count") / slice_size), F.lit(1))
-    sliced = look_up(entries, crowded, "bucket").select(
+    sliced = reduce(DataFrame.unionByName, _buckets_by_depth(prints, max_distance, slice_size)).select(
         "fingerprint",
         "bucket",
-        F.pmod(F.xxhash64("fingerprint"), n_slices).alias("own"),
-        F.explode(F.sequence(F.lit(0), n_slices - 1)).alias("other"),
+        F.pmod(F.xxhash64("fingerprint"), "n_slices").alias("own"),
+        F.explode(F.sequence(F.lit(0), F.col("n_slices") - 1)).alias("other"),
     )
     tile = F.xxhash64("bucket", F.least("own", "other"), F.greatest("own", "other"))
-    tiles = sliced.select(tile.alias("tile"), "fingerprint").repartition("tile").sortWithinPartitions("tile")
-    return tiles.mapInArrow(partial(_verified_forests, max_distance=max_distance), "node long, parent long")
+    return sliced.select(tile.alias("tile"), "fingerprint")
 
 
 def block_masks(n_fingerprints: int, max_distance: int) -> list[int]:
@@ -118,11 +123,46 @@ def block_masks(n_fingerprints: int, max_distance: int) -> list[int]:
         n_blocks = max_distance + n_agreeing
         if n_fingerprints >> (_BITS * n_agreeing // n_blocks) <= _CHANCE_BUCKET_SIZE:
             break
-    bit_values = [1 << bit for bit in range(_BITS - 1)] + [-(1 << (_BITS - 1))]
-    blocks = [sum(bit_values[block::n_blocks]) for block in range(n_blocks)]
+    blocks = [sum(_SIGNED_BITS[block::n_blocks]) for block in range(n_blocks)]
     return [sum(chosen) for chosen in combinations(blocks, n_agreeing)]
 
 
+def _buckets_by_depth(prints: DataFrame, max_distance: int, slice_size: int) -> Iterator[DataFrame]:
+    """The entries of the buckets that need no further split, each with its bucket's ``n_slices``.
+
+    More than ``max_distance`` bits vary in an oversized bucket, so every split leaves fewer, and it ends.
+    """
+    entries = _entries(prints, [F.lit(mask) for mask in block_masks(prints.count(), max_distance)])
+    size = F.coalesce("count", F.lit(1))
+    is_oversized = size > max(_MAX_SLICES * slice_size, 1 << max_distance)
+    while True:
+        crowded = stored(entries.groupBy("bucket").count().where(size > slice_size), "crowded-buckets")
+        entries = look_up(entries, crowded, "bucket")
+        yield entries.where(~is_oversized).select("fingerprint", "bucket", F.ceil(size / slice_size).alias("n_slices"))
+        if crowded.where(is_oversized).isEmpty():
+            return
+        entries = _split(stored(entries.where(is_oversized).drop("count"), "oversized-buckets"), max_distance + 1)
+
+
+def _split(entries: DataFrame, n_blocks: int) -> DataFrame:
+    """Deal the bits that vary in each bucket into blocks, and part its fingerprints by each block in turn."""
+    varying = F.bit_or("fingerprint").bitwiseXOR(F.bit_and("fingerprint"))
+    bits = F.filter(F.lit(_SIGNED_BITS), lambda bit: bit.bitwiseAND(F.col("varying")) != 0)
+
+    def mask_of(block: int) -> Column:
+        dealt = F.filter(bits, lambda _, place: place % n_blocks == block)
+        return F.aggregate(dealt, F.bitwise_not("varying"), lambda mask, bit: mask.bitwiseOR(bit))
+
+    masks = {f"mask_{block}": mask_of(block) for block in range(n_blocks)}
+    buckets = stored(entries.groupBy("bucket").agg(varying.alias("varying")).withColumns(masks), "bucket-masks")
+    return stored(_entries(look_up(entries, buckets, "bucket"), list(map(F.col, masks))).distinct(), "split-buckets")
+
+
+def _entries(prints: DataFrame, masks: list[Column]) -> DataFrame:
+    keys = [F.xxhash64(mask, F.col("fingerprint").bitwiseAND(mask)) for mask in masks]
+    return prints.select("fingerprint", F.explode(F.array(keys)).alias("bucket"))
+
+
 def _fingerprinted(docs: DataFrame, shingle_words: int) -> DataFrame:
     prints = docs.select(document_key().alias("key"), simhash("text", shingle_words).alias("fingerprint"))
     return stored(prints, "simhash-documents")

@@ -8,10 +8,11 @@ import re
 import numpy as np
 import pytest
 import xxhash
+from pyspark.sql import functions as F
 
 from millwatch.llm import jobs
 from millwatch.llm.components import component_roots
-from millwatch.llm.simhash import block_masks, drop_near_duplicates, spanning_links
+from millwatch.llm.simhash import block_masks, candidate_tiles, drop_near_duplicates, spanning_links
 from millwatch.runtime import small_table
 from tests.brute_force import grouped
 from tests.compare import assert_same_rows
@@ -62,7 +63,8 @@ def test_exactly_one_whole_row_of_each_group_stays(spark, awkward_corpus):
     assert set(kept) <= set(docs.collect())
 
 
-def test_tiles_of_crowded_buckets_lose_no_link(spark):
+@pytest.mark.parametrize("slice_size", [16, 1], ids=["tiled", "split"])
+def test_crowded_buckets_lose_no_link(spark, slice_size):
     rng = random.Random(3)
     centre = rng.getrandbits(64)
     cloud = {centre ^ sum(1 << bit for bit in rng.sample(range(30, 64), rng.randint(3, 8))) for _ in range(400)}
@@ -70,7 +72,16 @@ def test_tiles_of_crowded_buckets_lose_no_link(spark):
     prints = small_table(spark, [(value,) for value in signed], "fingerprint long")
     expected = [(node, root) for node, root in components(signed).items() if node != root]
     assert 50 < len(expected) < 350
-    assert_same_rows(component_roots(spanning_links(prints, slice_size=16)), expected)
+    assert_same_rows(component_roots(spanning_links(prints, slice_size=slice_size)), expected)
+
+
+def test_the_copies_of_a_fingerprint_do_not_grow_with_its_bucket(spark):
+    def n_copies(n_prints: int) -> float:
+        sharing_a_block = F.xxhash64("id").bitwiseOR(block_masks(n_prints, 4)[0])
+        prints = spark.range(n_prints).select(sharing_a_block.alias("fingerprint"))
+        return candidate_tiles(prints, 4, slice_size=64).count() / n_prints
+
+    assert n_copies(2000) == n_copies(20_000) == 4 + 5
 
 
 def test_a_long_path_is_one_component(spark):
