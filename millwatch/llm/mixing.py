@@ -7,7 +7,8 @@ depend on the budget, a smaller mix is part of every larger one. Documents are n
 are too many sources to broadcast their quotas, and those of a large source not even then.
 
 Sizes count words between ASCII white space; a null text has none. Null is a source like any other. Rows
-with the same id and text share their draw, and are taken together. No rows give no rows.
+with the same id and text share their draw. If a threshold falls on it, they alone draw again, by their
+place in the input, so that only as many of them are taken as the target needs. No rows give no rows.
 """
 
 from __future__ import annotations
@@ -57,15 +58,21 @@ class Mix:
 
     def take(self, docs: DataFrame, budget: float) -> DataFrame:
         """The mix itself: each row of the planned ``docs``, with all its columns, as often as it is taken."""
-        rows = docs.select("source", _draw(self.seed).alias("draw"), F.struct("*").alias("row"))
+        rows = docs.select("source", *_size_and_draw(self.seed), F.struct("*").alias("row"))
         repeats = F.explode(F.array_repeat(F.lit(True), F.col("copies").cast("int")))
         return self._with_copies(rows, budget).select("row", repeats).select("row.*")
 
     def _with_copies(self, rows: DataFrame, budget: float) -> DataFrame:
         if budget not in self.budgets:
             raise ValueError(f"the mix was planned for the budgets {self.budgets}, not for {budget}")
-        joined = look_up(rows, self.quotas.where(F.col("budget") == budget), "source")
-        return joined.withColumn("copies", F.col("epochs") + (F.col("draw") < F.col("threshold")).cast("long"))
+        quotas = self.quotas.where(F.col("budget") == budget)
+        decided, unmet = _under_quotas(rows, quotas), quotas.where("missing > 0").drop("threshold")
+        if unmet.isEmpty():
+            return decided
+        is_tied = (F.col("missing") > 0) & (F.col("draw") == F.col("threshold"))
+        redrawn = decided.where(is_tied).withColumn("draw", _draw(self.seed, F.monotonically_increasing_id()))
+        tied = stored(redrawn.select(rows.columns), "mix-ties")
+        return decided.where(~is_tied).unionByName(_under_quotas(tied, _with_thresholds(unmet, tied)))
 
 
 def plan_mix(docs: DataFrame, weight: Column, budgets: Sequence[float], max_epochs: float, seed: int = 0) -> Mix:
@@ -79,16 +86,25 @@ def plan_mix(docs: DataFrame, weight: Column, budgets: Sequence[float], max_epoc
     budgets = tuple(sorted({float(budget) for budget in budgets}))
     if not budgets or budgets[0] < 0 or max_epochs < 0:
         raise ValueError("a mix needs a budget, and neither budgets nor max_epochs can be negative")
-    size = F.zeroifnull(F.regexp_count("text", F.lit(r"[^\x20\x09-\x0D]+"))).cast("long")
-    sizes = stored(docs.select("doc_id", "source", size.alias("size"), _draw(seed).alias("draw")), "mix-sizes")
+    sizes = stored(docs.select("doc_id", "source", *_size_and_draw(seed)), "mix-sizes")
     sources = sizes.groupBy("source").agg(F.sum("size").alias("source_size"))
     weighted = sources.withColumn("weight", F.greatest(weight.cast("double"), F.lit(0.0)))
     targets = stored(_targets(weighted, budgets, max_epochs), "mix-targets")
     return Mix(sizes, _with_thresholds(targets, sizes), budgets, seed)
 
 
-def _draw(seed: int) -> Column:
-    return F.shiftrightunsigned(F.xxhash64(F.lit(seed), "doc_id", "text"), 64 - _DRAW_BITS)
+def _size_and_draw(seed: int) -> tuple[Column, Column]:
+    size = F.zeroifnull(F.regexp_count("text", F.lit(r"[^\x20\x09-\x0D]+"))).cast("long")
+    return size.alias("size"), _draw(seed, "doc_id", "text").alias("draw")
+
+
+def _draw(seed: int, *columns: Column | str) -> Column:
+    return F.shiftrightunsigned(F.xxhash64(F.lit(seed), *columns), 64 - _DRAW_BITS)
+
+
+def _under_quotas(rows: DataFrame, quotas: DataFrame) -> DataFrame:
+    copies = F.col("epochs") + (F.col("draw") < F.col("threshold")).cast("long")
+    return look_up(rows, quotas, "source").withColumn("copies", copies)
 
 
 def _targets(sources: DataFrame, budgets: Sequence[float], max_epochs: float) -> DataFrame:
@@ -113,18 +129,25 @@ def _targets(sources: DataFrame, budgets: Sequence[float], max_epochs: float) ->
 
 
 def _with_thresholds(targets: DataFrame, sizes: DataFrame) -> DataFrame:
-    """Narrow the range of draws in which each quota's last missing word lies down to one draw."""
+    """Narrow the range of draws in which each quota's last missing word lies down to one draw.
+
+    If several rows share that draw, it is the threshold, and the words wanted of them stay ``missing``.
+    """
     bounds = targets.where("missing > 0").withColumns({"low": F.lit(0), "high": F.lit(1 << _DRAW_BITS)})
     running_total = F.sum("words").over(Window.partitionBy("source", "budget").orderBy("bucket"))
     for shift in range(_DRAW_BITS - _BUCKET_BITS, -1, -_BUCKET_BITS):
         inside = look_up(sizes, bounds, "source").where("draw BETWEEN low AND high")
         histogram = inside.groupBy(*_QUOTA, "missing", F.shiftright("draw", shift).alias("bucket")).agg(
-            F.sum("size").alias("words"), F.min("draw").alias("low"), F.max("draw").alias("high")
+            F.sum("size").alias("words"),
+            (F.count("*") > 1).alias("is_shared"),
+            F.min("draw").alias("low"),
+            F.max("draw").alias("high"),
         )
         rebased = histogram.withColumn("missing", F.col("missing") - (running_total - F.col("words")))
         bounds = stored(rebased.where("missing >= 0 AND missing < words").drop("bucket"), "mix-bounds")
         if bounds.where("low < high").isEmpty():
             break
-    nearer_if_taken = (2 * F.col("missing") >= F.col("words")).cast("long")
-    whole_epochs = targets.where("missing = 0").select(*_QUOTA, F.lit(0).alias("threshold"))
-    return bounds.select(*_QUOTA, (F.col("low") + nearer_if_taken).alias("threshold")).unionByName(whole_epochs)
+    nearer_if_taken = (~F.col("is_shared") & (2 * F.col("missing") >= F.col("words"))).cast("long")
+    still_missing = F.when(F.col("is_shared"), F.col("missing")).otherwise(0)
+    found = bounds.select(*_QUOTA, still_missing.alias("missing"), (F.col("low") + nearer_if_taken).alias("threshold"))
+    return found.unionByName(targets.where("missing = 0").withColumn("threshold", F.lit(0)))

@@ -39,7 +39,7 @@ def test_each_source_comes_within_half_a_document_of_its_target(spark, corpus):
     assert_same_rows([row[:4] for row in rows], expected)
     assert all(row.taken in (0, row.size, 2 * row.size) for row in rows)
     for source, group in grouped(rows, lambda row: row.source).items():
-        largest = max(row.size * n_copies for row, n_copies in Counter(group).items())
+        largest = max(row.size for row in group)
         assert abs(sum(row.taken for row in group) - wanted[source]) <= largest / 2 + 0.5
 
 
@@ -60,6 +60,16 @@ def test_smaller_mixes_are_part_of_larger_ones_whatever_the_partitioning(spark):
         mix.take(docs, 0.7)
 
 
+def test_only_as_many_copies_of_one_row_are_taken_as_the_target_needs(spark):
+    rows = [(7, "one row", "a")] * 900 + [(None, "no id", None)] * 500 + [(no, "a text", "a") for no in range(100)]
+    docs = small_table(spark, rows, "doc_id long, text string, source string")
+    mix = plan_mix(docs, named_weights({"a": 2, None: 1}), [0.5, 1.3], max_epochs=2)
+    for budget in mix.budgets:
+        n_taken = Counter(row.source for row in mix.take(docs, budget).collect())
+        assert n_taken == {"a": 1000 * budget, None: 500 * budget}
+    assert Counter(row.copies for row in mix.report(1.3).collect()) == {1: 1050, 2: 450}
+
+
 def test_the_mix_is_taken_in_the_jvm_without_a_sort_or_a_shuffle(spark, awkward_corpus, capsys):
     docs = jobs.read_corpus_table(spark, awkward_corpus.dir)
     mix = jobs.production_mix(docs)
