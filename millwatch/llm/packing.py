@@ -68,7 +68,7 @@ def pack(pieces: DataFrame, capacity: int = CAPACITY) -> DataFrame:
     spark = pieces.sparkSession
     content = F.xxhash64(*(pieces[i] for i, (_, kind) in enumerate(pieces.dtypes) if "map<" not in kind))
     rows = pieces.select(F.col("length").cast("long"), content.alias("content"), F.struct("*").alias("row"))
-    rows = stored(rows, "pieces")
+    rows = stored(rows.withColumn("serial", F.monotonically_increasing_id()), "pieces")
     histogram = dict(rows.groupBy(F.when(F.col("length").between(1, capacity), F.col("length"))).count().collect())
     if None in histogram:
         raise ValueError(f"{histogram[None]:,} pieces have no length from 1 to {capacity}")
@@ -162,13 +162,19 @@ class _Packer:
 def _ranked(rows: DataFrame, histogram: Mapping[int, int]) -> DataFrame:
     """Number the rows of each length from 0, a frequent length in several slices at once.
 
-    There is one slice per length and at most one more per share of work, which bounds the broadcasts.
+    A row with more than a share of copies gets slices of its own. Copies are interchangeable, so it does
+    not matter which goes where. There is one slice per length and at most three more per share of work,
+    which bounds the broadcasts.
     """
     spark = rows.sparkSession
     share = sum(histogram.values()) // n_work_shares(spark) + 1
     n_slices = [(length, count // share + 1) for length, count in histogram.items()]
     sliced = rows.join(F.broadcast(small_table(spark, n_slices, "length long, n_slices long")), "length")
-    sliced = sliced.withColumn("slice", F.pmod("content", "n_slices"))
+    repeated = sliced.where("n_slices > 1").groupBy("content").count().where(F.col("count") > share)
+    own_slice = F.array("content", F.pmod(F.xxhash64("serial"), F.ceil(F.col("count") / share)))
+    sliced = sliced.join(F.broadcast(repeated), "content", "left").withColumn(
+        "slice", F.when(F.isnull("count"), F.array(F.pmod("content", "n_slices"))).otherwise(own_slice)
+    )
     n_before = F.sum("count").over(Window.partitionBy("length").orderBy("slice")) - F.col("count")
     slices = sliced.groupBy("length", "slice").count().select("length", "slice", n_before.alias("n_before"))
     nth = F.row_number().over(Window.partitionBy("length", "slice").orderBy("content")) - 1

@@ -66,8 +66,10 @@ def write_token_files(
                 yield Frame(batch["doc_id"][block], offsets, simple8b.encode(ids)).to_bytes(), len(ids)
 
     order = [F.asc_nulls_last("doc_id"), F.xxhash64("text")]
-    rows = docs.select(F.col("doc_id").cast("long"), utf8("text").alias("text"))
-    write_files(rows.repartitionByRange(*order).sortWithinPartitions(*order), path, ".s8b", frames, file_bytes)
+    # The copies of a row can fill several ranges, told apart by where they were read, which a retry keeps.
+    rows = docs.select(F.col("doc_id").cast("long"), utf8("text").alias("text"), F.spark_partition_id().alias("origin"))
+    ranges = rows.repartitionByRange(*order, "origin").drop("origin")
+    write_files(ranges.sortWithinPartitions(*order), path, ".s8b", frames, file_bytes)
 
 
 def read_token_files(spark: SparkSession, path: str) -> DataFrame:

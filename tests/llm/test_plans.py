@@ -8,10 +8,16 @@ import pytest
 from pyspark.sql import functions as F
 
 from millwatch.llm import jobs
+from millwatch.llm.files import written_files
 from millwatch.llm.frames import range_number
 from millwatch.llm.language import fit_languages, keep_identified
 from millwatch.llm.line_dedup import dedup_lines
+from millwatch.llm.packing import pack
 from millwatch.llm.simhash import drop_near_duplicates
+from millwatch.llm.token_files import read_token_files, write_token_files
+from millwatch.llm.tokens import tokenizer_path
+from tests.compare import assert_same_rows
+from tests.llm.test_packing import gapless_fills
 
 
 @pytest.fixture
@@ -42,3 +48,27 @@ def test_ranges_are_even_however_the_keys_are_spaced(cluster):
     numbers, sizes, lows, highs = zip(*sorted(ranges.collect()))
     assert numbers == tuple(range(8)) and max(sizes) < 1.4 * 2500
     assert all(high < low for high, low in zip(highs, lows[1:]))
+
+
+@pytest.fixture
+def mostly_copies(cluster):
+    """Ids of which half are the same, in a session whose shuffles keep eight tasks."""
+    cluster.conf.set("spark.sql.adaptive.enabled", "false")
+    return cluster.range(0, 8000, 1, 16).selectExpr("if(id % 2 = 0, 4000, id) AS doc_id")
+
+
+def test_the_copies_of_one_piece_are_placed_by_many_tasks_and_always_alike(mostly_copies):
+    pieces = mostly_copies.withColumn("length", F.lit(3))
+    tasks = pack(pieces, 12).rdd.glom().collect()
+    placed = sum(tasks, [])
+    assert max(map(len, tasks)) < 8000 / 3
+    assert gapless_fills((row.sequence_id, row.offset, row.length) for row in placed) == [12] * 2000
+    assert_same_rows(pack(pieces.repartition(3), 12), placed)
+
+
+def test_the_copies_of_one_document_are_written_by_many_tasks(cluster, mostly_copies, tmp_path):
+    docs = mostly_copies.withColumn("text", F.lit("word"))
+    write_token_files(docs, str(tmp_path), tokenizer_path(jobs.PACKING_TOKENIZER), 0)
+    assert written_files(cluster, str(tmp_path)).agg(F.max("n_items")).first()[0] < 2 * 8000 / 4
+    expected = [(doc_id, 2 * place) for place, (doc_id,) in enumerate(sorted(mostly_copies.collect()))]
+    assert_same_rows(read_token_files(cluster, str(tmp_path)).select("doc_id", "start"), expected)
