@@ -1,15 +1,19 @@
-"""Splitting blocks of texts into words: runs of letters of one script, in lower case."""
+"""Splitting blocks of texts into words: runs of letters of one script, in lower case.
+
+A combining mark, such as an accent or the vowel sign of an Indic script, belongs to the word it follows.
+"""
 
 from __future__ import annotations
 
 import sys
+import unicodedata
 from functools import cached_property
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 
-from millwatch.llm.blocks import offsets_of
+from millwatch.llm.blocks import offsets_of, run_bounds
 
 # First and last code points of the Unicode blocks of each script. Letters elsewhere form one further script.
 SCRIPT_RANGES = {
@@ -45,6 +49,10 @@ HASH_FACTOR = np.uint32(0x9E3779B1)
 
 _NO_LETTER, _OTHER_SCRIPT = 0, 1
 N_SCRIPTS = len(SCRIPT_RANGES) + 2
+_COMBINING = N_SCRIPTS
+
+# The only marks above this plane select variants of glyphs.
+_MARKS_END = 0x20000
 
 
 class Words(NamedTuple):
@@ -76,12 +84,16 @@ class Alphabet:
     def words(self, texts: pa.Array) -> Words:
         strings = [text.decode(errors="replace") for text in texts.to_pylist()]
         codes = np.frombuffer("\n".join(["", *strings, ""]).encode("utf-32-le"), "<u4").astype(np.intp)
-        scripts = self._scripts.take(codes)
+        scripts, letters = self._scripts.take(codes), self._lower_case.take(codes)
+        marks = np.flatnonzero(scripts == _COMBINING)
+        stacks = run_bounds(marks - np.arange(len(marks)))
+        scripts[marks] = np.repeat(scripts[marks[stacks[:-1]] - 1], np.diff(stacks))
+        letters[marks] = codes[marks] * (scripts[marks] != _NO_LETTER)
         changes = np.flatnonzero(scripts[1:] != scripts[:-1]) + 1
         opening = np.flatnonzero(scripts[changes] != _NO_LETTER)
         starts = changes[opening]
         text_starts = offsets_of([len(string) + 1 for string in strings])[:-1] + 1
-        return Words(codes, self._lower_case.take(codes), starts, changes[opening + 1], scripts[starts], text_starts)
+        return Words(codes, letters, starts, changes[opening + 1], scripts[starts], text_starts)
 
     @cached_property
     def _scripts(self) -> np.ndarray:
@@ -90,6 +102,7 @@ class Alphabet:
             for first, last in ranges:
                 scripts[first : last + 1] = number
         scripts[self._lower_case == 0] = _NO_LETTER
+        scripts[[code for code in range(_MARKS_END) if unicodedata.category(chr(code))[0] == "M"]] = _COMBINING
         return scripts
 
     @cached_property

@@ -58,6 +58,22 @@ def test_texts_without_a_known_language_are_rejected(spark, model):
     assert_same_rows(keep_identified(docs, model, languages=["ru"]), [(1, texts[1])])
 
 
+def test_languages_that_differ_only_in_their_vowel_signs_are_told_apart(spark):
+    rng, vowel_signs = random.Random(4), {"aa": ["\u093e", "\u093f\u0902"], "uu": ["\u0941", "\u0947"]}
+
+    def words(lang: str, n_words: int) -> str:
+        syllables = [consonant + sign for consonant in "कमरलस" for sign in vowel_signs[lang]]
+        return " ".join("".join(rng.choices(syllables, k=3)) for _ in range(n_words))
+
+    labelled = small_table(spark, [(words(lang, 300), lang) for lang in vowel_signs], "text string, lang string")
+    parts = [words("uu", 20), words("aa", 10)]
+    texts = [". ".join(parts), "\u093e 1\u0301\u0301"]
+    found = small_table(spark, zip(texts), "text string").select(language_of(spark, "text", fit_languages(labelled)))
+    (mixed,), (only_marks,) = found.collect()
+    assert [(texts[0][span.start : span.end], span.lang) for span in mixed.spans] == list(zip(parts, ["uu", "aa"]))
+    assert only_marks.lang == "und"
+
+
 @pytest.mark.parametrize("n_positions", [1, 64, 65, 700])
 @pytest.mark.parametrize("penalty", [1, 6, 500])
 def test_lanes_find_a_path_as_good_as_the_plain_recurrence(n_positions, penalty):
