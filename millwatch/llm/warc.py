@@ -180,7 +180,7 @@ def _capture(record: Record, archive: str) -> dict:
         payload, n_bytes = None, _integer(http_fields.get("content-length"))
         digest = _hexadecimal(fields.get("warc-payload-digest", ""))
     return {
-        "url": fields.get("warc-target-uri"),
+        "url": _unbracketed(fields.get("warc-target-uri")),
         "captured_at": fields.get("warc-date"),
         "page_id": _integer(fields.get("page-id")),
         "record_type": fields["warc-type"],
@@ -193,6 +193,11 @@ def _capture(record: Record, archive: str) -> dict:
     }
 
 
+def _unbracketed(uri: str | None) -> str | None:
+    """WARC 1.0 puts URIs in angle brackets."""
+    return uri and re.sub(r"^<(.*)>$", r"\1", uri)
+
+
 def _integer(field: str | None) -> int | None:
     return int(field) if field and re.fullmatch(r"-?[0-9]+", field) else None
 

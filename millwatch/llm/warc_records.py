@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import io
+import re
 import zlib
 from collections.abc import Iterator, Mapping
 from typing import BinaryIO, NamedTuple
@@ -13,6 +14,8 @@ _BLANK_LINE = b"\r\n\r\n"
 _GZIP_MAGIC = b"\x1f\x8b"
 _GZIP_FORMAT = 16 + zlib.MAX_WBITS
 _READ_BYTES = 1 << 15
+_FOLD = re.compile(r"\r?\n[ \t]+")
+_CHUNK_SIZE = re.compile(rb"(?:\r\n)?([0-9a-fA-F]+) *(?:;[^\r\n]*)?\r\n")
 
 
 class Record(NamedTuple):
@@ -23,11 +26,12 @@ class Record(NamedTuple):
     block: bytes
 
     def http_parts(self) -> tuple[dict[str, str], bytes]:
-        """The HTTP header fields and the payload. A block that is no HTTP response is all payload."""
+        """The HTTP fields and the payload, its chunks joined. A block that is no HTTP response is all payload."""
         if not self.block.startswith(b"HTTP/"):
             return {}, self.block
         head, _, payload = self.block.partition(_BLANK_LINE)
-        return _parse_fields(head.split(b"\r\n")[1:]), payload
+        fields = _parse_fields(head.partition(b"\n")[2])
+        return fields, _unchunked(payload) if fields.get("transfer-encoding", "").lower() == "chunked" else payload
 
 
 def compose(fields: Mapping[str, object], block: bytes, compression_level: int) -> bytes:
@@ -42,25 +46,44 @@ def read_records(file: BinaryIO, offset: int = 0) -> Iterator[Record]:
     file.seek(offset)
     is_gzipped = file.read(len(_GZIP_MAGIC)) == _GZIP_MAGIC
     file.seek(offset)
-    if is_gzipped:
-        for member_offset, member in _gzip_members(file):
-            yield from (record._replace(offset=member_offset) for record in _plain_records(io.BytesIO(member)))
-    else:
-        yield from _plain_records(io.BufferedReader(file))
+    yield from _gzipped_records(file) if is_gzipped else _plain_records(io.BufferedReader(file))
 
 
-def _gzip_members(file: BinaryIO) -> Iterator[tuple[int, bytes]]:
+class _GzipMember(io.RawIOBase):
+    """The content of one gzip member, inflated as it is read, since some tools make a whole archive one member."""
+
+    def __init__(self, file: BinaryIO, first_bytes: bytes) -> None:
+        self.offset = file.tell() - len(first_bytes)
+        self.inflater = zlib.decompressobj(_GZIP_FORMAT)
+        self._file = file
+        self._pending = first_bytes
+        self._n_inflated = 0
+
+    def readable(self) -> bool:
+        return True
+
+    def tell(self) -> int:
+        return self._n_inflated
+
+    def readinto(self, buffer: memoryview) -> int:
+        inflated = b""
+        while not (inflated or self.inflater.eof):
+            if not (compressed := self._pending or self._file.read(_READ_BYTES)):
+                raise ValueError(f"the archive ends inside the gzip member at byte {self.offset}")
+            inflated = self.inflater.decompress(compressed, len(buffer))
+            self._pending = self.inflater.unconsumed_tail
+        buffer[: len(inflated)] = inflated
+        self._n_inflated += len(inflated)
+        return len(inflated)
+
+
+def _gzipped_records(file: BinaryIO) -> Iterator[Record]:
     pending = b""
     while pending := pending or file.read(_READ_BYTES):
-        offset = file.tell() - len(pending)
-        inflater = zlib.decompressobj(_GZIP_FORMAT)
-        parts = [inflater.decompress(pending)]
-        while not inflater.eof:
-            if not (more := file.read(_READ_BYTES)):
-                raise ValueError(f"the archive ends inside the gzip member at byte {offset}")
-            parts.append(inflater.decompress(more))
-        pending = inflater.unused_data
-        yield offset, b"".join(parts)
+        member = _GzipMember(file, pending)
+        for record in _plain_records(io.BufferedReader(member, _READ_BYTES)):
+            yield record._replace(offset=member.offset)
+        pending = member.inflater.unused_data
 
 
 def _plain_records(stream: BinaryIO) -> Iterator[Record]:
@@ -73,13 +96,24 @@ def _plain_records(stream: BinaryIO) -> Iterator[Record]:
         lines = []
         while line := stream.readline().rstrip(b"\r\n"):
             lines.append(line)
-        fields = _parse_fields(lines)
+        fields = _parse_fields(b"\n".join(lines))
         length = int(fields.get("content-length", -1))
         if length < 0 or len(block := stream.read(length)) < length:
             raise ValueError(f"the archive ends inside the record at byte {offset}")
         yield Record(offset, fields, block)
 
 
-def _parse_fields(lines: list[bytes]) -> dict[str, str]:
-    pairs = (line.decode(errors="replace").partition(":") for line in lines)
+def _parse_fields(head: bytes) -> dict[str, str]:
+    pairs = (line.partition(":") for line in _FOLD.sub(" ", head.decode(errors="replace")).split("\n") if line)
     return {name.lower(): value.strip() for name, _, value in pairs}
+
+
+def _unchunked(body: bytes) -> bytes:
+    """Some crawlers join the chunks but keep the header, so a body that is not in chunks is returned as it is."""
+    chunks, position = [], 0
+    while size_line := _CHUNK_SIZE.match(body, position):
+        if not (size := int(size_line[1], 16)):
+            return b"".join(chunks)
+        position = min(size_line.end() + size, len(body))
+        chunks.append(body[size_line.end() : position])
+    return body

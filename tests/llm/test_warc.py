@@ -5,6 +5,7 @@ from __future__ import annotations
 import gzip
 import io
 import re
+import tracemalloc
 from datetime import UTC, datetime, timedelta
 
 import pytest
@@ -66,6 +67,31 @@ def test_archives_of_other_tools_are_read(spark, tmp_path):
     assert_same_rows(captures.select("url", "page_id", "payload"), [("http://example.org/", None, b"abc")] * 3)
 
 
+def foreign_record(block: bytes) -> bytes:
+    head = b"WARC/1.0\r\nWARC-Type:\r\n\tresponse\r\nWARC-Target-URI: <http://example.org/>\r\nContent-Length: %d\r\n\r\n"
+    return head % len(block) + block + b"\r\n\r\n"
+
+
+def test_folded_fields_bracketed_urls_and_chunked_bodies_are_read(spark, tmp_path):
+    payloads = {b"2;x=y\r\nab\r\nA\r\n\r\n0\r\nfghij\r\n0\r\n\r\n": b"ab\r\n0\r\nfghij", b"0\r\n\r\n": b""}
+    payloads |= {body: body for body in (b"<p>joined already</p>", b"f" * 30 + b"\r\ncut off")}
+    records = [foreign_record(b"HTTP/1.1 200 OK\r\nTransfer-Encoding: Chunked\r\n\r\n" + body) for body in payloads]
+    (tmp_path / "a.warc").write_bytes(b"".join(records))
+    captures = read_captures(find_archives(spark, str(tmp_path)), with_payloads=True)
+    assert_same_rows(captures.select("url", "payload"), [("http://example.org/", body) for body in payloads.values()])
+
+
+def test_an_archive_that_was_gzipped_as_a_whole_is_read_record_by_record():
+    archive = io.BytesIO(gzip.compress(foreign_record(b"x" * 100_000) * 300))
+    tracemalloc.start()
+    try:
+        sizes = [len(record.block) for record in read_records(archive)]
+        _, peak_bytes = tracemalloc.get_traced_memory()
+    finally:
+        tracemalloc.stop()
+    assert sizes == [100_000] * 300 and peak_bytes < 1_000_000
+
+
 @pytest.mark.parametrize("damaged", [FOREIGN_ARCHIVE[:-9], gzip.compress(FOREIGN_ARCHIVE)[:-9], b"<html>"], ids=len)
 def test_a_damaged_archive_is_an_error(damaged):
     with pytest.raises(ValueError):
