@@ -57,7 +57,10 @@ class Feed:
 
 @dataclass(frozen=True)
 class StreamSettings:
-    """Without an ``interval``, the streams work off what their topics hold and then stop."""
+    """Without an ``interval``, the streams work off what their topics hold and then stop.
+
+    With ``compaction_seconds``, their tables are compacted by date that often, and when they stop.
+    """
 
     feeds: Sequence[Feed]
     output_dir: str
@@ -68,6 +71,7 @@ class StreamSettings:
     print_anomalies: bool = False
     quoted_numbers: bool = False
     strict: bool = False
+    compaction_seconds: float | None = None
 
     def __post_init__(self) -> None:
         names = [feed.sensor.name for feed in self.feeds]

@@ -1,18 +1,8 @@
-"""One history of PLC readings, by date, into which a stream's many small batches are compacted.
-
-::
-
-    <path>/read_date=<date>/fold=<n>/   the rows that fold n added to a date, as plain Parquet
-    <path>/_folds/<name>/               a fold as it was written, and afterwards the record of it
-
-A fold is written in full and published by one rename. Only then do its dates move into the table,
-so a compaction that was stopped is either repeated from scratch or finished, and never doubles a row.
-"""
+"""One history of PLC readings by ``read_date``: those landed earlier, and a stream's batches, fold by fold."""
 
 from __future__ import annotations
 
 import re
-from itertools import batched
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -21,6 +11,7 @@ from pyspark.sql import functions as F
 from millwatch.operators.scoring import without_replays
 from millwatch.operators.skew import join_group_values
 from millwatch.sensors import PLC
+from millwatch.sources.daily import Folds, new_batches
 from millwatch.sources.folders import Folder, read_folders
 from millwatch.sources.sinks import AppendTable
 
@@ -28,7 +19,6 @@ _COLUMNS = ["reading_id", "machine_id", "read_at", *PLC.features, "origin", "sou
 _SCHEMA = f"reading_id bigint, read_at timestamp_ntz, {PLC.column_ddl}, origin string, source_id bigint, item_no int"
 _FOLD_NAME = re.compile(r"batches=(\d+),next_id=(-?\d+),last_id=(-?\d+)")
 
-_MAX_BATCHES_PER_FOLD = 1000
 _MIN_ID, _MAX_ID = -(2**63), 2**63 - 1
 _AMPLE_IDS = 2**56
 
@@ -54,7 +44,7 @@ class History:
 
     def __init__(self, spark: SparkSession, path: str) -> None:
         self._folder = Folder(spark, path)
-        self._folds = self._folder / "_folds"
+        self._folds = Folds(self._folder, "read_date", "read_at")
 
     def seed(self, readings: DataFrame) -> None:
         """Start with the readings landed earlier, each once, unless the history exists."""
@@ -65,9 +55,8 @@ class History:
     def take_in(self, landed: AppendTable) -> None:
         """Add the batches of a stream's landing table that the seeded history lacks, under new reading ids."""
         fold = self._finished_fold()
-        for batch_ids in batched([no for no in landed.batch_ids() if no >= fold.n_batches], _MAX_BATCHES_PER_FOLD):
-            rows = landed.read_batches(batch_ids)
-            first_id, fold = fold.next_id, _Fold(batch_ids[-1] + 1, fold.next_id + rows.count(), fold.last_id)
+        for n_batches, rows in new_batches(landed, fold.n_batches):
+            first_id, fold = fold.next_id, _Fold(n_batches, fold.next_id + rows.count(), fold.last_id)
             if fold.next_id > fold.last_id + 1:
                 raise OverflowError(f"{self._folder.path} has run out of reading ids")
             readings = _numbered(rows, first_id).withColumnsRenamed({"sent_at": "read_at", "message_id": "source_id"})
@@ -77,19 +66,15 @@ class History:
         return read_folders(self._folder.spark, [self._folder], _SCHEMA).select(*_COLUMNS)
 
     def _add(self, fold: _Fold, readings: DataFrame) -> None:
-        # Rebalancing gives each date few files, yet splits a date that is too large for one task.
-        dated = readings.select(*_COLUMNS, F.to_date("read_at").alias("read_date")).hint("rebalance", "read_date")
-        self._folds.publish(fold.name, dated, partition_by=["read_date"])
+        self._folds.publish(fold.name, readings.select(*_COLUMNS))
         self._finished_fold()
 
     def _finished_fold(self) -> _Fold | None:
         """The newest fold, after moving in those of its dates that are still waiting."""
-        matches = filter(None, map(_FOLD_NAME.fullmatch, self._folds.names()))
+        matches = filter(None, map(_FOLD_NAME.fullmatch, self._folds.folder.names()))
         fold = max((_Fold(*map(int, match.groups())) for match in matches), default=None)
         if fold:
-            waiting = self._folds / fold.name
-            for name in waiting.names():
-                (waiting / name).move_to(self._folder / name / f"fold={fold.n_batches}")
+            self._folds.move_in(fold.name, fold.n_batches)
         return fold
 
 

@@ -29,6 +29,7 @@ class AppendTable:
         self._folder = Folder(spark, path)
         self._stored_schema = f"{schema}, batch_id bigint"
         self._partition_by = partition_by
+        self.schema = schema
         self.columns = StructType.fromDDL(schema).names
 
     def write(self, rows: DataFrame, batch_id: int) -> None:

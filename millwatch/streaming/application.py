@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import time
 from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
@@ -52,10 +53,23 @@ class Application:
             self.queries.append(query)
 
     def wait(self) -> None:
-        """Return once all streams have ended, or raise the error of the first that fails."""
+        """Return once all streams have ended, or raise the error of the first that fails.
+
+        Compaction runs in the waiting thread, so no batch waits for it to finish.
+        """
+        pause, compacted_at = self._settings.compaction_seconds, time.monotonic()
         running = list(self.queries)
         while running:
             running = [query for query in running if not query.awaitTermination(_POLL_SECONDS)]
+            if pause is not None and (not running or time.monotonic() - compacted_at >= pause):
+                self.compact()
+                compacted_at = time.monotonic()
+
+    def compact(self) -> None:
+        """Fold the new batches of every table into its table by date."""
+        for tables in self.tables.values():
+            for table in tables.by_date.values():
+                table.take_in()
 
     def stop(self) -> None:
         for query in self.queries:

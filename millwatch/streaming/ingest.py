@@ -14,6 +14,7 @@ from millwatch.operators.parsing import is_reading, is_reject, is_usable, parse_
 from millwatch.operators.scoring import score
 from millwatch.runtime import cached
 from millwatch.sensors import Sensor
+from millwatch.sources.daily import DailyTable
 from millwatch.sources.sinks import AppendTable, Sink
 from millwatch.streaming.runner import StreamRun
 
@@ -23,7 +24,7 @@ _ORIGIN = "message_id bigint, item_no int, message_key string, sent_at timestamp
 
 
 class TopicTables:
-    """The three tables that one topic fills under ``output_dir``."""
+    """The three tables that one topic fills under ``output_dir``, and their compacted forms ``by_date``."""
 
     def __init__(self, spark: SparkSession, output_dir: str, sensor: Sensor) -> None:
         prefix = f"{output_dir}/{sensor.name}"
@@ -38,6 +39,8 @@ class TopicTables:
             f"{prefix}_anomalies",
             f"{_ORIGIN}, {machine}features array<double>, model_name string, cluster_no int, distance double",
         )
+        kinds = zip(("landed", "quarantine", "anomalies"), self.all)
+        self.by_date = {kind: DailyTable(spark, f"{prefix}_{kind}_by_date", table) for kind, table in kinds}
 
     @property
     def all(self) -> list[AppendTable]:
