@@ -68,8 +68,8 @@ def test_archives_of_other_tools_are_read(spark, tmp_path):
 
 
 def foreign_record(block: bytes) -> bytes:
-    head = b"WARC/1.0\r\nWARC-Type:\r\n\tresponse\r\nWARC-Target-URI: <http://example.org/>\r\nContent-Length: %d\r\n\r\n"
-    return head % len(block) + block + b"\r\n\r\n"
+    head = b"WARC/1.0\r\nWARC-Type:\r\n\tresponse\r\nWARC-Target-URI: <http://example.org/>\r\n"
+    return head + b"Content-Length: %d\r\n\r\n%b\r\n\r\n" % (len(block), block)
 
 
 def test_folded_fields_bracketed_urls_and_chunked_bodies_are_read(spark, tmp_path):
