@@ -2,8 +2,9 @@
 
 A rolling hash of the last seven bytes ends a piece about once per *block size* bytes, wherever the
 text around has moved to. Each piece gives one character of a signature, so an edit changes only the
-characters of the pieces it touches. A fingerprint reads ``block size:signature:signature at twice that
-size``, after Kornblum (2006); its hashes are this module's own.
+characters of the pieces it touches. A repeated word or line ends a piece every time or never, so such a
+stretch is cut by its length instead, and gets its fair share of the signature. A fingerprint reads
+``block size:signature:signature at twice that size``, after Kornblum (2006); its hashes are this module's own.
 
 Everything here works row by row, so nothing is shuffled, and repeated rows give repeated results.
 """
@@ -29,9 +30,12 @@ _CHARACTERS = np.frombuffer((string.ascii_uppercase + string.ascii_lowercase + s
 _USUAL_PIECES = 64
 _LEAST_PIECES = 16
 
-# Very repetitive text can trigger without end. Its last piece then takes in all the rest.
+# A frequent phrase can end far more pieces. The block size is doubled while it gives more than this many.
 _MOST_PIECES = 128
 
+# Only one piece in 3,000 is longer than this many blocks by chance. Longer ones are searched for repeats.
+_LONG_PIECE_BLOCKS = 8
+
 
 def piecewise_hash(text: Column | str) -> Column:
     """The fingerprint of a whole text, of at most some 270 characters. Null counts as empty, which gives ``1::``."""
@@ -85,6 +89,9 @@ def _fingerprint(text: bytes) -> str:
     while len(fine) < _LEAST_PIECES and block_size > 1:
         block_size //= 2
         coarse, fine = fine, _signature(hashes, block_size)
+    while max(len(fine), len(coarse)) > _MOST_PIECES:
+        block_size *= 2
+        fine, coarse = coarse, _signature(hashes, 2 * block_size)
     return f"{block_size}:{fine}:{coarse}"
 
 
@@ -98,7 +105,36 @@ def _rolling_hashes(text: bytes) -> np.ndarray:
 
 
 def _signature(hashes: np.ndarray, block_size: int) -> str:
-    opens_piece = np.ones(len(hashes), bool)
-    np.less_equal(hashes[:-1], _MAX_HASH // block_size, out=opens_piece[1:])
-    piece_hashes = np.add.reduceat(hashes, opens_piece.nonzero()[0][:_MOST_PIECES]) * _HASH_FACTOR
+    is_bound = np.ones(len(hashes) + 1, bool)
+    # A window of zero bytes hashes to 0 and would end a piece at every block size. Less 1, it wraps around.
+    np.less(hashes[:-1] - 1, _MAX_HASH // block_size, out=is_bound[1:-1])
+    bounds = _join_repeats(hashes, is_bound.nonzero()[0], block_size)
+    bounds = _split_long_pieces(hashes, bounds, block_size)
+    piece_hashes = np.add.reduceat(hashes, bounds[:-1]) * _HASH_FACTOR
     return _CHARACTERS[piece_hashes >> 58].tobytes().decode()
+
+
+def _join_repeats(hashes: np.ndarray, bounds: np.ndarray, block_size: int) -> np.ndarray:
+    """Make one piece of each run of short pieces that have occurred before."""
+    pieces = np.add.reduceat(hashes, bounds[:-1])
+    if len(pieces) <= _MOST_PIECES and len(set(pieces.tolist())) == len(pieces):
+        return bounds
+    is_repeat = np.diff(bounds) < block_size // 2
+    is_repeat[np.unique(pieces, return_index=True)[1]] = False
+    return bounds[np.concatenate([[True], ~(is_repeat[:-1] & is_repeat[1:]), [True]])]
+
+
+def _split_long_pieces(hashes: np.ndarray, bounds: np.ndarray, block_size: int) -> np.ndarray:
+    """Cut long pieces at the least hash of each block, which gives whole repeats wherever they start.
+
+    Only the cuts around parts that recur are made. In other text they would move with every insertion.
+    """
+    cuts = []
+    for no in (bounds[1:] - bounds[:-1] > _LONG_PIECE_BLOCKS * block_size).nonzero()[0]:
+        edges = np.arange(bounds[no], bounds[no + 1] + 1, block_size)
+        places = edges[:-1] + hashes[edges[0] : edges[-1]].reshape(-1, block_size).argmin(axis=1)
+        parts = np.add.reduceat(hashes[: places[-1]], places[:-1])
+        _, kinds, counts = np.unique(parts, return_inverse=True, return_counts=True)
+        recurs = counts[kinds] > 1
+        cuts += [places[:-1][recurs], places[1:][recurs]]
+    return np.unique(np.concatenate([bounds, *cuts])) if cuts else bounds

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import random
+from statistics import mean
 
 from millwatch.cli import run_one_of
 from millwatch.llm import jobs
@@ -44,6 +45,26 @@ def test_an_edit_anywhere_leaves_a_text_near_and_other_texts_far(spark):
     assert max(likenesses(spark, unrelated)) < 0.25
 
 
+def test_a_repetitive_head_and_a_different_last_quarter_both_count(spark):
+    rng, pairs = random.Random(3), []
+    for n_words in (1, 3, 8, 20) * 10:
+        head = (prose(rng, n_words) + "\n") * 300
+        pairs.append((head + prose(rng, 100 * n_words), head + prose(rng, 100 * n_words)))
+    values = likenesses(spark, pairs)
+    assert all(0.5 < value < 0.95 for value in values) and 0.65 < mean(values) < 0.85
+
+
+def test_a_frequent_phrase_between_different_pieces_leaves_room_for_the_tail(spark):
+    # The numbered lines and the padding of zero bytes are made up for this test.
+    rng, pairs = random.Random(4), []
+    for phrase in [*(prose(rng, 8) for _ in range(12)), "\0" * 40]:
+        head = "".join(f"{no} {phrase}\n" for no in range(300))
+        pairs.append((head + prose(rng, 800), head + prose(rng, 800)))
+    assert all(0 < value < 0.9 for value in likenesses(spark, pairs))
+    prints = small_table(spark, pairs, "a string, b string").select(piecewise_hash("a")).collect()
+    assert all(len(value) < 280 for (value,) in prints)
+
+
 def test_likeness_of_odd_texts(spark):
     long = prose(random.Random(2), 5000)
     pairs = [(None, ""), ("a", "a"), ("ab" * 500_000, "ab" * 500_000), ("", long), (long[:300], long), ("", "a")]
