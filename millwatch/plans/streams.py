@@ -285,7 +285,7 @@ def stream_drift_retraining(
         f"{output_dir}/drift_log",
         rollout.DriftPolicy(max_ratio),
     )
-    scorer.start(_messages(spark, data_dir, PLC), run).awaitTermination()
+    run.follow(scorer.start_landing(_messages(spark, data_dir, PLC), run), scorer.settle)
     return scorer.log()
 
 

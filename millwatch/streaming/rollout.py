@@ -4,7 +4,8 @@ from __future__ import annotations
 
 import logging
 import math
-from collections.abc import Iterator, Sequence
+from collections import defaultdict
+from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
 from datetime import date, datetime, timedelta
 from functools import reduce
@@ -17,9 +18,10 @@ from pyspark.sql.streaming import StreamingQuery
 from millwatch.functions.clock import calendar_date, timestamp
 from millwatch.functions.numbers import NOISE
 from millwatch.model import DEFAULT_RULE, Model, ModelError, Rule
+from millwatch.operators.changes import changes_towards
 from millwatch.operators.kmeans import settle_all
 from millwatch.operators.parsing import is_reading, is_reject, is_usable, parse_readings
-from millwatch.operators.scoring import applied_threshold, score
+from millwatch.operators.scoring import applied_threshold, scorable, score
 from millwatch.operators.training import training_points
 from millwatch.runtime import cached, small_table
 from millwatch.sources.registry import Deployment, Registry
@@ -32,8 +34,9 @@ _log = logging.getLogger(__name__)
 _DRIFT_LOG_SCHEMA = (
     "batch_no bigint, arrival_date date, first_arrival timestamp_ntz, last_arrival timestamp_ntz, model_version int, "
     "n_scored bigint, n_anomalies bigint, drift_ratio double, n_retrained bigint, next_version int, "
-    "pending struct<n_readings: bigint, distance: double, expected: double>, newest_date date"
+    "pending struct<n_readings: bigint, distance: double, expected: double>, through_batch bigint"
 )
+_ANOMALY_KEY = ["message_id", "item_no"]
 
 
 def start_deployed_scoring(
@@ -92,7 +95,7 @@ def _models_in_force(
 class DriftPolicy:
     """When to retrain, and on what.
 
-    Drift is judged after each date of arrival in a batch, if ``min_readings`` have been scored since
+    Drift is judged after each date of arrival, if ``min_readings`` have been scored since
     it was last judged. It is the readings' summed distance over what their clusters' thresholds lead
     one to expect, so 1 means that the model fits as well as in training. Above ``max_ratio`` the
     model is retrained on the readings of the last ``lookback``. A cluster that has fewer than
@@ -126,7 +129,10 @@ class _Evidence(NamedTuple):
 
 
 class _LogEntry(NamedTuple):
-    """A row of the drift log. ``pending`` is the evidence that has not been judged yet."""
+    """A row of the drift log. ``pending`` is the evidence that has not been judged yet.
+
+    ``batch_no`` is the last batch with readings of this date, ``through_batch`` of this or an earlier date.
+    """
 
     batch_no: int
     arrival_date: date | None = None
@@ -139,18 +145,20 @@ class _LogEntry(NamedTuple):
     n_retrained: int = 0
     next_version: int | None = None
     pending: _Evidence = _Evidence()
-    newest_date: date | None = None
+    through_batch: int | None = None
 
 
 class SelfRetrainingScorer:
     """Lands and scores a topic, and publishes a retrained model when the readings drift away from it.
 
-    Retraining starts from the current centres, so clusters keep their numbers. A batch is taken date by
-    date of arrival, so a backlog meets the models that it would have met live. Readings for a date that
-    the stream has passed are scored by the current model, and do not count towards drift.
+    :meth:`settle` takes the landed readings date by date of arrival: it scores all of a date under the model
+    that the dates before it led to, and judges their drift. More readings for a date can change that model,
+    so the date and those after it are worked out again. Models and anomalies thus never depend on how messages
+    fall into batches. Version numbers can, because the registry keeps the models that were superseded.
 
-    ``log`` gets one row per batch and date, written last, which names the model version to go on with.
-    A restart therefore has the right model, and a replayed batch meets the model it met before.
+    Retraining starts from the current centres, so clusters keep their numbers. The flagged readings are kept
+    in ``anomalies``, beside the log, since an append-only table could not withdraw any. ``log`` gets one row
+    per date, written last, which names the model version to go on with. A restart therefore has the right model.
     """
 
     def __init__(
@@ -172,44 +180,92 @@ class SelfRetrainingScorer:
         self._features = tables.sensor.features
         self._policy = policy
         self._rule = rule
-        self._drift_log = KeyedTable(spark, log_path, _DRIFT_LOG_SCHEMA, key=["batch_no", "arrival_date"])
-
-        last = self._drift_log.read().orderBy(F.desc("batch_no"), F.desc("arrival_date")).first()
-        self._model = registry.load(model_name, last.next_version if last else None)
-        self._model.require_features(self._features)
-        self._last = _LogEntry(*last) if last else _LogEntry(-1, next_version=registry.versions(model_name)[-1])
+        self._drift_log = KeyedTable(spark, log_path, _DRIFT_LOG_SCHEMA, key=["arrival_date"])
+        anomaly_path = f"{str(log_path).rstrip('/')}_anomalies"
+        self.anomalies = KeyedTable(spark, anomaly_path, tables.anomalies.schema, key=_ANOMALY_KEY)
+        self._batches_of: dict[date, set[int]] = defaultdict(set)
+        self._known_batches: set[int] = set()
+
+        self._model_name = model_name
+        self._origin = self._committed().get(None) or _LogEntry(-1)
+        registry.load(model_name, self._origin.next_version).require_features(self._features)
+        if self._origin.next_version is None:
+            self._origin = self._origin._replace(next_version=registry.versions(model_name)[-1])
 
     def start(self, messages: DataFrame, run: StreamRun) -> StreamingQuery:
-        # Pins the starting version, in case the first batch publishes a model and then fails.
-        self._drift_log.seed(self._as_table([self._last]))
-        parsed = parse_readings(messages, self._tables.sensor).withColumn("arrival_date", F.to_date("arrived_at"))
-        return run.start(parsed, self._handle_batch, [*self._tables.all, self._drift_log])
+        """Land and settle each batch. For a backlog in no order, :meth:`start_landing` spares redoing dates."""
 
-    def log(self) -> DataFrame:
-        """Per batch and date: the version that scored it, its alerts, the drift if judged, and any retraining."""
-        return self._drift_log.read().where("batch_no >= 0").drop("pending", "newest_date")
+        def handle_batch(parsed: DataFrame, batch_id: int) -> None:
+            self._land(parsed, batch_id)
+            self.settle()
 
-    def _handle_batch(self, parsed: DataFrame, batch_id: int) -> None:
-        if self._last.batch_no == batch_id:
-            return
-        model, entries, flagged = self._model, [self._last], []
+        return self._start(messages, run, handle_batch)
+
+    def start_landing(self, messages: DataFrame, run: StreamRun) -> StreamingQuery:
+        """Only land the batches, for a caller that passes :meth:`settle` to :meth:`StreamRun.follow`."""
+        return self._start(messages, run, self._land)
+
+    def settle(self) -> None:
+        """Score, judge and commit each date that lags behind what has landed. It can be stopped and called again."""
+        self._note_new_batches()
+        committed, previous, through_batch = self._committed(), self._origin, -1
+        for day, batch_ids in sorted(self._batches_of.items()):
+            through_batch, entry = max(through_batch, *batch_ids), committed.get(day)
+            if entry is None or entry.through_batch != through_batch:
+                entry = self._worked_out(day, previous, entry)._replace(through_batch=through_batch)
+                self._drift_log.write(self._as_table([entry]), self._drift_log.next_batch_id())
+            previous = entry
+
+    def log(self) -> DataFrame:
+        """Per date: its last batch, the version that scored it, its alerts, the drift if judged, and any retraining."""
+        return self._drift_log.read().where("batch_no >= 0").drop("pending", "through_batch")
+
+    def _start(
+        self, messages: DataFrame, run: StreamRun, handle_batch: Callable[[DataFrame, int], None]
+    ) -> StreamingQuery:
+        # Pins the starting version, to which the first date returns whenever it is worked out again.
+        self._drift_log.seed(self._as_table([self._origin]))
+        parsed = parse_readings(messages, self._tables.sensor)
+        return run.start(parsed, handle_batch, [*self._tables.all, self.anomalies, self._drift_log])
+
+    def _land(self, parsed: DataFrame, batch_id: int) -> None:
         with cached(parsed):
             self._tables.landed.write(parsed.where(is_reading()), batch_id)
             self._tables.quarantine.write(parsed.where(is_reject()), batch_id)
-            usable = parsed.where(is_usable())
-            for (day,) in sorted(usable.select("arrival_date").distinct().collect()):
-                readings = usable.where(F.col("arrival_date") == calendar_date(day))
-                scored = score(readings, model, self._features, self._rule)
-                flagged.append(self._tables.anomaly_rows(scored, model))
-                model, entry = self._judged(model, self._summary(scored, model, entries[-1], batch_id, day))
-                entries.append(entry)
-            if not flagged:
-                return
-            self._tables.anomalies.write(reduce(DataFrame.unionByName, flagged), batch_id)
-        self._drift_log.write(self._as_table(entries[1:]), batch_id)
-        self._model, self._last = model, entries[-1]
 
-    def _summary(self, scored: DataFrame, model: Model, previous: _LogEntry, batch_id: int, day: date) -> _LogEntry:
+    def _committed(self) -> dict[date | None, _LogEntry]:
+        return {row.arrival_date: _LogEntry(*row) for row in self._drift_log.read().collect()}
+
+    def _note_new_batches(self) -> None:
+        landed = self._tables.landed
+        new = set(landed.batch_ids()) - self._known_batches
+        if not new:
+            return
+        usable = scorable(landed.read_with_batch_ids().where(F.col("batch_id").isin(new)), self._features)
+        for day, batch_id in usable.select(F.to_date("arrived_at"), "batch_id").distinct().collect():
+            self._batches_of[day].add(batch_id)
+        self._known_batches |= new
+
+    def _landed(self, first: date, last: date) -> DataFrame:
+        """The usable readings that arrived on these dates, read from only the batches that hold some."""
+        batch_ids = {no for day, numbers in self._batches_of.items() if first <= day <= last for no in numbers}
+        readings = self._tables.landed.read_batches(sorted(batch_ids))
+        return scorable(readings.where(_arrived_between(first, last)), self._features)
+
+    def _worked_out(self, day: date, previous: _LogEntry, outdated: _LogEntry | None) -> _LogEntry:
+        """Store the anomalies of ``day``, publish the model that it calls for, and return its entry."""
+        model = self._registry.load(self._model_name, previous.next_version)
+        scored = score(self._landed(day, day), model, self._features, self._rule)
+        stored = self.anomalies.read(lambda rows: rows.where(_arrived_between(day, day)))
+        changes = changes_towards(stored, self._tables.anomaly_rows(scored, model), _ANOMALY_KEY)
+        self.anomalies.write(changes, self.anomalies.next_batch_id())
+        entry = self._judged(model, self._summary(scored, model, previous, day))
+        if outdated and outdated.n_retrained and not entry.n_retrained:
+            # The retraining is withdrawn, so its model must not stay the registry's current one.
+            self._registry.publish(model)
+        return entry
+
+    def _summary(self, scored: DataFrame, model: Model, previous: _LogEntry, day: date) -> _LogEntry:
         expected = applied_threshold(model, Rule(scope="assigned"))
         first, last, n_anomalies, sums = scored.agg(
             F.min("arrived_at"),
@@ -218,9 +274,8 @@ class SelfRetrainingScorer:
             F.struct(F.count("*"), F.sum("distance"), F.sum(expected)),
         ).first()
         evidence, version = _Evidence(*sums), previous.next_version
-        newest_date = max(day, previous.newest_date or day)
         return _LogEntry(
-            batch_no=batch_id,
+            batch_no=max(self._batches_of[day]),
             arrival_date=day,
             first_arrival=first,
             last_arrival=last,
@@ -228,23 +283,22 @@ class SelfRetrainingScorer:
             n_scored=evidence.n_readings,
             n_anomalies=n_anomalies,
             next_version=version,
-            pending=evidence.plus(previous.pending) if day == newest_date else _Evidence(*previous.pending),
-            newest_date=newest_date,
+            pending=evidence.plus(previous.pending),
         )
 
-    def _judged(self, model: Model, entry: _LogEntry) -> tuple[Model, _LogEntry]:
-        """The model to go on with, and the entry with the outcome."""
+    def _judged(self, model: Model, entry: _LogEntry) -> _LogEntry:
+        """The entry with the outcome, and the version to go on with."""
         if entry.pending.n_readings < max(self._policy.min_readings, 1):
-            return model, entry
+            return entry
         entry = entry._replace(drift_ratio=entry.pending.drift_ratio, pending=_Evidence())
         if entry.drift_ratio <= self._policy.max_ratio:
-            return model, entry
+            return entry
         try:
             retrained, n_retrained = self._retrained(model, entry)
         except ModelError as error:
             _log.warning("retraining failed, so version %d goes on scoring: %s", entry.model_version, error)
-            return model, entry
-        return retrained, entry._replace(n_retrained=n_retrained, next_version=self._registry.publish(retrained))
+            return entry
+        return entry._replace(n_retrained=n_retrained, next_version=self._registry.publish(retrained))
 
     def _retrained(self, model: Model, entry: _LogEntry) -> tuple[Model, int]:
         points = training_points(self._recent_readings(entry), self._features, model.scaling)
@@ -258,13 +312,15 @@ class SelfRetrainingScorer:
         return Model(model.name, centers, thresholds, model.scaling), fitted.n_points
 
     def _recent_readings(self, entry: _LogEntry) -> DataFrame:
-        since, until = timestamp(entry.last_arrival - self._policy.lookback), timestamp(entry.last_arrival)
-        recent_batches = self.log().where(F.col("last_arrival") >= since)
-        first_batch = recent_batches.agg(F.coalesce(F.min("batch_no"), F.lit(entry.batch_no))).first()[0]
-        landed = self._tables.landed
-        streamed = landed.read_batches([batch_id for batch_id in landed.batch_ids() if batch_id >= first_batch])
+        earliest = entry.last_arrival - self._policy.lookback
+        since, until = timestamp(earliest), timestamp(entry.last_arrival)
+        streamed = self._landed(earliest.date(), entry.arrival_date)
         streamed = streamed.where(F.col("arrived_at").between(since, until)).select(*self._features)
         return self._history.where(F.col("read_at").between(since, until)).select(*self._features).unionByName(streamed)
 
     def _as_table(self, entries: Sequence[_LogEntry]) -> DataFrame:
         return small_table(self._spark, entries, _DRIFT_LOG_SCHEMA).coalesce(1)
+
+
+def _arrived_between(first: date, last: date) -> Column:
+    return F.to_date("arrived_at").between(calendar_date(first), calendar_date(last))

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import random
 from concurrent.futures import ThreadPoolExecutor
 from datetime import UTC, datetime, timedelta
 from pathlib import Path
@@ -254,6 +255,43 @@ def test_retraining_keeps_the_limit_if_cluster_0_has_no_varied_readings(spark, l
     assert Registry(spark, str(tmp_path / "out" / "models")).load("plc_live").thresholds[0] == 2.0
 
 
+def test_drift_in_a_shuffled_topic_does_not_depend_on_its_batches(spark, live_plant, tmp_path, monkeypatch):
+    rng = random.Random(1)
+    days = [(NOON + timedelta(days=day), level) for day, level in enumerate([10.0, 14.0, 14.0])] * 120
+    rows = [(no, "machine-1", at, at, plc_json(1, [rng.gauss(level, 0.5)] * 6)) for no, (at, level) in enumerate(days)]
+    rng.shuffle(rows)
+    for file_no in range(3):
+        live_plant.add_file("plc_messages", rows[file_no::3])
+    whole = streams.stream_drift_retraining(spark, live_plant.dir, output_dir=str(tmp_path / "whole"))
+    monkeypatch.setattr(FileTopic, "of_archive", lambda spark, path: FileTopic(path, files_per_batch=1))
+    split = streams.stream_drift_retraining(spark, live_plant.dir, output_dir=str(tmp_path / "split"))
+
+    assert_same_rows(whole.select("batch_no", "n_scored", "next_version"), [(0, 120, 1), (0, 120, 2), (0, 120, 2)])
+    assert_same_rows(split.drop("batch_no"), whole.drop("batch_no"))
+    assert all(entry.batch_no >= 2 for entry in split.collect())
+    assert_same_rows(*(Registry(spark, str(tmp_path / name / "models")).table() for name in ("split", "whole")))
+
+
+def test_late_readings_bring_about_a_retraining_and_withdraw_it(spark, live_plant, tmp_path):
+    registry = seeded_registry(spark, live_plant.dir, str(tmp_path / "models"))
+    history, tables = landed_readings(spark, live_plant.dir, PLC), TopicTables(spark, str(tmp_path), PLC)
+    policy = DriftPolicy(min_readings=10, lookback=timedelta(hours=1))
+    send(live_plant, plc_json(1, [14.0] * 6), sent_at=NOON + timedelta(days=1))
+    drifted = [plc_json(1, [14.0 + noise] * 6) for noise in (-0.5, 0.5)] * 3
+    steps = [
+        (drifted, [(6, 6, 0), (1, 1, 0)], range(7), 10.0),
+        (drifted, [(12, 12, 12), (1, 0, 0)], range(1, 13), 14.0),
+        ([NORMAL] * 200, [(212, 12, 0), (1, 1, 0)], range(13), 10.0),
+    ]
+    for payloads, log, flagged, center in steps:
+        send(live_plant, *payloads)
+        scorer = SelfRetrainingScorer(spark, registry, "plc_live", history, tables, str(tmp_path / "log"), policy)
+        scorer.start(topic(live_plant).read(spark), catching_up(tmp_path)).awaitTermination()
+        assert_same_rows(scorer.log().select("n_scored", "n_anomalies", "n_retrained"), log)
+        assert sorted(row.message_id for row in scorer.anomalies.read().collect()) == list(flagged)
+        assert registry.load("plc_live").centers[0] == [center] * 6
+
+
 def wait_until(condition) -> None:
     deadline = monotonic() + 120
     while not condition():
