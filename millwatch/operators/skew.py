@@ -15,9 +15,12 @@ def join_group_values(rows: DataFrame, groups: DataFrame, key: Sequence[str], si
 
     There can be too many groups to broadcast, and a plain join would send a large one to one task.
     Groups with more than 1/N of the rows are therefore served from a broadcast, and the rest by
-    shuffle. Fewer than N groups can be that large, which bounds the broadcast.
+    shuffle. Fewer than N groups can be that large, which bounds the broadcast. If all groups
+    together stay within that bound, all are broadcast, and ``rows`` are read once instead of twice.
     """
-    groups, key = checkpointed(groups), list(key)
-    n_rows = groups.agg(F.zeroifnull(F.sum(size_column))).first()[0]
-    large = F.broadcast(groups.where(F.col(size_column) > n_rows / n_work_shares(rows.sparkSession)))
+    groups, key, n_shares = checkpointed(groups), list(key), n_work_shares(rows.sparkSession)
+    n_groups, n_rows = groups.agg(F.count("*"), F.zeroifnull(F.sum(size_column))).first()
+    if n_groups < n_shares:
+        return rows.join(F.broadcast(groups), key)
+    large = F.broadcast(groups.where(F.col(size_column) > n_rows / n_shares))
     return rows.join(large, key).unionByName(rows.join(large, key, "anti").join(groups, key))

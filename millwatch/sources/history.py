@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from millwatch.operators.scoring import without_replays
 from millwatch.operators.skew import join_group_values
+from millwatch.runtime import checkpointed
 from millwatch.sensors import PLC
 from millwatch.sources.daily import Folds, new_batches
 from millwatch.sources.folders import Folder, read_folders
@@ -56,10 +57,13 @@ class History:
         """Add the batches of a stream's landing table that the seeded history lacks, under new reading ids."""
         fold = self._finished_fold()
         for n_batches, rows in new_batches(landed, fold.n_batches):
-            first_id, fold = fold.next_id, _Fold(n_batches, fold.next_id + rows.count(), fold.last_id)
+            files = checkpointed(_file_counts(rows))
+            n_rows = files.agg(F.zeroifnull(F.sum("count"))).first()[0]
+            first_id, fold = fold.next_id, _Fold(n_batches, fold.next_id + n_rows, fold.last_id)
             if fold.next_id > fold.last_id + 1:
                 raise OverflowError(f"{self._folder.path} has run out of reading ids")
-            readings = _numbered(rows, first_id).withColumnsRenamed({"sent_at": "read_at", "message_id": "source_id"})
+            numbered = _numbered(rows, files, first_id)
+            readings = numbered.withColumnsRenamed({"sent_at": "read_at", "message_id": "source_id"})
             self._add(fold, readings.withColumn("origin", F.lit("stream")))
 
     def read(self) -> DataFrame:
@@ -87,10 +91,14 @@ def _unused_ids(readings: DataFrame) -> tuple[int, int]:
     return max(reversed(gaps), key=lambda gap: min(gap[1] - gap[0], _AMPLE_IDS))
 
 
-def _numbered(stored: DataFrame, first_id: int) -> DataFrame:
+def _file_counts(stored: DataFrame) -> DataFrame:
+    """For each ``file_path``, the ``count`` of its rows and ``n_before``, that of the files before it."""
+    n_before = F.sum("count").over(Window.orderBy("file_path")) - F.col("count")
+    return stored.select("_metadata.file_path").groupBy("file_path").count().withColumn("n_before", n_before)
+
+
+def _numbered(stored: DataFrame, files: DataFrame, first_id: int) -> DataFrame:
     """Add consecutive ``reading_id`` by file and place in the file, so that a task that runs twice gives the same."""
     rows = stored.select("*", "_metadata.file_path", "_metadata.row_index")
-    n_before = F.sum("count").over(Window.orderBy("file_path")) - F.col("count")
-    files = rows.groupBy("file_path").count().withColumn("n_before", n_before)
     numbered = join_group_values(rows, files, ["file_path"], "count")
     return numbered.withColumn("reading_id", first_id + F.col("n_before") + F.col("row_index"))

@@ -5,13 +5,17 @@ from __future__ import annotations
 from datetime import datetime, timedelta
 
 import pytest
+from pyspark.sql import functions as F
 
-from millwatch import PI, ModelError
+from millwatch import PI, PLC, ModelError
 from millwatch.cli import main
 from millwatch.plans import machines, scoring, streams, training
+from millwatch.runtime import small_table
 from millwatch.sources.folders import Folder
+from millwatch.sources.history import History
 from millwatch.sources.registry import Registry
-from millwatch.sources.tables import PlantData
+from millwatch.sources.tables import SCHEMAS, PlantData
+from millwatch.streaming.ingest import TopicTables
 from tests import brute_force as plain
 from tests.compare import assert_same_rows
 from tests.plants import Plant, awkward_tables, plc_json
@@ -78,6 +82,45 @@ def test_new_ids_are_found_even_if_the_highest_is_taken(spark, tmp_path):
     assert_whole_history(plant, streams.stream_into_history(spark, plant.dir).collect())
 
 
+def counting_reads(rows, n_read):
+    """``rows``, of which each adds 1 to the accumulator ``n_read`` whenever it is read."""
+    return rows.where(F.udf(lambda: n_read.add(1) or True, "boolean").asNondeterministic()())
+
+
+def history_and_batches(spark, folder, batches):
+    """A history whose only id is 99, and a landing table with a file for each list of message ids in ``batches``."""
+    history, landed = History(spark, str(folder / "history")), TopicTables(spark, str(folder), PLC).landed
+    history.seed(small_table(spark, [(99, *[None] * 8)], SCHEMAS["plc_readings"]))
+    for batch_id, message_ids in enumerate(batches):
+        rows = [(message_id, 0, *[None] * 10) for message_id in message_ids]
+        landed.write(small_table(spark, rows, landed.schema).coalesce(1), batch_id)
+    return history, landed
+
+
+def test_a_fold_reads_its_batches_once_to_count_and_once_to_copy(spark, tmp_path, monkeypatch):
+    history, landed = history_and_batches(spark, tmp_path, [range(97), [97], [98, 99]])
+    n_read, read = spark.sparkContext.accumulator(0), landed.read_batches
+    monkeypatch.setattr(landed, "read_batches", lambda batch_ids: counting_reads(read(batch_ids), n_read))
+    history.take_in(landed)
+    assert n_read.value == 2 * 100
+
+
+@pytest.mark.parametrize(
+    "batches",
+    [[[]], [[5, None, 5], [], [None, 1]], [[7] * 40, [], [None], [3, 3], [2], [1]]],
+    ids=["no rows", "few files", "a large file among many"],
+)
+def test_new_ids_follow_files_and_places_whatever_the_rows_hold(spark, tmp_path, batches):
+    session = spark.newSession()
+    session.conf.set("spark.sql.shuffle.partitions", "1")
+    history, landed = history_and_batches(session, tmp_path, batches)
+    history.take_in(landed)
+    landed.write(small_table(session, [(8, 0, *[None] * 10)], landed.schema), len(batches))
+    history.take_in(landed)
+    sources = [99, *(message_id for batch in batches for message_id in batch), 8]
+    assert_same_rows(history.read().select("reading_id", "source_id"), enumerate(sources, start=99))
+
+
 def test_a_trained_pi_model_scores_the_history_and_the_topic(spark, awkward_plant, tmp_path):
     training.train_pi_model(spark, awkward_plant.dir, output_dir=str(tmp_path))
     data = PlantData(awkward_plant.dir, registry_dir=str(tmp_path / "models"))

@@ -83,6 +83,13 @@ def test_a_large_group_is_joined_by_many_tasks(cluster):
     assert dict(joined.groupBy("n").count().collect()) == {N_ROWS / 2: N_ROWS / 2, N_ROWS / 1000: N_ROWS / 2}
 
 
+def test_few_groups_are_joined_in_one_pass_without_a_shuffle(cluster, plan_of):
+    rows = cluster.range(1000).selectExpr("CASE WHEN id > 2 THEN 0 WHEN id > 0 THEN id END AS machine_id")
+    joined = join_group_values(rows, rows.groupBy("machine_id").agg(F.count("*").alias("n")), ["machine_id"], "n")
+    assert re.findall(r"\(\d+\) (Range|Exchange|\w*Join)", plan_of(joined)) == ["Range", "BroadcastHashJoin"]
+    assert_same_rows(joined, [(0, 997)] * 997 + [(1, 1), (2, 1)])
+
+
 @pytest.mark.parametrize(
     "job", [machines.anomaly_episodes, machines.cluster_transitions, scoring.rolling_baseline_anomalies]
 )
