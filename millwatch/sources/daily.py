@@ -14,7 +14,7 @@ from __future__ import annotations
 from collections.abc import Iterator
 from itertools import batched
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from millwatch.sources.folders import Folder, read_folders
@@ -42,8 +42,15 @@ class Folds:
         return rows.withColumn(self._date_column, F.to_date(self._time_column))
 
     def publish(self, name: str, rows: DataFrame) -> None:
-        # Rebalancing gives each date few files, yet splits a date that is too large for one task.
-        self.folder.publish(name, self.dated(rows).hint("rebalance", self._date_column), [self._date_column])
+        self.folder.publish(name, self._rebalanced(rows), [self._date_column])
+
+    def stage(self, rows: DataFrame, *aggregates: Column) -> tuple[Folder, dict]:
+        """Write a fold whose name depends on its rows. Gives its hidden folder, and ``aggregates`` taken on the way."""
+        staging, observation = self.folder.new_staging_folder(), Observation()
+        # Below the shuffle, Spark would drop the observation if there are no rows.
+        observed = self._rebalanced(rows).observe(observation, *aggregates)
+        observed.write.partitionBy(self._date_column).parquet(staging.path)
+        return staging, observation.get
 
     def waiting_dates(self, name: str) -> list[str]:
         return (self.folder / name).names()
@@ -52,6 +59,10 @@ class Folds:
         for date in self.waiting_dates(name):
             (self.folder / name / date).move_to(self._table / date / f"fold={number}")
 
+    def _rebalanced(self, rows: DataFrame) -> DataFrame:
+        # Rebalancing gives each date few files, yet splits a date that is too large for one task.
+        return self.dated(rows).hint("rebalance", self._date_column)
+
 
 class DailyTable:
     """The rows of a stream's table ``source`` by ``arrival_date``, at ``path``, for one writer at a time."""

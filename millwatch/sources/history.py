@@ -51,7 +51,15 @@ class History:
         """Start with the readings landed earlier, each once, unless the history exists."""
         if self._finished_fold() is None:
             origin = {"origin": F.lit("landed"), "source_id": F.col("reading_id"), "item_no": F.lit(0)}
-            self._add(_Fold(0, *_unused_ids(readings)), without_replays(readings).withColumns(origin))
+            staging, ids = self._folds.stage(
+                without_replays(readings).withColumns(origin).select(*_COLUMNS),
+                F.max("reading_id").alias("highest"),
+                F.count_if(F.isnull("reading_id")).alias("n_null"),
+            )
+            if ids["n_null"]:
+                raise TypeError("every earlier reading needs an integer reading_id, and some have null")
+            staging.move_to(self._folds.folder / _Fold(0, *_unused_ids(readings, ids["highest"])).name)
+            self._finished_fold()
 
     def take_in(self, landed: AppendTable) -> None:
         """Add the batches of a stream's landing table that the seeded history lacks, under new reading ids."""
@@ -82,11 +90,14 @@ class History:
         return fold
 
 
-def _unused_ids(readings: DataFrame) -> tuple[int, int]:
+def _unused_ids(readings: DataFrame, highest_id: int | None) -> tuple[int, int]:
     """The ids above all of the readings' own or, if those are few, the widest gap between 4,096 blocks of ids."""
+    next_id = 0 if highest_id is None else highest_id + 1
+    if _MAX_ID - next_id >= _AMPLE_IDS:
+        return next_id, _MAX_ID
     blocks = readings.groupBy(F.shiftright("reading_id", 52)).agg(F.min("reading_id"), F.max("reading_id"))
     used = sorted((low, high) for _, low, high in blocks.collect())
-    starts = [_MIN_ID if used else 0, *(high + 1 for _, high in used)]
+    starts = [_MIN_ID, *(high + 1 for _, high in used)]
     gaps = list(zip(starts, [*(low - 1 for low, _ in used), _MAX_ID]))
     return max(reversed(gaps), key=lambda gap: min(gap[1] - gap[0], _AMPLE_IDS))
 

@@ -14,7 +14,7 @@ from millwatch.runtime import small_table
 from millwatch.sources.folders import Folder
 from millwatch.sources.history import History
 from millwatch.sources.registry import Registry
-from millwatch.sources.tables import SCHEMAS, PlantData
+from millwatch.sources.tables import SCHEMAS, PlantData, landed_readings
 from millwatch.streaming.ingest import TopicTables
 from tests import brute_force as plain
 from tests.compare import assert_same_rows
@@ -121,6 +121,40 @@ def test_new_ids_follow_files_and_places_whatever_the_rows_hold(spark, tmp_path,
     assert_same_rows(history.read().select("reading_id", "source_id"), enumerate(sources, start=99))
 
 
+def earlier_readings(spark, folder, ids):
+    plant = Plant.build(folder / "plant", plc_readings=[(no, *[None] * 8) for no in ids])
+    return landed_readings(spark, plant.dir, PLC)
+
+
+def test_earlier_readings_are_read_once(spark, tmp_path):
+    history, n_read = History(spark, str(tmp_path / "history")), spark.sparkContext.accumulator(0)
+    history.seed(counting_reads(earlier_readings(spark, tmp_path, range(100)), n_read))
+    assert n_read.value == history.read().count() == 100
+
+
+@pytest.mark.parametrize(
+    "ids, next_id, last_id",
+    [
+        ([], 0, 2**63 - 1),
+        ([-9, -4, -4], -3, 2**63 - 1),
+        ([5, 2**63 - 2**56 - 2], 2**63 - 2**56 - 1, 2**63 - 1),
+        ([5, 2**63 - 2**56 - 1], 6, 2**63 - 2**56 - 2),
+    ],
+    ids=["no readings", "repeated ids", "just enough room above", "too little room above"],
+)
+def test_the_ids_that_earlier_readings_leave_free(spark, tmp_path, ids, next_id, last_id):
+    history = History(spark, str(tmp_path / "history"))
+    history.seed(earlier_readings(spark, tmp_path, ids))
+    assert Folder(spark, f"{tmp_path}/history/_folds").names() == [f"batches=0,next_id={next_id},last_id={last_id}"]
+    assert_same_rows(history.read().select("reading_id"), zip(set(ids)))
+
+
+def test_earlier_readings_without_an_id_are_refused(spark, tmp_path):
+    with pytest.raises(TypeError):
+        History(spark, str(tmp_path / "history")).seed(earlier_readings(spark, tmp_path, [1, None, None]))
+    assert Folder(spark, f"{tmp_path}/history/_folds").names() == Folder(spark, f"{tmp_path}/history").names() == []
+
+
 def test_a_trained_pi_model_scores_the_history_and_the_topic(spark, awkward_plant, tmp_path):
     training.train_pi_model(spark, awkward_plant.dir, output_dir=str(tmp_path))
     data = PlantData(awkward_plant.dir, registry_dir=str(tmp_path / "models"))
