stream_plc_land_restart: parse only what is stored before the stop

Symptom: The run that breaks off parsed and cached its whole batch, stored half of it and threw the rest away.
Evidence: Two stages each parsed all 1,200,000 messages, for 16 and 14 of the job's 39 CPU seconds; the first run stored 661,198 of 1,321,062 readings.
Fix: Filter the first run's messages before parsing. That run now always fails before it commits and leaves rejects to the restart, which still replays the whole batch.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 578 -> 506 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 11.39 -> 8.01 GB, longest task 22 -> 15 s, peak JVM execution memory of a task 0 -> 0 MB; at 6 GB of input CPU 2276 -> 1837 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 66.71 -> 47.55 GB, longest task 30 -> 26 s, peak JVM execution memory of a task 0 -> 0 MB; with hot keys, at 1 GB of input CPU 496 -> 480 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 11.37 -> 7.99 GB, longest task 18 -> 14 s, peak JVM execution memory of a task 0 -> 0 MB.

@@ -2,12 +2,15 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass, replace
 
 from pyspark.errors import StreamingQueryException
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
+from millwatch.operators.parsing import is_reading
 from millwatch.sources.sinks import AppendTable
 from millwatch.streaming.ingest import TopicTables, start_ingest
 from millwatch.streaming.runner import StreamRun, stop_after_first_batch
@@ -21,10 +24,12 @@ def land_with_stops(messages: DataFrame, tables: TopicTables, run: StreamRun) ->
     """Land the topic in three runs from one checkpoint, each with batches of the usual size.
 
     The first breaks off when half of a batch is stored, which leaves messages over however few files
-    the topic has. The second runs that batch again and stops after it. The third lands the rest.
+    the topic has, and it parses only that half. The second runs the whole batch again and stops after
+    it. The third lands the rest.
     """
+    first_half, broken_run = messages.where(_in_first_half()), _BrokenRun(run.checkpoint_dir, run.interval)
     try:
-        start_ingest(messages, tables, run, store=_InHalves(tables.landed, breaks_off=True)).awaitTermination()
+        start_ingest(first_half, tables, broken_run, store=_InHalves(tables.landed, first_only=True)).awaitTermination()
     except StreamingQueryException as error:
         if PlannedStop.__name__ not in str(error):
             raise
@@ -33,19 +38,35 @@ def land_with_stops(messages: DataFrame, tables: TopicTables, run: StreamRun) ->
     start_ingest(messages, tables, run, store=store).awaitTermination()
 
 
+def _in_first_half() -> Column:
+    return F.xxhash64("message_id") < 0
+
+
+class _BrokenRun(StreamRun):
+    """Fails in its first batch, whatever that holds. So the next run gets the messages that this one leaves out."""
+
+    def start(
+        self, stream: DataFrame, handle_batch: Callable[[DataFrame, int], None], *args, **options
+    ) -> StreamingQuery:
+        def break_off(batch: DataFrame, batch_id: int) -> None:
+            # A batch is quarantined only once, so its rejects wait for the run that sees all of them.
+            handle_batch(batch.where(is_reading()), batch_id)
+            raise PlannedStop("the recovery drill stops here on purpose")
+
+        return super().start(stream, break_off, *args, **options)
+
+
 @dataclass(frozen=True)
 class _InHalves:
     """Stores the stream's batch N as the table's batches 2N and 2N + 1."""
 
     table: AppendTable
-    breaks_off: bool = False
+    first_only: bool = False
 
     def write(self, rows: DataFrame, batch_id: int) -> None:
-        in_first_half = F.xxhash64("message_id") < 0
-        self.table.write(rows.where(in_first_half), 2 * batch_id)
-        if self.breaks_off:
-            raise PlannedStop("the recovery drill stops here on purpose")
-        self.table.write(rows.where(~in_first_half), 2 * batch_id + 1)
+        self.table.write(rows.where(_in_first_half()), 2 * batch_id)
+        if not self.first_only:
+            self.table.write(rows.where(~_in_first_half()), 2 * batch_id + 1)
 
     def last_batch_id(self) -> int | None:
         last_half = self.table.last_batch_id()
