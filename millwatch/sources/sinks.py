stream_plc_land_restart: skip the idle pass over a stored half

Symptom: After the restart, the cached batch was scanned once more for the half that the table already held.
Evidence: One stage read the 166 MB cache and wrote nothing. Tables do that on a replay for stateful operators, but landing has already read every row by then.
Fix: Ask the table whether it holds a half before writing it.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 578 -> 506 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 11.39 -> 8.01 GB, longest task 22 -> 15 s, peak JVM execution memory of a task 0 -> 0 MB; at 6 GB of input CPU 2276 -> 1837 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 66.71 -> 47.55 GB, longest task 30 -> 26 s, peak JVM execution memory of a task 0 -> 0 MB; with hot keys, at 1 GB of input CPU 496 -> 480 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 11.37 -> 7.99 GB, longest task 18 -> 14 s, peak JVM execution memory of a task 0 -> 0 MB.

@@ -38,6 +38,9 @@ class AppendTable:
     def last_batch_id(self) -> int | None:
         return max(self.batch_ids(), default=None)
 
+    def has_batch(self, batch_id: int) -> bool:
+        return (self._folder / f"batch_id={batch_id}").exists()
+
     def batch_ids(self) -> list[int]:
         return self._folder.numbers("batch_id")
 

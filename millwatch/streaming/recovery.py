@@ -64,10 +64,15 @@ class _InHalves:
     first_only: bool = False
 
     def write(self, rows: DataFrame, batch_id: int) -> None:
-        self.table.write(rows.where(_in_first_half()), 2 * batch_id)
+        self._write_half(rows.where(_in_first_half()), 2 * batch_id)
         if not self.first_only:
-            self.table.write(rows.where(~_in_first_half()), 2 * batch_id + 1)
+            self._write_half(rows.where(~_in_first_half()), 2 * batch_id + 1)
 
     def last_batch_id(self) -> int | None:
         last_half = self.table.last_batch_id()
         return None if last_half is None else last_half // 2
+
+    def _write_half(self, rows: DataFrame, half_id: int) -> None:
+        # The table reads a replay through for the sake of stateful operators, but landing has read the batch already.
+        if not self.table.has_batch(half_id):
+            self.table.write(rows, half_id)

@@ -6,6 +6,7 @@ from datetime import datetime
 from itertools import cycle
 
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from millwatch import PLC
 from millwatch.plans import streams
@@ -38,6 +39,13 @@ def test_the_run_that_breaks_off_parses_only_its_half(spark, tmp_path, monkeypat
     assert n_parsed == [len(halves[0]), N_MESSAGES]
 
 
+def test_the_restart_makes_no_pass_over_the_half_that_is_stored(spark, tmp_path, monkeypatch):
+    plant, formats, choose = plant_with(tmp_path, enumerate([READING] * N_MESSAGES)), [], DataFrameWriter.format
+    monkeypatch.setattr(DataFrameWriter, "format", lambda writer, name: formats.append(name) or choose(writer, name))
+    assert_same_rows(streams.stream_plc_land_restart(spark, plant.dir), plc_table(plant))
+    assert "noop" not in formats
+
+
 @pytest.mark.parametrize(
     "in_first, in_second",
     [
